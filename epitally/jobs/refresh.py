@@ -106,6 +106,13 @@ def serve_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     )
 
 
+def published_table(
+    spark: SparkSession, published_dir: str, name: str, file_format: str = "csv"
+) -> DataFrame:
+    """Read one published table by its name."""
+    return Publication(spark, published_dir, file_format).read(name)
+
+
 def describe_by_state(publication: Publication, names: Iterable[str]) -> DataFrame:
     """Rows, date range and summed cases per state of each table, as it is stored."""
 

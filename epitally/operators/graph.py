@@ -51,8 +51,9 @@ def nearest_sources(tiled_edges: DataFrame, sources: DataFrame, scope: str) -> D
 
 
 def connected_components(tiled_edges: DataFrame, scope: str) -> DataFrame:
-    """Label both ends of every edge with ``component``: the least ``vertex`` they can reach."""
-    labels = _spread_least(tiled_edges, tiled_edges, scope, step=0)
+    """Label both ends of every edge with ``component``: the least vertex they can reach."""
+    lesser_ends = tiled_edges.selectExpr(scope, "least(vertex, other) AS vertex")
+    labels = _spread_least(tiled_edges, lesser_ends, scope, step=0)
     return labels.select(scope, "vertex", F.col("source").alias("component"))
 
 

@@ -13,6 +13,8 @@ WORKLOAD_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # A page can hold a megabyte; the usual 4096 of them per read batch would not fit a task.
     "spark.sql.parquet.columnarReaderBatchSize": "256",
+    # A table split by feed is written without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "20",
     # Loading ICU's case tables costs every executor seconds; the JVM's own are enough.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
@@ -21,7 +23,10 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording a call site for every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates several hundred classes, and many of its tables share them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -37,7 +37,12 @@ def keyed_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         Layout.DATED_COLUMNS: slugify("lead_text"),
     }
     records = page_records(pages.where(feed_is(feeds)))
-    keyed = records.withColumn("record_key", _by_layout(feeds, keys))
+    # Where days follow from column order, the headers would only weigh down the shuffle.
+    names = dict.fromkeys(Layout, F.col("names"))
+    names[Layout.DAY_COLUMNS] = F.expr("CAST(NULL AS array<string>)")
+    keyed = records.withColumns(
+        {"record_key": _by_layout(feeds, keys), "names": _by_layout(feeds, names)}
+    )
     return keyed.where("state IS NOT NULL AND record_key IS NOT NULL")
 
 

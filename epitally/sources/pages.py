@@ -12,7 +12,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from epitally.functions.core import bind
+from epitally.functions.core import bind, named
 from epitally.functions.numbers import to_number
 from epitally.functions.text import clean_names
 
@@ -37,7 +37,7 @@ def _envelope(feature_type: str) -> str:
         "reached_end boolean, _corrupt_record string"
     )
     wrapped = """concat('{"pages":[', body, '],"reached_end":true}')"""
-    return f"from_json({wrapped}, '{schema}', {_STRICT}) AS envelope"
+    return f"from_json({wrapped}, '{schema}', {_STRICT})"
 
 
 def _member(name: str, member_type: str) -> str:
@@ -56,7 +56,7 @@ def with_status(pages: DataFrame) -> DataFrame:
     ``service_error`` and ``no_features``. ``has_more`` tells whether the service announced a
     further page.
     """
-    counted = pages.selectExpr("*", _envelope("struct<>")).selectExpr(
+    counted = pages.selectExpr("*", f"{_envelope('struct<>')} AS envelope").selectExpr(
         *pages.columns,
         f"""CASE WHEN {_REGULAR} THEN array_size(get(envelope.pages, 0).features)
                  WHEN {_IS_JSON} THEN array_size({_LOOSE_FEATURES}) END AS features""",
@@ -84,13 +84,13 @@ def with_attributes(pages: DataFrame) -> DataFrame:
 
     The array is null if the page is not good. An element that is no record is a null map.
     """
+    envelope = _envelope("struct<attributes: map<string,string>>")
     loose = f"f -> from_json(f, 'attributes map<string,string>', {_STRICT}).attributes"
-    return pages.selectExpr("*", _envelope("struct<attributes: map<string,string>>")).selectExpr(
-        *PAGE_COLUMNS,
-        "page_offset",
-        f"""CASE WHEN {_REGULAR} THEN get(envelope.pages, 0).features.attributes
-                 WHEN {_IS_JSON} THEN transform({_LOOSE_FEATURES}, {loose}) END AS attributes""",
-    )
+    attributes = f"""
+        CASE WHEN {_REGULAR} THEN get(envelope.pages, 0).features.attributes
+             WHEN {_IS_JSON} THEN transform({_LOOSE_FEATURES}, {loose}) END"""
+    parsed = pages.selectExpr("*", f"{envelope} AS envelope")
+    return parsed.selectExpr(*PAGE_COLUMNS, "page_offset", f"{attributes} AS attributes")
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -100,22 +100,15 @@ def page_records(pages: DataFrame) -> DataFrame:
     attribute left is the lead (``lead_name``, ``lead_text``), and ``names`` and ``texts``
     hold the clean names and raw values of the others, in body order.
     """
-    elements = with_attributes(pages).select(*PAGE_COLUMNS, "page_offset", _named_elements())
-    located = elements.where("element.names IS NOT NULL").selectExpr(
+    described = with_attributes(pages).withColumns(_first_record())
+    elements = described.select(*PAGE_COLUMNS, "page_offset", _described_elements())
+    return elements.where("element.texts IS NOT NULL").selectExpr(
         *PAGE_COLUMNS,
         "bigint(page_offset) + index AS position",
-        "element.names",
-        "element.texts",
-        f"if(get(element.names, 0) = '{ROW_ID}', 2, 1) AS lead_at",
-        f"int(array_position(element.names, '{ROW_ID}')) AS id_at",
-    )
-    return located.selectExpr(
-        *PAGE_COLUMNS,
-        "position",
-        "try_element_at(names, lead_at) AS lead_name",
-        "try_element_at(texts, lead_at) AS lead_text",
-        f"{_after_lead('names')} AS names",
-        f"{_after_lead('texts')} AS texts",
+        "element.layout.lead_name",
+        "try_element_at(element.texts, element.layout.lead_at) AS lead_text",
+        "element.layout.names",
+        f"{_after_lead('element.texts', 'element.layout.id_at')} AS texts",
     )
 
 
@@ -125,31 +118,47 @@ def numeric_records(pages: DataFrame) -> DataFrame:
     return records.withColumn("numbers", F.transform("texts", to_number)).drop("texts")
 
 
-def _after_lead(array: str) -> str:
+def _after_lead(array: str, id_at: str) -> str:
+    """An array without its lead and the row id, which is at ``id_at`` from 1, or 0 if absent."""
     return f"""
-        CASE WHEN id_at < lead_at THEN slice({array}, lead_at + 1, size({array}))
-             ELSE concat(slice({array}, 2, id_at - 2), slice({array}, id_at + 1, size({array})))
+        CASE WHEN {id_at} = 0 THEN slice({array}, 2, size({array}))
+             WHEN {id_at} <= 2 THEN slice({array}, 3, size({array}))
+             ELSE concat(slice({array}, 2, {id_at} - 2), slice({array}, {id_at} + 1, size({array})))
         END"""
 
 
+def _layout(headers: Column) -> Column:
+    """What follows from a record's headers: where its row id and lead are, and its clean names."""
+
+    def describe(names: Column) -> Column:
+        id_at = F.array_position(names, ROW_ID).cast("int")
+        kept = F.array_remove(names, ROW_ID)
+        parts = {
+            "id_at": id_at,
+            "lead_at": F.when(id_at == 1, 2).otherwise(1),
+            "lead_name": F.get(kept, 0),
+            "names": F.slice(kept, 2, F.array_size(names)),
+        }
+        return F.struct(*named(parts))
+
+    return bind(clean_names(headers), describe)
+
+
 @cache
-def _named_elements() -> Column:
-    """Explode ``attributes`` into ``index`` and ``element``, a struct of names and texts.
+def _first_record() -> dict[str, Column]:
+    """The headers and layout of a page's first record, which the others nearly always share."""
+    headers = F.expr("map_keys(get(attributes, 0))")
+    return {"first_headers": headers, "first_layout": _layout(headers)}
 
-    The records of a page nearly always share their headers, so the first record's are cleaned
-    once and reused wherever they recur.
-    """
 
-    def elements(usual_headers: Column, usual_names: Column) -> Column:
-        def element(attributes: Column) -> Column:
-            headers = F.map_keys(attributes)
-            names = F.when(headers == usual_headers, usual_names).otherwise(clean_names(headers))
-            return F.struct(names.alias("names"), F.map_values(attributes).alias("texts"))
+@cache
+def _described_elements() -> Column:
+    """Explode ``attributes`` into ``index`` and ``element``, a struct of layout and texts."""
 
-        return F.transform("attributes", element)
+    def element(attributes: Column) -> Column:
+        headers = F.map_keys(attributes)
+        like_first = F.when(headers == F.col("first_headers"), F.col("first_layout"))
+        layout = like_first.otherwise(_layout(headers))
+        return F.struct(layout.alias("layout"), F.map_values(attributes).alias("texts"))
 
-    listed = bind(
-        F.map_keys(F.get("attributes", 0)),
-        lambda headers: bind(clean_names(headers), lambda names: elements(headers, names)),
-    )
-    return F.posexplode(listed).alias("index", "element")
+    return F.posexplode(F.transform("attributes", element)).alias("index", "element")
