@@ -1,3 +1,10 @@
 """Outbreak reporting on Spark: raw feeds and facility files in, daily panels out."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run inside tasks travel with them, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

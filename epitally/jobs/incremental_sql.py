@@ -11,7 +11,8 @@ WITH winners AS (
         PARTITION BY hospital_pk, collection_week ORDER BY received_at DESC, update_id DESC
     ) = 1
 )
-SELECT *, 'kept' AS action FROM hospital_weeks ANTI JOIN winners USING (hospital_pk, collection_week)
+SELECT *, 'kept' AS action
+FROM hospital_weeks ANTI JOIN winners USING (hospital_pk, collection_week)
 UNION ALL BY NAME
 SELECT *, 'replaced' AS action
 FROM winners SEMI JOIN hospital_weeks USING (hospital_pk, collection_week)

@@ -154,5 +154,5 @@ def export_sorted_hospitals(
     """Export the hospital file with line numbers, as CSV files whose names follow that order."""
     numbered = numbered_rows(read_table(spark, data_dir, "hospital_weeks"))
     out_dir = output_folder(spark, out_dir, "sorted_hospitals")
-    write_csv(numbered.orderBy("line_no"), f"{out_dir}/sorted_hospitals.csv")
+    write_csv(numbered, f"{out_dir}/sorted_hospitals.csv")
     return numbered

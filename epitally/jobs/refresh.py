@@ -145,7 +145,8 @@ def profile_columns(table: DataFrame) -> DataFrame:
         least, greatest = (f"{edge}({name})" if is_text else "NULL" for edge in ("min", "max"))
         return f"""named_struct(
             'column_name', '{name}', 'row_count', count(*), 'null_count', count(*) - count({name}),
-            'total', double({total}), 'min_text', string({least}), 'max_text', string({greatest}))"""
+            'total', double({total}),
+            'min_text', string({least}), 'max_text', string({greatest}))"""
 
     profiles = ", ".join(profile(name, kind) for name, kind in table.dtypes)
     return table.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")

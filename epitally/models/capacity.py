@@ -20,8 +20,8 @@ _STRAIN_FEATURES = ("icu_load", "inpatient_load", "recent_load", "usual_load")
 
 # Other measures of how busy a hospital is, which are often there when occupancy is not.
 _SIGNALS = {
-    "icu": ("icu_beds_occupied", "icu_beds"),
-    "confirmed": ("confirmed_patients_7_day_avg", "inpatient_beds"),
+    "icu": "try_divide(icu_beds_occupied, icu_beds)",
+    "confirmed": "try_divide(confirmed_patients_7_day_avg, inpatient_beds)",
 }
 
 
@@ -38,8 +38,6 @@ def predict_strain(
     A logistic regression on the county's present load and its means over the last four and
     over all past weeks. ``base_rate`` is the share of strained training examples.
     """
-    history = along(*COUNTY, order="day")
-    next_week = days_away("icu_percent_occupied", history, WEEK)
     icu_load = f"coalesce({_load('icu_percent_occupied')}, 0d)"
     loads = weekly.where("icu_percent_occupied IS NOT NULL").selectExpr(
         *COUNTY,
@@ -49,28 +47,24 @@ def predict_strain(
         f"{icu_load} AS icu_load",
         f"coalesce({_load('inpatient_percent_occupied')}, {icu_load}) AS inpatient_load",
     )
-    examples = loads.withColumns(
-        {
-            "strained": F.round(next_week, 6) >= strained_from,
-            "recent_load": F.avg("icu_load").over(history.rangeBetween(-3 * WEEK, 0)),
-            "usual_load": F.avg("icu_load").over(history.rangeBetween(Window.unboundedPreceding, 0)),
-        }
-    )
-    examples = checkpoint(examples.where("strained IS NOT NULL"))
-    cutoff = F.lit(first_test_date(examples, "collection_week", test_weeks))
+    series = along(*COUNTY, order="day")
+    history = {
+        "strained": F.round(days_away("icu_percent_occupied", series, WEEK), 6) >= strained_from,
+        "recent_load": F.avg("icu_load").over(series.rangeBetween(-3 * WEEK, 0)),
+        "usual_load": F.avg("icu_load").over(series.rangeBetween(Window.unboundedPreceding, 0)),
+    }
+    examples = checkpoint(loads.withColumns(history).where("strained IS NOT NULL"))
+    cutoff = first_test_date(examples, "collection_week", test_weeks)
     # An outcome is only known a week on, and must be known by the first test week.
-    training = examples.where(F.date_add("collection_week", WEEK) <= cutoff).selectExpr(
-        *_STRAIN_FEATURES, "double(strained) AS outcome"
-    )
-    base_rate = F.lit(training.selectExpr("coalesce(avg(outcome), 0.5d)").first()[0])
-    probability = fit_logistic(training, _STRAIN_FEATURES, "outcome", default=base_rate)
+    training = examples.where(F.date_add("collection_week", WEEK) <= cutoff)
+    probability, base_rate = fit_logistic(training, _STRAIN_FEATURES, "strained")
     return examples.where(F.col("collection_week") >= cutoff).select(
         *COUNTY,
         "collection_week",
         "icu_percent_occupied",
         "strained",
         probability.alias("probability"),
-        base_rate.alias("base_rate"),
+        F.lit(base_rate).alias("base_rate"),
     )
 
 
@@ -88,10 +82,9 @@ def impute_occupancy(hospitals: DataFrame, test_weeks: int = 4) -> DataFrame:
     """An ``estimate`` of occupied inpatient beds where they are missing, and in the test weeks.
 
     A hospital is taken to be as full as it usually is, adjusted by how far its ICU load and
-    confirmed patients are from their usual. Its usual occupancy counts the ``overall`` ratio as
-    one more week, which is all that a new hospital has.
+    confirmed patients are from their usual. Its usual occupancy counts the overall ratio as one
+    more week, which is all that a new hospital has. ``naive`` applies that ratio alone.
     """
-    signals = {name: _load(f"try_divide({part}, {whole})") for name, (part, whole) in _SIGNALS.items()}
     rows = (
         with_bed_figures(hospitals)
         .where("collection_week IS NOT NULL AND inpatient_beds > 0")
@@ -100,25 +93,24 @@ def impute_occupancy(hospitals: DataFrame, test_weeks: int = 4) -> DataFrame:
             "inpatient_beds",
             "inpatient_beds_occupied AS observed",
             f"{_load('try_divide(inpatient_beds_occupied, inpatient_beds)', 1.0)} AS occupancy",
-            *[f"{signal} AS {name}" for name, signal in signals.items()],
+            *[f"{_load(ratio)} AS {name}" for name, ratio in _SIGNALS.items()],
         )
     )
-    is_earlier = F.col("collection_week") < F.lit(first_test_date(rows, "collection_week", test_weeks))
-    is_training = is_earlier & F.isnotnull("occupancy")
-    pooled = _load("try_divide(sum(observed), sum(inpatient_beds))", 1.0)
-    complete = rows.where(is_earlier & F.isnotnull("observed"))
-    overall = complete.selectExpr(f"coalesce({pooled}, 0.5d)").first()[0]
-    habits = rows.where(is_training).groupBy("hospital_pk").agg(
-        F.expr(f"(sum(occupancy) + {overall!r}d) / (count(*) + 1) AS own_usual"),
-        *[F.avg(name).alias(f"usual_{name}") for name in signals],
-    )
+    is_earlier = F.col("collection_week") < first_test_date(rows, "collection_week", test_weeks)
+    habits = checkpoint(_habits(rows.where(is_earlier & F.isnotnull("observed"))))
+    pooled = _load("try_divide(sum(all_observed), sum(all_beds))", 1.0)
+    overall = habits.selectExpr(f"coalesce({pooled}, 0.5d)").first()[0]
     features = {
-        "usual": F.coalesce("own_usual", F.lit(overall)),
-        **{f"extra_{name}": F.expr(f"coalesce({name} - usual_{name}, 0d)") for name in signals},
+        "usual": F.expr("coalesce((all_occupancy + overall) / (weeks + 1), overall)"),
+        **{f"extra_{name}": F.expr(f"coalesce({name} - usual_{name}, 0d)") for name in _SIGNALS},
     }
-    examples = rows.join(broadcast_if_small(habits), "hospital_pk", "left").withColumns(features)
-    training = examples.where(is_training).withColumn("weight", F.lit(1.0))
-    ratio = fit_linear(training, list(features), "occupancy", "weight", default=F.col("usual"))
+    examples = (
+        rows.join(broadcast_if_small(habits), "hospital_pk", "left")
+        .withColumn("overall", F.lit(overall))
+        .withColumns(features)
+    )
+    training = examples.where(is_earlier & F.isnotnull("occupancy"))
+    ratio = fit_linear(training, list(features), F.col("occupancy"), F.lit(1.0), F.col("usual"))
     return (
         examples.where(~is_earlier | F.isnull("observed"))
         .withColumn("ratio", ratio)
@@ -128,7 +120,7 @@ def impute_occupancy(hospitals: DataFrame, test_weeks: int = 4) -> DataFrame:
             "observed",
             "observed IS NOT NULL AS is_test",
             "if(ratio > 0, least(ratio, 1d) * inpatient_beds, 0d) AS estimate",
-            f"{overall!r}d AS overall",
+            "overall * inpatient_beds AS naive",
         )
     )
 
@@ -137,7 +129,18 @@ def occupancy_imputation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Estimate missing inpatient occupancy; report the error beside that of one overall ratio."""
-    estimates = impute_occupancy(read_table(spark, data_dir, "hospital_weeks"))
-    loss, baseline = (f"abs({guess} - observed)" for guess in ("estimate", "overall * inpatient_beds"))
+    estimates = checkpoint(impute_occupancy(read_table(spark, data_dir, "hospital_weeks")))
+    loss, baseline = (f"abs({guess} - observed)" for guess in ("estimate", "naive"))
     report_score(estimates.where("is_test"), loss, baseline, "occupancy_imputation", out_dir)
-    return estimates.drop("overall")
+    return estimates.drop("naive")
+
+
+def _habits(complete_rows: DataFrame) -> DataFrame:
+    """Each hospital's totals and usual signals."""
+    return complete_rows.groupBy("hospital_pk").agg(
+        F.expr("sum(observed) AS all_observed"),
+        F.expr("sum(inpatient_beds) AS all_beds"),
+        F.expr("sum(occupancy) AS all_occupancy"),
+        F.expr("count(occupancy) AS weeks"),
+        *[F.expr(f"avg({name}) AS usual_{name}") for name in _SIGNALS],
+    )

@@ -27,7 +27,7 @@ _LAST_DAYS = 3
 
 
 def _growth(now: str, before: str) -> str:
-    """Log growth, limited to a factor of e either way so a backlog cannot dominate; 0 if unknown."""
+    """Log growth, 0 if unknown and at most 1 either way, so that a backlog cannot dominate."""
     change = f"ln(({now} + {_CUSHION}) / ({before} + {_CUSHION}))"
     return f"greatest(-1d, least(1d, coalesce({change}, 0d)))"
 
@@ -41,24 +41,28 @@ _FEATURES = [*_TRENDS, *(f"state_{trend}" for trend in _TRENDS)]
 
 
 def weekly_cases(cells: DataFrame, codes: DataFrame) -> DataFrame:
-    """Each Friday's cases of ``this_week``, those of the weeks before, and next week's ``actual``."""
-    counts = cells.select(
-        "state", F.col("name").alias("county"), "date", to_count("value").alias("total")
-    ).withColumn("weekday", F.datediff("date", week_start("date")))
-    needed = counts.where(f"total IS NOT NULL AND weekday IN (0, {WEEK - _LAST_DAYS})")
+    """Each Friday's cases of ``this_week`` and the weeks before, and next week's ``actual``."""
+    totals = cells.select(
+        "state",
+        F.col("name").alias("county"),
+        "date",
+        F.unix_date("date").alias("day"),
+        F.datediff("date", week_start("date")).alias("weekday"),
+        to_count("value").alias("total"),
+    )
+    needed = totals.where(f"total IS NOT NULL AND weekday IN (0, {WEEK - _LAST_DAYS})")
     days = join_dimension(needed, listed_counties(codes).where("fips IS NOT NULL"), COUNTY)
-    spans = {"this_week": WEEK, "last_days": _LAST_DAYS}
     series = along(*COUNTY, order="day")
-    fridays = days.withColumn("day", F.unix_date("date")).withColumns(
-        {
-            name: floor_at_zero(F.col("total") - days_away("total", series, -span))
-            for name, span in spans.items()
-        }
-    ).where("weekday = 0 AND this_week IS NOT NULL")
-    weeks = {"actual": 1, "last_week": -1, "week_before": -2}
-    return fridays.select(*COUNTY, "date", "day", *spans).withColumns(
-        {name: days_away("this_week", series, away * WEEK) for name, away in weeks.items()}
-    )
+    gains = {
+        name: floor_at_zero(F.col("total") - days_away("total", series, -span))
+        for name, span in (("this_week", WEEK), ("last_days", _LAST_DAYS))
+    }
+    other_weeks = {
+        name: days_away("this_week", series, weeks * WEEK)
+        for name, weeks in (("actual", 1), ("last_week", -1), ("week_before", -2))
+    }
+    fridays = days.withColumns(gains).where("weekday = 0 AND this_week IS NOT NULL")
+    return fridays.withColumns(other_weeks).select(*COUNTY, "date", *gains, *other_weeks)
 
 
 def forecast_cases(weeks: DataFrame, test_weeks: int = 8) -> DataFrame:
@@ -68,16 +72,15 @@ def forecast_cases(weeks: DataFrame, test_weeks: int = 8) -> DataFrame:
     states = weeks.groupBy("state", "date").agg(
         *[F.expr(f"sum(weight * {name}) / sum(weight) AS state_{name}") for name in _TRENDS]
     )
-    known = weeks.where("actual IS NOT NULL")
-    is_test = F.col("date") >= F.lit(first_test_date(known, "date", test_weeks))
-    examples = checkpoint(known.join(states, ["state", "date"]))
-    training = examples.where(~is_test).withColumn("target", F.expr(_growth("actual", "this_week")))
-    growth = fit_linear(training, _FEATURES, "target", "weight", default=F.lit(0.0))
-    predicted = f"(this_week + {_CUSHION}) * exp(greatest(-1d, least(1d, expected))) - {_CUSHION}"
+    examples = checkpoint(weeks.where("actual IS NOT NULL").join(states, ["state", "date"]))
+    is_test = F.col("date") >= first_test_date(examples, "date", test_weeks)
+    target = F.expr(_growth("actual", "this_week"))
+    growth = fit_linear(examples.where(~is_test), _FEATURES, target, F.col("weight"), F.lit(0.0))
+    grown = f"(this_week + {_CUSHION}) * exp(greatest(-1d, least(1d, expected))) - {_CUSHION}"
     return (
         examples.where(is_test)
         .withColumn("expected", growth)
-        .selectExpr(*COUNTY, "date", "this_week", "actual", f"greatest({predicted}, 0d) AS predicted")
+        .selectExpr(*COUNTY, "date", "this_week", "actual", f"greatest({grown}, 0d) AS predicted")
     )
 
 

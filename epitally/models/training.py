@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import datetime
 import logging
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,30 +21,36 @@ _RIDGE = 1e-4
 log = logging.getLogger(__name__)
 
 
-def first_test_date(examples: DataFrame, date: str, test_periods: int) -> datetime.date | None:
-    """The earliest of the last ``test_periods`` distinct dates; None without examples."""
+def first_test_date(examples: DataFrame, date: str, test_periods: int) -> Column:
+    """The earliest of the last ``test_periods`` distinct dates, as a constant; null if none."""
     latest = examples.select(date).distinct().orderBy(F.desc(date)).take(test_periods)
-    return latest[-1][0] if latest else None
+    return F.lit(latest[-1][0] if latest else None).cast("date")
 
 
 def fit_linear(
-    training: DataFrame, features: Sequence[str], target: str, weight: str, default: Column
+    training: DataFrame, features: Sequence[str], target: Column, weight: Column, default: Column
 ) -> Column:
-    """A weighted least-squares prediction of ``target``; ``default`` if it never varies."""
-    if not _varies(training, target):
+    """A weighted least-squares prediction of ``target``; ``default`` without training rows."""
+    if training.isEmpty():
         return default
-    estimator = LinearRegression(labelCol=target, weightCol=weight, regParam=_RIDGE, solver="normal")
-    return _linear_form(estimator.fit(_assemble(training, features)), features)
+    examples = _assemble(training, features).withColumns({"label": target, "weight": weight})
+    model = LinearRegression(weightCol="weight", regParam=_RIDGE, solver="normal").fit(examples)
+    return _linear_form(model, features)
 
 
 def fit_logistic(
-    training: DataFrame, features: Sequence[str], target: str, default: Column
-) -> Column:
-    """The probability that the 0-or-1 ``target`` is 1; ``default`` unless both outcomes occur."""
-    if not _varies(training, target):
-        return default
-    estimator = LogisticRegression(labelCol=target, regParam=_RIDGE, tol=1e-4)
-    return 1 / (1 + F.exp(-_linear_form(estimator.fit(_assemble(training, features)), features)))
+    training: DataFrame, features: Sequence[str], outcome: str
+) -> tuple[Column, float]:
+    """The probability that the boolean ``outcome`` is true, and its share in ``training``.
+
+    Unless both outcomes occur there is nothing to learn, and the probability is that share.
+    """
+    examples = _assemble(training, features).withColumn("label", F.col(outcome).cast("double"))
+    share = examples.selectExpr("coalesce(avg(label), 0.5d)").first()[0]
+    if share in (0, 1) or examples.isEmpty():
+        return F.lit(share), share
+    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples)
+    return 1 / (1 + F.exp(-_linear_form(model, features))), share
 
 
 def report_score(
@@ -59,15 +64,13 @@ def report_score(
     log.info("%s: %s", model, store(score, folder).first().asDict())
 
 
-def _varies(training: DataFrame, target: str) -> bool:
-    return bool(training.selectExpr(f"min({target}) < max({target})").first()[0])
-
-
 def _assemble(training: DataFrame, features: Sequence[str]) -> DataFrame:
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(training)
 
 
-def _linear_form(model, features: Sequence[str]) -> Column:
+def _linear_form(
+    model: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]
+) -> Column:
     """A fitted model's margin as plain arithmetic, which scores without building vectors."""
     weights = [float(model.intercept), *map(float, model.coefficients.toArray())]
     if not all(map(math.isfinite, weights)):

@@ -14,6 +14,7 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,68 +26,91 @@ from epitally.storage.folders import checkpoint
 
 EDGES_PER_TILE = 100_000
 
-_NO_TILE = -1
+# The scopes of a tile are dealt out to this many tasks, each with one copy of the shared edges.
+_LANES = 16
 
 
-def cut_into_tiles(edges: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFrame:
-    """Give every edge between ``vertex`` and ``other`` a ``tile``.
+@dataclass(frozen=True)
+class TiledGraph:
+    """``edges`` between ``vertex`` and ``other``, each in one ``tile`` of at most ``tiles``.
 
-    Tiles are ranges of ``vertex``, which keeps regions together where codes follow geography.
+    The edges apply to every scope, unless they have the scope's column too.
     """
-    edges = checkpoint(edges)
-    tiles = math.ceil(edges.count() / edges_per_tile)
-    if tiles <= 1:
-        return edges.withColumn("tile", F.lit(0))
-    ranges = edges.repartitionByRange(tiles, "vertex", "other")
-    return checkpoint(ranges.withColumn("tile", F.spark_partition_id()))
 
-
-def nearest_sources(tiled_edges: DataFrame, sources: DataFrame, scope: str) -> DataFrame:
-    """For every vertex that can reach one of ``sources``, the nearest ``source`` and its ``steps``.
-
-    ``sources`` holds ``scope`` and ``vertex``. Of equally near sources the least wins. The edges
-    apply to every scope unless they have that column too.
-    """
-    return _spread_least(tiled_edges, sources, scope, step=1)
-
-
-def connected_components(tiled_edges: DataFrame, scope: str) -> DataFrame:
-    """Label both ends of every edge with ``component``: the least vertex they can reach."""
-    lesser_ends = tiled_edges.selectExpr(scope, "least(vertex, other) AS vertex")
-    labels = _spread_least(tiled_edges, lesser_ends, scope, step=0)
-    return labels.select(scope, "vertex", F.col("source").alias("component"))
-
-
-def _spread_least(edges: DataFrame, sources: DataFrame, scope: str, step: int) -> DataFrame:
-    """Give each vertex the least ``(steps, source)`` that reaches it, at ``step`` per edge."""
-    task = [scope, "tile"]
-    own_scope = [scope] if scope in edges.columns else []
-    homes = edges.selectExpr(*own_scope, "tile", "explode(array(vertex, other)) AS vertex")
-    homes = homes.distinct()
-    # ``news_from`` names the tile that has just improved a label, which need not hear of it.
-    labels = sources.select(scope, "vertex").distinct()
-    labels = labels.selectExpr("*", "0 AS steps", "vertex AS source", f"{_NO_TILE} AS news_from")
-
-    def search(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        links, known = rows[rows["other"].notna()], rows[rows["other"].isna()]
-        found = _improve_labels(
-            zip(links["vertex"], links["other"]),
-            dict(zip(known["vertex"], zip(known["steps"].astype(int), known["source"]))),
-            step,
-        )
-        result = pd.DataFrame(found, columns=["vertex", "steps", "source"])
-        return result.assign(**{scope: key[0], "news_from": key[1]})
-
-    while True:
-        labels = checkpoint(labels)
-        placed = labels.join(homes.hint("merge"), [*own_scope, "vertex"])
-        due = placed.where("news_from != tile").select(*task).distinct()
-        if due.isEmpty():
-            return labels.drop("news_from")
-        work = stack([edges.join(due, [*own_scope, "tile"]), placed.join(due, task, "left_semi")])
-        improved = work.groupBy(*task).applyInPandas(search, labels.schema)
-        candidates = stack([labels.drop("news_from"), improved])
-        labels = best_per_group(candidates, [scope, "vertex"], ["steps", "source"])
+    edges: DataFrame
+    tiles: int
+
+    @classmethod
+    def cut(cls, edges: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> TiledGraph:
+        """Tile edges by ranges of ``vertex``, which are regions where codes follow geography."""
+        edges = checkpoint(edges)
+        tiles = math.ceil(edges.count() / edges_per_tile)
+        if tiles <= 1:
+            return cls(edges.withColumn("tile", F.lit(0)), 1)
+        ranges = edges.repartitionByRange(tiles, "vertex", "other")
+        return cls(checkpoint(ranges.withColumn("tile", F.spark_partition_id())), tiles)
+
+    def only_from(self, vertices: DataFrame) -> TiledGraph:
+        """Within each scope of ``vertices``, only the edges whose ``vertex`` is listed there."""
+        return TiledGraph(vertices.join(self.edges.hint("merge"), "vertex"), self.tiles)
+
+    def nearest_sources(self, sources: DataFrame, scope: str) -> DataFrame:
+        """The nearest ``source``, and its ``steps``, of every vertex that can reach one.
+
+        ``sources`` holds ``scope`` and ``vertex``. Of equally near sources the least wins.
+        """
+        return self._spread_least(sources, scope, step=1)
+
+    def connected_components(self, scope: str) -> DataFrame:
+        """Label both ends of every edge with ``component``: the least vertex they can reach."""
+        lesser_ends = self.edges.selectExpr(scope, "least(vertex, other) AS vertex")
+        labels = self._spread_least(lesser_ends, scope, step=0)
+        return labels.selectExpr(scope, "vertex", "source AS component")
+
+    def _spread_least(self, sources: DataFrame, scope: str, step: int) -> DataFrame:
+        """Give each vertex the least ``(steps, source)`` that reaches it, at ``step`` per edge."""
+        own_scope = [scope] if scope in self.edges.columns else []
+        lane = F.pmod(F.hash(scope), _LANES)
+        lanes = F.array(lane) if own_scope else F.lit(list(range(_LANES)))
+        edges = self.edges.withColumn("lane", F.explode(lanes))
+        ends = self.edges.selectExpr(*own_scope, "tile", "explode(array(vertex, other)) AS vertex")
+        homes = ends.distinct().hint("merge")
+
+        def in_tiles(labels: DataFrame) -> DataFrame:
+            return labels.join(homes, [*own_scope, "vertex"]).withColumn("lane", lane)
+
+        labels = sources.selectExpr(scope, "vertex", "0 AS steps", "vertex AS source").distinct()
+        schema = f"{labels.schema.toDDL()}, found_in int"
+        work = [edges, in_tiles(labels)]
+        while True:
+            tasks = stack(work).groupBy("tile", "lane")
+            improved = tasks.applyInPandas(lambda rows: _search_tile(rows, scope, step), schema)
+            best = best_per_group(stack([labels, improved]), [scope, "vertex"], ["steps", "source"])
+            best = checkpoint(best)
+            labels = best.drop("found_in")
+            if self.tiles == 1:
+                return labels
+            news = in_tiles(best).where("found_in != tile")
+            due = checkpoint(news.select(scope, "tile", "lane").distinct())
+            if due.isEmpty():
+                return labels
+            work = [
+                edges.join(due, [*own_scope, "tile", "lane"], "left_semi"),
+                in_tiles(labels).join(due, [scope, "tile"], "left_semi"),
+            ]
+
+
+def _search_tile(rows: pd.DataFrame, scope: str, step: int) -> pd.DataFrame:
+    """Improve the labels of one tile, given as rows of edges and of labels, scope by scope."""
+    is_edge = rows["other"].notna()
+    links, found = rows[is_edge], []
+    for value, known in rows[~is_edge].groupby(scope):
+        edges = links[links[scope].isna() | (links[scope] == value)]
+        labels = dict(zip(known["vertex"], zip(known["steps"].astype(int), known["source"])))
+        better = _improve_labels(zip(edges["vertex"], edges["other"]), labels, step)
+        found += [(value, *label) for label in better]
+    result = pd.DataFrame(found, columns=[scope, "vertex", "steps", "source"])
+    return result.assign(found_in=rows["tile"].iloc[0])
 
 
 def _improve_labels(

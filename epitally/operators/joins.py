@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from epitally.operators.aggregates import best_per_group
 from epitally.operators.ordering import number_within
-from epitally.storage.folders import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -35,10 +34,12 @@ def join_dimension(
     return facts.join(dimension.hint("shuffle_hash"), list(keys), how)
 
 
-def broadcast_if_small(keys: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute a narrow table once, and mark it for broadcast only if it is counted to be small."""
-    keys = checkpoint(keys)
-    return F.broadcast(keys) if keys.count() <= max_rows else keys.hint("merge")
+def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Mark a narrow, checkpointed table for broadcast if it is counted to be small.
+
+    A larger one is marked for a sort-merge join.
+    """
+    return F.broadcast(side) if side.count() <= max_rows else side.hint("merge")
 
 
 def align(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -76,8 +77,18 @@ def pair_by_position(
     Each side is ordered by its own ``sequence`` column, which gives way to ``position``. A
     group of ``unequal_lengths`` cannot be paired safely and gives no rows.
     """
-    first, second = (
-        number_within(side, keys, sequence, "position").drop(sequence) for side in (left, right)
+    sides = stack(
+        side.select(
+            *keys,
+            sequence,
+            F.lit(name).alias("_side"),
+            F.struct(*side.drop(*keys, sequence).columns).alias(name),
+        )
+        for name, side in (("_left", left), ("_right", right))
+    )
+    numbered = number_within(sides, [*keys, "_side"], sequence, "position")
+    pairs = numbered.groupBy(*keys, "position").agg(
+        F.max("_left").alias("_left"), F.max("_right").alias("_right")
     )
-    pairs = first.join(second, [*keys, "position"])
-    return pairs.join(unequal_lengths(left, right, keys), list(keys), "left_anti")
+    matched = pairs.join(unequal_lengths(left, right, keys), list(keys), "left_anti")
+    return matched.select(*keys, "position", "_left.*", "_right.*")

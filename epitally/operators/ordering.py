@@ -17,16 +17,22 @@ _BANDS_PER_E_FOLD = 64
 def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:
     """Number all rows from 1 in one total order; tied rows get consecutive numbers.
 
-    The table is cut into ranges of the order, and each range counts on from the sizes of the
-    ranges before it. A salt lets a long run of ties span several ranges. The cut is sampled,
-    so it is checkpointed: sizes and numbers then come from the same cut, also after a retry.
+    The table is cut into sorted ranges, and each range counts on from the sizes of those before
+    it. A salt lets a long run of ties span several ranges. The cut is sampled, so it is
+    checkpointed: sizes and numbers then come from the same cut, also after a retry. The result's
+    partitions and rows lie in that order, and can be written out as they are.
     """
     salted = frame.withColumn("_salt", F.spark_partition_id())
-    ranges = salted.repartitionByRange(*order, "_salt").drop("_salt")
-    banded = checkpoint(ranges.withColumn("_band", F.spark_partition_id()))
-    whole_table = F.col("_band") >= 0
-    numbered = _count_on(banded.withColumn("_all", whole_table), ["_all"], order, F.lit(1), name)
-    return numbered.select(name, *frame.columns)
+    ranges = salted.repartitionByRange(*order, "_salt").sortWithinPartitions(*order).drop("_salt")
+    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    placed = checkpoint(ranges.withColumns(places))
+    one_row_per_range = placed.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
+    shifts, next_number = {}, 1
+    for index, first_id, size in sorted(one_row_per_range):
+        shifts[index] = next_number - first_id
+        next_number += size
+    listed = ", ".join(f"{shifts.get(index, 0)}L" for index in range(max(shifts, default=0) + 1))
+    return placed.select(F.expr(f"_id + array({listed})[_range]").alias(name), *frame.columns)
 
 
 def number_within(frame: DataFrame, keys: Sequence[str], sequence: str, name: str) -> DataFrame:

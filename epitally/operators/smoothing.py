@@ -122,7 +122,7 @@ def _neighbourhoods(links: DataFrame) -> _Neighbourhoods:
     )
     crowded = sides.where("nodes > 2")
     if crowded.isEmpty():
-        return _Neighbourhoods(None, broadcast_if_small(pairs.distinct()))
+        return _Neighbourhoods(None, _prepared(pairs.distinct()))
 
     on_crowded = links.join(crowded, "link", "left_semi").groupBy("node")
     members = checkpoint(
@@ -151,4 +151,8 @@ def _neighbourhoods(links: DataFrame) -> _Neighbourhoods:
             members.selectExpr("node", "crowd AS sender", "true AS is_crowd"),
         ]
     )
-    return _Neighbourhoods(broadcast_if_small(senders), broadcast_if_small(hearers))
+    return _Neighbourhoods(_prepared(senders), _prepared(hearers))
+
+
+def _prepared(lookup: DataFrame) -> DataFrame:
+    return broadcast_if_small(checkpoint(lookup))

@@ -13,7 +13,8 @@ CASE WHEN count({0}) OVER (series ROWS 6 PRECEDING) = 7
 COUNTY_WINDOW_SQL = "WINDOW series AS (PARTITION BY state, county ORDER BY date)"
 
 COUNTY_COUNTS_SQL = f"""
-SELECT state, feed, name AS county, date, coalesce(amount, 0) AS amount FROM ({COUNTED_CELLS_SQL})"""
+SELECT state, feed, name AS county, date, coalesce(amount, 0) AS amount
+FROM ({COUNTED_CELLS_SQL})"""
 
 COUNTY_CASES_SQL = f"""
 WITH counties AS (

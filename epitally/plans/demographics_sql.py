@@ -56,7 +56,9 @@ WINDOW series AS (PARTITION BY state, name ORDER BY date)"""
 
 WEEKLY_CASES_BY_AGE_SQL = f"""
 SELECT state, week, CAST(COLUMNS('^age_') AS BIGINT)
-FROM (SELECT state, {FRIDAY_SQL.format("date")} AS week, name, new_cases FROM ({NEW_CASES_BY_AGE_SQL}))
+FROM (
+    SELECT state, {FRIDAY_SQL.format("date")} AS week, name, new_cases FROM ({NEW_CASES_BY_AGE_SQL})
+)
 PIVOT (sum(new_cases) FOR name IN (
     'age_0_to_9', 'age_10_to_19', 'age_20_to_29', 'age_30_to_39', 'age_40_to_49', 'age_50_to_59',
     'age_60_to_69', 'age_70_to_79', 'age_80plus', 'age_unknown'

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.operators.joins import broadcast_if_small
 from epitally.plans.county import county_panel, read_counties
 from epitally.plans.geography import name_counties, zip_crosswalk
 from epitally.plans.occupancy import weekly_occupancy
@@ -13,6 +14,7 @@ from epitally.plans.zips import ZIP, described_histories, zip_panel
 from epitally.sources.cells import current_cells, current_records
 from epitally.sources.feeds import COUNTY_FEEDS, ZIP_CASES
 from epitally.sources.tables import read_table, read_tables
+from epitally.storage.folders import checkpoint
 
 DEFAULT_COUNTY = "Quillmere"
 
@@ -24,13 +26,14 @@ def county_drilldown(
     spark: SparkSession, data_dir: str, county_name: str = DEFAULT_COUNTY
 ) -> DataFrame:
     """The county panel's rows for the county of this name; none if there is no such county."""
-    pages, hospitals, codes = _read_for(
-        spark, data_dir, county_name, "feed_pages", "hospital_weeks", "county_codes"
-    )
+    pages, hospitals = _read_for(spark, data_dir, county_name, "feed_pages", "hospital_weeks")
     chosen = chosen_counties(spark, data_dir, county_name)
-    counties = read_counties(spark, data_dir).join(chosen, _CODE, "left_semi")
-    occupancy = weekly_occupancy(hospitals, codes.join(chosen, _CODE, "left_semi"))
-    return county_panel(current_cells(pages, COUNTY_FEEDS), counties, occupancy)
+    counties = checkpoint(read_counties(spark, data_dir).join(chosen, _CODE, "left_semi"))
+    # Every header about a county starts with its slug; the others need not be shuffled at all.
+    slugs = broadcast_if_small(counties.selectExpr("state AS in_state", "county AS slug"))
+    is_about_it = F.expr("state = in_state AND startswith(name, slug)")
+    cells = current_cells(pages, COUNTY_FEEDS).join(slugs, is_about_it, "left_semi")
+    return county_panel(cells, counties, weekly_occupancy(hospitals, counties))
 
 
 def zip_drilldown(

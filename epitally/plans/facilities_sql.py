@@ -23,7 +23,8 @@ WITH reports AS (
     SELECT *, report_date AS date FROM ({STANDING_REPORTS_SQL})
     WHERE state IS NOT NULL AND fips IS NOT NULL
 ), days AS (
-    SELECT facility_id, CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS date
+    SELECT facility_id,
+        CAST(unnest(generate_series(first_day, last_day, INTERVAL 1 DAY)) AS DATE) AS date
     FROM (
         SELECT facility_id, min(date) AS first_day, max(max(date)) OVER () AS last_day
         FROM reports GROUP BY facility_id

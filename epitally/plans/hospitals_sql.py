@@ -38,7 +38,8 @@ WITH reports AS (
     SELECT DISTINCT state, hospital_pk, collection_week AS week, true AS reported
     FROM hospital_weeks WHERE state IS NOT NULL AND collection_week IS NOT NULL
 ), grid AS (
-    SELECT *, count(reported) OVER (PARTITION BY state, hospital_pk ORDER BY week) AS reports_so_far,
+    SELECT *,
+        count(reported) OVER (PARTITION BY state, hospital_pk ORDER BY week) AS reports_so_far,
         max(week) OVER (PARTITION BY state) AS last_week
     FROM (SELECT DISTINCT state, hospital_pk FROM reports)
     JOIN (SELECT DISTINCT state, week FROM reports) USING (state)

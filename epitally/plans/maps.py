@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import week_start
 from epitally.functions.labels import format_thousands, one_in_n
 from epitally.functions.numbers import RATE_BASE, per_capita
-from epitally.operators.graph import (
-    EDGES_PER_TILE,
-    connected_components,
-    cut_into_tiles,
-    nearest_sources,
-)
+from epitally.operators.graph import EDGES_PER_TILE, TiledGraph
 from epitally.operators.joins import lookup_last
 from epitally.operators.smoothing import blend_with_neighbours
 from epitally.plans.county import county_cases, read_case_series
@@ -41,12 +36,12 @@ def county_segments(features: DataFrame) -> DataFrame:
     return segments.distinct()
 
 
-def border_graph(features: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> DataFrame:
+def border_graph(features: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> TiledGraph:
     """The tiled graph of counties and the segments that they share."""
     segments = county_segments(features)
     shared = segments.groupBy("link").count().where("count > 1")
     edges = segments.join(shared, "link", "left_semi").selectExpr(_COUNTY_VERTEX, _SEGMENT_VERTEX)
-    return cut_into_tiles(edges, edges_per_tile)
+    return TiledGraph.cut(edges, edges_per_tile)
 
 
 def map_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +70,7 @@ def hotspot_clusters(
     high = _on_fridays(read_case_series(spark, data_dir)).where(is_high(high_rate))
     high = checkpoint(high.selectExpr("date", *COUNTY, "fips", "population", _COUNTY_VERTEX))
     borders = border_graph(read_table(spark, data_dir, "map_features"), edges_per_tile)
-    edges = high.select("date", "vertex").join(borders.hint("merge"), "vertex")
-    regions = connected_components(edges, "date")
+    regions = borders.only_from(high.select("date", "vertex")).connected_components("date")
     members = high.join(regions.hint("merge"), ["date", "vertex"], "left").withColumn(
         "cluster_fips", F.expr("substr(coalesce(component, vertex), 2)")
     )
@@ -107,7 +101,7 @@ def nearest_icu_capacity(
     weeks = county_occupancy_weekly(spark, data_dir).withColumn("has_room", has_room)
     weeks = checkpoint(weeks.selectExpr(*COUNTY_WEEK, "has_room", _COUNTY_VERTEX))
     borders = border_graph(read_table(spark, data_dir, "map_features"), edges_per_tile)
-    nearest = nearest_sources(borders, weeks.where("has_room"), "collection_week")
+    nearest = borders.nearest_sources(weeks.where("has_room"), "collection_week")
     # Crossing a border takes two steps: onto the segment and off it.
     return weeks.join(nearest.hint("merge"), ["collection_week", "vertex"], "left").selectExpr(
         *COUNTY_WEEK, "substr(source, 2) AS nearest_fips", "int(steps div 2) AS hops"

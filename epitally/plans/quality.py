@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import parse_date, utc_day
@@ -89,16 +89,17 @@ def feed_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         ),
     )
     headers = (
-        layouts.select("*", F.inline(F.array_distinct(F.flatten(pairs))))
-        .groupBy("state", "feed", "header", "clean_name")
+        layouts.withColumn("feed_start", F.expr("min(first_seen) OVER (PARTITION BY state, feed)"))
+        .select("*", F.inline(F.array_distinct(F.flatten(pairs))))
+        .groupBy("state", "feed", "header", "clean_name", "feed_start")
         .agg(
             F.expr("sum(page_count) AS page_count"),
             F.expr("min(first_seen) AS first_seen"),
             F.expr("max(last_seen) AS last_seen"),
         )
     )
-    feed_start = F.min("first_seen").over(Window.partitionBy("state", "feed"))
-    return headers.withColumn("added_later", utc_day("first_seen") > utc_day(feed_start))
+    added_later = utc_day("first_seen") > utc_day("feed_start")
+    return headers.withColumn("added_later", added_later).drop("feed_start")
 
 
 def expected_feeds(codes: DataFrame) -> DataFrame:

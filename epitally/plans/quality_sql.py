@@ -65,8 +65,8 @@ WINDOW earlier AS (
 QUALIFY previous_count IS NOT NULL AND coalesce(amount < previous_count, true)"""
 
 TOTAL_RECONCILIATION_SQL = f"""
-SELECT state, regexp_extract(feed, '^(cases|confirmed_deaths|probable_deaths)_', 1) AS measure, date,
-    max(amount) FILTER (suffix(feed, '_statewide') AND name = 'count') AS state_total,
+SELECT state, regexp_extract(feed, '^(cases|confirmed_deaths|probable_deaths)_', 1) AS measure,
+    date, max(amount) FILTER (suffix(feed, '_statewide') AND name = 'count') AS state_total,
     CAST(sum(amount) FILTER (suffix(feed, '_by_county')) AS BIGINT) AS county_sum,
     CAST(sum(amount) FILTER (suffix(feed, '_by_age')) AS BIGINT) AS age_sum,
     CAST(sum(amount) FILTER (suffix(feed, '_by_race')) AS BIGINT) AS race_sum,

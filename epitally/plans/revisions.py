@@ -25,12 +25,10 @@ from epitally.sources.tables import read_table
 
 def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of every feed value that a later fetch changed, with their validity."""
-    records = keyed_records(read_table(spark, data_dir, "feed_pages"), ALL_FEEDS)
-    delivered_once = records.dropDuplicates(["page_id", "position"])
-    fetches = Window.partitionBy(*RECORD_KEY)
-    refetched = F.min("fetched_at").over(fetches) < F.max("fetched_at").over(fetches)
-    candidates = delivered_once.withColumn("refetched", refetched).where("refetched")
-    cells = record_cells(candidates, ALL_FEEDS, keep=["record_key", *RECORD_VERSION])
+    pages = read_table(spark, data_dir, "feed_pages").dropDuplicates(["page_id"])
+    records = _revised_records(keyed_records(pages, ALL_FEEDS))
+    keep = ["record_key", *RECORD_VERSION, "slot", "first_revised"]
+    cells = record_cells(records, ALL_FEEDS, keep).where("slot >= first_revised")
 
     # A cell belongs to one record key, so the records' partitioning serves the cells too.
     history = Window.partitionBy(*RECORD_KEY, "name", "date").orderBy(*RECORD_VERSION)
@@ -83,6 +81,26 @@ def county_cases_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _revised_records(records: DataFrame) -> DataFrame:
+    """All fetches of the records whose fetches disagree, with the ``first_revised`` slot.
+
+    Most refetches repeat a record or merely extend it. Comparing each with the longest, array to
+    array, spares unpivoting those. If their headers differ, every slot counts as revised.
+    """
+    fetches = Window.partitionBy(*RECORD_KEY)
+    longest = F.first(F.struct("names", "texts")).over(fetches.orderBy(F.size("texts").desc()))
+    first_difference = """
+        CASE WHEN NOT names <=> slice(longest.names, 1, size(texts)) THEN 0
+             WHEN NOT texts <=> slice(longest.texts, 1, size(texts))
+             THEN array_position(zip_with(texts, longest.texts, (a, b) -> a <=> b), false) - 1
+        END"""
+    compared = records.withColumn("longest", longest).selectExpr(
+        *records.columns, f"{first_difference} AS first_difference"
+    )
+    marked = compared.withColumn("first_revised", F.min("first_difference").over(fetches))
+    return marked.where("first_revised IS NOT NULL")
+
+
 def _records_in_force(pages: DataFrame) -> DataFrame:
     """The case records that were current at the end of each ``fetch_day``, from one parse."""
     records = keyed_records(pages, [COUNTY_CASES]).withColumn("since", utc_day("fetched_at"))

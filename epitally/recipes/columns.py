@@ -102,7 +102,8 @@ FROM hospital_weeks"""
 
 def numeric_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address shares as numbers, null where unreadable; the codes stay text."""
-    return cast_columns(read_table(spark, data_dir, "zip_overlap"), dict.fromkeys(_RATIOS, "double"))
+    shares = read_table(spark, data_dir, "zip_overlap")
+    return cast_columns(shares, dict.fromkeys(_RATIOS, "double"))
 
 
 NUMERIC_SHARES_SQL = f"""
@@ -127,4 +128,5 @@ def zero_filled_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ZERO_FILLED_REPORTS_SQL = """
-SELECT report_id, coalesce(cases, 0) AS cases, coalesce(deaths, 0) AS deaths FROM facility_reports"""
+SELECT report_id, coalesce(cases, 0) AS cases, coalesce(deaths, 0) AS deaths
+FROM facility_reports"""

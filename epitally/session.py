@@ -15,6 +15,8 @@ WORKLOAD_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A table split by feed is written without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "20",
+    # A sketch for every day of a few years fits in memory; the usual 128 would force a sort.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Loading ICU's case tables costs every executor seconds; the JVM's own are enough.
     "spark.sql.icu.caseMappings.enabled": "false",
 }
@@ -23,6 +25,11 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep their state for good, so it belongs on disk rather than on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a call site for every column takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh generates several hundred classes, and many of its tables share them.

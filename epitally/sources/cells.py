@@ -74,8 +74,8 @@ def record_cells(
 ) -> DataFrame:
     """Unpivot keyed records into cells, null ones too, without a shuffle.
 
-    ``keep`` names record columns to carry along. With ``keep_undated`` every record gives at
-    least one row, and rows that are not cells have a null date.
+    ``keep`` names record columns to carry along, or ``slot``, a cell's index in its record. With
+    ``keep_undated`` every record gives at least one row; those that are no cells have no date.
     """
     dated = [feed for feed in feeds if feed.layout is Layout.DATED_COLUMNS]
     if dated:

@@ -70,7 +70,8 @@ WITH described AS (
                   WHEN 'tests_by_county'
                   THEN replace(regexp_replace(lower(lead_text), '[.'']', '', 'g'), ' ', '_')
                   ELSE CAST(position AS VARCHAR) END AS record_key,
-        regexp_extract(clean_name, '\D(\d\d?)_(\d\d?)_(\d\d|\d\d\d\d)$', ['m', 'd', 'y']) AS spelled,
+        regexp_extract(clean_name, '\D(\d\d?)_(\d\d?)_(\d\d|\d\d\d\d)$', ['m', 'd', 'y'])
+            AS spelled,
         CAST(CASE feed
             WHEN 'cases_by_county' THEN '2020-03-15'
             WHEN 'confirmed_deaths_by_county' THEN '2020-04-03'

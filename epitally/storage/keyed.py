@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.operators.joins import broadcast_if_small
-from epitally.storage.folders import MARK_SUCCESS, is_complete, list_names
+from epitally.storage.folders import MARK_SUCCESS, checkpoint, is_complete, list_names
 
 _PART_NAME = re.compile(r"(?P<version>[0-9]{10})-(?P<kind>changes|snapshot)")
 
@@ -93,7 +93,7 @@ class KeyedTable:
         if not seen:
             self._commit(derive(source.read()).withColumn("_change", F.lit("inserted")), target)
             return
-        touched = broadcast_if_small(source._touched_since(seen, scope))
+        touched = broadcast_if_small(checkpoint(source._touched_since(seen, scope)))
         fresh = derive(source.read().join(touched, list(scope), "left_semi"))
         stored = self.read().join(touched, list(scope), "left_semi")
         self._commit(self._differences(stored, fresh), target)
@@ -135,10 +135,11 @@ class KeyedTable:
         if not changes:
             return snapshot
         latest = self._load(changes)
+        rewritten = latest.select(*self.keys).distinct()
         if len(changes) > 1:
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             latest = latest.withColumn("_age", age).where("_age = 1").drop("_age")
-        untouched = snapshot.join(self._load(changes), list(self.keys), "left_anti")
+        untouched = snapshot.join(rewritten, list(self.keys), "left_anti")
         return untouched.unionByName(latest.where("_change != 'deleted'"))
 
     def _load(self, parts: Sequence[_Part]) -> DataFrame:

@@ -19,6 +19,7 @@ QUIET_DAYS = 14
 _LATEST_SCHEMA = """
     facility_id bigint, report_id bigint, facility string, state string, fips string,
     report_date date, cases bigint, deaths bigint, first_report_date date, peak_cases bigint"""
+_SEEN_SCHEMA = "state string, week date, report_id bigint, facility_id bigint, is_late boolean"
 _WEEK_SCHEMA = "state string, week date, reports bigint, facilities bigint, late_reports bigint"
 _DAY_SCHEMA = "facility_id bigint, report_date date, cases bigint, deaths bigint"
 _OUTBREAK_SCHEMA = """
@@ -62,28 +63,33 @@ def stream_facility_weekly(
 ) -> DataFrame:
     """Count reports, late reports and reporting facilities per state and week, each only once.
 
-    A stream cannot count distinct values. So every report leaves two marks, one for itself and
-    one for its facility, and only the first arrival of a mark is counted.
+    A copy may arrive at any time, so every report is remembered. That list lies in a table rather
+    than in the state store, and only the weeks that a batch touches are counted again.
     """
     out_dir = output_folder(spark, out_dir, "stream_facility_weekly")
-    table = KeyedTable(spark, f"{out_dir}/facility_weeks", _WEEK_SCHEMA, ["state", "week"])
-    reports = _reports(spark, data_dir, pace).where("state IS NOT NULL AND report_date IS NOT NULL")
-    marks = reports.select(
-        "state",
-        week_start("report_date").alias("week"),
-        (F.datediff(utc_day("received_at"), "report_date") > LATE_AFTER_DAYS).alias("is_late"),
-        F.expr("stack(2, true, report_id, false, facility_id) AS (is_report, id)"),
+    week = ["state", "week"]
+    seen = KeyedTable(spark, f"{out_dir}/seen_reports", _SEEN_SCHEMA, [*week, "report_id"])
+    table = KeyedTable(spark, f"{out_dir}/facility_weeks", _WEEK_SCHEMA, week)
+    delay = F.datediff(utc_day("received_at"), "report_date")
+    reports = (
+        _reports(spark, data_dir, pace)
+        .where("state IS NOT NULL AND report_date IS NOT NULL")
+        .withColumns({"week": week_start("report_date"), "is_late": delay > LATE_AFTER_DAYS})
+        .select(*seen.columns)
     )
-    weeks = (
-        marks.dropDuplicates(["state", "week", "is_report", "id"])
-        .groupBy("state", "week")
-        .agg(
-            F.expr("count_if(is_report) AS reports"),
-            F.expr("count_if(NOT is_report) AS facilities"),
-            F.expr("count_if(is_report AND is_late) AS late_reports"),
+
+    def count(distinct_reports: DataFrame) -> DataFrame:
+        return distinct_reports.groupBy(*week).agg(
+            F.expr("count(*) AS reports"),
+            F.expr("count(DISTINCT facility_id) AS facilities"),
+            F.expr("count_if(is_late) AS late_reports"),
         )
-    )
-    run_flows(out_dir, pace, Flow("facility_weeks", weeks, table.upsert))
+
+    def take_in(batch: DataFrame) -> None:
+        seen.upsert(batch.distinct())
+        table.follow(seen, week, count)
+
+    run_flows(out_dir, pace, Flow("facility_weeks", reports, take_in))
     return table.read()
 
 

@@ -21,6 +21,8 @@ def spark():
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.artifact.isolation.enabled": "false",
+            # A join that loses its keys fails the test instead of pairing all rows.
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, to show that no result leans on the session's zone.
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
         }

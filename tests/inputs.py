@@ -77,7 +77,8 @@ def page(feed: str, body: str | Sequence[dict | None] | None, hours: float = 0,
 
 def days(**series: Sequence) -> list[dict]:
     """Day records with one attribute for each of the given series."""
-    return [{"OBJECTID": 1, "DATE": None, **dict(zip(series, day))} for day in zip(*series.values())]
+    lead = {"OBJECTID": 1, "DATE": None}
+    return [lead | dict(zip(series, day)) for day in zip(*series.values())]
 
 
 def hospital(key: int, week, figures: Sequence[float | None], fips="01", state="A", **more) -> dict:

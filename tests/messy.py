@@ -31,7 +31,12 @@ _OTHER_HEADERS = {
     "_by_age": ["Age_0_to_9", "AGE_10_TO_19", "Age_80plus", "Age_Unknown", "Age_Other"],
     "_by_race": ["African_American", "White", "Other", "Not_Available", "Two or more"],
     "hospital_census": ["Ward", "Intensive", "All"],
-    "tests_statewide": ["Number_of_Tests", "Number_of_Positives", "Percent_Positive", "Rolling_Avg"],
+    "tests_statewide": [
+        "Number_of_Tests",
+        "Number_of_Positives",
+        "Percent_Positive",
+        "Rolling_Avg",
+    ],
     "_statewide": ["Note", "Count_"],
 }
 
@@ -52,7 +57,7 @@ def messy_tables(seed: int = 7) -> dict[str, list]:
         "county_codes": [(line * 40_000 - 90_000, *row) for line, row in enumerate(codes)],
         "county_labels": [(line * 30_000, *row) for line, row in enumerate(labels)],
         "county_population": [(fips, *row) for fips, row in population.items()],
-        "zip_population": [(code, random.choice([None, 0, *[500, 1500] * 4])) for code in _ZIPS[1:]],
+        "zip_population": [(z, random.choice([None, 0, *[500, 1500] * 4])) for z in _ZIPS[1:]],
         "group_population": [("A", "age", "0-9", 900), ("A", "race", "Black", 0)],
         "zip_overlap": _with_copies(random, shares),
         "zip_workbooks": _workbooks(random, shares),
@@ -143,8 +148,9 @@ def _records(random: Random, feed: Feed, history: dict, length: int) -> list[dic
     else:
         dates = [date(2020, 3, 10) + timedelta(day) for day in range(length - 3)]
         headers = [f"d_{day:%m_%d_%Y}" for day in dates] + ["3_12_20", "2_30_2020", "Footnote"]
+        widths = [40, *[length] * 5]
         rows = [
-            [("Place", name), *zip(headers[: random.choice([40, *[length] * 5])], map(value, values))]
+            [("Place", name), *zip(headers[: random.choice(widths)], map(value, values))]
             for name, values in [*history.items(), *list(history.items())[:1]]
         ]
     records = []
@@ -172,11 +178,11 @@ def _shares(random: Random) -> list[tuple]:
 
 
 def _workbooks(random: Random, shares: list[tuple]) -> list[tuple]:
-    files = [
-        (f"{month}-{part}.xlsx", date(2020, month, 1), workbook([["ZIP"], *random.sample(shares, 15)]))
-        for month in (3, 6, 12)
-        for part in "ab"
-    ]
+    def content() -> bytes:
+        return workbook([["ZIP"], *random.sample(shares, 15)])
+
+    releases = [date(2020, month, 1) for month in (3, 6, 12)]
+    files = [(f"{day}-{part}.xlsx", day, content()) for day in releases for part in "ab"]
     return [*files, ("cut.xlsx", date(2020, 9, 1), files[0][2][:200])]
 
 

@@ -9,8 +9,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from epitally.models import capacity, curves, examples_sql, fits, forecast
-from epitally.plans import county_sql, facilities, hospitals, occupancy, occupancy_sql, zips, zips_sql
+from epitally.models import capacity, curves, fits, forecast
+from epitally.models.examples_sql import FORECAST_WEEKS_SQL, IMPUTED_ROWS_SQL, STRAIN_WEEKS_SQL
+from epitally.plans import (
+    county_sql,
+    facilities,
+    hospitals,
+    occupancy,
+    occupancy_sql,
+    zips,
+    zips_sql,
+)
 from epitally.sources.cells_sql import COUNTED_CELLS_SQL, FRIDAY_SQL
 from tests.compare import assert_matches_sql, assert_same_frame, query, rows
 from tests.inputs import arrow_table, hospital
@@ -96,9 +105,9 @@ def test_models_beat_their_baselines(spark, large_dir, tmp_path, model, loss, mo
 @pytest.mark.parametrize(
     ("model", "sql", "prediction", "ceiling"),
     [
-        (forecast.county_case_forecast, examples_sql.FORECAST_WEEKS_SQL, "predicted", "1e9"),
-        (capacity.icu_strain_prediction, examples_sql.STRAIN_WEEKS_SQL, "probability", "1"),
-        (capacity.occupancy_imputation, examples_sql.IMPUTED_ROWS_SQL, "estimate", "inpatient_beds"),
+        (forecast.county_case_forecast, FORECAST_WEEKS_SQL, "predicted", "1e9"),
+        (capacity.icu_strain_prediction, STRAIN_WEEKS_SQL, "probability", "1"),
+        (capacity.occupancy_imputation, IMPUTED_ROWS_SQL, "estimate", "inpatient_beds"),
     ],
 )
 def test_models_answer_for_exactly_their_rows(spark, messy_dir, model, sql, prediction, ceiling):
@@ -115,7 +124,7 @@ def test_forecast_ignores_later_cells(spark):
         for week, day in enumerate(FRIDAYS)
     ]
     cells = spark.createDataFrame(totals, "state string, name string, date date, value double")
-    codes = spark.createDataFrame([("A", "north", "1"), ("A", "south", "2")], ["state", "county", "fips"])
+    codes = cells.selectExpr("state", "name AS county", "name AS fips")
     first_test_week = FRIDAYS[-9]
     altered = cells.withColumn("value", F.expr(f"if(date > '{first_test_week}', value * 5, value)"))
     before, after = (

@@ -19,8 +19,8 @@ def test_responses_are_kept_byte_for_byte_and_failures_are_recorded(spark, tmp_p
     for index, body in enumerate(bodies):
         (tmp_path / str(index)).write_bytes(body)
     urls = [(tmp_path / str(index)).as_uri() for index in range(4)] + ["no scheme", None]
-    manifest = spark.createDataFrame([(i, "A", "f", 0, url) for i, url in enumerate(urls)], MANIFEST)
-    found = fetch_manifest(manifest, tmp_path / "out")
+    requests = [(index, "A", "f", 0, url) for index, url in enumerate(urls)]
+    found = fetch_manifest(spark.createDataFrame(requests, MANIFEST), tmp_path / "out")
     assert rows(found, "page_id", "fetched", "body_bytes", "body_sha256") == [
         *[(i, True, len(body), hashlib.sha256(body).hexdigest()) for i, body in enumerate(bodies)],
         *[(i, False, None, None) for i in (3, 4, 5)],

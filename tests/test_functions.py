@@ -44,12 +44,14 @@ def test_equal_clean_names_are_numbered(check):
 
 
 def test_slugify_keeps_hyphens_accents_and_outer_spaces(check):
-    check(text.slugify, "string", [("St. Anne's", "st_annes"), ("ÉTÉ-Sud ", "été-sud_"), (None, None)])
+    cases = [("St. Anne's", "st_annes"), ("ÉTÉ-Sud ", "été-sud_"), (None, None)]
+    check(text.slugify, "string", cases)
 
 
 def test_labels_of_groups(check):
     check(text.age_band_label, "string", [("age_0_to_9", "0-9"), ("age_80plus", "80+"), ("x", "")])
-    check(partial(text.recode, labels={"a": "A!"}), "string", [("a", "A!"), ("b", "b"), (None, None)])
+    relabel = partial(text.recode, labels={"a": "A!"})
+    check(relabel, "string", [("a", "A!"), ("b", "b"), (None, None)])
 
 
 def test_only_decimal_text_is_a_number(check):

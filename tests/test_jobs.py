@@ -86,7 +86,8 @@ def test_sorted_export_is_in_line_order_across_files(spark, samples, tmp_path):
 def test_accepted_and_quarantined_rows_are_exactly_the_input(spark, messy_dir, tmp_path):
     ingest.validate_hospital_rows(spark, messy_dir, tmp_path)
     stored = spark.read.parquet(f"{tmp_path}/hospital_rows.parquet")
-    assert_same_frame(stored.drop("verdict", *FLAGS), read_table(spark, messy_dir, "hospital_weeks"))
+    original = read_table(spark, messy_dir, "hospital_weeks")
+    assert_same_frame(stored.drop("verdict", *FLAGS), original)
     verdicts = set(rows(stored.select("verdict", F.greatest(*FLAGS))))
     assert verdicts == {("accepted", False), ("quarantined", True)}
 

@@ -7,7 +7,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from epitally.operators.graph import connected_components, cut_into_tiles, nearest_sources
+from epitally.operators.graph import TiledGraph
 from epitally.operators.smoothing import blend_with_neighbours
 from epitally.plans import maps, maps_sql
 from tests.compare import query, rows
@@ -23,10 +23,11 @@ def random_graph() -> list[tuple[str, str]]:
 
 
 def distances_from(source: str, edges: list[tuple[str, str]]) -> dict[str, int]:
+    both_ways = edges + [edge[::-1] for edge in edges]
     found, frontier = {source: 0}, {source}
     while frontier:
         steps = max(found.values()) + 1
-        frontier = {b for edge in edges for a, b in (edge, edge[::-1]) if a in frontier} - set(found)
+        frontier = {b for a, b in both_ways if a in frontier} - set(found)
         found.update(dict.fromkeys(frontier, steps))
     return found
 
@@ -47,9 +48,10 @@ def test_nearest_sources(spark, edges_per_tile):
     expected = {}
     for week, source in sources:
         for vertex, steps in distances_from(source, edges).items():
-            expected[week, vertex] = min(expected.get((week, vertex), (steps, source)), (steps, source))
-    tiled = cut_into_tiles(spark.createDataFrame(edges, ["vertex", "other"]), edges_per_tile)
-    found = nearest_sources(tiled, spark.createDataFrame(sources, ["week", "vertex"]), "week")
+            label = (steps, source)
+            expected[week, vertex] = min(expected.get((week, vertex), label), label)
+    graph = TiledGraph.cut(spark.createDataFrame(edges, ["vertex", "other"]), edges_per_tile)
+    found = graph.nearest_sources(spark.createDataFrame(sources, ["week", "vertex"]), "week")
     assert rows(found) == sorted((*key, *label) for key, label in expected.items())
 
 
@@ -62,8 +64,9 @@ def test_connected_components(spark, edges_per_tile):
         for vertex in {end for edge in edges for end in edge}
     }
     scoped = [(week, *edge) for week, edges in graphs.items() for edge in edges]
-    tiled = cut_into_tiles(spark.createDataFrame(scoped, ["week", "vertex", "other"]), edges_per_tile)
-    assert rows(connected_components(tiled, "week")) == sorted(expected)
+    frame = spark.createDataFrame(scoped, ["week", "vertex", "other"])
+    graph = TiledGraph.cut(frame, edges_per_tile)
+    assert rows(graph.connected_components("week")) == sorted(expected)
 
 
 @pytest.mark.parametrize("crowds", [[], [range(0, 20), range(15, 24), range(30, 33)]])

@@ -63,7 +63,8 @@ def test_number_rows_follows_the_order_through_a_long_run_of_ties(spark):
 
 def test_number_within_counts_across_bands(spark):
     lines = sorted(Random(2).sample(range(-400_000, 400_000), 300))
-    frame = spark.createDataFrame([(i % 2, line) for i, line in enumerate(lines)], "k int, line long")
+    alternating = [(i % 2, line) for i, line in enumerate(lines)]
+    frame = spark.createDataFrame(alternating, "k int, line long")
     numbered = ordering.number_within(frame, ["k"], "line", "place")
     assert rows(numbered, "line", "place") == [(line, i // 2 + 1) for i, line in enumerate(lines)]
 
@@ -81,7 +82,8 @@ def test_rank_descending_counts_higher_values(spark):
 
 
 def test_latest_is_per_group_or_overall(spark):
-    frame = spark.createDataFrame([("a", 1), ("a", 2), ("a", 2), ("b", 1), ("b", None)], "k string, d int")
+    dated = [("a", 1), ("a", 2), ("a", 2), ("b", 1), ("b", None)]
+    frame = spark.createDataFrame(dated, "k string, d int")
     assert rows(filters.keep_latest(frame, "d")) == [("a", 2), ("a", 2)]
     assert rows(filters.keep_latest(frame, "d", ["k"])) == [("a", 2), ("a", 2), ("b", 1)]
 
@@ -116,7 +118,8 @@ def test_weeks_are_copied_to_their_days(spark):
 
 
 def test_spread_undoes_a_split_unpivot(spark):
-    wide = spark.createDataFrame([(1, 2.0, None)], "k int, north_bay_pos double, north_bay_avg double")
+    schema = "k int, north_bay_pos double, north_bay_avg double"
+    wide = spark.createDataFrame([(1, 2.0, None)], schema)
     long = reshape.unpivot_split(wide, ["k"], ["pos", "avg"], "county")
     again = reshape.spread(long, ["k", "county"], "measure", "value", ["pos", "avg"])
     assert long.count() == 2
@@ -134,7 +137,7 @@ def test_non_decreasing_fit_equals_the_min_max_formula(spark):
     random = Random(4)
     all_series = [[10, 15, 14, 20], [7], [1, 1, 2], [9, 5, -3]]
     all_series += [[step + random.randrange(-9, 9) for step in range(25)] for _ in range(20)]
-    points = [(k, i, value) for k, values in enumerate(all_series) for i, value in enumerate(values)]
+    points = [(k, i, v) for k, values in enumerate(all_series) for i, v in enumerate(values)]
     frame = spark.createDataFrame(random.sample(points, len(points)), "k int, i int, value long")
     fitted = rows(non_decreasing_fit(frame, ["k"], "i", "value", "fit"))
     assert [row[:3] for row in fitted] == points

@@ -86,7 +86,8 @@ def test_thousands_of_headers_stay_in_body_order(frame):
 
 def test_a_header_written_twice_gives_two_cells(frame):
     body = '{"features":[{"attributes":{"d":1,"a":2,"a":3}}]}'
-    assert rows(page_records(frame(page("f", body))), "names", "texts") == [(["a", "a_2"], ["2", "3"])]
+    records = page_records(frame(page("f", body)))
+    assert rows(records, "names", "texts") == [(["a", "a_2"], ["2", "3"])]
 
 
 def test_the_latest_fetch_replaces_a_record_whole_and_a_lost_page_shifts_nothing(frame):

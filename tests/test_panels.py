@@ -23,7 +23,7 @@ WEEK = date(2020, 12, 25)
 WITHHELD = -999999.0
 
 # Weeks of 110, 0, 121, 0 and 134 new cases: a rise of exactly ten percent, then of a little more.
-NORTH_TOTALS = list(accumulate([0] + [n for week in (110, 0, 121, 0, 134) for n in [week] + [0] * 6]))
+NORTH_TOTALS = [0] + [total for total in accumulate((110, 0, 121, 0, 134)) for _ in range(7)]
 
 # 21 new cases in a week among 20,000 residents are exactly 15 a day per 100,000.
 SOUTH_TOTALS = [3 * day for day in range(8)] + [23] * 28
@@ -135,4 +135,5 @@ def test_drilldown_follows_the_display_name_exactly(spark, data_dir):
 
 def test_a_facility_belongs_to_the_county_of_its_latest_report(spark, data_dir):
     assert facilities.facility_cases(spark, data_dir, "north").isEmpty()
-    assert rows(facilities.facility_cases(spark, data_dir, "south"), "cases", "deaths") == [(3, None)]
+    in_south = facilities.facility_cases(spark, data_dir, "south")
+    assert rows(in_south, "cases", "deaths") == [(3, None)]

@@ -71,8 +71,8 @@ def test_csv_from_other_tools(spark, tmp_path):
 def test_publication_replaces_tables_and_serves_only_whole_ones(spark, tmp_path, file_format):
     publication = Publication(spark, str(tmp_path), file_format)
     for zip_code in ("001", "002"):
-        row = [("north", "01", zip_code, "A")]
-        publication.write("zip_crosswalk", spark.createDataFrame(row, ["county", "fips", "zip", "state"]))
+        row = {"county": "north", "fips": "01", "state": "A", "zip": zip_code}
+        publication.write("zip_crosswalk", spark.createDataFrame([row]))
     publication.create_view("zip_crosswalk")
     assert rows(spark.sql("SELECT * FROM zip_crosswalk")) == [("A", "002", "01", "north")]
     with pytest.raises(UnknownTableError):
@@ -113,7 +113,8 @@ def test_a_following_table_catches_up_and_writes_only_differences(spark, tmp_pat
     def follow():
         totals.follow(source, ["grp"], lambda r: r.groupBy("grp").agg(F.sum("v").alias("total")))
 
-    source.upsert(spark.createDataFrame([(1, "a", 1), (2, "b", 2), (3, "c", 3), (4, "d", 4)], SCHEMA))
+    first = [(1, "a", 1), (2, "b", 2), (3, "c", 3), (4, "d", 4)]
+    source.upsert(spark.createDataFrame(first, SCHEMA))
     follow()
     source.upsert(spark.createDataFrame([(1, "b", 1)], SCHEMA))
     source.upsert(spark.createDataFrame([(3, "c", 3), (5, "e", 5)], SCHEMA))

@@ -15,12 +15,15 @@ MARCH, JUNE, SEPTEMBER, DECEMBER = (date(2020, month, 1) for month in (3, 6, 9,
 
 
 def shares(*lines: tuple) -> bytes:
-    return workbook([SHARE_COLUMNS, *[(z, fips, "0", None, "0", ratio) for z, fips, ratio in lines]])
+    sheet = [(zip_code, fips, "0", None, "0", ratio) for zip_code, fips, ratio in lines]
+    return workbook([SHARE_COLUMNS, *sheet])
 
 
 @pytest.fixture(scope="module")
 def releases(tmp_path_factory):
     march = shares(("001", "01", "9.5E-3"), ("002", "01", None), (None, "01", "1"))
+    more_of_march = shares(("001", "02", "0.4"), ("001", "11", "0.1"), ("001", "9", "1"))
+    december = shares(("001", "01", ".5"), ("001", "02", ".5"), ("002", "02", "1"))
     return write_tables(
         tmp_path_factory.mktemp("releases"),
         county_codes=[(1, "A", "north", "01"), (2, "A", "south", "02"), (3, "B", "far", "11")],
@@ -28,10 +31,10 @@ def releases(tmp_path_factory):
         zip_workbooks=[
             ("march-a", MARCH, march),
             ("march-a (copy)", MARCH, march),
-            ("march-b", MARCH, shares(("001", "02", "0.4"), ("001", "11", "0.1"), ("001", "9", "1"))),
+            ("march-b", MARCH, more_of_march),
             ("june", JUNE, march[:150]),
             ("september", SEPTEMBER, shares(("001", "01", "1"), ("001", "11", "0.9"))),
-            ("december", DECEMBER, shares(("001", "01", ".5"), ("001", "02", ".5"), ("002", "02", "1"))),
+            ("december", DECEMBER, december),
         ],
     )
 
