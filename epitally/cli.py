@@ -28,6 +28,7 @@ from epitally.plans import (
 )
 from epitally.session import build_session
 from epitally.storage.files import store, write_csv
+from epitally.storage.folders import exists
 from epitally.storage.published import FORMATS
 from epitally.streaming import facility_streams, hospital_streams, page_streams
 from epitally.streaming.runner import Pace
@@ -148,20 +149,24 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(command).parameters.values():
             _add_option(subparser, parameter)
         subparser.add_argument(
-            "--save", help="store the result here instead of showing it: as CSV if named *.csv"
+            "--save", help="a new folder to store the result in: as CSV if named *.csv"
         )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or save the table that it returns."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     command, save = options.pop("command"), options.pop("save")
     if "files_per_batch" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("epitally").setLevel(logging.INFO)
-    result = command(build_session(), **options)
+    spark = build_session()
+    if save is not None and exists(spark, save):
+        parser.error(f"--save must name a new folder, but {save} exists")
+    result = command(spark, **options)
     if save is None:
         result.show(truncate=40)
     elif save.endswith(".csv"):

@@ -23,14 +23,20 @@ def clean_names(headers: ColumnOrName) -> Column:
 
 
 def _number_repeats(names: Column) -> Column:
-    def numbered(name: Column, index: Column) -> Column:
-        place = index + 1
-        occurrence = place - F.size(F.array_remove(F.slice(names, 1, place), name))
-        is_first = F.array_position(names, name) == place
-        return F.when(is_first, name).otherwise(F.concat_ws("_", name, occurrence))
-
-    all_differ = F.size(F.array_distinct(names)) == F.size(names)
-    return F.when(all_differ, names).otherwise(F.transform(names, numbered))
+    """Sorting finds the repeated names, so only those are counted, however wide the record."""
+
+    def repeated_in(ordered: Column) -> Column:
+        return F.filter(ordered, lambda name, index: name == F.get(ordered, index + 1))
+
+    def numbered(repeated: Column) -> Column:
+        def with_number(name: Column, index: Column) -> Column:
+            earlier = index - F.size(F.array_remove(F.slice(names, 1, index), name))
+            is_repeat = F.array_contains(repeated, name) & (earlier > 0)
+            return F.when(is_repeat, F.concat_ws("_", name, earlier + 1)).otherwise(name)
+
+        return F.transform(names, with_number)
+
+    return bind(bind(F.sort_array(names), repeated_in), numbered)
 
 
 def slugify(name: ColumnOrName) -> Column:

@@ -6,6 +6,7 @@ from epitally.plans.geography_sql import COUNTY_NAMES_SQL, ZIP_CROSSWALK_SQL
 from epitally.plans.occupancy_sql import LATEST_OCCUPANCY_SQL, WEEKLY_OCCUPANCY_SQL
 from epitally.plans.statewide_sql import STATE_DAILY_SQL
 from epitally.plans.zips_sql import ZIP_DAILY_SQL
+from epitally.sources.tables import column_types
 from epitally.storage.published import TABLES
 
 _SERVED = {
@@ -49,7 +50,7 @@ def _profile(column: str, kind: str) -> str:
 
 
 def _profiles(name: str) -> str:
-    return ", ".join(_profile(*field.split()) for field in TABLES[name].schema.split(","))
+    return ", ".join(_profile(*field) for field in column_types(TABLES[name].schema).items())
 
 
 SERVED_PROFILE_SQL = " UNION ALL ".join(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.models.training import first_test_date, fit_linear, fit_logistic, report_score
-from epitally.operators.joins import broadcast_if_small
+from epitally.operators.joins import is_small
 from epitally.operators.series import WEEK, along, days_away
 from epitally.plans.geography import COUNTY
 from epitally.plans.hospitals import HOSPITAL_WEEK
@@ -105,7 +105,7 @@ def impute_occupancy(hospitals: DataFrame, test_weeks: int = 4) -> DataFrame:
         **{f"extra_{name}": F.expr(f"coalesce({name} - usual_{name}, 0d)") for name in _SIGNALS},
     }
     examples = (
-        rows.join(broadcast_if_small(habits), "hospital_pk", "left")
+        rows.join(F.broadcast(habits) if is_small(habits) else habits, "hospital_pk", "left")
         .withColumn("overall", F.lit(overall))
         .withColumns(features)
     )

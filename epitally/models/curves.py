@@ -38,7 +38,7 @@ def cluster_curves(curves: DataFrame, clusters: int) -> DataFrame:
     """Add each curve's k-means ``cluster``."""
     curves = checkpoint(curves)
     if curves.isEmpty():
-        return curves.withColumn("cluster", F.lit(0))
+        return curves.withColumn("cluster", F.lit(None).cast("int"))
     vectors = curves.withColumn("features", array_to_vector("curve"))
     model = KMeans(k=clusters, seed=_SEED, predictionCol="cluster").fit(vectors)
     return model.transform(vectors).drop("features")

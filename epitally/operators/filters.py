@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.core import ColumnOrName
+from epitally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, is_small
+from epitally.storage.folders import checkpoint
 
 
 def half_missing(first: ColumnOrName, second: ColumnOrName) -> Column:
@@ -31,5 +33,19 @@ def keep_latest(frame: DataFrame, date: str, within: Sequence[str] = ()) -> Data
 
     The maxima are aggregated and joined back, so a large group is never gathered in one task.
     """
-    latest = frame.groupBy(*within).agg(F.max(date).alias(date))
+    if not within:
+        return frame.where(F.col(date) == frame.agg(F.max(date)).scalar())
+    latest = broadcast_if_small(frame.groupBy(*within).agg(F.max(date).alias(date)))
     return frame.join(latest, [*within, date], "left_semi").select(*frame.columns)
+
+
+def drop_copies(frame: DataFrame, key: str, max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """One row per non-null ``key``, for heavy rows that are equal wherever their keys are.
+
+    The keys alone tell which rows have copies. Unless those are many, only they are shuffled.
+    """
+    repeated = checkpoint(frame.groupBy(key).count().where("count > 1").select(key))
+    if not is_small(repeated, max_keys):
+        return frame.dropDuplicates([key])
+    single, copied = (frame.join(F.broadcast(repeated), key, how) for how in ("anti", "semi"))
+    return single.unionByName(copied.dropDuplicates([key])).select(*frame.columns)

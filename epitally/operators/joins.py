@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from epitally.operators.aggregates import best_per_group
 from epitally.operators.ordering import number_within
+from epitally.storage.folders import checkpoint
 
 MAX_BROADCAST_ROWS = 500_000
 
@@ -34,12 +35,19 @@ def join_dimension(
     return facts.join(dimension.hint("shuffle_hash"), list(keys), how)
 
 
+def is_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """Count a narrow table to tell whether it may be broadcast."""
+    return side.count() <= max_rows
+
+
 def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow, checkpointed table for broadcast if it is counted to be small.
+    """Compute a narrow table once; mark it for broadcast if it is small, else for a merge join.
 
-    A larger one is marked for a sort-merge join.
+    Spark takes an aggregate of a large table to be large, and has begun to shuffle the other side
+    of the join by the time it learns better.
     """
-    return F.broadcast(side) if side.count() <= max_rows else side.hint("merge")
+    side = checkpoint(side)
+    return F.broadcast(side) if is_small(side, max_rows) else side.hint("merge")
 
 
 def align(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -63,10 +63,18 @@ def blend_with_neighbours(
         sweeps = min(needed + 1, _SWEEPS_PER_CHECKPOINT)
     else:
         raise ArithmeticError(f"smoothing did not settle: an error of {error} is left")
-    settled = state.selectExpr(scope, f"node AS {node}", "int(heard) AS neighbour_count", "around")
-    smoothed = F.expr(f"coalesce(({value} + around) / 2, {value}) AS smoothed")
-    return rows.join(settled.hint("merge"), [scope, node], "left").select(
-        *rows.columns, F.expr("coalesce(neighbour_count, 0) AS neighbour_count"), smoothed
+    settled = state.selectExpr(scope, f"node AS {node}", "heard", "around").hint("merge")
+    # The exact solution lies within the values' range, which an overshoot must not leave.
+    bounds = rows.groupBy(scope).agg(F.min(value).alias("lowest"), F.max(value).alias("highest"))
+    blended = f"coalesce(({value} + around) / 2, {value})"
+    return (
+        rows.join(settled, [scope, node], "left")
+        .join(bounds, scope, "left")
+        .selectExpr(
+            *rows.columns,
+            "int(coalesce(heard, 0)) AS neighbour_count",
+            f"greatest(lowest, least(highest, {blended})) AS smoothed",
+        )
     )
 
 
@@ -80,7 +88,7 @@ def _chebyshev_weights() -> Iterator[float]:
 
 
 def _sweep(state: DataFrame, near: _Neighbourhoods, scope: str, weight: float) -> DataFrame:
-    """One round of messages. ``state`` holds sums over the rows of each scope and node."""
+    """One exchange of values. ``state`` holds sums over the rows of each scope and node."""
     if near.senders is None:
         sent = state.withColumnRenamed("node", "sender")
     else:
@@ -122,7 +130,7 @@ def _neighbourhoods(links: DataFrame) -> _Neighbourhoods:
     )
     crowded = sides.where("nodes > 2")
     if crowded.isEmpty():
-        return _Neighbourhoods(None, _prepared(pairs.distinct()))
+        return _Neighbourhoods(None, broadcast_if_small(pairs.distinct()))
 
     on_crowded = links.join(crowded, "link", "left_semi").groupBy("node")
     members = checkpoint(
@@ -151,8 +159,4 @@ def _neighbourhoods(links: DataFrame) -> _Neighbourhoods:
             members.selectExpr("node", "crowd AS sender", "true AS is_crowd"),
         ]
     )
-    return _Neighbourhoods(_prepared(senders), _prepared(hearers))
-
-
-def _prepared(lookup: DataFrame) -> DataFrame:
-    return broadcast_if_small(checkpoint(lookup))
+    return _Neighbourhoods(broadcast_if_small(senders), broadcast_if_small(hearers))

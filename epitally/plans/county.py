@@ -70,14 +70,16 @@ def county_panel(cells: DataFrame, counties: DataFrame, weekly_occupancy: DataFr
     Every series is worked out over its own whole history first, so a mean may rest on days
     that are not in the panel. One shuffle by county serves the pivot and all the windows.
     """
-    days = _by_day(cells, feeds.COUNTY_FEEDS, counties, daily_occupancy(weekly_occupancy))
+    days = _by_day(cells, feeds.COUNTY_FEEDS, counties, weekly_occupancy)
     return _with_all_figures(days).select(*PANEL_COLUMNS)
 
 
-def count_panel(cells: DataFrame, counties: DataFrame) -> DataFrame:
-    """The rows of ``county_panel`` with only its cases, deaths and tests."""
-    days = _by_day(cells, feeds.COUNTY_COUNT_FEEDS, counties)
-    return _with_all_figures(days).select(*CASE_COLUMNS, *DEATH_FIGURES, *TEST_FIGURES)
+def count_panel(
+    cells: DataFrame, counties: DataFrame, weekly_occupancy: DataFrame | None = None
+) -> DataFrame:
+    """``county_panel`` without the bulky positivity feed, and with occupancy only if given."""
+    days = _with_all_figures(_by_day(cells, feeds.COUNTY_COUNT_FEEDS, counties, weekly_occupancy))
+    return days.select(*[column for column in PANEL_COLUMNS if column in days.columns])
 
 
 def read_counties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +133,7 @@ def _by_day(
     cells: DataFrame,
     wanted: Sequence[Feed],
     counties: DataFrame,
-    occupancy: DataFrame | None = None,
+    weekly_occupancy: DataFrame | None = None,
 ) -> DataFrame:
     """One row per county and date with each feed's raw figure, null where it has no cell."""
 
@@ -149,8 +151,8 @@ def _by_day(
             figures[column] = percent_to_fraction(only(suffix, "value"))
     parts = {"county": county, "measure": measure, "count": count_or_zero("value")}
     rows = cells.select("state", "date", "value", *named(parts))
-    if occupancy is not None:
-        rows = stack([rows, occupancy.drop("fips")])
+    if weekly_occupancy is not None:
+        rows = stack([rows, daily_occupancy(weekly_occupancy).drop("fips")])
         figures.update({ratio: F.max_by(ratio, "collection_week") for ratio in RATIOS})
     days = rows.repartition(*COUNTY).groupBy(*COUNTY, "date").agg(*named(figures))
     return join_dimension(days, counties, COUNTY)

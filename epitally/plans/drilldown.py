@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators.joins import broadcast_if_small
+from epitally.operators.joins import is_small
 from epitally.plans.county import county_panel, read_counties
 from epitally.plans.geography import name_counties, zip_crosswalk
 from epitally.plans.occupancy import weekly_occupancy
-from epitally.plans.trends import zip_recent_change
+from epitally.plans.trends import recent_and_prior, zip_tails
 from epitally.plans.zips import ZIP, described_histories, zip_panel
 from epitally.sources.cells import current_cells, current_records
 from epitally.sources.feeds import COUNTY_FEEDS, ZIP_CASES
@@ -29,10 +29,11 @@ def county_drilldown(
     pages, hospitals = _read_for(spark, data_dir, county_name, "feed_pages", "hospital_weeks")
     chosen = chosen_counties(spark, data_dir, county_name)
     counties = checkpoint(read_counties(spark, data_dir).join(chosen, _CODE, "left_semi"))
-    # Every header about a county starts with its slug; the others need not be shuffled at all.
-    slugs = broadcast_if_small(counties.selectExpr("state AS in_state", "county AS slug"))
-    is_about_it = F.expr("state = in_state AND startswith(name, slug)")
-    cells = current_cells(pages, COUNTY_FEEDS).join(slugs, is_about_it, "left_semi")
+    cells = current_cells(pages, COUNTY_FEEDS)
+    if is_small(counties):
+        # Every header about a county starts with its slug; the others need not be shuffled.
+        slugs = F.broadcast(counties.selectExpr("state AS in_state", "county AS slug"))
+        cells = cells.join(slugs, F.expr("state = in_state AND startswith(name, slug)"), "semi")
     return county_panel(cells, counties, weekly_occupancy(hospitals, counties))
 
 
@@ -40,23 +41,16 @@ def zip_drilldown(
     spark: SparkSession, data_dir: str, county_name: str = DEFAULT_COUNTY
 ) -> DataFrame:
     """The ZIP panel's rows for the ZIPs that the crosswalk assigns to the county of this name."""
-    (pages,) = _read_for(spark, data_dir, county_name, "feed_pages")
-    histories = described_histories(
-        current_records(pages, [ZIP_CASES]),
-        read_table(spark, data_dir, "zip_population"),
-        zip_crosswalk(spark, data_dir).join(
-            chosen_counties(spark, data_dir, county_name), _CODE, "left_semi"
-        ),
-    )
-    return zip_panel(histories.where("fips IS NOT NULL"))
+    chosen = chosen_counties(spark, data_dir, county_name)
+    return zip_panel(_histories_for(spark, data_dir, county_name).join(chosen, _CODE, "left_semi"))
 
 
 def selected_county_zip_change(
     spark: SparkSession, data_dir: str, county_name: str = DEFAULT_COUNTY
 ) -> DataFrame:
     """Recent cases and their change for the county's ZIPs, with each ZIP's share of them."""
-    chosen = chosen_counties(spark, data_dir, county_name)
-    zips = zip_recent_change(spark, data_dir).join(chosen, _CODE, "left_semi")
+    changes = recent_and_prior(zip_tails(_histories_for(spark, data_dir, county_name)))
+    zips = changes.join(chosen_counties(spark, data_dir, county_name), _CODE, "left_semi")
     totals = zips.groupBy("state").agg(F.sum("recent_cases").alias("county_cases"))
     share = F.try_divide("recent_cases", "county_cases").alias("county_share")
     return zips.join(totals, "state").select(
@@ -71,6 +65,13 @@ def chosen_counties(spark: SparkSession, data_dir: str, county_name: str) -> Dat
     return matches.groupBy("state").agg(F.min_by("fips", "position").alias("fips"))
 
 
+def _histories_for(spark: SparkSession, data_dir: str, county_name: str) -> DataFrame:
+    (pages,) = _read_for(spark, data_dir, county_name, "feed_pages")
+    records = current_records(pages, [ZIP_CASES])
+    population = read_table(spark, data_dir, "zip_population")
+    return described_histories(records, population, zip_crosswalk(spark, data_dir))
+
+
 def _read_for(spark: SparkSession, data_dir: str, county_name: str, *names: str) -> list[DataFrame]:
     """Read tables, skipping at the scan the states without this name if few states have it."""
     labels = read_table(spark, data_dir, "county_labels")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.operators.aggregates import best_per_group, quantiles
 from epitally.operators.series import along, carry_forward, running_total
 from epitally.plans.county import county_deaths
-from epitally.plans.geography import COUNTY
+from epitally.plans.geography import COUNTY, county_by_code
 from epitally.sources.tables import read_table, read_tables
 from epitally.storage.folders import checkpoint
 
@@ -28,7 +28,7 @@ def latest_reports(reports: DataFrame, *keys: str) -> DataFrame:
 def facility_cases(spark: SparkSession, data_dir: str, county: str | None = None) -> DataFrame:
     """Every facility's latest figures with its county; only one county's if its slug is given."""
     reports, codes = read_tables(spark, data_dir, "facility_reports", "county_codes")
-    counties = codes.groupBy(*_PLACE).agg(F.min("county").alias("county"))
+    counties = county_by_code(codes)
     latest = latest_reports(reports, "facility_id").join(counties, list(_PLACE), "left")
     if county is not None:
         latest = latest.where(F.col("county") == county)

@@ -28,6 +28,11 @@ def coded_counties(codes: DataFrame) -> DataFrame:
     return codes.where("fips IS NOT NULL").select(*COUNTY, "fips").distinct()
 
 
+def county_by_code(codes: DataFrame) -> DataFrame:
+    """One row per state and ``fips`` with its county: the least, should several share the code."""
+    return codes.groupBy("state", "fips").agg(F.min("county").alias("county"))
+
+
 def populated_counties(codes: DataFrame, population: DataFrame) -> DataFrame:
     """The counties whose slug and code both match a population row, with that ``population``."""
     matched = codes.select(*COUNTY, "fips").join(population, ["county", "fips"])
@@ -59,7 +64,7 @@ def assign_zips(shares: DataFrame, codes: DataFrame, within: Sequence[str] = ())
 
     Shares compare as numbers and unreadable ones come last; ties go to the lowest code.
     """
-    candidates = shares.where("zip IS NOT NULL").join(codes.select(*COUNTY, "fips"), "fips")
+    candidates = shares.where("zip IS NOT NULL").join(county_by_code(codes), "fips")
     ranked = candidates.withColumn("share", to_number("tot_ratio"))
     keys = [*within, "state", "zip"]
     best = best_per_group(ranked, keys, [F.desc_nulls_last("share"), "fips", "county"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from epitally.operators.aggregates import subtotals
 from epitally.operators.filters import half_missing, keep_latest
+from epitally.operators.joins import broadcast_if_small
 from epitally.operators.ordering import number_rows
 from epitally.plans.occupancy import BED_FIGURES, BED_PAIRS, with_bed_figures
 from epitally.sources.tables import read_table
@@ -37,8 +38,8 @@ def flag_rows(hospitals: DataFrame, codes: DataFrame) -> DataFrame:
     filings = hospitals.groupBy(*HOSPITAL_WEEK).agg(F.count("*").alias("filings"))
     rows = (
         with_bed_figures(hospitals)
-        .join(known, ["state", "fips_code"], "left")
-        .join(filings.where("filings > 1"), list(HOSPITAL_WEEK), "left")
+        .join(broadcast_if_small(known), ["state", "fips_code"], "left")
+        .join(broadcast_if_small(filings.where("filings > 1")), list(HOSPITAL_WEEK), "left")
     )
     overfull = " OR ".join(f"{occupied} > {beds}" for beds, occupied in BED_PAIRS.values())
     flags = {

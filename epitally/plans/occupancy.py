@@ -11,6 +11,7 @@ from epitally.functions.core import named
 from epitally.functions.numbers import missing_to_null
 from epitally.operators.aggregates import quantiles, ratio_of_sums, subtotals, sum_or_zero
 from epitally.operators.filters import drop_half_missing
+from epitally.operators.joins import broadcast_if_small
 from epitally.operators.reshape import complete_grid, weekly_to_daily
 from epitally.plans.geography import COUNTY, coded_counties
 from epitally.sources.tables import read_table, read_tables
@@ -75,7 +76,8 @@ def county_occupancy_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupancy of every county in its state's latest week; only that week is pooled."""
     hospitals, codes = read_tables(spark, data_dir, "hospital_weeks", "county_codes")
     reports = usable_reports(hospitals)
-    latest = reports.groupBy("state").agg(F.max("collection_week").alias("collection_week"))
+    last_week = F.max("collection_week").alias("collection_week")
+    latest = broadcast_if_small(reports.groupBy("state").agg(last_week))
     pooled = _pool_by_county(reports.join(latest, ["state", "collection_week"], "left_semi"))
     grid = coded_counties(codes).join(latest, "state")
     filled = grid.join(pooled, ["state", "fips", "collection_week"], "left")

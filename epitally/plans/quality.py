@@ -88,8 +88,9 @@ def feed_header_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda header, name: F.struct(header.alias("header"), name.alias("clean_name")),
         ),
     )
+    first_header = "min(CASE WHEN size(flatten(layouts)) > 0 THEN first_seen END)"
     headers = (
-        layouts.withColumn("feed_start", F.expr("min(first_seen) OVER (PARTITION BY state, feed)"))
+        layouts.withColumn("feed_start", F.expr(f"{first_header} OVER (PARTITION BY state, feed)"))
         .select("*", F.inline(F.array_distinct(F.flatten(pairs))))
         .groupBy("state", "feed", "header", "clean_name", "feed_start")
         .agg(
@@ -141,7 +142,7 @@ def feed_date_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One day that a source skips or lists twice shifts every later record of that feed.
     """
-    day_feeds = [feed for feed in feeds.ALL_FEEDS if feed.layout is feeds.Layout.DAY_ROWS]
+    day_feeds = feeds.with_layout(feeds.ALL_FEEDS, feeds.Layout.DAY_ROWS)
     dated = read_records(spark, data_dir, day_feeds).select(
         "state",
         "feed",
@@ -215,7 +216,11 @@ def unmatched_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "facility_reports",
     )
     county_names = _tally(read_cells(spark, data_dir, feeds.COUNTY_COUNT_FEEDS), "name")
-    zips = _tally(read_cells(spark, data_dir, [feeds.ZIP_CASES]), "name")
+    zips = (
+        read_records(spark, data_dir, [feeds.ZIP_CASES])
+        .selectExpr("state", "record_key AS key_text", "bigint(size(texts)) AS affected")
+        .where("affected > 0")
+    )
     known_codes = codes.selectExpr("state", "fips AS key_text")
     unpopulated = codes.where("fips IS NOT NULL").join(
         county_population, ["county", "fips"], "left_anti"

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import utc_day
 from epitally.functions.numbers import count_or_zero
 from epitally.operators.aggregates import best_per_group, top_per_group
+from epitally.operators.filters import drop_copies
 from epitally.operators.joins import join_dimension
 from epitally.operators.series import WEEK, along, increase, rolling_mean
-from epitally.plans.county import county_cases, read_counties
+from epitally.plans.county import case_series, read_counties
 from epitally.plans.geography import COUNTY
 from epitally.sources.cells import (
     RECORD_KEY,
@@ -19,13 +20,13 @@ from epitally.sources.cells import (
     keyed_records,
     record_cells,
 )
-from epitally.sources.feeds import ALL_FEEDS, COUNTY_CASES
+from epitally.sources.feeds import ALL_FEEDS, COUNTY_CASES, Layout, feed_is, with_layout
 from epitally.sources.tables import read_table
 
 
 def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of every feed value that a later fetch changed, with their validity."""
-    pages = read_table(spark, data_dir, "feed_pages").dropDuplicates(["page_id"])
+    pages = drop_copies(read_table(spark, data_dir, "feed_pages"), "page_id")
     records = _revised_records(keyed_records(pages, ALL_FEEDS))
     keep = ["record_key", *RECORD_VERSION, "slot", "first_revised"]
     cells = record_cells(records, ALL_FEEDS, keep).where("slot >= first_revised")
@@ -54,24 +55,21 @@ def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def county_cases_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's newest case figures as known on every fetch day, beside today's values."""
     pages = read_table(spark, data_dir, "feed_pages")
-    cells = record_cells(_records_in_force(pages), [COUNTY_CASES], keep=["fetch_day"]).select(
-        "fetch_day",
-        "state",
-        F.col("name").alias("county"),
-        "date",
-        count_or_zero("value").alias("cases_then"),
+    counties = read_counties(spark, data_dir)
+    spans = _record_spans(pages)
+    fetch_days = pages.agg(F.collect_set(utc_day("fetched_at"))).scalar()
+    in_force = "filter(fetch_days, day -> day >= since AND (until IS NULL OR day < until))"
+    editions = spans.withColumn("fetch_days", fetch_days).selectExpr(
+        *spans.columns, f"explode({in_force}) AS fetch_day"
     )
-    # A week of changes rests on one more count than it has days.
-    edition = ["fetch_day", *COUNTY]
-    tails = top_per_group(cells, edition, [F.desc("date")], WEEK + 1)
-    changes = tails.withColumn("new_cases", increase("cases_then", along(*edition)))
-    means = changes.withColumn("new_cases_avg_then", rolling_mean("new_cases", along(*edition)))
-    then = join_dimension(means.where("rank = 1"), read_counties(spark, data_dir), COUNTY)
-    now = county_cases(spark, data_dir).selectExpr(
+    then = join_dimension(_newest_figures(editions), counties, COUNTY)
+    current = record_cells(spans.where("until IS NULL"), [COUNTY_CASES])
+    now = case_series(current, counties).selectExpr(
         *COUNTY, "date", "cases AS cases_now", "new_cases_avg AS new_cases_avg_now"
     )
     return then.join(now.hint("merge"), [*COUNTY, "date"], "left").selectExpr(
-        *edition,
+        "fetch_day",
+        *COUNTY,
         "date",
         "cases_then",
         "new_cases_avg_then",
@@ -85,12 +83,15 @@ def _revised_records(records: DataFrame) -> DataFrame:
     """All fetches of the records whose fetches disagree, with the ``first_revised`` slot.
 
     Most refetches repeat a record or merely extend it. Comparing each with the longest, array to
-    array, spares unpivoting those. If their headers differ, every slot counts as revised.
+    array, spares unpivoting those. If their headers differ, every slot counts as revised; where
+    headers spell the dates, even an added one may restate an earlier day.
     """
     fetches = Window.partitionBy(*RECORD_KEY)
     longest = F.first(F.struct("names", "texts")).over(fetches.orderBy(F.size("texts").desc()))
-    first_difference = """
+    dated_by_header = feed_is(with_layout(ALL_FEEDS, Layout.DATED_COLUMNS))
+    first_difference = f"""
         CASE WHEN NOT names <=> slice(longest.names, 1, size(texts)) THEN 0
+             WHEN {dated_by_header} AND size(names) < size(longest.names) THEN 0
              WHEN NOT texts <=> slice(longest.texts, 1, size(texts))
              THEN array_position(zip_with(texts, longest.texts, (a, b) -> a <=> b), false) - 1
         END"""
@@ -101,14 +102,22 @@ def _revised_records(records: DataFrame) -> DataFrame:
     return marked.where("first_revised IS NOT NULL")
 
 
-def _records_in_force(pages: DataFrame) -> DataFrame:
-    """The case records that were current at the end of each ``fetch_day``, from one parse."""
+def _record_spans(pages: DataFrame) -> DataFrame:
+    """The case records that were current at the end of a day, ``since`` then and ``until`` when."""
     records = keyed_records(pages, [COUNTY_CASES]).withColumn("since", utc_day("fetched_at"))
     newest_first = [F.desc(column) for column in RECORD_VERSION]
     daily = best_per_group(records, [*RECORD_KEY, "since"], newest_first)
-    fetch_days = pages.agg(F.collect_set(utc_day("fetched_at"))).scalar()
-    spans = daily.withColumn("until", F.lead("since").over(along(*RECORD_KEY, order="since")))
-    in_force = "filter(fetch_days, day -> day >= since AND (until IS NULL OR day < until))"
-    return spans.withColumn("fetch_days", fetch_days).selectExpr(
-        *records.columns, f"explode({in_force}) AS fetch_day"
+    return daily.withColumn("until", F.lead("since").over(along(*RECORD_KEY, order="since")))
+
+
+def _newest_figures(editions: DataFrame) -> DataFrame:
+    """Each county's last total and mean among the records in force on each ``fetch_day``."""
+    totals = record_cells(editions, [COUNTY_CASES], keep=["fetch_day"]).withColumns(
+        {"county": F.col("name"), "cases_then": count_or_zero("value")}
     )
+    edition = ["fetch_day", *COUNTY]
+    # A week of changes rests on one more total than it has days.
+    tails = top_per_group(totals, edition, [F.desc("date")], WEEK + 1)
+    changes = tails.withColumn("new_cases", increase("cases_then", along(*edition)))
+    means = changes.withColumn("new_cases_avg_then", rolling_mean("new_cases", along(*edition)))
+    return means.where("rank = 1")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,13 @@ from epitally.functions.core import named
 from epitally.functions.dates import week_start
 from epitally.functions.numbers import RATE_BASE, exact, per_capita
 from epitally.operators.aggregates import top_per_group
-from epitally.operators.joins import stack
+from epitally.operators.joins import broadcast_if_small, stack
 from epitally.operators.ordering import rank_descending
 from epitally.operators.series import WEEK, along, run_number
-from epitally.plans.county import count_panel, county_daily, read_case_series, read_counties
+from epitally.plans.county import count_panel, read_case_series, read_counties
 from epitally.plans.geography import COUNTY
-from epitally.plans.zips import read_histories, zip_panel
+from epitally.plans.occupancy import county_occupancy_weekly
+from epitally.plans.zips import history_days, read_histories
 from epitally.sources.cells import read_cells
 from epitally.sources.feeds import COUNTY_COUNT_FEEDS
 from epitally.storage.folders import checkpoint
@@ -25,6 +27,8 @@ from epitally.storage.folders import checkpoint
 HIGH_RATE = 15
 RECENT_DAYS = 14
 
+_PLACE = ("level", "state", "place", "fips")
+
 
 def is_high(high_rate: float = HIGH_RATE) -> Column:
     """Whether a row of a case series reaches ``high_rate``, free of rounding; null if unknown."""
@@ -32,16 +36,18 @@ def is_high(high_rate: float = HIGH_RATE) -> Column:
     return F.when(F.expr("population != 0"), F.sign(excess) * F.sign("population") >= 0)
 
 
-def recent_and_prior(panel: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
-    """New cases per place in the ``days`` up to its state's last date, against the days before.
+def recent_and_prior(
+    tails: DataFrame, days: int = RECENT_DAYS, within: Sequence[str] = ("state",)
+) -> DataFrame:
+    """New cases per place in the ``days`` up to its group's last date, against the days before.
 
-    Every column of ``panel`` but ``date`` and ``new_cases`` describes the place. The panel need
-    only hold each place's last ``2 * days`` rows, as no earlier one can fall in either span.
+    ``tails`` need only hold each place's last ``2 * days`` rows, as no earlier one can fall in
+    either span. Every column but ``date`` and ``new_cases`` describes the place.
     """
-    place = [column for column in panel.columns if column not in ("date", "new_cases")]
-    tails = checkpoint(panel)
-    last_dates = tails.groupBy("state").agg(F.max("date").alias("last_date"))
-    spans = tails.join(last_dates, "state").selectExpr(
+    place = tails.drop("date", "new_cases").columns
+    tails = checkpoint(tails)
+    last_dates = tails.groupBy(*within).agg(F.max("date").alias("last_date"))
+    spans = tails.join(broadcast_if_small(last_dates), list(within)).selectExpr(
         "*", f"datediff(last_date, date) div {days:d} AS span"
     )
     sums = spans.groupBy(*place).agg(
@@ -55,29 +61,22 @@ def recent_and_prior(panel: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     )
 
 
-def zip_recent_change(spark: SparkSession, data_dir: str, days: int = RECENT_DAYS) -> DataFrame:
-    """``recent_and_prior`` for every ZIP, with its county and population."""
-    tails = zip_panel(read_histories(spark, data_dir), last_days=2 * days)
-    return recent_and_prior(tails.drop("cases", "cases_per_100k"), days)
+def zip_tails(histories: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
+    """The end of each ZIP's history, as ``recent_and_prior`` takes it."""
+    return history_days(histories, last_days=2 * days).drop("cases")
 
 
 def recent_change(spark: SparkSession, data_dir: str, days: int = RECENT_DAYS) -> DataFrame:
     """New cases of the last two weeks against the two before, for every county and ZIP."""
-    tails = top_per_group(read_case_series(spark, data_dir), COUNTY, [F.desc("date")], 2 * days)
-    changes = {
-        "county": recent_and_prior(tails.select(*COUNTY, "fips", "date", "new_cases"), days),
-        "zip": zip_recent_change(spark, data_dir, days),
-    }
-    figures = ("fips", "recent_cases", "prior_cases", "change", "change_ratio")
-    return stack(
-        places.selectExpr(f"'{level}' AS level", "state", f"{level} AS place", *figures)
-        for level, places in changes.items()
-    )
+    counties = top_per_group(read_case_series(spark, data_dir), COUNTY, [F.desc("date")], 2 * days)
+    places = _both_levels(counties, zip_tails(read_histories(spark, data_dir), days))
+    tails = places.select(*_PLACE, "date", "new_cases")
+    return recent_and_prior(tails, days, within=["level", "state"])
 
 
 def top_zips_per_county(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """The ZIPs with the most recent cases per resident in each county; ties go to the lower ZIP."""
-    candidates = zip_recent_change(spark, data_dir).where(
+    candidates = recent_and_prior(zip_tails(read_histories(spark, data_dir))).where(
         "recent_cases IS NOT NULL AND county IS NOT NULL AND population > 0"
     )
     order = [F.try_divide("recent_cases", "population").desc(), "zip"]
@@ -162,22 +161,18 @@ def cumulative_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("sum(new_tests) AS tests"),
         )
     )
-    latest = {"county": counties, "zip": zip_panel(read_histories(spark, data_dir), last_days=1)}
-    places = stack(
-        rows.selectExpr(f"'{level}' AS level", f"{level} AS place", "date AS as_of", "*")
-        for level, rows in latest.items()
-    )
+    places = _both_levels(counties, history_days(read_histories(spark, data_dir), last_days=1))
+    as_of = F.col("date").alias("as_of")
     rate = per_capita("cases", "population").alias("cases_per_100k")
-    return places.select(
-        "level", "state", "place", "fips", "population", "as_of", "cases", rate, "deaths", "tests"
-    )
+    return places.select(*_PLACE, "population", as_of, "cases", rate, "deaths", "tests")
 
 
 def county_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly cases, deaths, tests and ICU occupancy per county, with its rank in its state."""
     sums = ("new_cases", "new_deaths", "new_tests")
+    cells = read_cells(spark, data_dir, COUNTY_COUNT_FEEDS)
     weeks = (
-        county_daily(spark, data_dir)
+        count_panel(cells, read_counties(spark, data_dir), county_occupancy_weekly(spark, data_dir))
         .groupBy(*COUNTY, "population", week_start("date").alias("week"))
         .agg(
             F.expr("int(count(*)) AS days"),
@@ -191,6 +186,13 @@ def county_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select(*COUNTY, "week", "days", *sums, rate, "icu_percent_occupied", "state_rank")
 
 
+def _both_levels(counties: DataFrame, zips: DataFrame) -> DataFrame:
+    return stack(
+        rows.selectExpr(f"'{level}' AS level", f"{level} AS place", "*")
+        for level, rows in (("county", counties), ("zip", zips))
+    )
+
+
 def _decimal(number: float) -> Decimal:
     """The number as it was written, rather than its nearest double."""
     return Decimal(str(number))

@@ -16,7 +16,7 @@ from epitally.functions.dates import date_from_header
 from epitally.functions.numbers import to_number
 from epitally.functions.text import slugify
 from epitally.operators.aggregates import best_per_group
-from epitally.sources.feeds import Feed, Layout, feed_is
+from epitally.sources.feeds import Feed, Layout, feed_is, with_layout
 from epitally.sources.pages import page_records
 from epitally.sources.tables import read_table
 
@@ -77,7 +77,7 @@ def record_cells(
     ``keep`` names record columns to carry along, or ``slot``, a cell's index in its record. With
     ``keep_undated`` every record gives at least one row; those that are no cells have no date.
     """
-    dated = [feed for feed in feeds if feed.layout is Layout.DATED_COLUMNS]
+    dated = with_layout(feeds, Layout.DATED_COLUMNS)
     if dated:
         header_dates = F.reverse(F.transform("names", date_from_header))
         records = records.withColumn("dates_from_end", F.when(F.expr(feed_is(dated)), header_dates))
@@ -135,6 +135,6 @@ def _by_layout(feeds: Sequence[Feed], choices: Mapping[Layout, Column]) -> Colum
     first, *others = dict.fromkeys(feed.layout for feed in feeds)
     chosen = choices[first]
     for layout in others:
-        has_layout = F.expr(feed_is(feed for feed in feeds if feed.layout is layout))
+        has_layout = F.expr(feed_is(with_layout(feeds, layout)))
         chosen = F.when(has_layout, choices[layout]).otherwise(chosen)
     return chosen

@@ -57,6 +57,11 @@ STATE_FEEDS = (HOSPITAL_CENSUS, STATE_TESTS, STATE_CASES, *STATE_DEATH_FEEDS)
 ALL_FEEDS = (*COUNTY_FEEDS, ZIP_CASES, *AGE_FEEDS, *RACE_FEEDS, *STATE_FEEDS)
 
 
+def with_layout(feeds: Iterable[Feed], layout: Layout) -> list[Feed]:
+    """Those of ``feeds`` that have this layout."""
+    return [feed for feed in feeds if feed.layout is layout]
+
+
 def feed_is(feeds: Iterable[Feed]) -> str:
     """A SQL predicate that holds for the rows of these feeds."""
     return f"feed IN ({', '.join(repr(feed.name) for feed in feeds)})"

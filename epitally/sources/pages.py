@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from epitally.functions.core import bind, named
 from epitally.functions.numbers import to_number
 from epitally.functions.text import clean_names
+from epitally.operators.filters import drop_copies
 
 GOOD = "good"
 ROW_ID = "objectid"
@@ -114,7 +115,7 @@ def page_records(pages: DataFrame) -> DataFrame:
 
 def numeric_records(pages: DataFrame) -> DataFrame:
     """``page_records`` of each fetch once, with the values read as ``numbers``."""
-    records = page_records(pages.dropDuplicates(["page_id"]))
+    records = page_records(drop_copies(pages, "page_id"))
     return records.withColumn("numbers", F.transform("texts", to_number)).drop("texts")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.session import apply_defaults
+from epitally.storage.folders import is_file
 
 _HOSPITAL_ROW = """
     hospital_pk bigint, collection_week date, state string, hospital_name string,
@@ -39,17 +40,16 @@ SCHEMAS = {
 }
 
 
-def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Read ``<data_dir>/<name>.parquet`` for each name: a file or a (partitioned) folder."""
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``: a file, or a folder that may be split by columns."""
     apply_defaults(spark)
-    return [
-        spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet") for name in names
-    ]
+    table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _in_declared_order(table, name)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table."""
-    return read_tables(spark, data_dir, name)[0]
+def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Read several input tables."""
+    return [read_table(spark, data_dir, name) for name in names]
 
 
 def stream_table(
@@ -60,5 +60,19 @@ def stream_table(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder, whereas a pattern may also match a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    if is_file(spark, path):
+        # A stream accepts a single file only as the match of a pattern.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return _in_declared_order(reader.parquet(path), name)
+
+
+def column_types(schema: str) -> dict[str, str]:
+    """The names and types in a schema such as those of ``SCHEMAS``, which nest no fields."""
+    return dict(field.split() for field in schema.split(","))
+
+
+def _in_declared_order(table: DataFrame, name: str) -> DataFrame:
+    """Spark lists the columns that a folder is split by last."""
+    columns = list(column_types(SCHEMAS[name]))
+    return table if table.columns == columns else table.select(*columns)

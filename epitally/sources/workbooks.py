@@ -7,6 +7,7 @@ import posixpath
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
@@ -25,6 +26,7 @@ _UNREADABLE = (
     RuntimeError,
     ValueError,
 )
+_ROWS_PER_BLOCK = 10_000
 _ROWS_TYPE = pa.list_(pa.struct([("row_no", pa.int32()), ("cells", pa.list_(pa.string()))]))
 
 
@@ -35,11 +37,11 @@ def workbook_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_sheets(workbooks: DataFrame, width: int) -> DataFrame:
-    """Replace each workbook's ``content`` by the ``rows`` of its first listed sheet.
+    """Replace each workbook's ``content`` by blocks of the ``rows`` of its first listed sheet.
 
     Only the first ``width`` columns are read, and rows with nothing in them are skipped. An
-    unreadable workbook has null rows and a ``problem``, and does not stop the others. The file
-    format limits a sheet to about a million rows.
+    unreadable workbook has null rows and a ``problem``, and does not stop the others. A task
+    holds one sheet at a time, which the file format limits to about a million rows.
     """
     kept = workbooks.drop("content").schema
     schema = f"{kept.toDDL()}, rows array<struct<row_no:int, cells:array<string>>>, problem string"
@@ -49,12 +51,14 @@ def first_sheets(workbooks: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for index, content in enumerate(batch["content"]):
                 try:
-                    rows, problem = _read_first_sheet(content.as_py(), width), None
+                    rows = _read_first_sheet(content.as_py(), width)
+                    blocks, problem = batched(rows, _ROWS_PER_BLOCK), None
                 except _UNREADABLE as error:
-                    rows, problem = None, f"{type(error).__name__}: {error}"
-                result = batch.select(names).slice(index, 1)
-                result = result.append_column("rows", pa.array([rows], _ROWS_TYPE))
-                yield result.append_column("problem", pa.array([problem], pa.string()))
+                    blocks, problem = [None], f"{type(error).__name__}: {error}"
+                workbook = batch.select(names).slice(index, 1)
+                for block in blocks:
+                    result = workbook.append_column("rows", pa.array([block], _ROWS_TYPE))
+                    yield result.append_column("problem", pa.array([problem], pa.string()))
 
     return workbooks.mapInArrow(read, schema)
 

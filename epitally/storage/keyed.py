@@ -4,13 +4,14 @@ A table's folder holds numbered parts: a *snapshot* of all rows, then the *chang
 Each part is one Spark write and counts only once it is complete, so after a stop a reader sees
 the old table or the new one, never a mix. A table has one writer at a time.
 
-Nothing is ever deleted. Parts older than the newest snapshot may be removed by whoever manages
-the storage, once readers and following tables have moved past them.
+Nothing is ever deleted or overwritten. Whoever manages the storage may remove abandoned parts, and
+those older than the newest snapshot once readers and following tables have moved past them.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -22,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from epitally.operators.joins import broadcast_if_small
-from epitally.storage.folders import MARK_SUCCESS, checkpoint, is_complete, list_names
+from epitally.storage.folders import MARK_SUCCESS, is_complete, list_names
 
-_PART_NAME = re.compile(r"(?P<version>[0-9]{10})-(?P<kind>changes|snapshot)")
+_PART_NAME = re.compile(r"(?P<version>[0-9]{10})-(?P<kind>changes|snapshot)-[0-9a-f]+")
 
 
 class _Part(NamedTuple):
@@ -93,7 +94,7 @@ class KeyedTable:
         if not seen:
             self._commit(derive(source.read()).withColumn("_change", F.lit("inserted")), target)
             return
-        touched = broadcast_if_small(checkpoint(source._touched_since(seen, scope)))
+        touched = broadcast_if_small(source._touched_since(seen, scope))
         fresh = derive(source.read().join(touched, list(scope), "left_semi"))
         stored = self.read().join(touched, list(scope), "left_semi")
         self._commit(self._differences(stored, fresh), target)
@@ -127,7 +128,7 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.select(*self.columns, "_version", "_change").write.options(**MARK_SUCCESS)
-        writer.parquet(f"{self.folder}/{version:010d}-{kind}", mode="overwrite")
+        writer.parquet(f"{self.folder}/{version:010d}-{kind}-{uuid.uuid4().hex}")
 
     def _resolve(self, version: int | None = None) -> DataFrame:
         parts = self._live_parts(version)

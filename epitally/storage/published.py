@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from epitally.sources.tables import column_types
 from epitally.storage.files import read_csv, store, write_csv
 from epitally.storage.folders import is_complete
 
@@ -33,7 +34,7 @@ class Table:
     @property
     def columns(self) -> list[str]:
         """The names of the columns."""
-        return [field.split()[0] for field in self.schema.split(",")]
+        return list(column_types(self.schema))
 
 
 TABLES = {

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from epitally.plans.occupancy import BED_FIGURES
-from epitally.sources.tables import SCHEMAS
+from epitally.sources.tables import SCHEMAS, column_types
 
 NOON = datetime(2021, 1, 3, 12, tzinfo=UTC)
 
@@ -34,7 +34,7 @@ _serial = count(1)
 
 def arrow_table(name: str, rows: Sequence[dict | tuple]) -> pa.Table:
     """Rows of an input table, given as tuples or as dicts in which absent columns are null."""
-    fields = [field.split() for field in SCHEMAS[name].split(",")]
+    fields = column_types(SCHEMAS[name]).items()
     schema = pa.schema([(column, _TYPES[kind]) for column, kind in fields])
     named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(named, schema)

@@ -122,5 +122,7 @@ def test_command_line_passes_options_and_saves_results(spark, messy_dir, tmp_pat
     cli.main([*by_name, "--save", f"{tmp_path}/copy.csv"])
     expected = query(messy_dir, geography_sql.ZIP_CROSSWALK_SQL).num_rows
     assert len(csv_lines(tmp_path / "copy.csv")) == expected
+    with pytest.raises(SystemExit):
+        cli.main([*by_name, "--save", str(tmp_path)])
     parsed = cli.build_parser().parse_args(["trend_class", "--data-dir", "x", "--high-rate", "7.5"])
     assert (parsed.high_rate, parsed.days) == (7.5, 14)

@@ -88,6 +88,13 @@ def test_latest_is_per_group_or_overall(spark):
     assert rows(filters.keep_latest(frame, "d", ["k"])) == [("a", 2), ("a", 2), ("b", 1)]
 
 
+@pytest.mark.parametrize("max_keys", [1, 2])
+def test_copies_are_dropped_whether_few_or_many(spark, max_keys):
+    deliveries = [("a", 1)] * 50 + [("b", 2), (None, 3), (None, 3)]
+    frame = spark.createDataFrame(deliveries, "body string, id int")
+    assert rows(filters.drop_copies(frame, "id", max_keys)) == [(None, 3), ("a", 1), ("b", 2)]
+
+
 @pytest.mark.parametrize(
     ("how", "expected"),
     [

@@ -92,7 +92,7 @@ def test_keyed_table_replaces_all_rows_of_a_key_across_snapshots(spark, tmp_path
     added = [(step + 2, "b", step) for step in range(1, 5)]
     assert rows(table.read()) == [(None, "a", 0), (1, "a", 4), (2, "a", 0), *added]
     assert rows(table.read(version=1)) == first
-    assert len(list(tmp_path.glob("*-snapshot"))) == 2
+    assert len(list(tmp_path.glob("*-snapshot-*"))) == 2
 
 
 def test_a_failed_write_leaves_the_old_table(spark, tmp_path):
@@ -126,7 +126,7 @@ def test_a_following_table_catches_up_and_writes_only_differences(spark, tmp_pat
         ("d", 4, "unchanged"),
         ("e", 5, "inserted"),
     ]
-    assert spark.read.parquet(f"{tmp_path}/totals/*-changes").count() == 3
+    assert spark.read.parquet(f"{tmp_path}/totals/*-changes-*").count() == 3
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder():

@@ -5,6 +5,8 @@ from random import Random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from epitally.sources.tables import read_table
+from epitally.storage.files import store
 from epitally.storage.keyed import KeyedTable
 from epitally.streaming import facility_streams, hospital_streams, page_streams
 from epitally.streaming.runner import Pace
@@ -56,6 +58,15 @@ def test_a_newer_record_without_cells_still_outranks_a_late_one(spark, tmp_path)
     late = [page("cases_statewide", days(count=[5, 6])), page("cases_statewide", "<html>")]
     deliver(tmp_path, "feed_pages", late)
     page_streams.stream_feed_cells(spark, str(tmp_path), tmp_path / "out")
-    store = page_streams.CellStore(spark, f"{tmp_path}/out")
-    assert rows(store.cells(), "value") == [(6.0,)]
-    assert rows(store.quarantine.read(), "body", "status") == [("<html>", "malformed")]
+    stored = page_streams.CellStore(spark, f"{tmp_path}/out")
+    assert rows(stored.cells(), "value") == [(6.0,)]
+    assert rows(stored.quarantine.read(), "body", "status") == [("<html>", "malformed")]
+
+
+def test_a_table_that_is_split_by_state_reads_and_streams_alike(spark, messy, messy_dir, tmp_path):
+    data_dir = write_tables(tmp_path, **{**messy, "hospital_weeks": None})
+    whole = read_table(spark, messy_dir, "hospital_weeks")
+    store(whole, f"{data_dir}/hospital_weeks.parquet", split_by=["state"])
+    assert read_table(spark, data_dir, "hospital_weeks").columns == whole.columns
+    stream = hospital_streams.stream_county_occupancy
+    assert_matches_sql(stream(spark, data_dir), messy_dir, JOBS_AND_REPORTS[stream])
