@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.jobs.ingest import report_failed_pages
+from epitally.jobs.ingest import archive_pages, report_failed_pages
 from epitally.jobs.publish import Builder, publish_all, report_unnamed_states
 from epitally.jobs.together import run_together
 from epitally.operators.joins import stack
@@ -24,7 +24,6 @@ from epitally.sources.cells import current_cells, current_records
 from epitally.sources.feeds import COUNTY_FEEDS, STATE_FEEDS, ZIP_CASES
 from epitally.sources.fetch import Fetcher, crawl
 from epitally.sources.tables import read_table
-from epitally.storage.files import store
 from epitally.storage.folders import output_folder
 from epitally.storage.published import TABLES, Publication
 
@@ -85,13 +84,13 @@ def refresh_from_services(
 ) -> DataFrame:
     """Pull every listed state's feeds from their services, archive them, and publish from them.
 
-    Each pull is kept under ``pulls/``, split by feed so that a table reads only its own pages.
+    The tables rest on all pulls into ``out_dir``, so a page that fails today leaves the records
+    of its last good fetch in force. The raw responses of each pull are kept under ``pulls/``.
     """
     out_dir = output_folder(spark, out_dir, "live_refresh")
-    pull = f"{out_dir}/pulls/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
     wanted = expected_feeds(read_table(spark, data_dir, "county_codes"))
-    fetched = crawl(wanted, url_template, pull, fetcher)
-    pages = store(fetched, f"{pull}/feed_pages.parquet", split_by=["feed"])
+    pull = f"{out_dir}/pulls/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    pages = archive_pages(crawl(wanted, url_template, pull, fetcher), out_dir)
     return refresh(pages, data_dir, Publication(spark, out_dir, file_format))
 
 

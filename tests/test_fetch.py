@@ -5,8 +5,10 @@ from urllib.error import HTTPError
 
 from epitally.jobs.ingest import fetch_manifest
 from epitally.jobs.refresh import refresh_from_services
+from epitally.plans.quality import audit_pages, page_outcomes
 from epitally.sources.fetch import Fetcher, crawl
 from epitally.sources.pages import page_records
+from epitally.sources.tables import read_table
 from epitally.storage.published import Publication
 from tests.compare import rows
 from tests.inputs import days, envelope, write_tables
@@ -61,17 +63,39 @@ def test_crawl_follows_uneven_pages_and_goes_on_past_a_failure(spark, tmp_path):
     expected = {(feed, at) for feed, length in lengths.items() for at in range(length)} - lost
     records = set(rows(page_records(pages), "feed", "position", "lead_text"))
     assert records == {(feed, at, str(at)) for feed, at in expected}
-    assert pages.where("body = '<html>'").count() == 1
+    first_try_and_retry = pages.where("body = '<html>'").select("page_id").distinct()
+    assert first_try_and_retry.count() == 2
     assert len(list(tmp_path.glob("wave-*"))) <= 4
 
 
-def test_refresh_from_services_publishes_what_they_hold(spark, tmp_path):
-    (tmp_path / "A-cases_statewide-0").write_text(envelope(days(count=[1, 3]), more=True))
-    (tmp_path / "A-cases_statewide-2").write_text(envelope(days(count=[7])))
+def test_a_busy_service_is_asked_again(spark, tmp_path):
+    good = envelope(days(count=[1])).encode()
+
+    def read(_url, _timeout):
+        asked_before = (tmp_path / "asked").exists()
+        (tmp_path / "asked").touch()
+        return good if asked_before else b'{"error":{"code":503}}'
+
+    wanted = spark.createDataFrame([("A", "f")], ["state", "feed"])
+    pages = crawl(wanted, "{feed}", str(tmp_path), Fetcher(read=read))
+    audit = rows(audit_pages(page_outcomes(pages)), "status", "recovered")
+    assert audit == [("good", None), ("service_error", True)]
+
+
+def test_live_refresh_keeps_earlier_records_when_a_page_fails(spark, tmp_path):
+    first, second = (tmp_path / f"A-cases_statewide-{offset}" for offset in (0, 2))
     data_dir = write_tables(tmp_path / "in", county_codes=[(1, "A", "north", "01")])
-    template = tmp_path.as_uri() + "/{state}-{feed}-{page_offset}"
-    summary = refresh_from_services(spark, data_dir, template, tmp_path / "out")
+    template, out_dir = tmp_path.as_uri() + "/{state}-{feed}-{page_offset}", f"{tmp_path}/out"
+
+    first.write_text(envelope(days(count=[1, 3]), more=True))
+    second.write_text(envelope(days(count=[7])))
+    summary = refresh_from_services(spark, data_dir, template, out_dir)
     assert rows(summary, "table_name", "row_count", "cases_sum") == [("state_daily", 3, 11)]
-    published = Publication(spark, f"{tmp_path}/out").read("state_daily")
-    assert rows(published, "cases", "new_cases") == [(1, None), (3, 2), (7, 4)]
-    assert spark.read.parquet(f"{tmp_path}/out/reports/failed_pages").count() == 16
+    assert spark.read.parquet(f"{out_dir}/reports/failed_pages").count() == 16
+
+    first.write_text(envelope(days(count=[1, 4]), more=True))
+    second.write_text("<html>")
+    refresh_from_services(spark, data_dir, template, out_dir)
+    published = Publication(spark, out_dir).read("state_daily")
+    assert rows(published, "cases", "new_cases") == [(1, None), (4, 3), (7, 3)]
+    assert read_table(spark, out_dir, "feed_pages").where("body IS NULL").count() == 16
