@@ -31,6 +31,17 @@ _RECORD_SCHEMA = """
     position bigint, names array<string>, texts array<string>"""
 _UPDATE_ORDER = ("received_at", "update_id")
 
+# Updates mostly concern a few recent weeks, so stored hospital rows are laid out by week.
+_BY_WEEK = ("collection_week", "hospital_pk")
+
+
+def newer_records(pages: DataFrame, feeds: Sequence[Feed], table: KeyedTable) -> DataFrame:
+    """The current records of ``pages`` that outrank what ``table`` holds for their keys."""
+    compared = table.with_stored(
+        current_records(pages, feeds), RECORD_VERSION, groups=pages.select("state", "feed")
+    )
+    return compared.where(f"stored IS NULL OR ({', '.join(RECORD_VERSION)}) > stored")
+
 
 class RecordStore:
     """The current record of every day or place in some feeds."""
@@ -41,8 +52,7 @@ class RecordStore:
 
     def take_in(self, pages: DataFrame) -> None:
         """Store those records of ``pages`` that outrank the stored ones."""
-        records = current_records(pages, self.feeds)
-        self.table.upsert(self.table.only_newer(records, RECORD_VERSION))
+        self.table.upsert(newer_records(pages, self.feeds, self.table))
 
 
 class CountyCaseStore:
@@ -74,9 +84,7 @@ class HospitalStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = SCHEMAS["hospital_updates"]
-        self.table = KeyedTable(
-            spark, f"{folder}/hospitals", f"{schema}, action string", HOSPITAL_WEEK
-        )
+        self.table = KeyedTable(spark, f"{folder}/hospitals", f"{schema}, action string", _BY_WEEK)
         self.set_aside = KeyedTable(spark, f"{folder}/undated_updates", schema, ["update_id"])
 
     def load(self, hospitals: DataFrame) -> None:
@@ -95,14 +103,13 @@ class HospitalStore:
         )
 
     def _winners(self, updates: DataFrame) -> DataFrame:
-        latest = best_per_group(updates, HOSPITAL_WEEK, [F.desc(c) for c in _UPDATE_ORDER])
-        stored = self.table.read().selectExpr(
-            *HOSPITAL_WEEK, "received_at AS stored_at", "update_id AS stored_id", "action AS was"
+        latest = best_per_group(updates, _BY_WEEK, [F.desc(column) for column in _UPDATE_ORDER])
+        compared = self.table.with_stored(
+            latest, [*_UPDATE_ORDER, "action"], groups=updates.select(*_BY_WEEK)
         )
-        compared = latest.join(stored.distinct(), list(HOSPITAL_WEEK), "left")
-        return compared.where(
-            "stored_id IS NULL OR (received_at, update_id) > (stored_at, stored_id)"
-        ).selectExpr("*", "if(was IN ('kept', 'replaced'), 'replaced', 'inserted') AS action")
+        is_later = "(received_at, update_id) > (stored.received_at, stored.update_id)"
+        action = "if(stored.action IN ('kept', 'replaced'), 'replaced', 'inserted') AS action"
+        return compared.where(f"stored.update_id IS NULL OR {is_later}").selectExpr("*", action)
 
 
 def merge_hospital_updates(
@@ -131,7 +138,7 @@ def update_county_occupancy(
     occupancy = KeyedTable(spark, f"{out_dir}/county_occupancy", OCCUPANCY_SCHEMA, COUNTY_WEEK)
 
     def catch_up() -> None:
-        scope = ["state", "collection_week"]
+        scope = ["collection_week", "state"]
         occupancy.follow(store.table, scope, lambda rows: weekly_occupancy(rows, codes))
 
     store.load(hospitals)

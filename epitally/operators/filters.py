@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from epitally.functions.core import ColumnOrName
-from epitally.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small, is_small
+from epitally.operators.joins import MAX_BROADCAST_ROWS, is_small
 from epitally.storage.folders import checkpoint
 
+MAX_LISTED_VALUES = 200
+
 
 def half_missing(first: ColumnOrName, second: ColumnOrName) -> Column:
     """Whether exactly one of two values is null."""
@@ -28,6 +30,27 @@ def drop_half_missing(frame: DataFrame, pairs: Iterable[tuple[str, str]]) -> Dat
     return frame.where(~reduce(operator.or_, (half_missing(*pair) for pair in pairs)))
 
 
+def may_be_among(values: DataFrame, max_values: int = MAX_LISTED_VALUES) -> Column:
+    """A filter that scans can skip files by, and that passes every value of a one-column table.
+
+    It lists the values if they are few, and passes everything if they are not.
+    """
+    found = [row[0] for row in values.distinct().take(max_values + 1)]
+    return F.col(values.columns[0]).isin(found) if len(found) <= max_values else F.lit(True)
+
+
+def matching(keys: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows matching a row of ``keys`` in all its columns.
+
+    While the keys are few, a large table is not shuffled, and is only read in part if it is laid
+    out by their first column.
+    """
+    keys = checkpoint(keys.distinct())
+    candidates = may_be_among(keys.select(keys.columns[0]))
+    side = F.broadcast(keys) if is_small(keys) else keys.hint("merge")
+    return lambda rows: rows.where(candidates).join(side, keys.columns, "semi").select(rows.columns)
+
+
 def keep_latest(frame: DataFrame, date: str, within: Sequence[str] = ()) -> DataFrame:
     """All rows on the greatest date of the table, or of each group that ``within`` names.
 
@@ -35,8 +58,8 @@ def keep_latest(frame: DataFrame, date: str, within: Sequence[str] = ()) -> Data
     """
     if not within:
         return frame.where(F.col(date) == frame.agg(F.max(date)).scalar())
-    latest = broadcast_if_small(frame.groupBy(*within).agg(F.max(date).alias(date)))
-    return frame.join(latest, [*within, date], "left_semi").select(*frame.columns)
+    latest = frame.groupBy(*within).agg(F.max(date).alias(date))
+    return frame.transform(matching(latest.select(date, *within)))
 
 
 def drop_copies(frame: DataFrame, key: str, max_keys: int = MAX_BROADCAST_ROWS) -> DataFrame:

@@ -79,6 +79,7 @@ class TiledGraph:
         def in_tiles(labels: DataFrame) -> DataFrame:
             return labels.join(homes, [*own_scope, "vertex"]).withColumn("lane", lane)
 
+        # ``found_in`` is the tile that has just improved a label; only other tiles need to hear.
         labels = sources.selectExpr(scope, "vertex", "0 AS steps", "vertex AS source").distinct()
         schema = f"{labels.schema.toDDL()}, found_in int"
         work = [edges, in_tiles(labels)]

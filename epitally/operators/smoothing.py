@@ -120,6 +120,7 @@ def _sweep(state: DataFrame, near: _Neighbourhoods, scope: str, weight: float) -
 
 
 def _neighbourhoods(links: DataFrame) -> _Neighbourhoods:
+    """On a sound map a link has two sides, which hear each other directly."""
     sides = checkpoint(
         links.groupBy("link")
         .agg(F.count("*").alias("nodes"), F.min("node").alias("low"), F.max("node").alias("high"))
@@ -131,13 +132,14 @@ def _neighbourhoods(links: DataFrame) -> _Neighbourhoods:
     crowded = sides.where("nodes > 2")
     if crowded.isEmpty():
         return _Neighbourhoods(None, broadcast_if_small(pairs.distinct()))
+    return _with_crowds(pairs, links, crowded)
 
-    on_crowded = links.join(crowded, "link", "left_semi").groupBy("node")
-    members = checkpoint(
-        on_crowded.agg(F.sort_array(F.collect_list("link")).alias("links")).withColumn(
-            "crowd", F.sha2(F.to_json("links"), 256)
-        )
-    )
+
+def _with_crowds(pairs: DataFrame, links: DataFrame, crowded: DataFrame) -> _Neighbourhoods:
+    """A node hears each crowd that shares a link with its own, and any pair not heard that way."""
+    on_crowded = links.join(crowded, "link", "left_semi")
+    link_sets = on_crowded.groupBy("node").agg(F.sort_array(F.collect_list("link")).alias("links"))
+    members = checkpoint(link_sets.withColumn("crowd", F.sha2(F.to_json("links"), 256)))
     crowd_links = members.select("crowd", F.explode("links").alias("link")).distinct()
     touching = crowd_links.join(crowd_links.withColumnRenamed("crowd", "sender"), "link")
     from_crowds = members.join(touching.select("crowd", "sender").distinct(), "crowd")

@@ -60,7 +60,8 @@ GROUP = ("state", "breakdown", "group_name")
 def latest_indicators(pages: DataFrame, breakdown: Breakdown) -> DataFrame:
     """The three indicators per known group, on each state's last date that all three feeds share.
 
-    The date is chosen among whole records, so only that date's cells are ever unpivoted.
+    The date is chosen among whole records, of which a state has three a day, so only that date's
+    cells are ever unpivoted.
     """
     feed_names = [feed.name for feed in breakdown.feeds]
     records = current_records(pages, breakdown.feeds).withColumns(

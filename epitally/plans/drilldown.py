@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.operators.filters import may_be_among
 from epitally.operators.joins import is_small
 from epitally.plans.county import county_panel, read_counties
 from epitally.plans.geography import name_counties, zip_crosswalk
@@ -19,7 +20,6 @@ from epitally.storage.folders import checkpoint
 DEFAULT_COUNTY = "Quillmere"
 
 _CODE = ["state", "fips"]
-_MAX_STATES_IN_FILTER = 1000
 
 
 def county_drilldown(
@@ -75,10 +75,5 @@ def _histories_for(spark: SparkSession, data_dir: str, county_name: str) -> Data
 def _read_for(spark: SparkSession, data_dir: str, county_name: str, *names: str) -> list[DataFrame]:
     """Read tables, skipping at the scan the states without this name if few states have it."""
     labels = read_table(spark, data_dir, "county_labels")
-    matches = labels.where(F.col("county_name") == county_name).select("state")
-    states = [row.state for row in matches.take(_MAX_STATES_IN_FILTER + 1)]
-    tables = read_tables(spark, data_dir, *names)
-    if len(states) > _MAX_STATES_IN_FILTER:
-        return tables
-    wanted = F.col("state").isin(states)
-    return [table.where(wanted) for table in tables]
+    states = may_be_among(labels.where(F.col("county_name") == county_name).select("state"))
+    return [table.where(states) for table in read_tables(spark, data_dir, *names)]

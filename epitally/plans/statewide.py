@@ -2,7 +2,8 @@
 
 Unlike county figures, missing counts stay null here and downward corrections stay negative.
 Each series is worked out over the days that it has, marked by a ``has_...`` flag, so all four
-can share one table and one shuffle by state.
+can share one table and one shuffle by state. Only current records take that shuffle, so even the
+most often fetched state has five rows a day.
 """
 
 from __future__ import annotations

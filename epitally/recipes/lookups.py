@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import week_start
 from epitally.functions.numbers import count_or_zero
-from epitally.operators.joins import align, broadcast_if_small, join_dimension, lookup_last
+from epitally.operators.filters import matching
+from epitally.operators.joins import align, join_dimension, lookup_last
 from epitally.plans.county import DAY_COLUMNS
 from epitally.plans.drilldown import DEFAULT_COUNTY, chosen_counties
 from epitally.plans.drilldown_sql import CHOSEN_COUNTIES_SQL
@@ -111,8 +112,7 @@ def hospitals_of_county(
     """The hospital rows of a county that is chosen by its display name."""
     hospitals = read_table(spark, data_dir, "hospital_weeks")
     chosen = chosen_counties(spark, data_dir, county_name).withColumnRenamed("fips", "fips_code")
-    matched = hospitals.join(broadcast_if_small(chosen), chosen.columns, "left_semi")
-    return matched.select(*hospitals.columns)
+    return hospitals.transform(matching(chosen))
 
 
 HOSPITALS_OF_COUNTY_SQL = f"""

@@ -2,7 +2,8 @@
 
 A table's folder holds numbered parts: a *snapshot* of all rows, then the *changes* made since.
 Each part is one Spark write and counts only once it is complete, so after a stop a reader sees
-the old table or the new one, never a mix. A table has one writer at a time.
+the old table or the new one, never a mix. After every so many changes a new snapshot is written,
+sorted by key so that a lookup of a few keys skips most of it. A table has one writer at a time.
 
 Nothing is ever deleted or overwritten. Whoever manages the storage may remove abandoned parts, and
 those older than the newest snapshot once readers and following tables have moved past them.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from epitally.operators.joins import broadcast_if_small
+from epitally.operators.filters import matching
 from epitally.storage.folders import MARK_SUCCESS, is_complete, list_names
 
 _PART_NAME = re.compile(r"(?P<version>[0-9]{10})-(?P<kind>changes|snapshot)-[0-9a-f]+")
@@ -67,17 +68,16 @@ class KeyedTable:
         """Write ``rows`` in place of the stored rows that have their keys."""
         self._commit(rows.withColumn("_change", F.lit("upserted")), self.version + 1)
 
-    def only_newer(self, rows: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Those ``rows`` whose key is new, or stored with lesser values of ``order``.
+    def with_stored(self, rows: DataFrame, columns: Sequence[str], groups: DataFrame) -> DataFrame:
+        """Add ``stored``: a struct of these columns as stored for each row's key, or null.
 
-        Upserting only these makes the table independent of arrival order and of repeats.
+        ``groups`` holds some of the key columns of all ``rows``, from a source that is cheap to
+        read twice. Only those groups are looked up.
         """
+        stored = self.read().select(*self.keys, F.struct(*columns).alias("stored"))
         if not self.version:
-            return rows
-        rank = F.struct(*order)
-        stored = self.read().select(*self.keys, rank.alias("_stored")).distinct()
-        compared = rows.join(stored, list(self.keys), "left")
-        return compared.where(F.isnull("_stored") | (rank > F.col("_stored"))).drop("_stored")
+            return rows.withColumn("stored", F.lit(None).cast(stored.schema["stored"].dataType))
+        return rows.join(stored.transform(matching(groups)).distinct(), list(self.keys), "left")
 
     def follow(
         self, source: KeyedTable, scope: Sequence[str], derive: Callable[[DataFrame], DataFrame]
@@ -94,10 +94,9 @@ class KeyedTable:
         if not seen:
             self._commit(derive(source.read()).withColumn("_change", F.lit("inserted")), target)
             return
-        touched = broadcast_if_small(source._touched_since(seen, scope))
-        fresh = derive(source.read().join(touched, list(scope), "left_semi"))
-        stored = self.read().join(touched, list(scope), "left_semi")
-        self._commit(self._differences(stored, fresh), target)
+        touched = matching(source._touched_since(seen, scope))
+        fresh = derive(touched(source.read()))
+        self._commit(self._differences(touched(self.read()), fresh), target)
 
     def _differences(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         values = F.struct(*[column for column in self.columns if column not in self.keys])
@@ -115,14 +114,15 @@ class KeyedTable:
         changes = self._load([part for part in later if part.kind == "changes"])
         touched = changes.select(*scope)
         if not set(scope) <= set(self.keys):
-            replaced = self.read(version).join(changes, list(self.keys), "left_semi")
+            replaced = self.read(version).transform(matching(changes.select(*self.keys)))
             touched = touched.union(replaced.select(*scope))
-        return touched.distinct()
+        return touched
 
     def _commit(self, rows: DataFrame, version: int) -> None:
         parts = self._live_parts()
         if len(parts) > self.changes_per_snapshot:
-            self._write(self._resolve().hint("rebalance"), parts[0].version, "snapshot")
+            in_order = self._resolve().orderBy(*self.keys)
+            self._write(in_order, parts[0].version, "snapshot")
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
         self._write(stamped, version, "changes" if parts else "snapshot")
 

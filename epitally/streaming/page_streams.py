@@ -7,17 +7,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from epitally.jobs.incremental import CountyCaseStore, RecordStore
+from epitally.jobs.incremental import CountyCaseStore, RecordStore, newer_records
 from epitally.plans.county import read_counties
 from epitally.plans.quality import failed_pages, page_outcomes
 from epitally.plans.statewide import headlines, state_panel
-from epitally.sources.cells import (
-    RECORD_KEY,
-    RECORD_VERSION,
-    SERIES_KEY,
-    current_records,
-    record_cells,
-)
+from epitally.sources.cells import RECORD_KEY, RECORD_VERSION, SERIES_KEY, record_cells
 from epitally.sources.feeds import ALL_FEEDS, COUNTY_CASES, STATE_FEEDS, feed_is
 from epitally.sources.pages import GOOD, PAGE_SLOT, with_status
 from epitally.sources.tables import SCHEMAS, stream_table
@@ -54,7 +48,7 @@ class CellStore:
     def take_in(self, pages: DataFrame) -> None:
         """Store the cells of those records of ``pages`` that outrank the stored ones."""
         self.quarantine.upsert(failed_pages(page_outcomes(pages)))
-        records = self.table.only_newer(current_records(pages, ALL_FEEDS), RECORD_VERSION)
+        records = newer_records(pages, ALL_FEEDS, self.table)
         keep = ["record_key", *RECORD_VERSION]
         self.table.upsert(record_cells(records, ALL_FEEDS, keep, keep_undated=True))
 

@@ -88,6 +88,12 @@ def test_latest_is_per_group_or_overall(spark):
     assert rows(filters.keep_latest(frame, "d", ["k"])) == [("a", 2), ("a", 2), ("b", 1)]
 
 
+def test_a_scan_filter_lists_few_values_and_passes_all_of_many(spark):
+    wanted, table = spark.range(3), spark.range(6)
+    assert rows(table.where(filters.may_be_among(wanted, max_values=3))) == rows(wanted)
+    assert rows(table.where(filters.may_be_among(wanted, max_values=2))) == rows(table)
+
+
 @pytest.mark.parametrize("max_keys", [1, 2])
 def test_copies_are_dropped_whether_few_or_many(spark, max_keys):
     deliveries = [("a", 1)] * 50 + [("b", 2), (None, 3), (None, 3)]
