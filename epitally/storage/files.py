@@ -19,6 +19,8 @@ _CSV_DIALECT = {
     "header": True,
     "nullValue": NULL_TEXT,
     "escape": '"',
+    # Left unset, this falls to the NUL character, which then vanishes from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
 }

@@ -1,6 +1,8 @@
 """Reading feed pages. The damaged bodies here are made up for the tests."""
 
+import json
 from datetime import date
+from random import Random
 
 import pytest
 
@@ -56,6 +58,42 @@ def test_only_good_pages_hold_records_and_other_elements_take_up_positions(frame
     assert rows(page_records(pages), "position", "texts") == [(10, ["2"]), (16, ["2"])]
 
 
+def strict_reading(body: str) -> tuple[str, list[tuple[int, int]]]:
+    """A body's status by Python's parser, and the index and number of attributes of each record."""
+    try:
+        document = json.loads(body, object_pairs_hook=tuple, parse_constant=int)
+    except ValueError:
+        return "malformed" if body.strip() else "empty", []
+    members = dict(document) if isinstance(document, tuple) else {}
+    if not isinstance(members.get("features"), list):
+        return "no_features" if members.get("error") is None else "service_error", []
+    elements = [dict(each) if isinstance(each, tuple) else {} for each in members["features"]]
+    records = enumerate(element.get("attributes") for element in elements)
+    return "good", [(index, len(record)) for index, record in records if isinstance(record, tuple)]
+
+
+def test_randomly_damaged_bodies_are_read_as_a_strict_parser_reads_them(frame):
+    random = Random(12)
+    record = '{ "attributes" : { "d" : 1 , "a" : 2 } }'
+    tokens = f'{{ "error" : null , "features" : [ {record} , {record} ] , "n" : 3 }}'.split()
+    spare = [*"{}[],:", "", "null", "true", "-", "1.5", '"x"', '""', "[]", "{}", "NaN", '"', "\n"]
+    bodies = set()
+    while len(bodies) < 6000:
+        damaged = list(tokens)
+        for _ in range(random.randint(1, 2)):
+            start = random.randrange(len(damaged) + 1)
+            length = random.choice([0, 1, 1, 1, 9, 13, 29, 99])
+            damaged[start : start + length] = random.choices(spare, k=random.choice([1, 1, 2]))
+        bodies.add("".join(damaged))
+    readings = dict(enumerate(map(strict_reading, sorted(bodies))))
+    pages = frame(*[page("f", body, page_id=key) for key, body in enumerate(sorted(bodies))])
+    statuses = dict(rows(with_status(pages), "page_id", "status"))
+    assert statuses == {key: status for key, (status, _) in readings.items()}
+    width = "size(texts) + int(lead_name IS NOT NULL)"
+    records = rows(page_records(pages).selectExpr("page_id", "position", width))
+    assert records == [(key, *record) for key, (_, found) in readings.items() for record in found]
+
+
 def test_attributes_keep_their_order_and_lose_the_row_id(frame):
     records = [
         {"OBJECTID": 1, "Day": 1584266400000, "z": 1, "a": "2", "m": None},

@@ -3,6 +3,7 @@
 import math
 from datetime import date
 from pathlib import Path
+from random import Random
 from types import SimpleNamespace
 
 import pytest
@@ -57,9 +58,24 @@ def test_csv_round_trip_is_exact_but_for_empty_and_na(spark, tmp_path):
     assert (tmp_path / "hospital_weeks.parquet" / "state=007").is_dir()
 
 
+def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path):
+    random = Random(13)
+    pieces = [*' \t\r\n",\\#;\0\u0085\u2028\ufeff', "NA", "x"]
+
+    def text():
+        made_up = "".join(random.choices(pieces, k=random.randrange(5)))
+        return None if made_up in ("", "NA") else made_up
+
+    schema = "first string, k int, last string"
+    original = spark.createDataFrame([(text(), key, text()) for key in range(5000)], schema)
+    write_csv(original, f"{tmp_path}/texts")
+    loaded = read_csv(spark, f"{tmp_path}/texts", schema)
+    assert rows(loaded, "k", "first", "last") == rows(original, "k", "first", "last")
+
+
 def test_csv_from_other_tools(spark, tmp_path):
     file = tmp_path / "other.csv"
-    file.write_bytes('﻿a,b\r\n"NA",""\r\n,NA\r\n01,"2"\r\n'.encode())
+    file.write_bytes('\ufeffa,b\r\n"NA",""\r\n,NA\r\n01,"2"\r\n'.encode())
     found = rows(read_csv(spark, str(file), "a string, b int"))
     assert found == [(None, None), (None, None), ("01", 2)]
     for other_schema in ("b string, a int", "a string, b date"):
