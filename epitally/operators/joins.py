@@ -27,7 +27,7 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
 def join_dimension(
     facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Add a dimension's attributes and leave the facts partitioned by ``keys``.
+    """Add a dimension's attributes to the series that ``keys`` identify, partitioned by them.
 
     Windows over the same keys then need no shuffle of their own. The hint also keeps Spark from
     broadcasting the facts, whose size it would judge by the compressed pages behind them.

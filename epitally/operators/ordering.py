@@ -23,9 +23,11 @@ def number_rows(frame: DataFrame, order: Sequence[ColumnOrName], name: str) -> D
     partitions and rows lie in that order, and can be written out as they are.
     """
     salted = frame.withColumn("_salt", F.spark_partition_id())
-    ranges = salted.repartitionByRange(*order, "_salt").sortWithinPartitions(*order).drop("_salt")
+    # Ties compress so well that, left to choose, Spark would merge their ranges again.
+    count = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = salted.repartitionByRange(count, *order, "_salt").sortWithinPartitions(*order)
     places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    placed = checkpoint(ranges.withColumns(places))
+    placed = checkpoint(ranges.drop("_salt").withColumns(places))
     one_row_per_range = placed.groupBy("_range").agg(F.min("_id"), F.count("*")).collect()
     shifts, next_number = {}, 1
     for index, first_id, size in sorted(one_row_per_range):

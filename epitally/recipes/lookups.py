@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import week_start
 from epitally.functions.numbers import count_or_zero
 from epitally.operators.filters import matching
-from epitally.operators.joins import align, join_dimension, lookup_last
+from epitally.operators.joins import align, broadcast_if_small, join_dimension, lookup_last
 from epitally.plans.county import DAY_COLUMNS
 from epitally.plans.drilldown import DEFAULT_COUNTY, chosen_counties
 from epitally.plans.drilldown_sql import CHOSEN_COUNTIES_SQL
@@ -31,7 +31,7 @@ from epitally.sources.tables import read_table, read_tables
 def reports_with_county(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facility reports with their county; those whose code is not listed drop out."""
     reports, codes = read_tables(spark, data_dir, "facility_reports", "county_codes")
-    placed = join_dimension(reports, coded_counties(codes), ["state", "fips"])
+    placed = reports.join(broadcast_if_small(coded_counties(codes)), ["state", "fips"])
     return placed.select("report_id", *COUNTY, "report_date", "cases")
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epitally.jobs.incremental import CountyCaseStore, RecordStore, newer_records
+from epitally.jobs.together import run_together
 from epitally.plans.county import read_counties
 from epitally.plans.quality import failed_pages, page_outcomes
 from epitally.plans.statewide import headlines, state_panel
@@ -47,10 +48,13 @@ class CellStore:
 
     def take_in(self, pages: DataFrame) -> None:
         """Store the cells of those records of ``pages`` that outrank the stored ones."""
-        self.quarantine.upsert(failed_pages(page_outcomes(pages)))
         records = newer_records(pages, ALL_FEEDS, self.table)
-        keep = ["record_key", *RECORD_VERSION]
-        self.table.upsert(record_cells(records, ALL_FEEDS, keep, keep_undated=True))
+        cells = record_cells(records, ALL_FEEDS, ["record_key", *RECORD_VERSION], keep_undated=True)
+        run_together(
+            pages.sparkSession,
+            lambda: self.table.upsert(cells),
+            lambda: self.quarantine.upsert(failed_pages(page_outcomes(pages))),
+        )
 
     def cells(self) -> DataFrame:
         """The current cells."""
