@@ -17,8 +17,12 @@ def split_suffix(name: ColumnOrName, suffixes: Sequence[str]) -> tuple[Column, C
     The stem may itself hold underscores.
     """
     name = as_column(name)
-    suffix = F.coalesce(*[F.when(name.endswith(f"_{suffix}"), suffix) for suffix in suffixes])
-    return F.left(name, F.length(name) - F.length(suffix) - 1), suffix
+    stems, endings = [], []
+    for suffix in suffixes:
+        fits = name.endswith(f"_{suffix}")
+        stems.append(F.when(fits, F.substr(name, F.lit(1), F.length(name) - (len(suffix) + 1))))
+        endings.append(F.when(fits, suffix))
+    return F.coalesce(*stems), F.coalesce(*endings)
 
 
 def unpivot_split(

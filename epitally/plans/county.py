@@ -136,21 +136,21 @@ def _by_day(
     weekly_occupancy: DataFrame | None = None,
 ) -> DataFrame:
     """One row per county and date with each feed's raw figure, null where it has no cell."""
-
-    def only(measure: str, value: str) -> Column:
-        return F.expr(f"max(CASE WHEN measure = '{measure}' THEN {value} END)")
-
-    county, measure = F.col("name"), F.col("feed")
-    figures = {_COUNTS[feed]: only(feed.name, "count") for feed in wanted if feed in _COUNTS}
+    county, count = F.col("name"), count_or_zero("value")
+    readings = {
+        column: F.when(F.expr(feeds.feed_is([feed])), count)
+        for feed, column in _COUNTS.items()
+        if feed in wanted
+    }
     if feeds.COUNTY_POSITIVITY in wanted:
         is_positivity = F.expr(feeds.feed_is([feeds.COUNTY_POSITIVITY]))
         stem, ending = split_suffix("name", list(_PERCENTS))
         county = F.when(is_positivity, stem).otherwise(county)
-        measure = F.when(is_positivity, ending).otherwise(measure)
         for suffix, column in _PERCENTS.items():
-            figures[column] = percent_to_fraction(only(suffix, "value"))
-    parts = {"county": county, "measure": measure, "count": count_or_zero("value")}
-    rows = cells.select("state", "date", "value", *named(parts))
+            is_it = is_positivity & (ending == suffix)
+            readings[column] = F.when(is_it, percent_to_fraction("value"))
+    rows = cells.select("state", county.alias("county"), "date", *named(readings))
+    figures = {column: F.max(column) for column in readings}
     if weekly_occupancy is not None:
         rows = stack([rows, daily_occupancy(weekly_occupancy).drop("fips")])
         figures.update({ratio: F.max_by(ratio, "collection_week") for ratio in RATIOS})

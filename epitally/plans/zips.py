@@ -40,19 +40,23 @@ def history_days(histories: DataFrame, last_days: int | None = None) -> DataFram
 
     A report that looks only at the end of each history can ask for just its ``last_days``.
     """
-    skipped = "0" if last_days is None else f"greatest(size(texts) - {last_days:d}, 0)"
-    days = histories.where("size(texts) > 0").selectExpr(
-        "*", f"explode(sequence({skipped}, size(texts) - 1)) AS slot"
+    skipped = "0" if last_days is None else f"size(texts) - {last_days:d}"
+    # The total of the last skipped day is still read, for the next day's change.
+    spans = histories.selectExpr("*", f"{skipped} AS skipped", "greatest(skipped - 1, 0) AS unread")
+    totals = F.transform(
+        F.expr("slice(texts, unread + 1, size(texts))"), lambda text: count_or_zero(to_number(text))
     )
-    totals = days.withColumns(
-        {
-            "date": F.date_add("first_date", "slot"),
-            "cases": count_or_zero(to_number(F.expr("texts[slot]"))),
-            "before": F.when(F.expr("slot > 0"), count_or_zero(to_number(F.expr("texts[slot-1]")))),
-        }
+    return (
+        spans.withColumn("totals", totals)
+        .selectExpr("*", "posexplode_outer(totals) AS (slot, cases)")
+        .where("unread + slot >= skipped")
+        .select(
+            *histories.drop("first_date", "texts").columns,
+            F.expr("date_add(first_date, unread + slot) AS date"),
+            "cases",
+            floor_at_zero(F.expr("cases - get(totals, slot - 1)")).alias("new_cases"),
+        )
     )
-    changes = totals.withColumn("new_cases", floor_at_zero(F.expr("cases - before")))
-    return changes.drop("first_date", "texts", "slot", "before")
 
 
 def zip_panel(histories: DataFrame, last_days: int | None = None) -> DataFrame:

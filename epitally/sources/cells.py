@@ -8,10 +8,12 @@ attribute of a record after its lead, with a ``name``, a ``date`` and a ``value`
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.functions.core import bind
 from epitally.functions.dates import date_from_header
 from epitally.functions.numbers import to_number
 from epitally.functions.text import slugify
@@ -77,30 +79,29 @@ def record_cells(
     ``keep`` names record columns to carry along, or ``slot``, a cell's index in its record. With
     ``keep_undated`` every record gives at least one row; those that are no cells have no date.
     """
-    dated = with_layout(feeds, Layout.DATED_COLUMNS)
-    if dated:
-        header_dates = F.reverse(F.transform("names", date_from_header))
-        records = records.withColumn("dates_from_end", F.when(F.expr(feed_is(dated)), header_dates))
-    place = F.col("record_key")
-    names = {
-        Layout.DAY_ROWS: F.expr("names[slot]"),
-        Layout.DAY_COLUMNS: place,
-        Layout.DATED_COLUMNS: place,
-    }
-    # Of two headers with one date the later counts: the first one met from the end.
-    header_date = "element_at(dates_from_end, size(dates_from_end) - slot)"
-    is_last = f"array_position(dates_from_end, {header_date}) = size(dates_from_end) - slot"
-    dates = {
-        Layout.DAY_ROWS: feed_day(feeds, "position"),
-        Layout.DAY_COLUMNS: feed_day(feeds, "slot"),
-        Layout.DATED_COLUMNS: F.expr(f"CASE WHEN {is_last} THEN {header_date} END"),
-    }
-    cells = records.selectExpr("*", "posexplode_outer(texts) AS (slot, text)").select(
+
+    def only_in(layout: Layout, value: Column) -> Column:
+        return F.when(F.expr(feed_is(with_layout(feeds, layout))), value)
+
+    # What depends on the feed is settled once per record, and is null in the other layouts.
+    dated = records.withColumns(
+        {
+            "day": only_in(Layout.DAY_ROWS, feed_day(feeds)),
+            "first_day": only_in(Layout.DAY_COLUMNS, feed_day(feeds, "0")),
+            "header_dates": only_in(Layout.DATED_COLUMNS, _header_dates()),
+            "values": F.transform("texts", to_number),
+        }
+    )
+    cells = dated.selectExpr("*", "posexplode_outer(values) AS (slot, value)").select(
         "state",
         "feed",
-        _by_layout(feeds, names).alias("name"),
-        F.when(F.isnotnull("slot"), _by_layout(feeds, dates)).alias("date"),
-        to_number("text").alias("value"),
+        F.expr("if(day IS NULL, record_key, names[slot]) AS name"),
+        F.expr(
+            """coalesce(
+                if(slot IS NULL, NULL, day), date_add(first_day, slot), header_dates[slot]
+            ) AS date"""
+        ),
+        "value",
         *keep,
     )
     return cells if keep_undated else cells.where("date IS NOT NULL")
@@ -130,6 +131,22 @@ def value_named(name: Column | str, record: str | None = None) -> Column:
     return to_number(F.get(f"{prefix}texts", index))
 
 
+@cache
+def _header_dates() -> Column:
+    """The date that each of ``names`` spells; of two with one date, only the later keeps it."""
+
+    def only_last(dates: Column) -> Column:
+        def unless_repeated(date: Column, index: Column) -> Column:
+            later = F.slice(dates, index + 2, F.size(dates))
+            return F.when(F.array_position(later, date) == 0, date)
+
+        known = F.array_compact(dates)
+        all_differ = F.size(F.array_distinct(known)) == F.size(known)
+        return F.when(all_differ, dates).otherwise(F.transform(dates, unless_repeated))
+
+    return bind(F.transform("names", date_from_header), only_last)
+
+
 def _by_layout(feeds: Sequence[Feed], choices: Mapping[Layout, Column]) -> Column:
     """Choose by each row's feed. Layouts not in use are left out, so their inputs are pruned."""
     first, *others = dict.fromkeys(feed.layout for feed in feeds)

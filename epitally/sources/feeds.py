@@ -64,4 +64,5 @@ def with_layout(feeds: Iterable[Feed], layout: Layout) -> list[Feed]:
 
 def feed_is(feeds: Iterable[Feed]) -> str:
     """A SQL predicate that holds for the rows of these feeds."""
-    return f"feed IN ({', '.join(repr(feed.name) for feed in feeds)})"
+    names = ", ".join(repr(feed.name) for feed in feeds)
+    return f"feed IN ({names})" if names else "false"

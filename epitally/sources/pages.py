@@ -106,10 +106,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     return elements.where("element.texts IS NOT NULL").selectExpr(
         *PAGE_COLUMNS,
         "bigint(page_offset) + index AS position",
-        "element.layout.lead_name",
-        "try_element_at(element.texts, element.layout.lead_at) AS lead_text",
-        "element.layout.names",
-        f"{_after_lead('element.texts', 'element.layout.id_at')} AS texts",
+        "element.*",
     )
 
 
@@ -119,13 +116,22 @@ def numeric_records(pages: DataFrame) -> DataFrame:
     return records.withColumn("numbers", F.transform("texts", to_number)).drop("texts")
 
 
-def _after_lead(array: str, id_at: str) -> str:
-    """An array without its lead and the row id, which is at ``id_at`` from 1, or 0 if absent."""
-    return f"""
-        CASE WHEN {id_at} = 0 THEN slice({array}, 2, size({array}))
-             WHEN {id_at} <= 2 THEN slice({array}, 3, size({array}))
-             ELSE concat(slice({array}, 2, {id_at} - 2), slice({array}, {id_at} + 1, size({array})))
-        END"""
+def _record(texts: Column, layout: Column) -> Column:
+    """A record's lead and other attributes, from all its raw values and its layout."""
+    id_at, everything = layout["id_at"], F.array_size(texts)
+    around_id = F.concat(F.slice(texts, 2, id_at - 2), F.slice(texts, id_at + 1, everything))
+    after_lead = (
+        F.when(id_at == 0, F.slice(texts, 2, everything))
+        .when(id_at <= 2, F.slice(texts, 3, everything))
+        .otherwise(around_id)
+    )
+    parts = {
+        "lead_name": layout["lead_name"],
+        "lead_text": F.try_element_at(texts, layout["lead_at"]),
+        "names": layout["names"],
+        "texts": after_lead,
+    }
+    return F.struct(*named(parts))
 
 
 def _layout(headers: Column) -> Column:
@@ -154,12 +160,12 @@ def _first_record() -> dict[str, Column]:
 
 @cache
 def _described_elements() -> Column:
-    """Explode ``attributes`` into ``index`` and ``element``, a struct of layout and texts."""
+    """Explode ``attributes`` into ``index`` and ``element``, a struct that describes a record."""
 
     def element(attributes: Column) -> Column:
         headers = F.map_keys(attributes)
         like_first = F.when(headers == F.col("first_headers"), F.col("first_layout"))
         layout = like_first.otherwise(_layout(headers))
-        return F.struct(layout.alias("layout"), F.map_values(attributes).alias("texts"))
+        return bind(layout, lambda known: _record(F.map_values(attributes), known))
 
     return F.posexplode(F.transform("attributes", element)).alias("index", "element")
