@@ -50,6 +50,24 @@ def broadcast_if_small(side: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> D
     return F.broadcast(side) if is_small(side, max_rows) else side.hint("merge")
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Into how many tasks the session deals a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, any share of which may have one key, to a ``lookup`` with few rows per key.
+
+    The rows of a key are dealt over all tasks by ``spread_by``, and the lookup's rows are copied
+    only to the tasks that need them. ``how`` is ``inner`` or ``left``.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), shuffle_partitions(rows)))
+    copies = salted.select(*keys, "_salt").distinct().join(lookup.hint("merge"), list(keys))
+    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
 def align(frames: Sequence[DataFrame], keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Put several series side by side on shared keys, where a null key matches a null key.
 

@@ -41,6 +41,17 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, job: str, out_dir: str | None = None) -> DataFrame:
+    """Write ``frame`` as a new Parquet table and continue from that.
+
+    Unlike a checkpoint, later steps can read such a table in part.
+    """
+    spark = frame.sparkSession
+    folder = output_folder(spark, out_dir, job)
+    frame.write.parquet(folder, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """``out_dir`` if one is given, otherwise a new folder for ``job`` in the shared folder."""
     if out_dir:
