@@ -133,7 +133,8 @@ def _furniture(page: Page) -> set[Element]:
 
 def _wrappers(page: Page) -> set[Element]:
     """The elements around the article, which are no furniture whatever their names suggest."""
-    chars, _ = _text_sizes(page, page.blocks)
+    chars, linked = _text_sizes(page, page.blocks)
+    chars.subtract(linked)
     firsts = {element.tag: element for element in reversed(page.elements)}
     total = chars[firsts["body"]]
     wrappers = set(_lineage(firsts.get("main")))
