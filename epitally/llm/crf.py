@@ -14,11 +14,11 @@ from epitally.llm.arrays import offsets_of, ranges
 
 STEPS = 300
 TOKENS_PER_STEP = 15_000
-LEARNING_RATE = 0.6
+LEARNING_RATE = 1.0
 
 # Features are hidden at this rate in training, so that the parts of a word learn to stand in for
 # the word, and forms that were never seen are recognised.
-DROPOUT = 0.3
+DROPOUT = 0.2
 
 _MAX_EMISSION = 30.0
 

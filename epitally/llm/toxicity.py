@@ -28,20 +28,25 @@ from epitally.storage.folders import checkpoint
 SAMPLE_DOCS = 1500
 SAMPLE_BYTES = 4 << 20
 
-# To tag words, a feature must be this many times as frequent in toxic documents as in others.
+# To tag words, a feature needs so many uses in toxic documents, and so many times its rate in others.
+MIN_USES = 5
 MIN_RATE_RATIO = 5
 
 # The chance that any feature at all is taken for toxic by accident.
-SIGNIFICANCE = 0.001
+SIGNIFICANCE = 0.01
 
 # A word's features are itself, and its first and last letters in these lengths.
-PREFIXES = (3, 4, 5)
-SUFFIXES = (3, 4)
+PREFIXES = (4, 5, 6, 7)
+SUFFIXES = (4,)
 
 # Evidence below this is no evidence. The score's coefficients are drawn towards the prior, under
 # which a single word that is more likely toxic than not decides.
 _EVIDENCE_FLOOR = 0.01
 _PRIOR = np.array([2.0, 2.0, 0.0])
+_PRIOR_WEIGHT = 0.1
+
+# The share of document labels that are taken to be wrong, so that a few cannot blur the score.
+LABEL_NOISE = 0.02
 
 _SCORES = "score double, spans array<struct<start:long,end:long,probability:double>>"
 
@@ -168,7 +173,8 @@ def _tags_by_association(words: Words, numbers: np.ndarray, toxic: np.ndarray) -
     share = (inside / (inside + outside).clip(min=1)).clip(1e-9, 1 - 1e-9)
     surprise = inside * np.log(share / chance) + outside * np.log((1 - share) / (1 - chance))
     typical = inside >= MIN_RATE_RATIO * outside * max(chance / (1 - chance), 1)
-    typical &= surprise >= np.log(len(inside) / SIGNIFICANCE)
+    tested = np.count_nonzero(inside + outside >= MIN_USES)
+    typical &= (inside >= MIN_USES) & (surprise >= np.log((tested + 1) / SIGNIFICANCE))
     return in_toxic & typical[numbers].any(axis=1)[words.codes]
 
 
@@ -188,17 +194,19 @@ def _evidence(marginals: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     Squaring keeps the faint doubts about each word of a long text from adding up.
     """
     mass = np.log(list_sums(marginals**2, offsets) + _EVIDENCE_FLOOR)
-    return np.stack([np.ones_like(mass), mass, np.log1p(np.diff(offsets) / 1000)], axis=1)
+    return np.stack([np.ones_like(mass), mass, np.log1p(np.diff(offsets) / 100)], axis=1)
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Fit a logistic regression around ``_PRIOR``, by Newton steps of bounded size."""
+    """Fit a logistic regression to noisy labels, by Newton steps of bounded size."""
+    testimony = np.where(toxic, 1, -1) * np.log(1 / LABEL_NOISE - 1)
     coefficients = _PRIOR.copy()
-    for _ in range(50):
-        scores = _logistic(evidence @ coefficients)
-        gradient = evidence.T @ (toxic - scores) - (coefficients - _PRIOR)
-        curvature = (evidence.T * scores * (1 - scores)) @ evidence + np.eye(len(_PRIOR))
-        step = np.linalg.solve(curvature, gradient)
+    for _ in range(100):
+        log_odds = evidence @ coefficients
+        scores, believed = _logistic(log_odds), _logistic(log_odds + testimony)
+        gradient = evidence.T @ (believed - scores) - _PRIOR_WEIGHT * (coefficients - _PRIOR)
+        curvature = (evidence.T * scores * (1 - scores)) @ evidence
+        step = np.linalg.solve(curvature + _PRIOR_WEIGHT * np.eye(len(_PRIOR)), gradient)
         coefficients += step / max(2 * np.abs(step).max(), 1)
     return coefficients
 
