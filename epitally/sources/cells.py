@@ -26,6 +26,12 @@ RECORD_KEY = ("state", "feed", "record_key")
 RECORD_VERSION = ("fetched_at", "page_id", "position")
 SERIES_KEY = ("state", "feed", "name")
 
+# The headers ``a``, ``A`` and ``a_2`` give the clean name ``a_2`` twice, and the later one counts.
+# Only a name that ends in a digit can recur.
+_NAME_RECURS = """
+    substr(names[slot], -1) <= '9'
+    AND array_contains(slice(names, slot + 2, size(names)), names[slot])"""
+
 
 def keyed_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Every record of these feeds, current or not, with the ``record_key`` that it is about.
@@ -97,8 +103,10 @@ def record_cells(
         "feed",
         F.expr("if(day IS NULL, record_key, names[slot]) AS name"),
         F.expr(
-            """coalesce(
-                if(slot IS NULL, NULL, day), date_add(first_day, slot), header_dates[slot]
+            f"""coalesce(
+                if(day IS NULL OR slot IS NULL OR {_NAME_RECURS}, NULL, day),
+                date_add(first_day, slot),
+                header_dates[slot]
             ) AS date"""
         ),
         "value",
@@ -122,12 +130,13 @@ def value_at(index: int) -> Column:
 
 
 def value_named(name: Column | str, record: str | None = None) -> Column:
-    """The value of a record's attribute with this clean name; null if it has none.
+    """The value of a record's last attribute with this clean name; null if it has none.
 
     The record is the row itself, or the struct column that ``record`` names.
     """
     prefix = f"{record}." if record else ""
-    index = F.array_position(f"{prefix}names", name).cast("int") - 1
+    from_end = F.array_position(F.reverse(f"{prefix}names"), name).cast("int")
+    index = F.size(f"{prefix}names") - from_end
     return to_number(F.get(f"{prefix}texts", index))
 
 

@@ -24,31 +24,50 @@ PAGE_SLOT = ("state", "feed", "page_offset")
 
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
-# Spark stops reading after the first JSON value. A marker placed behind the body is only
-# reached when nothing else trails it.
+# A page can hold a megabyte, so stored pages are cut into row groups that any reader can hold.
+PAGE_FILE_OPTIONS = {"parquet.block.row.count.limit": "256"}
+
+# Spark stops reading after the first JSON value, so a body is parsed as an element of an array that
+# also holds a marker. The body is whole if it is followed directly by the marker. That is derived
+# from the body, which therefore cannot close the array and supply a marker of its own.
+_MARKER = "string(xxhash64(body))"
 _IS_JSON = f"""
-    slice(from_json(concat('[', body, ',"end"]'), 'array<string>', {_STRICT}), 2, 2)
-    <=> array('end')"""
+    slice(from_json(concat('[', body, ',"', {_MARKER}, '"]'), 'array<string>', {_STRICT}), 2, 2)
+    <=> array({_MARKER})"""
 
 
 def _envelope(feature_type: str) -> str:
-    """One pass over the body that reads its features and notices any departure from them."""
-    schema = (
-        f"pages array<struct<features: array<{feature_type}>, exceededTransferLimit: string>>, "
-        "reached_end boolean, _corrupt_record string"
-    )
-    wrapped = """concat('{"pages":[', body, '],"reached_end":true}')"""
-    return f"from_json({wrapped}, '{schema}', {_STRICT})"
+    """One pass over the body that reads its features and notices any departure from them.
 
+    Here a body could also begin the array anew, so a marker stands on either side of it.
+    """
+    page = f"features: array<{feature_type}>, exceededTransferLimit: boolean, marker: string"
+    wrapped = f"""concat(
+        '{{"pages":[{{"marker":"', {_MARKER}, '"}},', body, ',{{"marker":"', {_MARKER}, '"}}]}}')"""
+    return f"from_json({wrapped}, 'pages array<struct<{page}>>, _corrupt_record string', {_STRICT})"
 
-def _member(name: str, member_type: str) -> str:
-    return f"from_json(body, '{name} {member_type}', {_STRICT}).{name}"
+
+def _member(name: str, member_type: str, body: str = "body") -> str:
+    return f"from_json({body}, '{name} {member_type}', {_STRICT}).{name}"
 
 
 # Nearly every page is regular. Only the others are parsed again, an element at a time.
-_REGULAR = "envelope._corrupt_record IS NULL AND envelope.reached_end AND size(envelope.pages) = 1"
+_REGULAR = f"""
+    envelope._corrupt_record IS NULL AND size(envelope.pages) = 3
+    AND get(envelope.pages, 0).marker = {_MARKER}
+    AND get(envelope.pages, 2).marker = get(envelope.pages, 0).marker"""
+_PAGE = "get(envelope.pages, 1)"
 _LOOSE_FEATURES = _member("features", "array<string>")
 
+# Read as text, a string that spells a record looks like one. But its quotes are escaped: with the
+# escapes blanked out, only the elements that are no strings still have a quote.
+_BLANKED_FEATURES = _member(
+    "features", "array<string>", r"""regexp_replace(body, r'\\(?:["\\]|u0022)', '_')"""
+)
+_LOOSE_ATTRIBUTES = f"""
+    zip_with({_LOOSE_FEATURES}, {_BLANKED_FEATURES}, (text, blanked) ->
+        if(contains(blanked, '"'), {_member("attributes", "map<string,string>", "text")}, NULL))"""
+
 
 def with_status(pages: DataFrame) -> DataFrame:
     """Add each page's ``status``, its ``record_count`` if it is good, and ``has_more``.
@@ -59,10 +78,10 @@ def with_status(pages: DataFrame) -> DataFrame:
     """
     counted = pages.selectExpr("*", f"{_envelope('struct<>')} AS envelope").selectExpr(
         *pages.columns,
-        f"""CASE WHEN {_REGULAR} THEN array_size(get(envelope.pages, 0).features)
+        f"""CASE WHEN {_REGULAR} THEN array_size({_PAGE}.features)
                  WHEN {_IS_JSON} THEN array_size({_LOOSE_FEATURES}) END AS features""",
-        f"""CASE WHEN {_REGULAR} THEN get(envelope.pages, 0).exceededTransferLimit
-                 ELSE {_member("exceededTransferLimit", "string")} END <=> 'true' AS announced""",
+        f"""CASE WHEN {_REGULAR} THEN {_PAGE}.exceededTransferLimit
+                 ELSE {_member("exceededTransferLimit", "boolean")} END IS TRUE AS announced""",
     )
     status = rf"""
         CASE WHEN features IS NOT NULL THEN '{GOOD}'
@@ -81,17 +100,20 @@ def with_status(pages: DataFrame) -> DataFrame:
 
 
 def with_attributes(pages: DataFrame) -> DataFrame:
-    """Replace each body by ``attributes``: one header-to-text map per element, in order.
+    """Replace each good body by ``attributes``: one header-to-text map per element, in order.
 
-    The array is null if the page is not good. An element that is no record is a null map.
+    An element that is no record is a null map. A page that is not good keeps its body and has a
+    null array. Pages that were parsed before pass through, so they can stand in for raw ones.
     """
+    if "attributes" in pages.columns:
+        return pages
     envelope = _envelope("struct<attributes: map<string,string>>")
-    loose = f"f -> from_json(f, 'attributes map<string,string>', {_STRICT}).attributes"
     attributes = f"""
-        CASE WHEN {_REGULAR} THEN get(envelope.pages, 0).features.attributes
-             WHEN {_IS_JSON} THEN transform({_LOOSE_FEATURES}, {loose}) END"""
+        CASE WHEN {_REGULAR} THEN {_PAGE}.features.attributes
+             WHEN {_IS_JSON} THEN {_LOOSE_ATTRIBUTES} END"""
     parsed = pages.selectExpr("*", f"{envelope} AS envelope")
-    return parsed.selectExpr(*PAGE_COLUMNS, "page_offset", f"{attributes} AS attributes")
+    parsed = parsed.selectExpr(*pages.columns, f"{attributes} AS attributes")
+    return parsed.withColumn("body", F.expr("if(attributes IS NULL, body, NULL)"))
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -14,6 +14,15 @@ from tests.inputs import arrow_table, days, page
 
 RECORD = '{"attributes":{"d":1,"a":2}}'
 
+# Each of these closes, or opens anew, an array or object that a body might be wrapped in.
+FORGED_ENDINGS = [
+    '],"x":[1',
+    ',"end"] junk',
+    '],"reached_end":true}<html>',
+    ',{"marker":"0"}]}',
+    f'],"pages":[{{}},{{"features":[{RECORD}]}}',
+]
+
 STATUS_AND_ELEMENTS = {
     None: ("empty", None),
     " \t\r\n": ("empty", None),
@@ -24,6 +33,7 @@ STATUS_AND_ELEMENTS = {
     f'{{"features":[{RECORD}]}},{{}}': ("malformed", None),
     f'{{"features":[{RECORD}]}}]}}': ("malformed", None),
     f'{{"features":[{RECORD},]}}': ("malformed", None),
+    **{f'{{"features":[{RECORD}]}}{ending}': ("malformed", None) for ending in FORGED_ENDINGS},
     f"{{'features':[{RECORD}]}}": ("malformed", None),
     '{"features":[{"attributes":{"d":1,"a":NaN}}]}': ("malformed", None),
     '{"features":[{"attributes":{"d":1,"a":01}}]}': ("malformed", None),
@@ -58,6 +68,23 @@ def test_only_good_pages_hold_records_and_other_elements_take_up_positions(frame
     assert rows(page_records(pages), "position", "texts") == [(10, ["2"]), (16, ["2"])]
 
 
+def test_a_string_that_spells_a_record_only_takes_up_a_position(frame):
+    spelled = json.dumps(RECORD)
+    quoted = r'{"attributes":{"d":"\\","a":"say \"2\""}}'
+    body = f"""{{"features":[{spelled},{spelled.replace('\\"', "\\u0022")},{quoted}]}}"""
+    assert rows(page_records(frame(page("f", body))), "position", "texts") == [(2, ['say "2"'])]
+
+
+def test_only_json_true_announces_more(frame):
+    bodies = [f'{{"features":[],"exceededTransferLimit":{flag}}}' for flag in ("true", '"true"', 1)]
+    pages = with_status(frame(*[page("f", body) for body in bodies]))
+    assert [row[1:] for row in rows(pages, "page_id", "status", "has_more")] == [
+        ("good", True),
+        ("good", False),
+        ("good", False),
+    ]
+
+
 def strict_reading(body: str) -> tuple[str, list[tuple[int, int]]]:
     """A body's status by Python's parser, and the index and number of attributes of each record."""
     try:
@@ -128,6 +155,11 @@ def test_a_header_written_twice_gives_two_cells(frame):
     assert rows(records, "names", "texts") == [(["a", "a_2"], ["2", "3"])]
 
 
+def test_of_two_cells_that_end_up_with_one_name_the_later_counts(frame):
+    pages = frame(page(feeds.COUNTY_CASES.name, days(a=[1], A=[2], a_2=[3])))
+    assert rows(current_cells(pages, feeds.ALL_FEEDS), "name", "value") == [("a", 1), ("a_2", 3)]
+
+
 def test_the_latest_fetch_replaces_a_record_whole_and_a_lost_page_shifts_nothing(frame):
     name = feeds.COUNTY_CASES.name
     pages = frame(
