@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import operator
 from functools import reduce
 
 from pyspark.sql import Column
@@ -50,8 +49,8 @@ def floor_at_zero(value: ColumnOrName) -> Column:
 
 
 def add_measures(*values: ColumnOrName) -> Column:
-    """The sum of several columns; null if any of them is."""
-    return reduce(operator.add, map(as_column, values))
+    """The sum of several columns; null if any of them is, or if it overflows."""
+    return reduce(F.try_add, map(as_column, values))
 
 
 def safe_ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -47,7 +47,8 @@ def sentinel_to_null(frame: DataFrame, sentinel: float = WITHHELD) -> DataFrame:
 
 def clean_column_names(frame: DataFrame) -> DataFrame:
     """Give every column a unique snake-case name, by the rule that feed headers follow."""
-    headers = frame.sparkSession.range(1).select(clean_names(F.lit(frame.columns)))
+    # Over a literal row, the optimizer works this out without running a job.
+    headers = frame.sparkSession.sql("VALUES (0)").select(clean_names(F.lit(frame.columns)))
     return frame.toDF(*headers.first()[0])
 
 

@@ -1,7 +1,8 @@
 """Calculations along time series.
 
 A series has one row per date, so however large the table is, a window partition is no longer
-than the calendar. Frames count rows, not days: they reach across gaps in the dates.
+than the calendar. Frames count rows, not days: they reach across gaps in the dates. A sum too
+large for its type is null, so that one absurd count cannot fail the job for every series.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from epitally.functions.core import ColumnOrName, as_column
+from epitally.functions.core import ColumnOrName
 from epitally.functions.numbers import floor_at_zero
 
 WEEK = 7
@@ -29,8 +30,8 @@ def days_away(value: ColumnOrName, series: WindowSpec, days: int) -> Column:
 
 
 def delta(value: ColumnOrName, series: WindowSpec) -> Column:
-    """The signed change since the previous row; null on the first."""
-    return as_column(value) - F.lag(value).over(series)
+    """The signed change since the previous row; null on the first, or if it overflows."""
+    return F.try_subtract(value, F.lag(value).over(series))
 
 
 def increase(value: ColumnOrName, series: WindowSpec) -> Column:
@@ -41,7 +42,7 @@ def increase(value: ColumnOrName, series: WindowSpec) -> Column:
 def rolling_sum(value: ColumnOrName, series: WindowSpec, rows: int = WEEK) -> Column:
     """The sum over this and the preceding rows; null unless all ``rows`` values are there."""
     frame = series.rowsBetween(1 - rows, Window.currentRow)
-    return F.when(F.count(value).over(frame) == rows, F.sum(value).over(frame))
+    return F.when(F.count(value).over(frame) == rows, F.try_sum(value).over(frame))
 
 
 def rolling_mean(value: ColumnOrName, series: WindowSpec, rows: int = WEEK) -> Column:
@@ -52,7 +53,7 @@ def rolling_mean(value: ColumnOrName, series: WindowSpec, rows: int = WEEK) -> C
 def running_total(value: ColumnOrName, series: WindowSpec, skip_nulls: bool = False) -> Column:
     """The sum so far. Unless nulls are skipped, it is unknown from the first null onward."""
     frame = _so_far(series)
-    total = F.sum(value).over(frame)
+    total = F.try_sum(value).over(frame)
     return total if skip_nulls else F.when(F.bool_and(F.isnotnull(value)).over(frame), total)
 
 

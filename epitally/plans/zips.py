@@ -54,7 +54,7 @@ def history_days(histories: DataFrame, last_days: int | None = None) -> DataFram
             *histories.drop("first_date", "texts").columns,
             F.expr("date_add(first_date, unread + slot) AS date"),
             "cases",
-            floor_at_zero(F.expr("cases - get(totals, slot - 1)")).alias("new_cases"),
+            floor_at_zero(F.expr("try_subtract(cases, get(totals, slot - 1))")).alias("new_cases"),
         )
     )
 

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import date_from_header, parse_date
 from epitally.functions.labels import format_thousands, one_in_n
-from epitally.functions.numbers import add_measures, per_capita, percent_to_fraction, safe_ratio
+from epitally.functions.numbers import (
+    add_measures,
+    per_capita,
+    percent_to_fraction,
+    safe_ratio,
+    to_count,
+)
 from epitally.functions.text import age_band_label, recode, slugify
 from epitally.operators.reshape import spread
 from epitally.plans.county import county_cases
@@ -22,7 +28,7 @@ from epitally.plans.occupancy_sql import BED_FIGURES_SQL, WEEKLY_OCCUPANCY_SQL
 from epitally.plans.quality_sql import OWN_DATES_SQL
 from epitally.sources import feeds
 from epitally.sources.cells import feed_day, read_cells, read_records
-from epitally.sources.cells_sql import CELLS_SQL, CURRENT_FIELDS_SQL
+from epitally.sources.cells_sql import CELLS_SQL, COUNTED_CELLS_SQL, CURRENT_FIELDS_SQL
 from epitally.sources.tables import read_table
 
 
@@ -67,12 +73,12 @@ def daily_deaths_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
     kinds = [feeds.RACE_CONFIRMED_DEATHS, feeds.RACE_PROBABLE_DEATHS]
     names, keys = [feed.name for feed in kinds], ["state", "name", "date"]
     both = spread(read_cells(spark, data_dir, kinds), keys, "feed", "value", names)
-    return both.select(*keys, add_measures(*names).alias("deaths"))
+    return both.select(*keys, add_measures(*map(to_count, names)).alias("deaths"))
 
 
 DAILY_DEATHS_BY_RACE_SQL = f"""
-SELECT state, name, date, CASE WHEN count(value) = 2 THEN sum(value) END AS deaths
-FROM ({CELLS_SQL}) WHERE suffix(feed, '_deaths_by_race') GROUP BY state, name, date"""
+SELECT state, name, date, CASE WHEN count(amount) = 2 THEN sum(amount)::BIGINT END AS deaths
+FROM ({COUNTED_CELLS_SQL}) WHERE suffix(feed, '_deaths_by_race') GROUP BY state, name, date"""
 
 
 def county_slugs(spark: SparkSession, data_dir: str) -> DataFrame:
