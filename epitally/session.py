@@ -37,16 +37,15 @@ STARTUP_SETTINGS = {
 }
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set each of ``WORKLOAD_DEFAULTS`` that the session has not set itself."""
-    for key, value in WORKLOAD_DEFAULTS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session for the jobs; the master and resources come from ``spark-submit``."""
+    """Start a session for the jobs; the master and resources come from ``spark-submit``.
+
+    Each of ``WORKLOAD_DEFAULTS`` is set unless it has been set already. Nothing else in the library
+    changes a session's SQL settings.
+    """
     builder = SparkSession.builder.appName("epitally")
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark)
+    for key, value in WORKLOAD_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
     return spark

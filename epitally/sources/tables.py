@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from epitally.session import apply_defaults
 from epitally.storage.folders import is_file
 
 _HOSPITAL_ROW = """
@@ -21,6 +20,7 @@ SCHEMAS = {
     "feed_pages": """
         page_id bigint, state string, feed string, fetched_at timestamp, page_offset int,
         body string""",
+    "feed_services": "address string, state string, feed string, page_size int, max_offset int",
     "hospital_weeks": _HOSPITAL_ROW,
     "hospital_updates": f"update_id bigint, received_at timestamp, {_HOSPITAL_ROW}",
     "facility_reports": """
@@ -42,7 +42,6 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``: a file, or a folder that may be split by columns."""
-    apply_defaults(spark)
     table = spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
     return _in_declared_order(table, name)
 
@@ -56,7 +55,6 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
-    apply_defaults(spark)
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
