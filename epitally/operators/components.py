@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.storage.folders import checkpoint
+from epitally.storage.folders import checkpoint, stored
 
 LINKS_PER_MERGE = 500_000
 
@@ -24,8 +24,8 @@ def connected_components(
 ) -> DataFrame:
     """Label the ends of edges from ``vertex`` to ``other`` with the least vertex they can reach.
 
-    Returns ``scope``, ``vertex`` and ``component``. The ``scope`` columns keep independent graphs
-    apart. Edges with a null, and edges from a vertex to itself, are ignored.
+    Returns ``scope``, ``vertex`` and ``component`` of every vertex but those least ones. The
+    ``scope`` columns keep independent graphs apart. Edges with a null are ignored.
     """
 
     def merge_nearby(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -33,7 +33,7 @@ def connected_components(
 
     links = _downward(edges.select(*scope, "vertex", "other").dropna(), scope, "vertex", "other")
     while True:
-        links = checkpoint(links.distinct().mapInPandas(merge_nearby, links.schema))
+        links = stored(links.distinct().mapInPandas(merge_nearby, links.schema), "links")
         # Stored first, the minima reach the joins by a plain shuffle, which Spark splits if skewed.
         least = checkpoint(links.groupBy(*scope, "vertex").agg(F.min("parent"))).hint("merge")
         lifted = checkpoint(

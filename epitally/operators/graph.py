@@ -1,8 +1,9 @@
-"""Connected components and nearest sources on large undirected graphs.
+"""Nearest sources on large undirected graphs.
 
 One Spark job per step would take as many jobs as the longest path has edges. Instead the edges
 are cut into *tiles* of bounded size. A task searches its tile to the end, and tiles then pass
-on what they learned about the vertices they share, until none learns anything new. The result
+on what they learned about the vertices they share, until none learns anything new. Tiles follow
+the graph's connections, not the names of its vertices, so a path crosses few of them. The result
 does not depend on the cut, and the edges of a vertex with very many may span several tiles.
 
 A *scope* column, such as a week, keeps many independent problems apart in one run.
@@ -13,7 +14,6 @@ from __future__ import annotations
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 import pandas as pd
@@ -22,106 +22,127 @@ from pyspark.sql import functions as F
 
 from epitally.operators.aggregates import best_per_group
 from epitally.operators.joins import stack
-from epitally.storage.folders import checkpoint
+from epitally.storage.folders import checkpoint, stored
 
 EDGES_PER_TILE = 100_000
 
 # The scopes of a tile are dealt out to this many tasks, each with one copy of the shared edges.
 _LANES = 16
 
+# Each round stores only the labels that it changed. So many of those lists are merged into one.
+_ROUNDS_PER_MERGE = 16
+
 
 @dataclass(frozen=True)
 class TiledGraph:
-    """``edges`` between ``vertex`` and ``other``, each in one ``tile`` of at most ``tiles``.
-
-    The edges apply to every scope, unless they have the scope's column too.
-    """
+    """``edges`` between ``vertex`` and ``other``, each in one ``tile``."""
 
     edges: DataFrame
-    tiles: int
 
     @classmethod
     def cut(cls, edges: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> TiledGraph:
-        """Tile edges by ranges of ``vertex``, which are regions where codes follow geography."""
-        edges = checkpoint(edges)
+        """Pack whole connected regions into tiles of about ``edges_per_tile``."""
+        edges = checkpoint(edges.withColumn("tile", F.lit(0)))
         tiles = math.ceil(edges.count() / edges_per_tile)
         if tiles <= 1:
-            return cls(edges.withColumn("tile", F.lit(0)), 1)
-        ranges = edges.repartitionByRange(tiles, "vertex", "other")
-        return cls(checkpoint(ranges.withColumn("tile", F.spark_partition_id())), tiles)
-
-    def only_from(self, vertices: DataFrame) -> TiledGraph:
-        """Within each scope of ``vertices``, only the edges whose ``vertex`` is listed there."""
-        return TiledGraph(vertices.join(self.edges.hint("merge"), "vertex"), self.tiles)
+            return cls(edges)
+        placed = checkpoint(edges.join(_regions(edges).hint("merge"), "vertex", "left"))
+        placed = placed.join(_widest_fitting(placed, edges_per_tile), "regions", "left")
+        # Where even the narrowest region is too large, its edges are dealt out.
+        order = (
+            "coalesce(slice(regions, 1, depth), regions)",
+            "if(depth IS NULL, hash(vertex, other), 0)",
+        )
+        ranges = placed.repartitionByRange(tiles, *map(F.expr, order)).select("vertex", "other")
+        return cls(checkpoint(ranges.withColumn("tile", F.spark_partition_id())))
 
     def nearest_sources(self, sources: DataFrame, scope: str) -> DataFrame:
         """The nearest ``source``, and its ``steps``, of every vertex that can reach one.
 
         ``sources`` holds ``scope`` and ``vertex``. Of equally near sources the least wins.
         """
-        return self._spread_least(sources, scope, step=1)
-
-    def connected_components(self, scope: str) -> DataFrame:
-        """Label both ends of every edge with ``component``: the least vertex they can reach."""
-        lesser_ends = self.edges.selectExpr(scope, "least(vertex, other) AS vertex")
-        labels = self._spread_least(lesser_ends, scope, step=0)
-        return labels.selectExpr(scope, "vertex", "source AS component")
-
-    def _spread_least(self, sources: DataFrame, scope: str, step: int) -> DataFrame:
-        """Give each vertex the least ``(steps, source)`` that reaches it, at ``step`` per edge."""
-        own_scope = [scope] if scope in self.edges.columns else []
-        lane = F.pmod(F.hash(scope), _LANES)
-        lanes = F.array(lane) if own_scope else F.lit(list(range(_LANES)))
-        edges = self.edges.withColumn("lane", F.explode(lanes))
-        ends = self.edges.selectExpr(*own_scope, "tile", "explode(array(vertex, other)) AS vertex")
-        homes = ends.distinct().hint("merge")
-
-        def in_tiles(labels: DataFrame) -> DataFrame:
-            return labels.join(homes, [*own_scope, "vertex"]).withColumn("lane", lane)
-
-        # ``found_in`` is the tile that has just improved a label; only other tiles need to hear.
+        ends = self.edges.selectExpr("tile", "explode(array(vertex, other)) AS vertex")
+        homes = checkpoint(ends.distinct()).hint("merge")
+
+        def told_to_tiles(labels: DataFrame) -> DataFrame:
+            lane = F.pmod(F.hash(scope), _LANES)
+            return stored(labels.join(homes, "vertex").withColumn("lane", lane), "labels")
+
+        # ``found_in`` is the tile that has improved a label; only other tiles need to act on it.
         labels = sources.selectExpr(scope, "vertex", "0 AS steps", "vertex AS source").distinct()
-        schema = f"{labels.schema.toDDL()}, found_in int"
-        work = [edges, in_tiles(labels)]
-        while True:
-            tasks = stack(work).groupBy("tile", "lane")
-            improved = tasks.applyInPandas(lambda rows: _search_tile(rows, scope, step), schema)
-            best = best_per_group(stack([labels, improved]), [scope, "vertex"], ["steps", "source"])
-            best = checkpoint(best)
-            labels = best.drop("found_in")
-            if self.tiles == 1:
-                return labels
-            news = in_tiles(best).where("found_in != tile")
-            due = checkpoint(news.select(scope, "tile", "lane").distinct())
-            if due.isEmpty():
-                return labels
-            work = [
-                edges.join(due, [*own_scope, "tile", "lane"], "left_semi"),
-                in_tiles(labels).join(due, [scope, "tile"], "left_semi"),
-            ]
-
-
-def _search_tile(rows: pd.DataFrame, scope: str, step: int) -> pd.DataFrame:
+        known = [told_to_tiles(labels.withColumn("found_in", F.lit(-1)))]
+        while not (news := known[-1].where("found_in != tile")).isEmpty():
+            if len(known) > _ROUNDS_PER_MERGE:
+                known = [stored(_nearest(stack(known), scope, "tile"), "labels")]
+            known.append(told_to_tiles(self._search(stack(known), news, scope)))
+        return _nearest(stack([labels, *known]).select(labels.columns), scope)
+
+    def _search(self, known: DataFrame, news: DataFrame, scope: str) -> DataFrame:
+        """One round: the labels that the tiles with news can improve."""
+        due = news.select(scope, "tile", "lane").distinct()
+        edges = self.edges.join(due.drop(scope).distinct().hint("merge"), "tile")
+        tasks = stack([edges, known.join(due.hint("merge"), due.columns, "semi")])
+        label = known.select(scope, "vertex", "steps", "source", "found_in").schema
+        return tasks.groupBy("tile", "lane").applyInPandas(
+            lambda rows: _search_tile(rows, scope), label
+        )
+
+
+def _nearest(labels: DataFrame, *within: str) -> DataFrame:
+    return best_per_group(labels, [*within, "vertex"], ["steps", "source"])
+
+
+def _regions(edges: DataFrame) -> DataFrame:
+    """The nested ``regions`` that each ``vertex`` lies in, the widest first.
+
+    Every vertex joins whichever of itself and its neighbours draws the least lot. That about halves
+    the graph, and is repeated until no edge is left.
+    """
+    links = edges.selectExpr("stack(2, vertex, other, other, vertex) AS (vertex, other)")
+    levels = []
+    while not (links := stored(links.where("vertex != other").distinct(), "links")).isEmpty():
+        lots = [F.xxhash64(end, F.lit(len(levels))) for end in ("vertex", "other")]
+        joined = links.groupBy("vertex").agg(F.min(F.least(*lots)).alias("region"))
+        levels.append(checkpoint(joined).hint("merge"))
+        links = links.join(levels[-1], "vertex").join(levels[-1].toDF("other", "beside"), "other")
+        links = links.selectExpr("region AS vertex", "beside AS other")
+    if not levels:
+        return edges.selectExpr("vertex", "array(0L) AS regions").distinct()
+    regions = levels.pop().selectExpr("vertex", "array(region) AS regions")
+    for level in reversed(levels):
+        regions = level.join(regions.toDF("region", "wider"), "region", "left").selectExpr(
+            "vertex", "array_append(coalesce(wider, array()), region) AS regions"
+        )
+    return regions
+
+
+def _widest_fitting(edges: DataFrame, max_edges: int) -> DataFrame:
+    """For each list of nested ``regions``, the ``depth`` of the first with few enough edges."""
+    nested = edges.groupBy("regions").count().select("*", F.posexplode("regions"))
+    fitting = nested.groupBy("col").sum("count").where(F.col("sum(count)") <= max_edges)
+    fitting = nested.join(checkpoint(fitting).hint("merge"), "col", "semi")
+    return checkpoint(fitting.groupBy("regions").agg(F.expr("min(pos) + 1 AS depth"))).hint("merge")
+
+
+def _search_tile(rows: pd.DataFrame, scope: str) -> pd.DataFrame:
     """Improve the labels of one tile, given as rows of edges and of labels, scope by scope."""
     is_edge = rows["other"].notna()
-    links, found = rows[is_edge], []
-    for value, known in rows[~is_edge].groupby(scope):
-        edges = links[links[scope].isna() | (links[scope] == value)]
+    adjacent, found = defaultdict(list), []
+    for vertex, other in zip(rows["vertex"][is_edge], rows["other"][is_edge]):
+        adjacent[vertex].append(other)
+        adjacent[other].append(vertex)
+    best_last = rows[~is_edge].sort_values(["steps", "source"], ascending=False)
+    for value, known in best_last.groupby(scope):
         labels = dict(zip(known["vertex"], zip(known["steps"].astype(int), known["source"])))
-        better = _improve_labels(zip(edges["vertex"], edges["other"]), labels, step)
-        found += [(value, *label) for label in better]
+        found += [(value, *label) for label in _improve_labels(adjacent, labels)]
     result = pd.DataFrame(found, columns=[scope, "vertex", "steps", "source"])
     return result.assign(found_in=rows["tile"].iloc[0])
 
 
 def _improve_labels(
-    edges: Iterable[tuple[str, str]], known: dict[str, tuple[int, str]], step: int
+    adjacent: dict[str, list[str]], known: dict[str, tuple[int, str]]
 ) -> list[tuple[str, int, str]]:
     """Search one tile outward from its known labels; return the labels that are new or better."""
-    adjacent = defaultdict(list)
-    for vertex, other in edges:
-        adjacent[vertex].append(other)
-        adjacent[other].append(vertex)
     queue = [(*label, vertex) for vertex, label in known.items()]
     heapq.heapify(queue)
     settled: dict[str, tuple[int, str]] = {}
@@ -132,5 +153,5 @@ def _improve_labels(
         settled[vertex] = (steps, source)
         for other in adjacent[vertex]:
             if other not in settled:
-                heapq.heappush(queue, (steps + step, source, other))
+                heapq.heappush(queue, (steps + 1, source, other))
     return [(vertex, *label) for vertex, label in settled.items() if label != known.get(vertex)]

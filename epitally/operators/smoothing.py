@@ -21,13 +21,13 @@ _SUMS = ("members", "own", "current", "previous")
 
 
 @dataclass(frozen=True)
-class _Neighbourhoods:
+class Neighbourhoods:
     """Who counts whom as a neighbour, without listing the pairs of a link that many share.
 
-    Nodes on the same set of crowded links form a *crowd*, which is summed once and then heard as
-    one ``sender``. ``senders`` maps nodes to themselves and to their crowd, and is None if there
-    are no crowds. ``hearers`` maps each sender to the nodes that hear it, with the ``sign`` it
-    counts by: a node hears itself with 0, or with -1 to take itself out of its own crowd.
+    A *crowd* is the nodes of one such link, less those on certain more crowded links. It is summed
+    once and then heard as one ``sender``. ``senders`` maps nodes to themselves and to their crowds,
+    and is None if there are no crowds. ``hearers`` maps each sender to the nodes that hear it, with
+    the ``sign`` it counts by: a node hears itself with 0, or with -1 to take itself out of a crowd.
     """
 
     senders: DataFrame | None
@@ -47,7 +47,7 @@ def blend_with_neighbours(
     plain sweep would at least halve the error, so its size bounds the error that is left.
     """
     rows = checkpoint(rows)
-    neighbourhoods = _neighbourhoods(links.withColumnRenamed(node, "node"))
+    neighbourhoods = find_neighbourhoods(links.withColumnRenamed(node, "node"))
     state = rows.groupBy(scope, F.col(node).alias("node")).agg(
         F.count("*").alias("members"), *[F.sum(value).alias(name) for name in _SUMS[1:]]
     )
@@ -87,7 +87,7 @@ def _chebyshev_weights() -> Iterator[float]:
         yield weight
 
 
-def _sweep(state: DataFrame, near: _Neighbourhoods, scope: str, weight: float) -> DataFrame:
+def _sweep(state: DataFrame, near: Neighbourhoods, scope: str, weight: float) -> DataFrame:
     """One exchange of values. ``state`` holds sums over the rows of each scope and node."""
     if near.senders is None:
         sent = state.withColumnRenamed("node", "sender")
@@ -119,8 +119,8 @@ def _sweep(state: DataFrame, near: _Neighbourhoods, scope: str, weight: float) -
     )
 
 
-def _neighbourhoods(links: DataFrame) -> _Neighbourhoods:
-    """On a sound map a link has two sides, which hear each other directly."""
+def find_neighbourhoods(links: DataFrame) -> Neighbourhoods:
+    """From distinct ``node`` and ``link``. The two sides of a sound link hear each other."""
     sides = checkpoint(
         links.groupBy("link")
         .agg(F.count("*").alias("nodes"), F.min("node").alias("low"), F.max("node").alias("high"))
@@ -131,18 +131,27 @@ def _neighbourhoods(links: DataFrame) -> _Neighbourhoods:
     )
     crowded = sides.where("nodes > 2")
     if crowded.isEmpty():
-        return _Neighbourhoods(None, broadcast_if_small(pairs.distinct()))
+        return Neighbourhoods(None, broadcast_if_small(pairs.distinct()))
     return _with_crowds(pairs, links, crowded)
 
 
-def _with_crowds(pairs: DataFrame, links: DataFrame, crowded: DataFrame) -> _Neighbourhoods:
-    """A node hears each crowd that shares a link with its own, and any pair not heard that way."""
-    on_crowded = links.join(crowded, "link", "left_semi")
-    link_sets = on_crowded.groupBy("node").agg(F.sort_array(F.collect_list("link")).alias("links"))
-    members = checkpoint(link_sets.withColumn("crowd", F.sha2(F.to_json("links"), 256)))
-    crowd_links = members.select("crowd", F.explode("links").alias("link")).distinct()
-    touching = crowd_links.join(crowd_links.withColumnRenamed("crowd", "sender"), "link")
-    from_crowds = members.join(touching.select("crowd", "sender").distinct(), "crowd")
+def _with_crowds(pairs: DataFrame, links: DataFrame, crowded: DataFrame) -> Neighbourhoods:
+    """A node hears its most crowded link whole, and each further one without those before it.
+
+    So nobody is heard twice, and the larger a link is, the fewer crowds are made of it.
+    """
+    on_crowded = links.join(broadcast_if_small(crowded.select("link", "nodes")), "link")
+    largest_first = F.sort_array(F.collect_list(F.struct("nodes", "link")), asc=False)["link"]
+    members = checkpoint(on_crowded.groupBy("node").agg(largest_first.alias("links")))
+    placed = members.selectExpr("*", "posexplode(links) AS (index, link)")
+    from_crowds = placed.selectExpr(
+        "node",
+        "link",
+        "slice(links, 1, index) AS without",
+        "sha2(to_json(slice(links, 1, index + 1)), 256) AS sender",
+    )
+    crowds = broadcast_if_small(from_crowds.drop("node").distinct())
+    in_crowds = placed.join(crowds, "link").where("NOT arrays_overlap(links, without)")
     not_in_one_crowd = (
         pairs.join(members.selectExpr("node", "links AS node_links"), "node", "left")
         .join(members.selectExpr("node AS sender", "links AS sender_links"), "sender", "left")
@@ -158,7 +167,7 @@ def _with_crowds(pairs: DataFrame, links: DataFrame, crowded: DataFrame) -> _Nei
     senders = stack(
         [
             links.selectExpr("node", "node AS sender", "false AS is_crowd").distinct(),
-            members.selectExpr("node", "crowd AS sender", "true AS is_crowd"),
+            in_crowds.selectExpr("node", "sender", "true AS is_crowd"),
         ]
     )
-    return _Neighbourhoods(broadcast_if_small(senders), broadcast_if_small(hearers))
+    return Neighbourhoods(broadcast_if_small(senders), broadcast_if_small(hearers))

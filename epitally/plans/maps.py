@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import week_start
 from epitally.functions.labels import format_thousands, one_in_n
 from epitally.functions.numbers import RATE_BASE, per_capita
+from epitally.operators.components import connected_components
 from epitally.operators.graph import EDGES_PER_TILE, TiledGraph
-from epitally.operators.joins import lookup_last
+from epitally.operators.joins import broadcast_if_small, lookup_last, salted_join
 from epitally.operators.smoothing import blend_with_neighbours
 from epitally.plans.county import county_cases, read_case_series
 from epitally.plans.geography import COUNTY
@@ -36,12 +37,12 @@ def county_segments(features: DataFrame) -> DataFrame:
     return segments.distinct()
 
 
-def border_graph(features: DataFrame, edges_per_tile: int = EDGES_PER_TILE) -> TiledGraph:
-    """The tiled graph of counties and the segments that they share."""
-    segments = county_segments(features)
-    shared = segments.groupBy("link").count().where("count > 1")
-    edges = segments.join(shared, "link", "left_semi").selectExpr(_COUNTY_VERTEX, _SEGMENT_VERTEX)
-    return TiledGraph.cut(edges, edges_per_tile)
+def border_edges(features: DataFrame) -> DataFrame:
+    """The edges from each county, as ``vertex``, to the segments that it shares, as ``other``."""
+    segments = checkpoint(county_segments(features))
+    shared = segments.groupBy("link").count().where("count > 1").select("link")
+    edges = segments.join(broadcast_if_small(shared), "link", "left_semi")
+    return edges.selectExpr(_COUNTY_VERTEX, _SEGMENT_VERTEX)
 
 
 def map_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,27 +61,23 @@ def map_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def hotspot_clusters(
-    spark: SparkSession,
-    data_dir: str,
-    high_rate: float = HIGH_RATE,
-    edges_per_tile: int = EDGES_PER_TILE,
-) -> DataFrame:
+def hotspot_clusters(spark: SparkSession, data_dir: str, high_rate: float = HIGH_RATE) -> DataFrame:
     """The connected regions of neighbouring counties with high incidence, on every Friday."""
     high = _on_fridays(read_case_series(spark, data_dir)).where(is_high(high_rate))
     high = checkpoint(high.selectExpr("date", *COUNTY, "fips", "population", _COUNTY_VERTEX))
-    borders = border_graph(read_table(spark, data_dir, "map_features"), edges_per_tile)
-    regions = borders.only_from(high.select("date", "vertex")).connected_components("date")
+    borders = border_edges(read_table(spark, data_dir, "map_features"))
+    regions = connected_components(high.join(borders.hint("merge"), "vertex"), ["date"])
     members = high.join(regions.hint("merge"), ["date", "vertex"], "left").withColumn(
         "cluster_fips", F.expr("substr(coalesce(component, vertex), 2)")
     )
+    members = checkpoint(members)
     clusters = members.groupBy("date", "cluster_fips").agg(
         F.expr("count(*) AS counties"),
         F.expr("sum(population) AS residents"),
         F.expr("bool_or(fips != cluster_fips) AS is_linked"),
     )
     # Counties that merely have the same code are not each other's neighbours.
-    return members.join(clusters, ["date", "cluster_fips"]).selectExpr(
+    return salted_join(members, clusters, ["date", "cluster_fips"], "fips").selectExpr(
         "date",
         *COUNTY,
         "fips",
@@ -100,8 +97,9 @@ def nearest_icu_capacity(
     has_room = F.round(F.expr("icu_beds - icu_beds_occupied"), 3) >= spare_beds
     weeks = county_occupancy_weekly(spark, data_dir).withColumn("has_room", has_room)
     weeks = checkpoint(weeks.selectExpr(*COUNTY_WEEK, "has_room", _COUNTY_VERTEX))
-    borders = border_graph(read_table(spark, data_dir, "map_features"), edges_per_tile)
-    nearest = borders.nearest_sources(weeks.where("has_room"), "collection_week")
+    borders = border_edges(read_table(spark, data_dir, "map_features"))
+    graph = TiledGraph.cut(borders, edges_per_tile)
+    nearest = graph.nearest_sources(weeks.where("has_room"), "collection_week")
     # Crossing a border takes two steps: onto the segment and off it.
     return weeks.join(nearest.hint("merge"), ["collection_week", "vertex"], "left").selectExpr(
         *COUNTY_WEEK, "substr(source, 2) AS nearest_fips", "int(steps div 2) AS hops"

@@ -1,14 +1,16 @@
 """The graph operators against brute force, cut into tiles far smaller than the graph."""
 
 from collections import defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from epitally.operators import components
 from epitally.operators.graph import TiledGraph
-from epitally.operators.smoothing import blend_with_neighbours
+from epitally.operators.smoothing import blend_with_neighbours, find_neighbourhoods
 from epitally.plans import maps, maps_sql
 from tests.compare import query, rows
 
@@ -55,8 +57,8 @@ def test_nearest_sources(spark, edges_per_tile):
     assert rows(found) == sorted((*key, *label) for key, label in expected.items())
 
 
-@pytest.mark.parametrize("edges_per_tile", [150, 1000])
-def test_connected_components(spark, edges_per_tile):
+@pytest.mark.parametrize("links_per_merge", [20, 1000])
+def test_connected_components(spark, links_per_merge):
     graphs = {1: random_graph(), 2: Random(6).sample(random_graph(), 220)}
     expected = {
         (week, vertex, min(distances_from(vertex, edges)))
@@ -65,8 +67,43 @@ def test_connected_components(spark, edges_per_tile):
     }
     scoped = [(week, *edge) for week, edges in graphs.items() for edge in edges]
     frame = spark.createDataFrame(scoped, ["week", "vertex", "other"])
-    graph = TiledGraph.cut(frame, edges_per_tile)
-    assert rows(graph.connected_components("week")) == sorted(expected)
+    found = components.connected_components(frame, ["week"], links_per_merge)
+    assert rows(found) == sorted(row for row in expected if row[1] != row[2])
+
+
+def shuffled_chain(spark, length: int):
+    """The vertices of a path whose names say nothing about their places, and its edges."""
+    names = [f"{code:05d}" for code in Random(15).sample(range(length + 1), length + 1)]
+    return names, spark.createDataFrame(sorted(pairwise(names)), ["vertex", "other"])
+
+
+def test_components_of_a_long_chain_take_few_passes(spark):
+    _, edges = shuffled_chain(spark, 2000)
+    with mock.patch.object(components, "_downward", wraps=components._downward) as passes:
+        found = components.connected_components(edges, links_per_merge=50)
+    assert rows(found.groupBy("component").count()) == [("00000", 2000)]
+    assert passes.call_count <= 14
+
+
+def test_a_search_along_a_chain_takes_passes_by_tiles_not_by_edges(spark):
+    names, edges = shuffled_chain(spark, 600)
+    graph = TiledGraph.cut(edges, edges_per_tile=100)
+    sources = spark.createDataFrame([(1, names[0])], ["week", "vertex"])
+    with mock.patch.object(TiledGraph, "_search", wraps=graph._search) as passes:
+        found = graph.nearest_sources(sources, "week")
+    assert rows(found, "steps", "vertex") == list(enumerate(names))
+    assert passes.call_count <= 20
+
+
+def test_smoothing_grows_in_proportion_on_a_segment_that_all_share(spark):
+    def size(nodes: int) -> int:
+        links = spark.range(nodes).selectExpr(
+            "string(id) AS node", "explode(array(-1, -2 - id % 2, id div 3)) AS link"
+        )
+        near = find_neighbourhoods(links)
+        return near.senders.count() + near.hearers.count()
+
+    assert size(1200) == 4 * size(300)
 
 
 @pytest.mark.parametrize("crowds", [[], [range(0, 20), range(15, 24), range(30, 33)]])
