@@ -15,23 +15,24 @@ from epitally.sources.tables import read_table, read_tables
 from epitally.sources.workbooks import unreadable
 from epitally.storage.files import report, write_csv
 from epitally.storage.folders import checkpoint, output_folder
-from epitally.storage.published import Publication
+from epitally.storage.published import TABLES, Publication
+from epitally.storage.versions import next_version
 
 Builder = Callable[[], DataFrame]
 
 
 def publish(name: str, rows: DataFrame, out_dir: str | None, file_format: str) -> DataFrame:
-    """Overwrite the published table ``name``, and return its rows without computing them again."""
+    """Replace the published table ``name``, and return its rows without computing them again."""
     spark = rows.sparkSession
     publication = Publication(spark, output_folder(spark, out_dir, name), file_format)
     if file_format == "csv":
         rows = checkpoint(rows)
     publication.write(name, rows)
-    return rows if file_format == "csv" else publication.read(name)
+    return rows.select(*TABLES[name].columns) if file_format == "csv" else publication.read(name)
 
 
 def publish_all(publication: Publication, builders: Mapping[str, Builder]) -> None:
-    """Build several tables side by side, and overwrite each under its name."""
+    """Build several tables side by side, and replace each under its name."""
 
     def write(name: str) -> None:
         publication.write(name, builders[name]())
@@ -139,7 +140,8 @@ def publish_workbook_crosswalks(
 
     def write_crosswalks() -> DataFrame:
         crosswalks = checkpoint(geography.release_crosswalks(sheets, codes))
-        write_csv(crosswalks, f"{out_dir}/release_crosswalks.csv", split_by=["release_date"])
+        folder = next_version(spark, f"{out_dir}/release_crosswalks.csv")
+        write_csv(crosswalks, folder, split_by=["release_date"])
         return crosswalks
 
     crosswalks, _ = run_together(

@@ -1,11 +1,12 @@
 """Rebuilding all nine published tables in dependency order, in a way that survives a stop.
 
-A table is written aside, stamped with the attempt that wrote it, and only then moved under its
-name. Being there is therefore the record that it is complete, and a restart skips it.
+A table is served only once it is whole, and its version is labelled with the attempt that wrote it.
+Being served is therefore the record that it is complete, and a restart skips it.
 """
 
 from __future__ import annotations
 
+import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,10 +19,10 @@ from epitally.operators.joins import stack
 from epitally.plans.geography import zip_crosswalk
 from epitally.plans.occupancy import county_occupancy_weekly
 from epitally.sources.tables import read_table
-from epitally.storage.folders import list_names, move_into_place, output_folder, touch
+from epitally.storage.folders import list_names, output_folder, touch
 from epitally.storage.published import TABLES, Publication
 
-_STAMP = "_ATTEMPT_"
+_LABEL = "attempt-"
 
 
 def rebuild(
@@ -38,13 +39,10 @@ def rebuild(
     published = Publication(spark, output_folder(spark, out_dir, "rebuild"), file_format)
     attempts = f"{published.folder}/_attempts"
     attempt = len(list_names(spark, attempts)) + 1
-    staging = Publication(spark, f"{attempts}/{attempt}", file_format)
-    touch(spark, f"{staging.folder}/_STARTED")
+    touch(spark, f"{attempts}/{attempt}")
 
     def build(name: str, builder: Builder) -> None:
-        staging.write(name, builder())
-        touch(spark, f"{staging.path(name)}/{_STAMP}{attempt}")
-        move_into_place(spark, staging.path(name), published.path(name))
+        published.write(name, builder(), label=f"{_LABEL}{attempt}")
 
     *lookup_stages, dashboard = _stages(published, data_dir)
     for stage in lookup_stages if lookups_only else [*lookup_stages, dashboard]:
@@ -77,8 +75,8 @@ def _stages(published: Publication, data_dir: str) -> list[dict[str, Builder]]:
 
 def _describe(published: Publication, name: str) -> DataFrame:
     """A table's size and the attempt that wrote it, which is null if another job did."""
-    files = list_names(published.spark, published.path(name))
-    attempt = next((int(f.removeprefix(_STAMP)) for f in files if f.startswith(_STAMP)), "NULL")
+    labelled = re.search(rf"{_LABEL}([0-9]+)$", published.path(name))
+    attempt = labelled[1] if labelled else "NULL"
     return published.read(name).selectExpr(
         f"'{name}' AS table_name",
         f"int({attempt}) AS attempt",

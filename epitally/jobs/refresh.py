@@ -9,7 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.jobs.ingest import archive_pages, report_failed_pages
+from epitally.jobs.compaction import read_tier
+from epitally.jobs.ingest import archive_pages, parse_once, report_failed_pages
 from epitally.jobs.publish import Builder, publish_all, report_unnamed_states
 from epitally.jobs.together import run_together
 from epitally.operators.joins import stack
@@ -17,13 +18,13 @@ from epitally.plans.county import county_panel, read_counties
 from epitally.plans.demographics import AGE, RACE, snapshot
 from epitally.plans.geography import county_names, zip_crosswalk
 from epitally.plans.occupancy import county_occupancy_weekly
-from epitally.plans.quality import expected_feeds
 from epitally.plans.statewide import state_panel
 from epitally.plans.zips import described_histories, zip_panel
 from epitally.sources.cells import current_cells, current_records
 from epitally.sources.feeds import COUNTY_FEEDS, STATE_FEEDS, ZIP_CASES
 from epitally.sources.fetch import Fetcher, crawl
 from epitally.sources.tables import read_table
+from epitally.storage.files import report
 from epitally.storage.folders import output_folder
 from epitally.storage.published import TABLES, Publication
 
@@ -54,50 +55,72 @@ def dashboard_builders(
     }
 
 
+def builders_from_inputs(pages: DataFrame, data_dir: str) -> dict[str, Builder]:
+    """``dashboard_builders`` that work the crosswalk and the occupancy out afresh."""
+    crosswalk = partial(zip_crosswalk, pages.sparkSession, data_dir)
+    occupancy = partial(county_occupancy_weekly, pages.sparkSession, data_dir)
+    return dashboard_builders(pages, data_dir, crosswalk, occupancy)
+
+
 def refresh(pages: DataFrame, data_dir: str, publication: Publication) -> DataFrame:
-    """Publish the six tables from ``pages``, report what was unusable, and describe the result."""
-    spark = pages.sparkSession
+    """Publish the six tables from ``pages``, report what was unusable, and describe the result.
+
+    The archive is read once. Only the bodies that are not good are looked at again, for the report.
+    """
+    spark, parsed = pages.sparkSession, parse_once(pages)
+    failed = parsed.where("attributes IS NULL").select(pages.columns)
     run_together(
         spark,
-        lambda: publish_all(publication, _builders_from_inputs(pages, data_dir)),
-        lambda: report_failed_pages(pages, publication.folder),
+        lambda: publish_all(publication, builders_from_inputs(parsed, data_dir)),
+        lambda: report_failed_pages(failed, publication.folder),
         lambda: report_unnamed_states(spark, data_dir, publication.folder),
     )
     return describe_by_state(publication, REFRESHED_TABLES)
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "csv"
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    file_format: str = "csv",
+    compacted_dir: str | None = None,
 ) -> DataFrame:
-    """Publish the six dashboard tables from the page archive, and describe them by state."""
+    """Publish the six dashboard tables from the page archive, and describe them by state.
+
+    With ``compacted_dir``, the pages are the live tier of the archive that was compacted there.
+    """
     publication = Publication(spark, output_folder(spark, out_dir, "refresh"), file_format)
+    if compacted_dir:
+        return refresh(read_tier(spark, compacted_dir), data_dir, publication)
     return refresh(read_table(spark, data_dir, "feed_pages"), data_dir, publication)
 
 
 def refresh_from_services(
     spark: SparkSession,
     data_dir: str,
-    url_template: str,
+    service_root: str = "",
     out_dir: str | None = None,
     file_format: str = "csv",
     fetcher: Fetcher = Fetcher(),
 ) -> DataFrame:
-    """Pull every listed state's feeds from their services, archive them, and publish from them.
+    """Pull every feed of ``feed_services`` from its address, archive the pages, and publish.
 
     The tables rest on all pulls into ``out_dir``, so a page that fails today leaves the records
-    of its last good fetch in force. The raw responses of each pull are kept under ``pulls/``.
+    of its last good fetch in force. Feeds that did not arrive whole are reported as
+    ``incomplete_feeds``. The raw responses of each pull are kept under ``pulls/``.
     """
     out_dir = output_folder(spark, out_dir, "live_refresh")
-    wanted = expected_feeds(read_table(spark, data_dir, "county_codes"))
-    pull = f"{out_dir}/pulls/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    pages = archive_pages(crawl(wanted, url_template, pull, fetcher), out_dir)
+    folder = f"{out_dir}/pulls/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    pull = crawl(read_table(spark, data_dir, "feed_services"), service_root, folder, fetcher)
+    report(pull.incomplete, out_dir, "incomplete_feeds")
+    pages = archive_pages(pull.pages, out_dir)
     return refresh(pages, data_dir, Publication(spark, out_dir, file_format))
 
 
 def serve_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the five served tables, open each as a SQL view, and profile what readers get."""
     publication = Publication(spark, output_folder(spark, out_dir, "served"))
-    builders = _builders_from_inputs(read_table(spark, data_dir, "feed_pages"), data_dir)
+    builders = builders_from_inputs(read_table(spark, data_dir, "feed_pages"), data_dir)
     publish_all(publication, {name: builders[name] for name in SERVED_TABLES})
     return stack(
         profile_columns(publication.create_view(name)).selectExpr(f"'{name}' AS table_name", "*")
@@ -130,7 +153,7 @@ def describe_by_state(publication: Publication, names: Iterable[str]) -> DataFra
             F.count("*").alias("row_count"),
             F.min("date").alias("first_date"),
             F.max("date").alias("last_date"),
-            F.sum("cases").alias("cases_sum"),
+            F.try_sum("cases").alias("cases_sum"),
         )
     )
 
@@ -149,9 +172,3 @@ def profile_columns(table: DataFrame) -> DataFrame:
 
     profiles = ", ".join(profile(name, kind) for name, kind in table.dtypes)
     return table.selectExpr(f"array({profiles}) AS profiles").selectExpr("inline(profiles)")
-
-
-def _builders_from_inputs(pages: DataFrame, data_dir: str) -> dict[str, Builder]:
-    crosswalk = partial(zip_crosswalk, pages.sparkSession, data_dir)
-    occupancy = partial(county_occupancy_weekly, pages.sparkSession, data_dir)
-    return dashboard_builders(pages, data_dir, crosswalk, occupancy)

@@ -54,9 +54,9 @@ def unnamed_states(labels: DataFrame, codes: DataFrame) -> DataFrame:
 
 
 def county_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every county's display name beside its slug and code."""
+    """Every county's display name beside its slug, its code and its ``position`` in the list."""
     named = name_counties(*read_tables(spark, data_dir, "county_labels", "county_codes"))
-    return named.select("state", "county_name", "county", "fips")
+    return named.select("state", "county_name", "county", "fips", "position")
 
 
 def assign_zips(shares: DataFrame, codes: DataFrame, within: Sequence[str] = ()) -> DataFrame:

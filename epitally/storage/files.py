@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -25,6 +25,8 @@ _CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
 }
 
+CSV_READING = {**_CSV_DIALECT, "emptyValue": NULL_TEXT, "mode": "FAILFAST"}
+
 log = logging.getLogger(__name__)
 
 
@@ -43,15 +45,21 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     """Read headed CSV with a declared schema. Empty and ``NA`` fields are null, quoted or not.
 
     A header that differs from the schema, or a field that is not of its type, fails the read.
+    This is for folders that ``write_csv`` made; ``sources.large_csv`` reads files of any size.
     """
-    return spark.read.options(
-        **_CSV_DIALECT, emptyValue=NULL_TEXT, multiLine=True, enforceSchema=False, mode="FAILFAST"
-    ).csv(path, schema=schema)
+    reader = spark.read.options(**CSV_READING, multiLine=True, enforceSchema=False)
+    return reader.csv(path, schema=schema)
 
 
-def store(frame: DataFrame, folder: str, split_by: Sequence[str] = ()) -> DataFrame:
+def store(
+    frame: DataFrame,
+    folder: str,
+    split_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Replace ``folder`` by the rows of ``frame`` as Parquet, and return them as stored."""
-    frame.write.options(**MARK_SUCCESS).partitionBy(*split_by).parquet(folder, mode="overwrite")
+    writer = frame.write.options(**MARK_SUCCESS, **(options or {}))
+    writer.partitionBy(*split_by).parquet(folder, mode="overwrite")
     stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
     return stored.select(*frame.columns) if split_by else stored
 

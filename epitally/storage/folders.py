@@ -44,7 +44,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def stored(frame: DataFrame, job: str, out_dir: str | None = None) -> DataFrame:
     """Write ``frame`` as a new Parquet table and continue from that.
 
-    Unlike a checkpoint, later steps can read such a table in part.
+    Later steps can read such a table in part, and know its true size. A checkpoint only inherits
+    an estimate, which a loop of joins multiplies with itself until it has millions of digits.
     """
     spark = frame.sparkSession
     folder = output_folder(spark, out_dir, job)
@@ -92,15 +93,6 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
-def move_into_place(spark: SparkSession, staged: str, target: str) -> None:
-    """Give a finished folder its final name, which must still be free."""
-    file_system, target_path = _locate(spark, target)
-    if file_system.exists(target_path):
-        raise FileExistsError(target)
-    if not file_system.rename(_locate(spark, staged)[1], target_path):
-        raise OSError(f"could not move {staged} to {target}")
-
-
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of ``location``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

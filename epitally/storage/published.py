@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from epitally.sources.tables import column_types
 from epitally.storage.files import read_csv, store, write_csv
-from epitally.storage.folders import is_complete
+from epitally.storage.versions import current_version, next_version
 
 FORMATS = ("csv", "parquet")
 
@@ -26,7 +27,7 @@ OCCUPANCY_SCHEMA = f"""
 
 @dataclass(frozen=True)
 class Table:
-    """A published table's columns, and the order of its rows where readers rely on one."""
+    """A published table's columns, and what its rows are ordered by where readers rely on that."""
 
     schema: str
     order: tuple[str, ...] = ()
@@ -59,7 +60,9 @@ TABLES = {
         avg_new_cases double, deaths bigint, new_deaths bigint, avg_new_deaths double""",
         ("state", "date"),
     ),
-    "county_names": Table("state string, county_name string, county string, fips string"),
+    "county_names": Table(
+        "state string, county_name string, county string, fips string", ("state", "position")
+    ),
 }
 
 
@@ -71,6 +74,8 @@ class UnknownTableError(LookupError):
 class Publication:
     """A folder of published tables, each in a subfolder ``<name>.<file_format>``.
 
+    That holds the table's ``versions``, so readers keep the last good one through a failed write.
+
     CSV is what the dashboard loads. Parquet is cheaper for other Spark jobs to read, and unlike
     CSV it tells null from the texts ``NA`` and ``""``.
     """
@@ -84,38 +89,49 @@ class Publication:
             raise ValueError(f"file_format must be one of {FORMATS}, not {self.file_format!r}")
 
     def path(self, name: str) -> str:
-        """Where the table of this name lies."""
-        if name not in TABLES:
-            raise UnknownTableError(f"{name!r} is not one of {', '.join(TABLES)}")
-        return f"{self.folder}/{name}.{self.file_format}"
+        """Where the files of the table's newest whole version lie."""
+        path = current_version(self.spark, self._home(name))
+        if path is None:
+            raise FileNotFoundError(f"{name} has not been published completely in {self.folder}")
+        return path
 
     def has(self, name: str) -> bool:
         """Whether the table is there and whole."""
-        return is_complete(self.spark, self.path(name))
+        return current_version(self.spark, self._home(name)) is not None
+
+    def write(self, name: str, rows: DataFrame, label: str | None = None) -> None:
+        """Replace the table by ``rows``, which must have its columns and those of its order.
 
-    def write(self, name: str, rows: DataFrame) -> None:
-        """Replace the table by ``rows``, which must have its columns."""
-        path = self.path(name)
+        A ``label`` becomes the end of the version's ``path``.
+        """
+        path = next_version(self.spark, self._home(name), label)
         table = TABLES[name]
-        rows = rows.select(*table.columns)
-        if table.order:
-            rows = rows.orderBy(*table.order)
+        rows = (rows.orderBy(*table.order) if table.order else rows).select(*table.columns)
         if self.file_format == "csv":
             write_csv(rows, path)
         else:
             store(rows, path)
 
-    def read(self, name: str) -> DataFrame:
-        """The whole table with its declared types. A half-written one is never served."""
-        path = self.path(name)
-        if not self.has(name):
-            raise FileNotFoundError(f"{name} has not been published completely in {self.folder}")
+    def read(self, name: str, order_as: str | None = None) -> DataFrame:
+        """The whole table with its declared types. A half-written one is never served.
+
+        ``order_as`` names a further column, which sorts the rows as they were written.
+        """
+        path, schema = self.path(name), TABLES[name].schema
         if self.file_format == "csv":
-            return read_csv(self.spark, path, TABLES[name].schema)
-        return self.spark.read.schema(TABLES[name].schema).parquet(path)
+            table = read_csv(self.spark, path, schema)
+        else:
+            table = self.spark.read.schema(schema).parquet(path)
+        place = "_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()"
+        return table.withColumn(order_as, F.expr(f"struct({place})")) if order_as else table
 
     def create_view(self, name: str) -> DataFrame:
         """Make the table available to ``spark.sql`` under its name, and return it."""
         table = self.read(name)
         table.createOrReplaceTempView(name)
         return table
+
+    def _home(self, name: str) -> str:
+        if name not in TABLES:
+            raise UnknownTableError(f"{name!r} is not one of {', '.join(TABLES)}")
+        return f"{self.folder}/{name}.{self.file_format}"

@@ -11,11 +11,17 @@ from epitally.sources.pages import page_records
 from epitally.sources.tables import read_table
 from epitally.storage.published import Publication
 from tests.compare import rows
-from tests.inputs import days, envelope, write_tables
+from tests.inputs import arrow_table, days, envelope, write_tables
 
 MANIFEST = "page_id bigint, state string, feed string, page_offset int, url string"
 
 
+def services(spark, *feeds: str, page_size: int = 2, max_offset: int = 199):
+    """A service for each of these feeds of state A, at ``<feed>/<offset>``."""
+    listed = [(f"{feed}/{{offset}}", "A", feed, page_size, max_offset) for feed in feeds]
+    return spark.createDataFrame(arrow_table("feed_services", listed))
+
+
 def test_responses_are_kept_byte_for_byte_and_failures_are_recorded(spark, tmp_path):
     bodies = ["é\r\n".encode(), b"", b"\xff\x00"]
     for index, body in enumerate(bodies):
@@ -45,27 +51,35 @@ def test_only_failures_that_may_pass_are_retried(spark):
     assert [content for _, content in rows(found, "url", "content")] == [None, b"ok", b"ok", None]
 
 
-def test_crawl_follows_uneven_pages_and_goes_on_past_a_failure(spark, tmp_path):
-    lengths = {"long": 60, "uneven": 9, "holed": 8, "empty": 0}
+def test_crawl_follows_uneven_pages_and_goes_on_past_any_failures(spark, tmp_path):
+    lengths = {"long": 60, "uneven": 9, "holed": 40, "headless": 8, "endless": 4, "empty": 0}
+    failing = {"holed": range(2, 20, 2), "headless": [0], "endless": range(2, 200, 2)}
     responses = {}
     for feed, length in lengths.items():
         for offset in range(200):
             size = 1 if feed == "uneven" and offset == 2 else 2
             positions = range(offset, min(offset + size, length))
             body = envelope([{"at": at} for at in positions], more=offset + size < length)
-            responses[f"A%20B/{feed}/{offset}"] = body.encode()
-    responses["A%20B/holed/2"] = b"<html>"
+            fails = offset in failing.get(feed, ())
+            responses[f"root/{feed}/{offset}"] = b"<html>" if fails else body.encode()
 
-    wanted = spark.createDataFrame([("A B", feed) for feed in lengths], ["state", "feed"])
+    wanted = services(spark, *lengths).union(services(spark, "sizeless", page_size=0))
     fetcher = Fetcher(backoff_seconds=0, read=lambda url, _timeout: responses[url])
-    pages = crawl(wanted, "{state}/{feed}/{page_offset}", str(tmp_path), fetcher)
-    lost = {("holed", 2), ("holed", 3)}
+    pages, incomplete = crawl(wanted, "root", str(tmp_path), fetcher)
+    lost = {(feed, at + step) for feed in failing for at in failing[feed] for step in (0, 1)}
     expected = {(feed, at) for feed, length in lengths.items() for at in range(length)} - lost
     records = set(rows(page_records(pages), "feed", "position", "lead_text"))
     assert records == {(feed, at, str(at)) for feed, at in expected}
-    first_try_and_retry = pages.where("body = '<html>'").select("page_id").distinct()
-    assert first_try_and_retry.count() == 2
-    assert len(list(tmp_path.glob("wave-*"))) <= 4
+    first_tries_and_retries = pages.where("body = '<html>'").select("page_id").distinct()
+    assert first_tries_and_retries.count() == len(lost)
+    assert rows(incomplete, "feed", "reached_end", "failed_offsets") == [
+        ("endless", False, list(failing["endless"])),
+        ("headless", True, [0]),
+        ("holed", True, list(failing["holed"])),
+        ("sizeless", False, []),
+    ]
+    assert pages.where("feed = 'long'").count() == 30
+    assert spark.read.parquet(f"{tmp_path}/wave-[3-9]").where("feed = 'long'").isEmpty()
 
 
 def test_a_busy_service_is_asked_again(spark, tmp_path):
@@ -76,26 +90,38 @@ def test_a_busy_service_is_asked_again(spark, tmp_path):
         (tmp_path / "asked").touch()
         return good if asked_before else b'{"error":{"code":503}}'
 
-    wanted = spark.createDataFrame([("A", "f")], ["state", "feed"])
-    pages = crawl(wanted, "{feed}", str(tmp_path), Fetcher(read=read))
+    pages, incomplete = crawl(services(spark, "f"), "", str(tmp_path), Fetcher(read=read))
+    assert incomplete.isEmpty()
     audit = rows(audit_pages(page_outcomes(pages)), "status", "recovered")
     assert audit == [("good", None), ("service_error", True)]
 
 
-def test_live_refresh_keeps_earlier_records_when_a_page_fails(spark, tmp_path):
-    first, second = (tmp_path / f"A-cases_statewide-{offset}" for offset in (0, 2))
-    data_dir = write_tables(tmp_path / "in", county_codes=[(1, "A", "north", "01")])
-    template, out_dir = tmp_path.as_uri() + "/{state}-{feed}-{page_offset}", f"{tmp_path}/out"
+def test_a_second_pull_keeps_what_fails_and_otherwise_equals_a_first(spark, tmp_path):
+    listed = [
+        ("totals-{offset}", "A", "cases_statewide", 2, 100),
+        ("postal_{offset}.json", "A", "cases_by_zip", 1, 100),
+        ("gone/{offset}", "A", "tests_statewide", 10, 25),
+    ]
+    data_dir = write_tables(tmp_path / "in", feed_services=listed, zip_population=[("007", 10)])
+    out_dir = f"{tmp_path}/out"
+    first, second = (tmp_path / f"totals-{offset}" for offset in (0, 2))
 
     first.write_text(envelope(days(count=[1, 3]), more=True))
     second.write_text(envelope(days(count=[7])))
-    summary = refresh_from_services(spark, data_dir, template, out_dir)
-    assert rows(summary, "table_name", "row_count", "cases_sum") == [("state_daily", 3, 11)]
-    assert spark.read.parquet(f"{out_dir}/reports/failed_pages").count() == 16
+    (tmp_path / "postal_0.json").write_text(envelope([{"ZIP": "007", "a": 0}], more=True))
+    (tmp_path / "postal_1.json").write_text(envelope([{"ZIP": "007", "a": 50}]))
+    summary = refresh_from_services(spark, data_dir, tmp_path.as_uri(), out_dir)
+    expected = [("state_daily", 3, 11), ("zip_daily", 1, 50)]
+    assert rows(summary, "table_name", "row_count", "cases_sum") == expected
+    assert spark.read.parquet(f"{out_dir}/reports/failed_pages").count() == 3
 
     first.write_text(envelope(days(count=[1, 4]), more=True))
     second.write_text("<html>")
-    refresh_from_services(spark, data_dir, template, out_dir)
-    published = Publication(spark, out_dir).read("state_daily")
-    assert rows(published, "cases", "new_cases") == [(1, None), (4, 3), (7, 3)]
-    assert read_table(spark, out_dir, "feed_pages").where("body IS NULL").count() == 16
+    (tmp_path / "postal_0.json").write_text(envelope([{"ZIP": "007", "a": 1}], more=True))
+    refresh_from_services(spark, data_dir, tmp_path.as_uri(), out_dir)
+    published = Publication(spark, out_dir)
+    assert rows(published.read("state_daily"), "cases", "new_cases") == [(1, None), (4, 3), (7, 3)]
+    assert rows(published.read("zip_daily"), "cases") == [(50,)]
+    assert read_table(spark, out_dir, "feed_pages").where("feed = 'tests_statewide'").count() == 3
+    incomplete = spark.read.parquet(f"{out_dir}/reports/incomplete_feeds")
+    assert rows(incomplete, "feed") == [("cases_statewide",), ("tests_statewide",)]

@@ -2,7 +2,6 @@
 
 import math
 from datetime import date
-from pathlib import Path
 from random import Random
 from types import SimpleNamespace
 
@@ -12,6 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from epitally.jobs.ingest import load_hospital_csv
+from epitally.session import WORKLOAD_DEFAULTS
+from epitally.sources.large_csv import csv_records, read_large_csv
+from epitally.sources.tables import read_table
 from epitally.storage import folders
 from epitally.storage.files import read_csv, write_csv
 from epitally.storage.keyed import KeyedTable
@@ -58,7 +60,8 @@ def test_csv_round_trip_is_exact_but_for_empty_and_na(spark, tmp_path):
     assert (tmp_path / "hospital_weeks.parquet" / "state=007").is_dir()
 
 
-def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path):
+@pytest.mark.parametrize("read", [read_csv, read_large_csv])
+def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path, read):
     random = Random(13)
     pieces = [*' \t\r\n",\\#;\0\u0085\u2028\ufeff', "NA", "x"]
 
@@ -69,18 +72,37 @@ def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path):
     schema = "first string, k int, last string"
     original = spark.createDataFrame([(text(), key, text()) for key in range(5000)], schema)
     write_csv(original, f"{tmp_path}/texts")
-    loaded = read_csv(spark, f"{tmp_path}/texts", schema)
+    loaded = read(spark, f"{tmp_path}/texts", schema)
     assert rows(loaded, "k", "first", "last") == rows(original, "k", "first", "last")
 
 
-def test_csv_from_other_tools(spark, tmp_path):
+def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
+    random, schema = Random(14), "k int, text string"
+    texts = ["".join(random.choices(AWKWARD_TEXTS, k=random.randint(1, 30))) for _ in range(120)]
+    texts += ["many\nlines\n" * 400, "one long line " * 400, 'a\n"' * 800]
+    original = spark.createDataFrame(list(enumerate(random.sample(texts, len(texts)))), schema)
+    write_csv(original.coalesce(1), f"{tmp_path}/one")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 997)
+    assert csv_records(session, f"{tmp_path}/one").select("home").distinct().count() > 10
+    assert rows(read_large_csv(session, f"{tmp_path}/one", schema)) == rows(original)
+
+
+def test_a_stray_quote_fails_the_read_instead_of_swallowing_rows(spark, tmp_path):
+    (tmp_path / "stray.csv").write_text('a,b\n1,5" pipe\n2,x\n3,6" pipe\n')
+    with pytest.raises((PySparkException, Py4JJavaError), match="a quote is misplaced"):
+        read_large_csv(spark, f"{tmp_path}/stray.csv", "a int, b string").collect()
+
+
+@pytest.mark.parametrize("read", [read_csv, read_large_csv])
+def test_csv_from_other_tools(spark, tmp_path, read):
     file = tmp_path / "other.csv"
     file.write_bytes('\ufeffa,b\r\n"NA",""\r\n,NA\r\n01,"2"\r\n'.encode())
-    found = rows(read_csv(spark, str(file), "a string, b int"))
+    found = rows(read(spark, str(file), "a string, b int"))
     assert found == [(None, None), (None, None), ("01", 2)]
     for other_schema in ("b string, a int", "a string, b date"):
         with pytest.raises((PySparkException, Py4JJavaError)):
-            read_csv(spark, str(file), other_schema).collect()
+            read(spark, str(file), other_schema).collect()
 
 
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
@@ -89,11 +111,15 @@ def test_publication_replaces_tables_and_serves_only_whole_ones(spark, tmp_path,
     for zip_code in ("001", "002"):
         row = {"county": "north", "fips": "01", "state": "A", "zip": zip_code}
         publication.write("zip_crosswalk", spark.createDataFrame([row]))
+    failing = spark.range(8).selectExpr("if(id = 7, raise_error('stop'), 'B') AS state")
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        others = dict.fromkeys(["zip", "fips", "county"], F.lit("x"))
+        publication.write("zip_crosswalk", failing.withColumns(others))
     publication.create_view("zip_crosswalk")
     assert rows(spark.sql("SELECT * FROM zip_crosswalk")) == [("A", "002", "01", "north")]
     with pytest.raises(UnknownTableError):
         publication.read("../zip_crosswalk")
-    Path(publication.path("county_names")).mkdir()
+    (tmp_path / f"county_names.{file_format}" / "version-0000000001").mkdir(parents=True)
     with pytest.raises(FileNotFoundError):
         publication.read("county_names")
 
@@ -154,3 +180,9 @@ def test_scratch_folders_lie_in_the_configured_shared_folder():
     assert folders.output_folder(configured, None, "job").startswith("hdfs:///shared/job-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         folders.output_folder(cluster({}), None, "job")
+
+
+def test_reading_a_table_leaves_the_session_alone(spark, messy_dir):
+    session = spark.newSession()
+    read_table(session, messy_dir, "feed_pages")
+    assert {session.conf.get(key, None) for key in WORKLOAD_DEFAULTS} == {None}
