@@ -14,37 +14,56 @@ from pyspark.sql import functions as F
 
 from epitally.functions.dates import utc_day
 from epitally.jobs.together import run_together
-from epitally.operators.aggregates import best_per_group
+from epitally.operators.aggregates import best_per_group, top_per_group
+from epitally.operators.filters import matching, may_be_among
+from epitally.operators.joins import broadcast_if_small, stack
+from epitally.operators.series import WEEK
 from epitally.plans.county import case_series, read_counties
 from epitally.plans.geography import COUNTY
 from epitally.plans.hospitals import HOSPITAL_WEEK
 from epitally.plans.occupancy import BED_FIGURES, COUNTY_WEEK, weekly_occupancy
-from epitally.sources.cells import RECORD_KEY, RECORD_VERSION, current_records, record_cells
-from epitally.sources.feeds import COUNTY_CASES, Feed
+from epitally.sources.cells import (
+    RECORD_KEY,
+    RECORD_VERSION,
+    current_records,
+    feed_day,
+    record_cells,
+)
+from epitally.sources.feeds import COUNTY_CASES, Feed, feed_is
 from epitally.sources.tables import SCHEMAS, read_table, read_tables
-from epitally.storage.folders import output_folder
+from epitally.storage.folders import checkpoint, output_folder
 from epitally.storage.keyed import KeyedTable
 from epitally.storage.published import COUNTY_CASES_SCHEMA, OCCUPANCY_SCHEMA
 
 _RECORD_SCHEMA = """
     state string, feed string, record_key string, fetched_at timestamp, page_id bigint,
-    position bigint, names array<string>, texts array<string>"""
+    position bigint, names array<string>, texts array<string>, is_news boolean"""
 _UPDATE_ORDER = ("received_at", "update_id")
 
 # Updates mostly concern a few recent weeks, so stored hospital rows are laid out by week.
 _BY_WEEK = ("collection_week", "hospital_pk")
 
 
-def newer_records(pages: DataFrame, feeds: Sequence[Feed], table: KeyedTable) -> DataFrame:
-    """The current records of ``pages`` that outrank what ``table`` holds for their keys."""
+def newer_records(
+    pages: DataFrame, feeds: Sequence[Feed], table: KeyedTable, content: Sequence[str] = ()
+) -> DataFrame:
+    """The current records of ``pages`` that outrank what ``table`` holds for their keys.
+
+    The struct ``stored`` has the ``content`` columns of the record that is outranked, if any.
+    """
     compared = table.with_stored(
-        current_records(pages, feeds), RECORD_VERSION, groups=pages.select("state", "feed")
+        current_records(pages, feeds), [*RECORD_VERSION, *content], pages.select("state", "feed")
     )
-    return compared.where(f"stored IS NULL OR ({', '.join(RECORD_VERSION)}) > stored")
+    stored_version = F.struct(*[f"stored.{column}" for column in RECORD_VERSION])
+    return compared.where(F.isnull("stored") | (F.struct(*RECORD_VERSION) > stored_version))
 
 
 class RecordStore:
-    """The current record of every day or place in some feeds."""
+    """The current record of every day or place in some feeds.
+
+    A record that is fetched again unchanged is stored too, since its newer time must keep out late
+    pages. It is not marked ``is_news``, so nothing need be derived from it.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, feeds: Sequence[Feed]) -> None:
         self.feeds = feeds
@@ -52,7 +71,9 @@ class RecordStore:
 
     def take_in(self, pages: DataFrame) -> None:
         """Store those records of ``pages`` that outrank the stored ones."""
-        self.table.upsert(newer_records(pages, self.feeds, self.table))
+        newer = newer_records(pages, self.feeds, self.table, ["names", "texts"])
+        is_news = F.expr("NOT (names <=> stored.names AND texts <=> stored.texts)")
+        self.table.upsert(newer.withColumn("is_news", is_news))
 
 
 class CountyCaseStore:
@@ -69,10 +90,35 @@ class CountyCaseStore:
     def take_in(self, pages: DataFrame) -> None:
         """Merge new and revised days, and correct the changes and means that rest on them."""
         self.records.take_in(pages)
-        self.table.follow(self.records.table, ["state"], self._derive)
+        records = self.records.table
+        if not self.table.version:
+            self.table.follow(records, ["state"], lambda rows: self._series(_case_cells(rows)))
+        elif self.table.version < records.version:
+            self.table.correct(*self.pending(), records.version)
+
+    def pending(self) -> tuple[DataFrame, DataFrame]:
+        """The rows from each state's first changed day on: as stored, and as they should be."""
+        records = self.records.table
+        news = records.written_since(self.table.version).where("is_news IS NOT FALSE")
+        firsts = news.groupBy("state").agg(F.min(feed_day([COUNTY_CASES])).alias("first_change"))
+        firsts = broadcast_if_small(firsts)
+        in_question = may_be_among(firsts.select("state"))
+        stored = self.table.read().where(in_question).join(firsts, "state")
+        later = records.read().where(in_question).join(firsts, "state")
+        later = later.where(feed_day([COUNTY_CASES]) >= F.col("first_change"))
+
+        # The first mean to be redone rests on the totals of the seven rows before it.
+        lead_in = top_per_group(stored.where("date < first_change"), COUNTY, [F.desc("date")], WEEK)
+        lead_in = lead_in.selectExpr("state", "county AS name", "date", "double(cases) AS value")
+        fresh = self._series(stack([lead_in, _case_cells(later)])).join(firsts, "state")
+        return stored.where("date >= first_change"), fresh.where("date >= first_change")
+
+    def _series(self, cells: DataFrame) -> DataFrame:
+        return case_series(cells, self.counties)
+
 
-    def _derive(self, records: DataFrame) -> DataFrame:
-        return case_series(record_cells(records, [COUNTY_CASES]), self.counties)
+def _case_cells(records: DataFrame) -> DataFrame:
+    return record_cells(records, [COUNTY_CASES])
 
 
 class HospitalStore:
@@ -155,20 +201,25 @@ def update_county_cases(
 ) -> DataFrame:
     """Merge the newest day's fetches, with their revisions, into the stored county case table.
 
-    Earlier pages are taken in first, from the last day that the table has seen: on the first
-    run that is the whole archive, and after a pause the days that were missed.
+    Earlier pages that have not been taken in yet go first: on the first run the whole archive, and
+    later the days that were missed and any page that reached the archive late.
     """
-    pages = read_table(spark, data_dir, "feed_pages")
+    archive = read_table(spark, data_dir, "feed_pages")
     out_dir = output_folder(spark, out_dir, "county_case_updates")
     store = CountyCaseStore(read_counties(spark, data_dir), out_dir)
-    newest_day = _start_of_last_day(pages)
-    earlier = pages.where(F.col("fetched_at") < newest_day)
-    if store.table.version:
-        stored = store.records.table.read(store.table.version)
-        earlier = earlier.where(F.col("fetched_at") >= _start_of_last_day(stored))
-    store.take_in(earlier)
+    taken = KeyedTable(spark, f"{out_dir}/taken_pages", "page_id bigint", ["page_id"])
+    pages = archive.where(feed_is([COUNTY_CASES]))
+    if taken.version:
+        unseen = pages.select("fetched_at", "page_id").join(taken.read(), "page_id", "anti")
+        unseen = checkpoint(unseen)
+        oldest = unseen.agg(F.unix_micros(F.min("fetched_at"))).first()[0]
+        recent = pages.where(F.col("fetched_at") >= F.timestamp_micros(F.lit(oldest).cast("long")))
+        pages = recent.transform(matching(unseen.select("page_id")))
+    newest_day = _start_of_last_day(archive)
+    store.take_in(pages.where(F.col("fetched_at") < newest_day))
     before = store.table.version
     store.take_in(pages.where(F.col("fetched_at") >= newest_day))
+    taken.upsert(pages.select("page_id").distinct())
     return store.table.read_with_change(since=before)
 
 

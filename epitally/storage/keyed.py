@@ -2,8 +2,9 @@
 
 A table's folder holds numbered parts: a *snapshot* of all rows, then the *changes* made since.
 Each part is one Spark write and counts only once it is complete, so after a stop a reader sees
-the old table or the new one, never a mix. After every so many changes a new snapshot is written,
-sorted by key so that a lookup of a few keys skips most of it. A table has one writer at a time.
+the old table or the new one, never a mix. Every file is sorted by key, so a lookup of a few keys
+skips most of it. After every so many changes a new snapshot is written, which is also sorted across
+its files. A table has one writer at a time.
 
 Nothing is ever deleted or overwritten. Whoever manages the storage may remove abandoned parts, and
 those older than the newest snapshot once readers and following tables have moved past them.
@@ -95,10 +96,10 @@ class KeyedTable:
             self._commit(derive(source.read()).withColumn("_change", F.lit("inserted")), target)
             return
         touched = matching(source._touched_since(seen, scope))
-        fresh = derive(touched(source.read()))
-        self._commit(self._differences(touched(self.read()), fresh), target)
+        self.correct(touched(self.read()), derive(touched(source.read())), target)
 
-    def _differences(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    def correct(self, stored: DataFrame, fresh: DataFrame, version: int) -> None:
+        """Put ``fresh`` in the place of some ``stored`` rows, writing only what differs."""
         values = F.struct(*[column for column in self.columns if column not in self.keys])
         old = stored.select(*self.keys, values.alias("_old"))
         new = fresh.select(*self.keys, values.alias("_new"))
@@ -106,12 +107,16 @@ class KeyedTable:
                          WHEN _new IS NULL THEN 'deleted'
                          ELSE 'updated' END AS _change"""
         differing = new.join(old, list(self.keys), "full").where("NOT _new <=> _old")
-        return differing.selectExpr(*self.keys, "_new.*", change)
+        self._commit(differing.selectExpr(*self.keys, "_new.*", change), version)
+
+    def written_since(self, version: int) -> DataFrame:
+        """All rows written after ``version``, which must not be 0, superseded ones too."""
+        later = takewhile(lambda part: part.version > version, self._parts())
+        return self._load([part for part in later if part.kind == "changes"])
 
     def _touched_since(self, version: int, scope: Sequence[str]) -> DataFrame:
         """The groups that rows were written to after ``version``, or replaced out of."""
-        later = takewhile(lambda part: part.version > version, self._parts())
-        changes = self._load([part for part in later if part.kind == "changes"])
+        changes = self.written_since(version)
         touched = changes.select(*scope)
         if not set(scope) <= set(self.keys):
             replaced = self.read(version).transform(matching(changes.select(*self.keys)))
@@ -124,7 +129,8 @@ class KeyedTable:
             in_order = self._resolve().orderBy(*self.keys)
             self._write(in_order, parts[0].version, "snapshot")
         stamped = rows.withColumn("_version", F.lit(version).cast("bigint"))
-        self._write(stamped, version, "changes" if parts else "snapshot")
+        in_order = stamped.sortWithinPartitions(*self.keys)
+        self._write(in_order, version, "changes" if parts else "snapshot")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
         writer = rows.select(*self.columns, "_version", "_change").write.options(**MARK_SUCCESS)

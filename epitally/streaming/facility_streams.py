@@ -103,18 +103,18 @@ def stream_facility_outbreaks(
     table = KeyedTable(
         spark, f"{out_dir}/outbreaks", _OUTBREAK_SCHEMA, ["facility_id", "start_date"]
     )
-    peaks = (
-        _reports(spark, data_dir, pace)
-        .where("report_date IS NOT NULL")
-        .groupBy(*day)
-        .agg(F.max("cases").alias("cases"), F.max("deaths").alias("deaths"))
-    )
+    figures = ("cases", "deaths")
 
-    def take_in(changed: DataFrame) -> None:
-        days.upsert(changed)
+    def take_in(batch: DataFrame) -> None:
+        peaks = batch.groupBy(*day).agg(*[F.max(figure).alias(figure) for figure in figures])
+        merged = days.with_stored(peaks, figures, groups=batch.select("facility_id")).withColumns(
+            {figure: F.greatest(figure, f"stored.{figure}") for figure in figures}
+        )
+        days.upsert(merged.where(~F.struct(*figures).eqNullSafe(F.col("stored"))))
         table.follow(days, ["facility_id"], outbreaks)
 
-    run_flows(out_dir, pace, Flow("outbreaks", peaks, take_in))
+    reports = _reports(spark, data_dir, pace).where("report_date IS NOT NULL")
+    run_flows(out_dir, pace, Flow("outbreaks", reports.select(*day, *figures), take_in))
     return table.read()
 
 
