@@ -1,11 +1,14 @@
-"""Views of one county, chosen by its display name. Every state that has the name takes part."""
+"""Views of one county, chosen by its display name. Every state that has the name takes part.
+
+These are worked out from the raw inputs. ``jobs.serve`` answers from the published tables instead.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators.filters import may_be_among
+from epitally.operators.filters import matching
 from epitally.operators.joins import is_small
 from epitally.plans.county import county_panel, read_counties
 from epitally.plans.geography import name_counties, zip_crosswalk
@@ -73,7 +76,7 @@ def _histories_for(spark: SparkSession, data_dir: str, county_name: str) -> Data
 
 
 def _read_for(spark: SparkSession, data_dir: str, county_name: str, *names: str) -> list[DataFrame]:
-    """Read tables, skipping at the scan the states without this name if few states have it."""
+    """Read tables without the states that lack this name, so that their pages are never parsed."""
     labels = read_table(spark, data_dir, "county_labels")
-    states = may_be_among(labels.where(F.col("county_name") == county_name).select("state"))
-    return [table.where(states) for table in read_tables(spark, data_dir, *names)]
+    in_states = matching(labels.where(F.col("county_name") == county_name).select("state"))
+    return [in_states(table) for table in read_tables(spark, data_dir, *names)]

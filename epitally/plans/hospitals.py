@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from epitally.operators.aggregates import subtotals
 from epitally.operators.filters import half_missing, keep_latest
-from epitally.operators.joins import broadcast_if_small
+from epitally.operators.joins import broadcast_if_small, salted_join
 from epitally.operators.ordering import number_rows
 from epitally.plans.occupancy import BED_FIGURES, BED_PAIRS, with_bed_figures
 from epitally.sources.tables import read_table
+from epitally.storage.folders import checkpoint
 
 HOSPITAL_WEEK = ("hospital_pk", "collection_week")
 FLAGS = (
@@ -74,10 +75,11 @@ def hospital_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = _placed_reports(spark, data_dir)
     weeks = F.sort_array(F.collect_set("collection_week"))
-    by_hospital = reports.groupBy("state", "hospital_pk").agg(weeks.alias("reported"))
-    by_state = reports.groupBy("state").agg(weeks.alias("observed"))
+    by_hospital = checkpoint(reports.groupBy("state", "hospital_pk").agg(weeks.alias("reported")))
+    reported = by_hospital.select("state", F.explode("reported").alias("collection_week"))
+    by_state = reported.groupBy("state").agg(weeks.alias("observed"))
     # Each report's place among the state's weeks, and one past the end to close the last gap.
-    slotted = by_hospital.join(by_state, "state").selectExpr(
+    slotted = salted_join(by_hospital, by_state, ["state"], "hospital_pk").selectExpr(
         "state",
         "hospital_pk",
         "observed",

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import utc_day
 from epitally.functions.numbers import count_or_zero
 from epitally.operators.aggregates import best_per_group, top_per_group
 from epitally.operators.filters import drop_copies
-from epitally.operators.joins import join_dimension
+from epitally.operators.joins import broadcast_if_small, join_dimension
 from epitally.operators.series import WEEK, along, increase, rolling_mean
 from epitally.plans.county import case_series, read_counties
 from epitally.plans.geography import COUNTY
@@ -22,32 +25,36 @@ from epitally.sources.cells import (
 )
 from epitally.sources.feeds import ALL_FEEDS, COUNTY_CASES, Layout, feed_is, with_layout
 from epitally.sources.tables import read_table
+from epitally.storage.folders import checkpoint
+
+# A week of changes rests on one more total than it has days.
+_TAIL = WEEK + 1
 
 
 def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All versions of every feed value that a later fetch changed, with their validity."""
+    """All versions of every feed value that a later fetch changed, with their validity.
+
+    However often one record was fetched, its repeats are dropped a day at a time, and only the
+    readings that are left meet in one task.
+    """
     pages = drop_copies(read_table(spark, data_dir, "feed_pages"), "page_id")
-    records = _revised_records(keyed_records(pages, ALL_FEEDS))
-    keep = ["record_key", *RECORD_VERSION, "slot", "first_revised"]
-    cells = record_cells(records, ALL_FEEDS, keep).where("slot >= first_revised")
-
-    # A cell belongs to one record key, so the records' partitioning serves the cells too.
-    history = Window.partitionBy(*RECORD_KEY, "name", "date").orderBy(*RECORD_VERSION)
-    last_of_fetch = ~F.lead("fetched_at").over(history).eqNullSafe(F.col("fetched_at"))
-    readings = cells.withColumn("counts", last_of_fetch).where("counts")
-    reading = F.struct("value")
-    differs = ~F.lag(reading).over(history).eqNullSafe(reading)
-    versions = (
-        readings.withColumn("differs", differs)
-        .where("differs")
-        .select(
-            *SERIES_KEY,
-            "date",
-            F.row_number().over(history).alias("version"),
-            "value",
-            F.col("fetched_at").alias("valid_from"),
-            F.lead("fetched_at").over(history).alias("valid_to"),
-        )
+    records = checkpoint(keyed_records(pages, ALL_FEEDS).drop("lead_name", "lead_text"))
+    revised = records.join(broadcast_if_small(_revised_keys(records)), list(RECORD_KEY))
+    keep = [*RECORD_VERSION, "slot", "first_revised"]
+    cells = record_cells(revised, ALL_FEEDS, keep).where("slot >= first_revised")
+
+    cell = [*SERIES_KEY, "date"]
+    on_one_day = Window.partitionBy(*cell, "fetch_day").orderBy(*RECORD_VERSION)
+    last_of_fetch = ~F.lead("fetched_at").over(on_one_day).eqNullSafe(F.col("fetched_at"))
+    readings = cells.withColumn("fetch_day", utc_day("fetched_at"))
+    readings = readings.withColumn("counts", last_of_fetch).where("counts")
+    history = along(*cell, order="fetched_at")
+    versions = _changed_values(_changed_values(readings, on_one_day), history).select(
+        *cell,
+        F.row_number().over(history).alias("version"),
+        "value",
+        F.col("fetched_at").alias("valid_from"),
+        F.lead("fetched_at").over(history).alias("valid_to"),
     )
     return versions.where("version > 1 OR valid_to IS NOT NULL")
 
@@ -56,13 +63,9 @@ def county_cases_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each county's newest case figures as known on every fetch day, beside today's values."""
     pages = read_table(spark, data_dir, "feed_pages")
     counties = read_counties(spark, data_dir)
-    spans = _record_spans(pages)
+    spans = checkpoint(record_spans(pages))
     fetch_days = pages.agg(F.collect_set(utc_day("fetched_at"))).scalar()
-    in_force = "filter(fetch_days, day -> day >= since AND (until IS NULL OR day < until))"
-    editions = spans.withColumn("fetch_days", fetch_days).selectExpr(
-        *spans.columns, f"explode({in_force}) AS fetch_day"
-    )
-    then = join_dimension(_newest_figures(editions), counties, COUNTY)
+    then = join_dimension(_newest_figures(recent_totals(spans, fetch_days)), counties, COUNTY)
     current = record_cells(spans.where("until IS NULL"), [COUNTY_CASES])
     now = case_series(current, counties).selectExpr(
         *COUNTY, "date", "cases AS cases_now", "new_cases_avg AS new_cases_avg_now"
@@ -75,49 +78,92 @@ def county_cases_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
         "new_cases_avg_then",
         "cases_now",
         "new_cases_avg_now",
-        "cases_now - cases_then AS revision",
-    )
-
-
-def _revised_records(records: DataFrame) -> DataFrame:
-    """All fetches of the records whose fetches disagree, with the ``first_revised`` slot.
-
-    Most refetches repeat a record or merely extend it. Comparing each with the longest, array to
-    array, spares unpivoting those. If their headers differ, every slot counts as revised; where
-    headers spell the dates, even an added one may restate an earlier day.
-    """
-    fetches = Window.partitionBy(*RECORD_KEY)
-    longest = F.first(F.struct("names", "texts")).over(fetches.orderBy(F.size("texts").desc()))
-    dated_by_header = feed_is(with_layout(ALL_FEEDS, Layout.DATED_COLUMNS))
-    first_difference = f"""
-        CASE WHEN NOT names <=> slice(longest.names, 1, size(texts)) THEN 0
-             WHEN {dated_by_header} AND size(names) < size(longest.names) THEN 0
-             WHEN NOT texts <=> slice(longest.texts, 1, size(texts))
-             THEN array_position(zip_with(texts, longest.texts, (a, b) -> a <=> b), false) - 1
-        END"""
-    compared = records.withColumn("longest", longest).selectExpr(
-        *records.columns, f"{first_difference} AS first_difference"
+        "try_subtract(cases_now, cases_then) AS revision",
     )
-    marked = compared.withColumn("first_revised", F.min("first_difference").over(fetches))
-    return marked.where("first_revised IS NOT NULL")
 
 
-def _record_spans(pages: DataFrame) -> DataFrame:
-    """The case records that were current at the end of a day, ``since`` then and ``until`` when."""
+def record_spans(pages: DataFrame) -> DataFrame:
+    """Each version of a case record that was current at the end of a day: ``since``, ``until``."""
     records = keyed_records(pages, [COUNTY_CASES]).withColumn("since", utc_day("fetched_at"))
     newest_first = [F.desc(column) for column in RECORD_VERSION]
     daily = best_per_group(records, [*RECORD_KEY, "since"], newest_first)
-    return daily.withColumn("until", F.lead("since").over(along(*RECORD_KEY, order="since")))
+    days = along(*RECORD_KEY, order="since")
+    versions = _changed_values(daily, days, ["names", "texts"])
+    return versions.withColumn("until", F.lead("since").over(days))
 
 
-def _newest_figures(editions: DataFrame) -> DataFrame:
-    """Each county's last total and mean among the records in force on each ``fetch_day``."""
-    totals = record_cells(editions, [COUNTY_CASES], keep=["fetch_day"]).withColumns(
-        {"county": F.col("name"), "cases_then": count_or_zero("value")}
+def recent_totals(spans: DataFrame, fetch_days: Column) -> DataFrame:
+    """The county totals in force on each ``fetch_day`` that may be among the last eight then.
+
+    Each version is unpivoted once. A date is not repeated for the fetch days on which the eight
+    dates after it were all present, so the rows grow with the fetch days, not with their square.
+    """
+    cells = record_cells(spans, [COUNTY_CASES], keep=["since", "until"]).withColumns(
+        {
+            "county": F.col("name"),
+            "cases_then": count_or_zero("value"),
+            "until": F.coalesce("until", F.lit(date.max)),
+        }
     )
+    ended = F.lag("until").over(along(*COUNTY, "date", order="since"))
+    appears = F.when(~ended.eqNullSafe(F.col("since")), F.col("since"))
+    dates = (
+        cells.repartition(*COUNTY)
+        .withColumn("appears", appears)
+        .groupBy(*COUNTY, "date")
+        .agg(
+            F.expr("collect_list((since, until, cases_then)) AS versions"),
+            F.expr("max(appears) AS present_since"),
+            F.expr("max(until) AS present_until"),
+        )
+    )
+    later = along(*COUNTY).rowsBetween(1, _TAIL)
+    hidden_since = F.when(F.count("*").over(later) == _TAIL, F.max("present_since").over(later))
+    versions = dates.withColumns(
+        {"hidden_since": hidden_since, "hidden_until": F.min("present_until").over(later)}
+    ).select("*", F.inline("versions"), fetch_days.alias("fetch_days"))
+    shown = """filter(fetch_days, day ->
+        day >= since AND day < until
+        AND (day >= hidden_since AND day < hidden_until) IS NOT TRUE)"""
+    return versions.selectExpr(*COUNTY, "date", "cases_then", f"explode({shown}) AS fetch_day")
+
+
+def _newest_figures(totals: DataFrame) -> DataFrame:
+    """Each county's last total and mean on each ``fetch_day``."""
     edition = ["fetch_day", *COUNTY]
-    # A week of changes rests on one more total than it has days.
-    tails = top_per_group(totals, edition, [F.desc("date")], WEEK + 1)
+    tails = top_per_group(totals, edition, [F.desc("date")], _TAIL)
     changes = tails.withColumn("new_cases", increase("cases_then", along(*edition)))
     means = changes.withColumn("new_cases_avg_then", rolling_mean("new_cases", along(*edition)))
     return means.where("rank = 1")
+
+
+def _changed_values(
+    rows: DataFrame, series: WindowSpec, columns: Sequence[str] = ("value",)
+) -> DataFrame:
+    """The first row of each series, and those that differ from the row before."""
+    reading = F.struct(*columns)
+    differs = ~F.lag(reading).over(series).eqNullSafe(reading)
+    return rows.withColumn("differs", differs).where("differs").drop("differs")
+
+
+def _revised_keys(records: DataFrame) -> DataFrame:
+    """The records whose fetches disagree, with the ``first_revised`` slot.
+
+    Most refetches repeat a record, and are dropped before the shuffle, or merely extend it.
+    Comparing each with the longest, array to array, spares unpivoting those. If their headers
+    differ, every slot counts as revised; where headers spell the dates, even an added one may
+    restate an earlier day.
+    """
+    contents = records.select(*RECORD_KEY, "names", "texts").distinct()
+    longest_first = Window.partitionBy(*RECORD_KEY).orderBy(F.size("texts").desc())
+    dated_by_header = feed_is(with_layout(ALL_FEEDS, Layout.DATED_COLUMNS))
+    first_difference = f"""
+        CASE WHEN NOT names <=> slice(longest.names, 1, size(texts)) THEN 0
+             WHEN {dated_by_header} AND size(names) < size(longest.names) THEN 0
+             WHEN NOT texts <=> slice(longest.texts, 1, size(texts))
+             THEN array_position(zip_with(texts, longest.texts, (a, b) -> a <=> b), false) - 1
+        END"""
+    longest = F.first(F.struct("names", "texts")).over(longest_first)
+    compared = contents.withColumn("longest", longest)
+    keys = compared.groupBy(*RECORD_KEY).agg(F.expr(f"min({first_difference}) AS first_revised"))
+    return keys.where("first_revised IS NOT NULL")

@@ -1,13 +1,26 @@
 """Properties of the physical plans that keep the panels affordable on large tables."""
 
 import re
+from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from epitally.jobs import incremental, publish
 from epitally.models import capacity, curves, forecast
-from epitally.plans import county, demographics, hospitals, maps, occupancy, statewide, zips
-from tests.inputs import write_tables
+from epitally.plans import (
+    county,
+    demographics,
+    drilldown,
+    hospitals,
+    maps,
+    occupancy,
+    revisions,
+    statewide,
+    zips,
+)
+from tests.compare import rows
+from tests.inputs import NOON, arrow_table, days, hospital, page, write_tables
 
 
 def plan_of(frame) -> str:
@@ -47,11 +60,39 @@ def test_hospital_rows_are_pruned_at_the_scan_and_not_shuffled_whole(spark, samp
     assert shuffle_keys(hospitals.facility_latest(spark, sample_dir)) == []
 
 
+def test_a_drilldown_drops_other_states_before_parsing_however_many_match(spark, tmp_path):
+    labels = [(number, f"S{number}", "Quillmere") for number in range(250)]
+    plan = plan_of(drilldown.zip_drilldown(spark, write_tables(tmp_path, county_labels=labels)))
+    _, _, below_parser = plan.partition("from_json(StructField(pages")
+    assert re.match(r".*\n.*BroadcastHashJoin \[state#\d+\].*LeftSemi", below_parser)
+
+
+def test_the_hospitals_of_one_huge_state_are_spread_over_tasks(spark, tmp_path):
+    weeks = [date(2021, 1, 1), date(2021, 1, 8)]
+    reports = [hospital(key, weeks[key == 0], []) for key in range(801)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    data_dir = write_tables(tmp_path, hospital_weeks=reports)
+    gaps = hospitals.hospital_reporting_gaps(session, data_dir)
+    per_task = [count for _, count in rows(gaps.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 800 and max(per_task) < 400
+
+
+def test_figures_as_of_many_fetch_days_take_eight_rows_a_day(spark):
+    fetches = (days(north=range(day, 2 * day + 20)) for day in range(60))
+    pages = [page("cases_by_county", records, 24 * day) for day, records in enumerate(fetches)]
+    spans = revisions.record_spans(spark.createDataFrame(arrow_table("feed_pages", pages)))
+    fetch_days = F.lit([NOON.date() + timedelta(day) for day in range(60)])
+    assert revisions.recent_totals(spans, fetch_days).count() == 60 * 8
+
+
 @pytest.mark.parametrize(
     "job",
     [
         publish.export_sorted_hospitals,
         incremental.update_county_cases,
+        maps.hotspot_clusters,
         maps.nearest_icu_capacity,
         maps.smoothed_county_rates,
         forecast.county_case_forecast,
