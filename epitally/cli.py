@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from epitally.jobs import incremental, ingest, publish, rebuild, refresh
+from epitally.jobs import compaction, incremental, ingest, publish, rebuild, refresh, serve
 from epitally.models import capacity, curves, fits, forecast
 from epitally.plans import (
     county,
@@ -20,6 +20,7 @@ from epitally.plans import (
     hospitals,
     maps,
     occupancy,
+    patients,
     quality,
     revisions,
     statewide,
@@ -33,12 +34,17 @@ from epitally.storage.published import FORMATS
 from epitally.streaming import facility_streams, hospital_streams, page_streams
 from epitally.streaming.runner import Pace
 
-COMMANDS: tuple[Callable[..., DataFrame], ...] = (
+Command = Callable[..., DataFrame]
+
+COMMANDS: tuple[Command, ...] = (
     refresh.daily_refresh,
     refresh.refresh_from_services,
     refresh.serve_tables,
     refresh.published_table,
+    serve.serve_county_requests,
+    serve.published_counties,
     rebuild.rebuild,
+    compaction.compact_archive,
     publish.publish_county_daily,
     publish.publish_zip_daily,
     publish.publish_state_daily,
@@ -101,6 +107,7 @@ COMMANDS: tuple[Callable[..., DataFrame], ...] = (
     occupancy.county_occupancy_daily,
     occupancy.occupancy_rollup,
     occupancy.occupancy_quantiles,
+    patients.county_hospitalizations,
     hospitals.facility_latest,
     hospitals.hospital_reporting_gaps,
     hospitals.distinct_reporting_hospitals,
@@ -131,16 +138,18 @@ _OPTIONS = {
     "file_format": {"choices": FORMATS},
     "states": {"nargs": "+", "help": "only these states"},
     "lookups_only": {"action": "store_true"},
-    "url_template": {"help": "address with {state}, {feed} and {page_offset} in it"},
+    "service_root": {"help": "what the addresses in feed_services are relative to"},
+    "compacted_dir": {"help": "read the live pages of the archive that was compacted here"},
+    "county_names": {"nargs": "+", "help": "display names"},
     "release_date": {"help": "yyyy-mm-dd"},
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all of ``COMMANDS``."""
-    parser = argparse.ArgumentParser(prog="epitally", description="Outbreak reporting on Spark.")
+def build_parser(commands: Sequence[Command] = COMMANDS) -> argparse.ArgumentParser:
+    """The parser for these commands."""
+    parser = argparse.ArgumentParser(prog="epitally", description="Run one job or report on Spark.")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in commands:
         description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             command.__name__, help=description.splitlines()[0], description=description
@@ -154,9 +163,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, commands: Sequence[Command] = COMMANDS) -> None:
     """Run one command, and show or save the table that it returns."""
-    parser = build_parser()
+    parser = build_parser(commands)
     options = vars(parser.parse_args(arguments))
     command, save = options.pop("command"), options.pop("save")
     if "files_per_batch" in options:

@@ -200,7 +200,8 @@ def _hospital_rows(random: Random, places: list[tuple], size: int, weeks: int) -
         week = random.choice([None, *[_FIRST_FRIDAY + timedelta(offset) for offset in offsets]])
         subtype = random.choice(["Short Stay", "Long Term", "unknown", "all", None])
         figures = pair(random.choice([80.0, 240.0])) + pair(random.choice([8.0, 100.0]))
-        rows.append(hospital(key, week, figures, fips, state, hospital_subtype=subtype))
+        others = {"hospital_subtype": subtype, "confirmed_patients_7_day_avg": figures[1]}
+        rows.append(hospital(key, week, figures, fips, state, **others))
     return rows
 
 

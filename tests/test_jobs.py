@@ -10,13 +10,34 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from epitally import cli
-from epitally.jobs import incremental, incremental_sql, ingest, publish, rebuild, refresh
-from epitally.plans import county_sql, geography_sql, quality_sql, statewide, statewide_sql
+from epitally.jobs import (
+    compaction,
+    incremental,
+    incremental_sql,
+    ingest,
+    publish,
+    rebuild,
+    refresh,
+    refresh_sql,
+    serve,
+)
+from epitally.plans import (
+    county,
+    county_sql,
+    drilldown_sql,
+    geography_sql,
+    quality_sql,
+    statewide,
+    statewide_sql,
+)
 from epitally.plans.hospitals import FLAGS
+from epitally.sources.cells import current_cells
+from epitally.sources.cells_sql import CELLS_SQL
+from epitally.sources.feeds import ALL_FEEDS
 from epitally.sources.tables import read_table
 from epitally.storage.published import TABLES, Publication
 from tests.compare import assert_matches_sql, assert_same_frame, query, rows
-from tests.inputs import NOON, write_tables
+from tests.inputs import NOON, arrow_table, days, page, write_tables
 
 
 def csv_lines(folder: Path) -> list[dict]:
@@ -25,11 +46,16 @@ def csv_lines(folder: Path) -> list[dict]:
     return [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
 
 
+def newest(table: Path) -> Path:
+    """The last version of a published table."""
+    return max(table.glob("version-*"))
+
+
 def test_refreshing_twice_leaves_the_same_tables_and_reports(spark, messy_dir, tmp_path):
     def content():
         refresh.daily_refresh(spark, messy_dir, tmp_path)
         return {
-            table.stem: sorted(tuple(line.values()) for line in csv_lines(table))
+            table.stem: sorted(tuple(line.values()) for line in csv_lines(newest(table)))
             for table in tmp_path.glob("*.csv")
         }
 
@@ -51,26 +77,26 @@ def test_rebuild_hides_a_failed_table_and_keeps_the_others(spark, messy_dir, tmp
     with monkeypatch.context() as patch, pytest.raises((PySparkException, Py4JJavaError)):
         patch.setattr(refresh, "state_panel", failing_panel)
         rebuild.rebuild(spark, messy_dir, tmp_path)
-    assert not (tmp_path / "state_daily.parquet").exists()
-    files = set(tmp_path.glob("*.parquet/part-*"))
+    published = Publication(spark, str(tmp_path), "parquet")
+    assert not published.has("state_daily")
+    files = set(tmp_path.glob("*.parquet/*/part-*"))
 
     attempts = dict(rows(rebuild.rebuild(spark, messy_dir, tmp_path), "table_name", "attempt"))
     assert attempts == {name: 2 if name == "state_daily" else 1 for name in TABLES}
-    assert files < set(tmp_path.glob("*.parquet/part-*"))
-    published = Publication(spark, str(tmp_path), "parquet")
+    assert files < set(tmp_path.glob("*.parquet/*/part-*"))
     assert_matches_sql(published.read("state_daily"), messy_dir, statewide_sql.STATE_DAILY_SQL)
     assert_matches_sql(published.read("county_daily"), messy_dir, county_sql.COUNTY_DAILY_SQL)
 
 
 def test_occupancy_files_are_ordered_and_limited_to_the_chosen_states(spark, messy_dir, tmp_path):
     publish.publish_occupancy(spark, messy_dir, tmp_path, states=["A", "B"])
-    history = csv_lines(tmp_path / "county_occupancy_weekly.csv")
+    history = csv_lines(newest(tmp_path / "county_occupancy_weekly.csv"))
     keys = [(line["state"], line["collection_week"], line["fips"]) for line in history]
     assert keys == sorted(keys)
     last_weeks = {state: week for state, week, _ in keys}
     assert set(last_weeks) == {"A", "B"}
     expected = [line for line in history if line["collection_week"] == last_weeks[line["state"]]]
-    latest = csv_lines(tmp_path / "county_occupancy_latest.csv")
+    latest = csv_lines(newest(tmp_path / "county_occupancy_latest.csv"))
     assert sorted(latest, key=lambda line: (line["state"], line["fips"])) == expected
 
 
@@ -115,6 +141,75 @@ def test_county_cases_catch_up_on_missed_days_and_stay_put(spark, messy, messy_d
     assert_matches_sql(stored, messy_dir, unchanged)
 
 
+def one_county(folder: Path, pages: list[dict]) -> str:
+    lookups = {"county_codes": [(1, "A", "north", "01")], "county_population": [("01", "north", 9)]}
+    return write_tables(folder, feed_pages=pages, **lookups)
+
+
+def test_a_page_that_reaches_the_archive_late_is_taken_in(spark, tmp_path):
+    pages = [
+        page("cases_by_county", days(north=[1, 2])),
+        page("cases_by_county", days(north=[5, 6, 7]), hours=72, page_offset=4),
+    ]
+    incremental.update_county_cases(spark, one_county(tmp_path / "before", pages), tmp_path / "out")
+    pages.append(page("cases_by_county", days(north=[3, 4]), page_offset=2))
+    data_dir = one_county(tmp_path / "after", pages)
+    stored = incremental.update_county_cases(spark, data_dir, tmp_path / "out")
+    assert rows(stored, "cases", "new_cases") == [(1, None), *[(total, 1) for total in range(2, 8)]]
+
+
+def test_county_cases_are_redone_only_from_the_first_change(spark, tmp_path):
+    def fetch(totals, hours):
+        pages = [page("cases_by_county", days(north=totals), hours)]
+        return spark.createDataFrame(arrow_table("feed_pages", pages))
+
+    counties = county.read_counties(spark, one_county(tmp_path, []))
+    store, totals = incremental.CountyCaseStore(counties, f"{tmp_path}/out"), list(range(30))
+    store.take_in(fetch(totals, 0))
+    store.records.take_in(fetch(totals, 2))
+    store.records.take_in(fetch([99] * 30, 1))
+    assert store.pending()[1].isEmpty()
+    store.records.take_in(fetch([*totals[:29], 36, 37], 3))
+    redone = rows(store.pending()[1], "cases", "new_cases", "new_cases_avg")
+    assert redone == [(36, 8, 2), (37, 1, 2)]
+
+
+def test_a_refresh_reads_the_archive_once(spark, messy, messy_dir, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    pages = read_table(spark, messy_dir, "feed_pages")
+    publication = Publication(spark, str(tmp_path))
+    refresh.refresh(pages.mapInArrow(counted, pages.schema), messy_dir, publication)
+    assert seen.value == len(messy["feed_pages"])
+
+    answers = serve.published_counties(spark, str(tmp_path), ["Quillmere", "Quillmere", "Nowhere"])
+    assert all(str(tmp_path) in file for file in answers.inputFiles())
+    counties = answers.where("level = 'county'").select(TABLES["county_daily"].columns)
+    assert_matches_sql(counties, messy_dir, drilldown_sql.COUNTY_DRILLDOWN_SQL)
+    zips = answers.where("level = 'zip'").withColumnRenamed("place", "zip")
+    zips = zips.select(TABLES["zip_daily"].columns)
+    assert_matches_sql(zips, messy_dir, drilldown_sql.ZIP_DRILLDOWN_SQL)
+
+
+def test_the_live_tier_stands_for_the_archive_and_no_page_is_lost(spark, messy_dir, tmp_path):
+    def both_tiers():
+        live = compaction.read_tier(spark, str(tmp_path))
+        return live.union(compaction.read_tier(spark, str(tmp_path), compaction.HISTORY))
+
+    first = rows(compaction.compact_archive(spark, messy_dir, tmp_path), "page_id", "tier")
+    assert_same_frame(both_tiers(), read_table(spark, messy_dir, "feed_pages").distinct())
+    assert rows(compaction.store_tiers(both_tiers(), str(tmp_path)), "page_id", "tier") == first
+    live = compaction.read_tier(spark, str(tmp_path))
+    assert_matches_sql(current_cells(live, ALL_FEEDS), messy_dir, CELLS_SQL)
+    summary = refresh.daily_refresh(spark, messy_dir, compacted_dir=str(tmp_path))
+    assert_matches_sql(summary, messy_dir, refresh_sql.REFRESH_SUMMARY_SQL)
+
+
 def test_command_line_passes_options_and_saves_results(spark, messy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["publish_zip_crosswalk", "--data-dir", messy_dir, "--out-dir", str(tmp_path)])
