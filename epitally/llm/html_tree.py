@@ -101,7 +101,8 @@ class Page:
         self._end_block()
 
     def _start(self, tag: str, written: str) -> None:
-        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(written)}
+        pairs = _ATTRIBUTE.findall(written)
+        attributes = {name.lower(): value.strip("\"'") for name, value in pairs}
         if tag == "a":
             self._end(tag)
         elif tag in _BLOCKS:

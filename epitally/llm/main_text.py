@@ -20,7 +20,8 @@ from epitally.llm.html_tree import CONTAINERS, Block, Element, Page
 # Page furniture: the tags, roles and words in a class or id by which it gives itself away.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog menu menubar navigation search".split()
+    """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
+    search""".split()
 )
 FURNITURE_WORDS = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
@@ -30,15 +31,28 @@ FURNITURE_WORDS = frozenset(
     topbar widget""".split()
 )
 
+# Words in a class or id that mark an article, like the tags ``article`` and ``main``.
+ARTICLE_WORDS = frozenset("article entry post story".split())
+
 # A class that starts with one of these tells about the element, as in "has-sidebar".
 _QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 
 PARAGRAPH_CHARS = 25
 CHARS_PER_POINT = 100
+HEADLINE_POINTS = 5
 SCORED_LEVELS = 5
 
-# A sibling needs this share of the best score, and is left out above this share of link text.
+# A container in what is marked as an article counts so many times over.
+ARTICLE_WEIGHT = 3
+
+# A sibling container needs this share of the best score, and these points unless it comes close
+# to the best. A bare paragraph beside the best container needs this length.
 SIBLING_SHARE = 0.2
+SIBLING_POINTS = 10
+CLOSE_SHARE = 0.7
+SIBLING_CHARS = 80
+
+# A sibling, or a list within the article, is left out above this share of link text.
 MAX_LINK_DENSITY = 0.5
 
 _ARTICLES = ("article", "main")
@@ -62,17 +76,21 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = Page(html)
-    furniture = _furniture(page)
+    in_article = _marked_as_article(page)
+    furniture = _furniture(page, in_article)
     blocks = [block for block in page.blocks if block.element not in furniture]
     chars, linked = _text_sizes(page, blocks)
     density = {element: linked[element] / size for element, size in chars.items() if size}
     points = _points(blocks)
     scores = {element: points[element] * (1 - density.get(element, 0)) for element in page.elements}
-    best = max(scores, key=scores.get)
+    weights = dict.fromkeys(in_article, ARTICLE_WEIGHT)
+    best = max(scores, key=lambda element: scores[element] * weights.get(element, 1))
     if not scores[best]:
         return ""
 
     top = _widened(best, chars)
+    titles = _headline_wrappers(blocks, chars)
+    needed = max(SIBLING_SHARE * scores[top], min(SIBLING_POINTS, CLOSE_SHARE * scores[top]))
     kept = {top}
     for element in page.elements:
         is_link_list = density.get(element, 0) > MAX_LINK_DENSITY
@@ -80,7 +98,8 @@ def main_text(html: str) -> str:
             if not (is_link_list and element.tag in _LISTS):
                 kept.add(element)
         elif element.parent is top.parent and not is_link_list:
-            if _continues(top, element, scores[element] >= SIBLING_SHARE * scores[top]):
+            scores_well = scores[element] >= needed
+            if element in titles or _continues(top, element, scores_well, chars[element]):
                 kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
@@ -90,6 +109,7 @@ def _points(blocks: list[Block]) -> Counter[Element]:
     for block in blocks:
         size = len(block.text)
         earned = min(size / PARAGRAPH_CHARS, 1) + block.text.count(",") + size // CHARS_PER_POINT
+        earned += HEADLINE_POINTS * (block.element.tag == "h1")
         above = (up for up in _lineage(block.element) if up.tag in CONTAINERS or not up.parent)
         for level, container in zip(range(SCORED_LEVELS), above):
             points[container] += earned / 2**level
@@ -106,20 +126,37 @@ def _widened(best: Element, chars: Counter[Element]) -> Element:
     return best
 
 
-def _continues(top: Element, sibling: Element, scores_well: bool) -> bool:
+def _headline_wrappers(blocks: list[Block], chars: Counter[Element]) -> set[Element]:
+    """The first headline, and the elements that hold nothing else."""
+    for block in blocks:
+        if block.element.tag == "h1":
+            return {up for up in _lineage(block.element) if chars[up] == len(block.text)}
+    return set()
+
+
+def _continues(top: Element, sibling: Element, scores_well: bool, chars: int) -> bool:
     """Whether a sibling of the best container is part of the same text."""
     if top.tag in _ARTICLES:
-        return sibling.tag == "h1" or sibling.tag == top.tag and scores_well
+        return sibling.tag == top.tag and scores_well
     same_class = top.attributes.get("class", "") == (sibling.attributes.get("class") or None)
-    return scores_well or same_class or sibling.tag not in CONTAINERS
+    is_prose = sibling.tag not in CONTAINERS and chars >= SIBLING_CHARS
+    return scores_well or same_class or is_prose
+
+
+def _marked_as_article(page: Page) -> set[Element]:
+    """The elements that are marked as an article or lie inside one."""
+    marked = set()
+    for element in page.elements:
+        is_named = element.tag in _ARTICLES or ARTICLE_WORDS & _name_words(element)
+        if is_named or element.parent in marked:
+            marked.add(element)
+    return marked
 
 
-def _furniture(page: Page) -> set[Element]:
+def _furniture(page: Page, in_article: set[Element]) -> set[Element]:
     """The elements that are furniture or lie inside it."""
-    wrappers, furniture, in_article = _wrappers(page), set(), set()
+    wrappers, furniture = _wrappers(page), set()
     for element in page.elements:
-        if element.tag in _ARTICLES or element.parent in in_article:
-            in_article.add(element)
         signs = FURNITURE_TAGS & {element.tag} | FURNITURE_ROLES & {element.attributes.get("role")}
         if element not in wrappers:
             signs |= FURNITURE_WORDS & _name_words(element) | {"form"} & {element.tag}
@@ -149,6 +186,8 @@ def _wrappers(page: Page) -> set[Element]:
 
 def _name_words(element: Element) -> set[str]:
     names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
+    if not names:
+        return set()
     own = " ".join(name for name in names if not name.startswith(_QUALIFIERS))
     return {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", own)}
 

@@ -24,7 +24,7 @@ from epitally.llm.arrays import mix
 from epitally.llm.batches import map_values, slices, whole_text
 from epitally.llm.identifiers import find_spans
 from epitally.llm.words import Words
-from epitally.storage.folders import checkpoint
+from epitally.storage.folders import checkpoint, stored
 
 DISCOVERED = "identifier"
 
@@ -124,7 +124,8 @@ def _bootstrap(
         ).where((F.col("confidence") >= min_confidence) & (F.col("support") >= min_support))
         reached = graph.join(checkpoint(patterns).hint("merge"), _PATTERN)
         both = trusted.unionByName(reached.select("instance", "confidence"))
-        trusted = checkpoint(both.groupBy("instance").agg(F.max("confidence").alias("confidence")))
+        best = F.max("confidence").alias("confidence")
+        trusted = stored(both.groupBy("instance").agg(best), "instances")
         before, count = count, trusted.count()
         if count == before:
             break
@@ -155,7 +156,7 @@ def _phrases(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return singles.view(np.int64), pairs.view(np.int64)
 
 
-def _mentions(batch: pa.Array) -> list[list[dict]]:
+def _mentions(batch: pa.Array) -> list[list[tuple]]:
     """The seeds and candidates of each text, with their patterns."""
     texts = batch.to_pylist()
     spans = [find_spans(text) for text in texts]

@@ -88,7 +88,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity and offending spans, from a model that never saw one fold of five."""
+    """Every document's toxicity and offending spans. The model never sees one fold of five."""
     docs, held_out = read_corpus_table(spark, data_dir), in_fold(0, 5)
     labels = read_corpus_table(spark, data_dir, "labels").select("doc_id", "toxic")
     spans = F.transform("spans", lambda span: F.concat_ws(":", span.start, span.end))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from epitally.functions.core import bind
 from epitally.operators.joins import salted_join
-from epitally.storage.folders import checkpoint, stored
+from epitally.storage.folders import stored
 
 NOT_MODIFIED_PROFILE = "/revisit/server-not-modified"
 
@@ -155,7 +155,7 @@ def _outcome() -> Column:
 
 
 def _freshened_headers() -> Column:
-    """The original's headers that the revisit does not replace, then the revisit's permitted ones."""
+    """The original's headers that are not replaced, then the revisit's permitted ones."""
     options = F.split(F.lower(F.coalesce(_header("new", "connection"), F.lit(""))), r"\s*,\s*")
 
     def is_permitted(header: Column) -> Column:

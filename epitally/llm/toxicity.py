@@ -28,7 +28,7 @@ from epitally.storage.folders import checkpoint
 SAMPLE_DOCS = 1500
 SAMPLE_BYTES = 4 << 20
 
-# To tag words, a feature needs so many uses in toxic documents, and so many times its rate in others.
+# To tag words, a feature needs so many uses in toxic texts, and so many times its rate in others.
 MIN_USES = 5
 MIN_RATE_RATIO = 5
 
@@ -132,8 +132,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -
             if size <= room:
                 chosen.append(key)
                 room -= size
-    keys = F.broadcast(docs.sparkSession.createDataFrame(pa.table([pa.array(chosen, "int64")], ["key"])))
-    examples = F.broadcast(labelled.join(keys, "key"))
+    keys = docs.sparkSession.createDataFrame(pa.table({"key": pa.array(chosen, pa.int64())}))
+    examples = F.broadcast(labelled.join(F.broadcast(keys), "key"))
     sample = texts.drop("doc_id").join(examples, "key").dropDuplicates(["key"])
     return sample.toArrow().sort_by("key")
 
@@ -158,8 +158,8 @@ def _tags_by_association(words: Words, numbers: np.ndarray, toxic: np.ndarray) -
     A word counts once per pair of neighbours, so copied passages and repeated lines prove nothing.
     """
     in_toxic = np.repeat(toxic, np.diff(words.offsets))
-    own = numbers[words.codes, 0]
-    contexts = mix(mix(mix(np.roll(own, 1)) + own.view(np.uint64)) + np.roll(own, -1).view(np.uint64))
+    own = numbers[words.codes, 0].astype(np.uint64)
+    contexts = mix(mix(np.roll(own, 1)) + own) + np.roll(own, -1)
 
     def uses(chosen: np.ndarray) -> np.ndarray:
         codes = words.codes[chosen][np.unique(contexts[chosen], return_index=True)[1]]

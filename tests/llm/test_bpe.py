@@ -85,7 +85,8 @@ def test_each_tokenizer_has_its_own_entries(spark, tmp_path):
     model, vocabulary = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_50k.json")
     libraries = {model: SentencePieceProcessor(model), vocabulary: Tokenizer.from_file(vocabulary)}
     for file, library in libraries.items():
-        found = rows(count_tokens(documents(spark, texts, ids), file, tmp_path), "doc_id", "n_tokens")
+        counted = count_tokens(documents(spark, texts, ids), file, tmp_path)
+        found = rows(counted, "doc_id", "n_tokens")
         assert found == [(key, len(library.encode(text))) for key, text in zip(ids, texts)]
     assert spark.read.parquet(str(tmp_path)).count() == 4
     assert count_tokens(documents(spark, []), model).isEmpty()

@@ -36,7 +36,7 @@ def test_hits_equal_a_scan_for_every_window(spark):
 
 
 def test_proximity_matches_in_a_stored_index(spark, tmp_path):
-    texts = ["the rare old mill", "the rare and old mill", "the rare a b c old mill", "the old mill"]
+    texts = [f"the {words} old mill" for words in ("rare", "rare and", "rare a b c", "")]
     PhraseIndex.build(documents(spark, texts), f"{tmp_path}/index")
     phrases = spark.sql("SELECT 7 AS phrase_id, array('the', 'rare', 'old', 'mill') AS terms")
     found = PhraseIndex.load(spark, f"{tmp_path}/index").search(phrases, slop=2)
@@ -46,7 +46,8 @@ def test_proximity_matches_in_a_stored_index(spark, tmp_path):
 def test_odd_rows(spark):
     texts = ["Old_MILL!", None, "", "ÉTÉ x", "été x", "été x", "w " * 200_000 + "old mill"]
     index = PhraseIndex.build(documents(spark, texts, [None, 1, 2, 3, 4, 4, 5]))
-    items = benchmark(spark, ["old mill", "old mill", "OLD, mill", "éTé X", None, "?"], [1, 1, 2, None, 3, 4])
+    items = ["old mill", "old mill", "OLD, mill", "éTé X", None, "?"]
+    items = benchmark(spark, items, [1, 1, 2, None, 3, 4])
     assert rows(find_contamination(index, items)) == [
         (None, 2, [0, 1], [1, 2]),
         (1, 0, [], []),
@@ -55,4 +56,5 @@ def test_odd_rows(spark):
         (4, 2, [0, 1], []),
         (5, 200_002, [200_000, 200_001], [1, 2]),
     ]
-    assert set(rows(find_contamination(index, benchmark(spark, [])).selectExpr("size(hit_positions)"))) == {(0,)}
+    untouched = find_contamination(index, benchmark(spark, []))
+    assert rows(untouched, "hit_positions") == [([],)] * 6

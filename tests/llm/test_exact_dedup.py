@@ -27,7 +27,8 @@ def test_the_hash_refuses_equal_digests():
 
 
 def test_the_least_id_wins_each_text(spark):
-    texts = ["a b", "a\tb", "a \r\n b", " a b", "A b", "a\xa0b", None, "", "x" * 10**6, "a b", "a b", "z"]
+    texts = ["a b", "a\tb", "a \r\n b", " a b", "A b", "a\xa0b"]
+    texts += [None, "", "x" * 10**6, "a b", "a b", "z"]
     docs = documents(spark, texts, [5, 2, 9, 3, 4, 6, 8, 7, 10, 2, None, None])
     marked = mark_repeats(docs)
     alone = [(key, key, 1, True) for key in (None, 3, 4, 6, 10)]

@@ -7,7 +7,7 @@ import pytest
 from epitally.llm.main_text import extract_main_text, main_text
 from tests.compare import rows
 
-ONE = "The river rose in the night, and by morning the lower fields, the road and the mill were gone."
+ONE = "The river rose in the night, and by morning the fields, the road and the mill were gone."
 TWO = "Nobody was hurt, the mayor said, although the bridge will stay closed until the spring."
 TALK = "Well, I said so, last year, and the year before, and nobody, nobody at all, listened. " * 9
 STORY = f"<h1>Flood</h1><p>{ONE}</p><p>{TWO}</p>"
@@ -21,12 +21,17 @@ LAYOUTS = {
     "long comments": f"""<div>{STORY}</div>
         <section id="comments">{f"<article><p>{TALK}</p></article>" * 20}</section>""",
     "no names": f"<div><ul>{LINKS}</ul></div><div><div>{STORY}</div></div><div>© Gazette</div>",
+    "unnamed notice": f"""<div class=x1>We use cookies, like everyone, to count you.</div>
+        <div class=x2>{STORY}</div><p>© Gazette, all rights reserved</p>""",
+    "title apart": f"""<div class=post><div class=post-header><h1>Flood</h1></div>
+        <div><p>{ONE}<p>{TWO}</div></div><div><p>{TALK[:100]}</div>""",
     "split by an advert": f"""<div><h1>Flood</h1><div class=text><p>{ONE}</div>
         <div class="ad-slot">{TALK}</div><div class=text><p>{TWO}</div></div><div>{LINKS}</div>""",
     "furniture inside": f"""<article><header><h1>Flood</h1></header><section><p>{ONE}</section>
         <form><p>{TALK}<input></form><script>var p = "<p>{TALK}</p>";</script><ul>{LINKS}</ul>
         <p hidden>{TALK}<p>{TWO}<!-- <p>{TALK} --><div role=dialog>{TALK}</div></article>""",
-    "page in a form": f"<form><div class=menu>{LINKS}</div><div class=sidebar-left>{STORY}</div></form>",
+    "page in a form": f"""<form><div class=menu>{LINKS}</div>
+        <div class=sidebar-left>{STORY}</div></form>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>© Gazette</table>",
     "breaks": f"<title>{TALK}</title><BODY><H1>Flood</H1>{ONE}<br><BR/>{TWO}",
 }
@@ -54,7 +59,8 @@ def test_huge_deep_and_broken_pages():
     assert main_text("<p>&#" + "9" * 9000 + ";") == "�"
     assert main_text("<a <!-- <![x " * 20_000) == ""
     random = Random(1)
-    pieces = "<p> </p> <div </div> > <td> <tr> <li> </ul> <a> \" <!-- <script> text & <form> <h1>".split()
+    pieces = "<p> </p> <div </div> <td> <tr> <li> </ul> <a> <script> <form> <h1>".split()
+    pieces += ["<!--", ">", '"', "&", "text"]
     for _ in range(2000):
         main_text("".join(random.choices(pieces, k=12)))
 

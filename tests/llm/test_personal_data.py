@@ -70,7 +70,8 @@ def test_patterns_find_handles_and_handles_teach_new_patterns(spark):
 def test_odd_rows(spark):
     endless = "7" * 300_000 + " " + "a" * 300_000 + " 0001.2.3.4"
     docs = documents(spark, [None, "", "a@b.c", "a@b.c", endless], [1, 2, None, None, 3])
-    found = [(key or 0, [span[:3] for span in spans]) for key, spans in find_personal_data(docs).collect()]
+    found = find_personal_data(docs).collect()
+    found = [(key or 0, [span[:3] for span in spans]) for key, spans in found]
     email, address = ("email", 0, 5), ("ip", 600_002, 600_012)
     assert sorted(found) == [(0, [email]), (0, [email]), (1, []), (2, []), (3, [address])]
     assert find_personal_data(documents(spark, [])).isEmpty()

@@ -25,7 +25,8 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
     languages = ["aa"] * 7 + ["bb", None, "aa"]
     docs = documents(spark, texts, [0, 1, 2, 2, 3, 4, 5, 6, 7, None], lang=languages)
     docs = docs.withColumn("a.b", F.create_map(F.lit("k"), "doc_id"))
-    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, docs, [item]), tmp_path / "out")
+    data_dir = write_corpus(spark, tmp_path, docs, [item])
+    result = corpus_pipeline.run(spark, data_dir, tmp_path / "out")
 
     survivors = [[2, 2, 3, 4, 5, 6, 7], [2, 4, 5, 6, 7], [2, 5, 6, 7], [2, 5, 7]]
     for (name, _), ids in zip(corpus_pipeline.STAGES, survivors):

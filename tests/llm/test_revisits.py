@@ -15,7 +15,8 @@ PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.0/revisit/server-not-modi
 
 def record(name, status, url="http://a/", second=0, headers=(), body=b"", fields=()) -> bytes:
     """A response, or a revisit if its status is 304 or it has none."""
-    block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode() + body if status else b""
+    response = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""])
+    block = response.encode() + body if status else b""
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if status in (304, None) else 'response'}",
@@ -38,7 +39,8 @@ def test_files_are_read_exactly_up_to_any_damage(spark, tmp_path):
     (tmp_path / "zipped").write_bytes(gzip.compress(first) + gzip.compress(second))
     (tmp_path / "cut").write_bytes(first + second[:-10])
     (tmp_path / "junk").write_bytes(b"<html>")
-    found = rows(read_warc_files(spark, str(tmp_path)), "problem", "record_id", "headers", "payload")
+    records = read_warc_files(spark, str(tmp_path))
+    found = rows(records, "problem", "record_id", "headers", "payload")
     assert found == [
         *[(None, "a", [("x-note", "one two")], body)] * 2,
         (None, "b", [], b""),
@@ -60,22 +62,26 @@ def test_canonical_urls(spark):
 
 
 def test_the_latest_earlier_response_is_found_across_periods(spark):
-    random = Random(12)
+    random, statuses = Random(12), [200, 304, 304, 404]
+    urls = [f"http://{host}/" for host in "aaabcd"]
     captures = [
-        (f"r{n:03d}", random.choice([200, 304, 304, 404]), f"http://{random.choice('aaabcd')}/", random.randrange(400))
+        (f"r{n:03d}", random.choice(statuses), random.choice(urls), random.randrange(400))
         for n in range(400)
     ]
     expected = []
     for name, status, url, second in captures:
-        earlier = [(at, full) for full, code, page, at in captures if (code, page) == (200, url) and at < second]
+        fulls = [(at, full) for full, code, page, at in captures if (code, page) == (200, url)]
+        earlier = [(at, full) for at, full in fulls if at < second]
         expected += [(name, max(earlier)[1] if earlier else None)] * (status == 304)
     found = resolve_revisits(parsed(spark, [record(*capture) for capture in captures]), 10)
     assert rows(found, "record_id", "original_id") == expected
 
 
 def test_validators_and_merged_headers(spark):
-    stored = ['ETag: "1"', "Last-Modified: Mon", "Content-Length: 2", "Link: a", "Link: b", "X-Hop: old"]
-    fresh = ['etag: W/"1"', "Content-Length: 0", "Link: c", "Connection: close, X-Hop", "X-Hop: new"]
+    stored = ['ETag: "1"', "Last-Modified: Mon", "Content-Length: 2"]
+    stored += ["Link: a", "Link: b", "X-Hop: old"]
+    fresh = ['etag: W/"1"', "Content-Length: 0", "Link: c", "Connection: close, X-Hop", "X-Hop: 2"]
+    other_digest = ["WARC-Payload-Digest: sha1:B"]
     full = record("full", 200, headers=stored, body=b"hi", fields=["WARC-Payload-Digest: sha1:A"])
     outcomes = {
         record("a", 304, "HTTP://A:80#x", 1, fresh): "resolved",
@@ -84,7 +90,7 @@ def test_validators_and_merged_headers(spark):
         record("d", 304, second=1, headers=["Last-Modified: Tue"]): "mismatch",
         record("e", 304, second=1): "unverified",
         record("f", None, second=1, fields=[PROFILE, "WARC-Refers-To: full"]): "resolved",
-        record("g", 304, second=1, headers=fresh, fields=["WARC-Payload-Digest: sha1:B"]): "mismatch",
+        record("g", 304, second=1, headers=fresh, fields=other_digest): "mismatch",
         record("h", 304, second=0, headers=fresh): "no_original",
         record("i", 304, "", 1, fresh): "no_original",
     }

@@ -63,4 +63,5 @@ def test_held_out_texts_and_their_spans(spark, columns):
 def test_without_toxic_examples_nothing_is_flagged(spark, texts):
     docs = documents(spark, texts)
     model = ToxicityModel.fit(docs, docs.selectExpr("doc_id", "0 AS toxic"))
-    assert [0 <= score < 0.5 for _, score, _ in rows(score_toxicity(docs, model))] == [True] * len(texts)
+    scores = [score for _, score, _ in rows(score_toxicity(docs, model))]
+    assert [0 <= score < 0.5 for score in scores] == [True] * len(texts)
