@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epitally.cli import main
 from epitally.llm.bpe import round_trip
 from epitally.llm.decontamination import find_contamination
 from epitally.llm.exact_dedup import drop_repeats
@@ -93,3 +94,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     ids = broadcast_if_small(dropped.select("doc_id").distinct()).alias("dropped")
     return docs.alias("docs").join(ids, F.expr("docs.doc_id <=> dropped.doc_id"), "anti")
+
+
+if __name__ == "__main__":
+    main(commands=[run])
