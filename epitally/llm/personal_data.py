@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are the *seeds*. The one or two words
 before or after an identifier are its *patterns*. Patterns and distinct identifiers, the
-*instances*, form a graph over the whole corpus, which is scored in rounds: a pattern is as good as
+*instances*, form a graph over the whole corpus, which is scored in turns: a pattern is as good as
 its instances, and an instance as good as its best pattern. So "reach me at", learned from
 addresses, finds a chat handle; and the words around that handle elsewhere find more handles.
 
@@ -28,7 +28,7 @@ from epitally.storage.folders import checkpoint, stored
 
 DISCOVERED = "identifier"
 
-ROUNDS = 5
+STEPS = 5
 MIN_CONFIDENCE = 0.5
 
 # A pattern must have been seen with this many different known identifiers.
@@ -50,7 +50,7 @@ def find_personal_data(
     docs: DataFrame,
     seeds: DataFrame | None = None,
     keep: Sequence[str] = ("doc_id",),
-    rounds: int = ROUNDS,
+    steps: int = STEPS,
     min_confidence: float = MIN_CONFIDENCE,
     min_support: int = MIN_SUPPORT,
 ) -> DataFrame:
@@ -72,7 +72,7 @@ def find_personal_data(
     if seeds is not None:
         known = known.union(seeds.select(F.xxhash64(F.col(seeds.columns[0]).cast("string"))))
     graph = _pattern_graph(docs, mentions, min_confidence, min_support)
-    trusted = _bootstrap(graph, known.distinct(), rounds, min_confidence, min_support)
+    trusted = _bootstrap(graph, known.distinct(), steps, min_confidence, min_support)
 
     span = F.struct(F.lit(DISCOVERED).alias("kind"), "start", "end", "confidence")
     added = mentions.where("kind IS NULL").join(trusted.hint("merge"), "instance")
@@ -108,15 +108,15 @@ def _pattern_graph(
 
 
 def _bootstrap(
-    graph: DataFrame, seeds: DataFrame, rounds: int, min_confidence: float, min_support: int
+    graph: DataFrame, seeds: DataFrame, steps: int, min_confidence: float, min_support: int
 ) -> DataFrame:
     """The ``confidence`` of each seed and of each instance that a trusted pattern reaches.
 
-    It stops after ``rounds`` steps from the seeds, or as soon as a round finds no new instance.
+    It goes at most ``steps`` steps from the seeds, and stops once a step finds no new instance.
     """
     trusted = checkpoint(seeds.withColumn("confidence", F.lit(1.0)))
     count = trusted.count()
-    for _ in range(0 if graph.isEmpty() else rounds):
+    for _ in range(0 if graph.isEmpty() else steps):
         patterns = graph.join(trusted.hint("merge"), "instance").groupBy(*_PATTERN)
         patterns = patterns.agg(
             F.round(F.sum(F.col("confidence") * F.col("weight")), 9).alias("confidence"),

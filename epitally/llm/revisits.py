@@ -149,9 +149,9 @@ def _outcome() -> Column:
         F.expr("upper(new.payload_digest) = upper(old.payload_digest)"),
         F.expr("new.refers_to = old.record_id"),
     )
-    verdict = F.get(F.lit(["mismatch", "resolved"]), agree.cast("int"))
+    compared = F.get(F.lit(["mismatch", "resolved"]), agree.cast("int"))
     unmatched = F.when(F.isnull("old.row"), "no_original")
-    return F.coalesce(unmatched, verdict, F.lit("unverified"))
+    return F.coalesce(unmatched, compared, F.lit("unverified"))
 
 
 def _freshened_headers() -> Column:

@@ -100,9 +100,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str | None = N
 
 
 def _read_cache(spark: SparkSession, folder: str) -> DataFrame:
-    if not exists(spark, folder):
-        return spark.createDataFrame([], _ENTRY)
-    return spark.read.schema(_ENTRY).parquet(folder)
+    return spark.read.schema(_ENTRY).parquet(*([folder] if exists(spark, folder) else []))
 
 
 def _one_text_each(texts: DataFrame, digests: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ def test_patterns_find_handles_and_handles_teach_new_patterns(spark):
     handles = {f"@handle_{n}" for n in range(8)}
     assert discovered(spark) == handles | {"@never_seen"}
     seeds = spark.sql("VALUES ('INV-00017'), (NULL)")
-    assert discovered(spark, rounds=1, seeds=seeds) == handles | {"INV-00017"}
+    assert discovered(spark, steps=1, seeds=seeds) == handles | {"INV-00017"}
 
 
 def test_odd_rows(spark):
