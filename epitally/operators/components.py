@@ -1,8 +1,8 @@
-"""Connected components in a number of rounds that grows with the logarithm of the longest path.
+"""Connected components in a number of passes that grows with the logarithm of the longest path.
 
-Every link points from a vertex to a lesser one, its *parent*. In a round, each task first merges
+Every link points from a vertex to a lesser one, its *parent*. In a pass, each task first merges
 what its own links connect. Then every link is lifted to its ends' least parents, which halves the
-depth of every tree. No round adds links, and the order of the vertices does not matter.
+depth of every tree. No pass adds links, and the order of the vertices does not matter.
 """
 
 from __future__ import annotations

@@ -29,8 +29,8 @@ EDGES_PER_TILE = 100_000
 # The scopes of a tile are dealt out to this many tasks, each with one copy of the shared edges.
 _LANES = 16
 
-# Each round stores only the labels that it changed. So many of those lists are merged into one.
-_ROUNDS_PER_MERGE = 16
+# Each pass stores only the labels that it changed. So many of those lists are merged into one.
+_PASSES_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -72,13 +72,13 @@ class TiledGraph:
         labels = sources.selectExpr(scope, "vertex", "0 AS steps", "vertex AS source").distinct()
         known = [told_to_tiles(labels.withColumn("found_in", F.lit(-1)))]
         while not (news := known[-1].where("found_in != tile")).isEmpty():
-            if len(known) > _ROUNDS_PER_MERGE:
+            if len(known) > _PASSES_PER_MERGE:
                 known = [stored(_nearest(stack(known), scope, "tile"), "labels")]
             known.append(told_to_tiles(self._search(stack(known), news, scope)))
         return _nearest(stack([labels, *known]).select(labels.columns), scope)
 
     def _search(self, known: DataFrame, news: DataFrame, scope: str) -> DataFrame:
-        """One round: the labels that the tiles with news can improve."""
+        """One pass: the labels that the tiles with news can improve."""
         due = news.select(scope, "tile", "lane").distinct()
         edges = self.edges.join(due.drop(scope).distinct().hint("merge"), "tile")
         tasks = stack([edges, known.join(due.hint("merge"), due.columns, "semi")])
