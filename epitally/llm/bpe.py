@@ -30,6 +30,9 @@ from epitally.llm.words import Strings
 # A task remembers words and their ids up to about this size, and then starts over.
 REMEMBERED_BYTES = 24 << 20
 
+# The letters up to Latin Extended-B, but for the one whose lower case is not a letter alone.
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x250)))).replace("İ", "")
+
 
 class MergeTable:
     """The merges of a BPE model whose symbols are one character per byte."""
@@ -121,15 +124,15 @@ class BpeCodec:
         self.added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         ids = range(max(tokenizer.get_vocab().values()) + 1)
         self.tokens = pa.array([tokenizer.id_to_token(number) for number in ids], pa.string())
+        self.plain_word, self.plain_spellings = self._plain_words()
         self._forget_words()
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
         text = Strings.of(texts.to_pylist())
-        # Pre-tokenizers never join a word to the white space after it.
-        is_space = text.per_character(str.isspace, bool)
-        begins = np.zeros(len(is_space) + 1, bool)
-        begins[1:-1] = ~is_space[:-1] & np.isin(text.points[1:], [ord(" "), ord("\n")], kind="sort")
+        roles = text.per_character(_role, np.uint8)
+        begins = np.zeros(len(roles) + 1, bool)
+        begins[1:-1] = roles[:-1] & (roles[1:] >> 2)
         begins[text.offsets] = True
         cuts = np.flatnonzero(begins)
         words, codes = text.distinct_pieces(cuts)
@@ -148,6 +151,24 @@ class BpeCodec:
             return pc.binary_join(tokens, " ")
         return pa.array([self.decoder.decode(row) for row in tokens.to_pylist()], pa.string())
 
+    def _pieces(self, text: str) -> list[str]:
+        """What the library hands to its model for this text, with one character per byte."""
+        if self.normalizer is not None:
+            text = self.normalizer.normalize_str(text)
+        return [piece for piece, _ in self.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _plain_words(self) -> tuple[re.Pattern, dict[int, str]]:
+        """Which words are one piece that can be spelled letter by letter, and those spellings.
+
+        Calling the library is the costliest step. So it is asked once for each Latin letter, and
+        whether it keeps runs of them together. If it does not, no word is plain.
+        """
+        spellings = {ord(letter): "".join(self._pieces(letter)) for letter in f" {_LATIN}"}
+        probe = "".join(f"{letter}a{letter}A" for letter in _LATIN)
+        holds = all(self._pieces(run) == [run.translate(spellings)] for run in (probe, f" {probe}"))
+        holds &= not any(token.strip().isalpha() for token in self.added_ids)
+        return re.compile(f" ?[{_LATIN}]+" if holds else "(?!)"), spellings
+
     def _forget_words(self) -> None:
         self.words, self.word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
@@ -163,23 +184,34 @@ class BpeCodec:
         return self.word_ids.take(at)
 
     def _encode_words(self, words: list[str]) -> pa.Array:
-        normalize = self.normalizer.normalize_str if self.normalizer is not None else str
-        split = self.pre_tokenizer.pre_tokenize_str
-        pieces, first_pieces, added = [], [0], {}
+        pieces, first_pieces, added = [], [], {}
         for word in words:
+            first_pieces.append(len(pieces))
+            if self.plain_word.fullmatch(word):
+                pieces.append(word.translate(self.plain_spellings))
+                continue
             for part in self.added.split(word):
                 if part in self.added_ids:
                     # Any single byte holds the added token's place until the merging is done.
                     added[len(pieces)] = self.added_ids[part]
                     pieces.append("!")
                 else:
-                    pieces += [piece for piece, _ in split(normalize(part))]
-            first_pieces.append(len(pieces))
+                    pieces += self._pieces(part)
+        first_pieces.append(len(pieces))
         ids, offsets = self.merges.encode(Strings.of(pieces))
         ids[offsets[list(added)]] = list(added.values())
         return pa.ListArray.from_arrays(pa.array(offsets[first_pieces], pa.int32()), ids)
 
 
+def _role(character: str) -> int:
+    """Bits that tell where a word ends: the lower two match the upper two of the next character.
+
+    Pre-tokenizers join nothing visible to white space after it, nor a letter to a stop or comma.
+    """
+    ends = (not character.isspace()) | character.isalpha() << 1
+    return ends | (character in " \n") << 2 | (character in ".,") << 3
+
+
 def _check_supported(spec: dict) -> None:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     last_step = splitter.get("pretokenizers", [splitter])[-1]
@@ -189,6 +221,8 @@ def _check_supported(spec: dict) -> None:
     flags = ("single_word", "lstrip", "rstrip", "normalized")
     used = [name for name in options if model.get(name) or last_step.get(name)]
     used += [name for name in flags if any(token[name] for token in spec["added_tokens"])]
+    added = (token["content"] for token in spec["added_tokens"])
+    used += [content for content in added if set(content) & set(" \n.,")]
     if used:
         raise ValueError(f"unsupported tokenizer options: {', '.join(used)}")
 
