@@ -77,7 +77,7 @@ def test_each_release_is_published_as_its_own_crosswalk(spark, releases, tmp_pat
         (DECEMBER, "A", "001", "01", "north"),
         (DECEMBER, "A", "002", "02", "south"),
     ]
-    files = (tmp_path / "release_crosswalks.csv" / f"release_date={DECEMBER}").glob("*.csv")
+    files = tmp_path.glob(f"release_crosswalks.csv/version-*/release_date={DECEMBER}/*.csv")
     lines = [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
     assert sorted((line["zip"], line["fips"]) for line in lines) == [("001", "01"), ("002", "02")]
 
