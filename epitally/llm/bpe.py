@@ -230,7 +230,9 @@ def _check_supported(spec: dict) -> None:
 def encode(docs: DataFrame, tokenizer_file: str, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """One row per row of ``docs``: the ``keep`` columns and the ``ids`` of the whole ``text``.
 
-    A null or empty text has no ids. Repeated rows and null ids pass through.
+    A null or empty text has no ids, and a long one is never truncated. Of equal pairs the leftmost
+    merges first. Repeated rows and null ids pass through, other columns are ignored, and an empty
+    table gives no rows.
     """
     codec = BpeCodec(tokenizer_file)
     return map_values(

@@ -37,7 +37,8 @@ def find_contamination(
 
     A null or empty text has no words, and an empty benchmark hits nothing. Repeated items count
     once; an item without an id hits words but is not listed. Rows of the corpus that share an id,
-    or have none, are laid over each other as one document.
+    or have none, are laid over each other as one document. Texts of any length are indexed whole,
+    other columns are ignored, and an empty corpus gives no rows.
     """
     windows = checkpoint(benchmark_windows(benchmark, window_words))
     matches = index.search(windows.select("phrase_id", "terms").distinct(), slop)

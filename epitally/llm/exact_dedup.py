@@ -101,7 +101,8 @@ def mark_repeats(docs: DataFrame, history: DigestIndex | None = None) -> DataFra
 
     Without a ``history``, the half of the documents with the lower ids serves as one, so the least
     id wins every group. Rows that repeat the winner's id and text are all ``kept``. A row without
-    an id wins only where no row with its text has one. An empty table gives no rows.
+    an id wins only where no row with its text has one. Texts of any length are compared whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     digests = checkpoint(text_digests(docs))
     if history is None:

@@ -101,7 +101,8 @@ def identify_languages(
     the first by name in a tie. ``score`` is its share of the words, times its probability on them.
 
     A null text, or one without letters, is ``und`` with a score of 0 and no spans; so is every text
-    if the model knows no language. Repeated rows and null ids pass through.
+    if the model knows no language. A text of any length is one path. Repeated rows and null ids
+    pass through, other columns are ignored, and an empty table gives no rows.
     """
 
     def predict(texts: pa.Array) -> list:

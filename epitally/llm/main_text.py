@@ -64,7 +64,8 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
 
     Blocks come in page order, one per line, with references decoded and white space collapsed.
     A null or empty page, or one that is all furniture, gives an empty text. Of containers with
-    equal scores the first wins. Repeated rows and null ids pass through.
+    equal scores the first wins. Pages of any length are read whole. Repeated rows and null ids pass
+    through, other columns are ignored, and an empty table gives no rows.
     """
 
     def extract(batch: pa.Array) -> list[list[str]]:

@@ -61,8 +61,9 @@ def find_personal_data(
     may overlap. Then come the discovered ones, of kind ``identifier``, wherever they occur. The
     first column of ``seeds`` may list further identifiers that are known to be personal.
 
-    A null or empty text has no spans. Copies of a text lend a pattern no support. Repeated rows and
-    null ids pass through, and an empty table gives no rows. Only hashes of identifiers are stored.
+    A null or empty text has no spans, and a long one is searched to its end. Copies of a text lend
+    a pattern no support. Repeated rows and null ids pass through, other columns are ignored, and an
+    empty table gives no rows. Only hashes of identifiers are stored along the way.
     """
     found = map_values(docs, keep, whole_text(), lambda texts: [_mentions(texts)], _MENTIONS)
     found = checkpoint(found.withColumn("_row", F.monotonically_increasing_id()))

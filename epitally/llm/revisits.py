@@ -73,7 +73,8 @@ def resolve_revisits(records: DataFrame, period_seconds: int = PERIOD_SECONDS) -
     - ``no_original``: there is no such response, or the record lacks its URL or time.
 
     Of responses at one time, the greatest ``record_id`` is the latest. Repeated responses count
-    once, repeated revisits give a row each, and an empty table gives no rows.
+    once, and repeated revisits give a row each. Null headers are none, and payloads of any size
+    come back whole. Other columns are ignored, and an empty table gives no rows.
     """
     is_full = F.expr("record_type = 'response' AND status = 200")
     is_revisit = F.expr("record_type IN ('response', 'revisit') AND status = 304") | (

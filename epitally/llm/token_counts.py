@@ -73,8 +73,8 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str | None = N
     No special tokens are added. Texts that ``cache_dir`` lacks are encoded, each distinct one once,
     and appended to it; without ``cache_dir`` a new cache is begun in the shared folder.
 
-    A null or empty text has 0 bytes and 0 tokens. Repeated rows and null ids pass through, and an
-    empty table gives no rows.
+    A null or empty text has 0 bytes and 0 tokens, and a long one is never truncated. Repeated rows
+    and null ids pass through, other columns are ignored, and an empty table gives no rows.
     """
     spark, counter = docs.sparkSession, TokenCounter.load(tokenizer_file)
     folder = f"{output_folder(spark, cache_dir, 'token-counts')}/tokenizer={counter.version}"

@@ -96,8 +96,9 @@ def score_toxicity(
 
     The spans are the runs of words of the whole ``text`` that are more likely toxic than not, in
     code points with the end excluded, each with its words' mean ``probability``. A null or empty
-    text has no spans and the score of a text without evidence. Repeated rows and null ids pass
-    through.
+    text has no spans and the score of a text without evidence; a text of any length is one chain.
+    Repeated rows and null ids pass through, other columns are ignored, and an empty table gives no
+    rows.
     """
 
     def score(texts: pa.Array) -> list:
