@@ -46,7 +46,7 @@ SCORED_LEVELS = 5
 ARTICLE_WEIGHT = 3
 
 # A sibling container needs this share of the best score, and these points unless it comes close
-# to the best. A bare paragraph beside the best container needs this length.
+# to the best. A bare paragraph in the page's frame needs this length.
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
 CLOSE_SHARE = 0.7
@@ -89,19 +89,11 @@ def main_text(html: str) -> str:
     if not scores[best]:
         return ""
 
-    top = _widened(best, chars)
-    titles = _headline_wrappers(blocks, chars)
-    needed = max(SIBLING_SHARE * scores[top], min(SIBLING_POINTS, CLOSE_SHARE * scores[top]))
-    kept = {top}
+    kept = _with_siblings(_widened(best, chars), page, scores, chars, density)
     for element in page.elements:
-        is_link_list = density.get(element, 0) > MAX_LINK_DENSITY
-        if element.parent in kept:
-            if not (is_link_list and element.tag in _LISTS):
-                kept.add(element)
-        elif element.parent is top.parent and not is_link_list:
-            scores_well = scores[element] >= needed
-            if element in titles or _continues(top, element, scores_well, chars[element]):
-                kept.add(element)
+        is_link_list = element.tag in _LISTS and density.get(element, 0) > MAX_LINK_DENSITY
+        if element.parent in kept and not is_link_list:
+            kept.add(element)
     return "\n".join(block.text for block in blocks if block.element in kept)
 
 
@@ -127,21 +119,44 @@ def _widened(best: Element, chars: Counter[Element]) -> Element:
     return best
 
 
-def _headline_wrappers(blocks: list[Block], chars: Counter[Element]) -> set[Element]:
-    """The first headline, and the elements that hold nothing else."""
-    for block in blocks:
-        if block.element.tag == "h1":
-            return {up for up in _lineage(block.element) if chars[up] == len(block.text)}
-    return set()
-
-
-def _continues(top: Element, sibling: Element, scores_well: bool, chars: int) -> bool:
+def _with_siblings(
+    top: Element,
+    page: Page,
+    scores: dict[Element, float],
+    chars: Counter[Element],
+    density: dict[Element, float],
+) -> set[Element]:
+    """The best container, and those of its siblings that continue it or hold its headline."""
+    siblings = [other for other in page.elements if other.parent is top.parent and chars[other]]
+    prose = [other for other in siblings if density[other] <= MAX_LINK_DENSITY]
+    headline = next((each for each in page.elements if each.tag == "h1" and chars[each]), None)
+    titled = set(_lineage(headline))
+    # Beside menus, in the body or beside a whole article, siblings are mostly the page's frame.
+    is_whole = top in titled and top.tag != "section"
+    in_frame = len(prose) < len(siblings) or top.parent is page.elements[0] or is_whole
+    kept = {other for other in prose if _continues(top, other, scores, chars, in_frame)}
+    kept |= {other for other in titled.intersection(prose) if chars[other] == chars[headline]}
+    return kept | {top}
+
+
+def _continues(
+    top: Element,
+    sibling: Element,
+    scores: dict[Element, float],
+    chars: Counter[Element],
+    in_frame: bool,
+) -> bool:
     """Whether a sibling of the best container is part of the same text."""
+    floor = min(SIBLING_POINTS, CLOSE_SHARE * scores[top])
+    scores_well = scores[sibling] >= max(SIBLING_SHARE * scores[top], floor)
     if top.tag in _ARTICLES:
         return sibling.tag == top.tag and scores_well
-    same_class = top.attributes.get("class", "") == (sibling.attributes.get("class") or None)
-    is_prose = sibling.tag not in CONTAINERS and chars >= SIBLING_CHARS
-    return scores_well or same_class or is_prose
+    if sibling.tag not in CONTAINERS:
+        return chars[sibling] >= SIBLING_CHARS or not in_frame
+    if name := top.attributes.get("class"):
+        return scores_well or sibling.attributes.get("class") == name
+    is_alike = sibling.tag == top.tag and (top.tag == "section" or not sibling.attributes)
+    return scores_well or is_alike and not in_frame
 
 
 def _marked_as_article(page: Page) -> set[Element]:
@@ -173,15 +188,22 @@ def _wrappers(page: Page) -> set[Element]:
     """The elements around the article, which are no furniture whatever their names suggest."""
     chars, linked = _text_sizes(page, page.blocks)
     chars.subtract(linked)
-    firsts = {element.tag: element for element in reversed(page.elements)}
-    total = chars[firsts["body"]]
-    wrappers = set(_lineage(firsts.get("main")))
-    for element in _lineage(firsts.get("h1")):
-        if element.tag == "article" or 2 * chars[element] > total:
-            wrappers.update(_lineage(element))
-            break
-    if "h1" not in firsts and "form" in firsts and 10 * chars[firsts["form"]] > 9 * total:
-        wrappers.add(firsts["form"])
+    total, wrappers = chars[page.elements[0]], set()
+    titled, beside_sidebar = set(), set()
+    for element in reversed(page.elements):
+        if element.tag == "h1" or element in titled:
+            titled.add(element.parent)
+        if element.tag == "aside" or "sidebar" in _name_words(element):
+            beside_sidebar.add(element.parent)
+        holds_most = 2 * chars[element] > total
+        if (
+            element in wrappers
+            or element.tag == "main"
+            or (element in titled and (holds_most or element.tag == "article"))
+            or (element in beside_sidebar and holds_most)
+            or (element.tag == "form" and 10 * chars[element] > 9 * total)
+        ):
+            wrappers |= {element, element.parent}
     return wrappers
 
 

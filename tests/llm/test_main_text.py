@@ -25,6 +25,10 @@ LAYOUTS = {
         <div class=x2>{STORY}</div><p>© Gazette, all rights reserved</p>""",
     "title apart": f"""<div class=post><div class=post-header><h1>Flood</h1></div>
         <div><p>{ONE}<p>{TWO}</div></div><div><p>{TALK[:100]}</div>""",
+    "sections": f"""<main><section id=a><h1>Flood</h1><p>{ONE}</section>
+        <section id=b><p>{TWO}</section></main>""",
+    "beside a sidebar": f"""<div class=banner><h1>Gazette</h1></div><div class=content-sidebar-wrap>
+        <div><h2>Flood</h2><div>{ONE}</div><div>{TWO}</div></div><aside>{TALK}</aside></div>""",
     "split by an advert": f"""<div><h1>Flood</h1><div class=text><p>{ONE}</div>
         <div class="ad-slot">{TALK}</div><div class=text><p>{TWO}</div></div><div>{LINKS}</div>""",
     "furniture inside": f"""<article><header><h1>Flood</h1></header><section><p>{ONE}</section>
