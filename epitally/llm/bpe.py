@@ -207,8 +207,9 @@ def _role(character: str) -> int:
     """Bits that tell where a word ends: the lower two match the upper two of the next character.
 
     Pre-tokenizers join nothing visible to white space after it, nor a letter to a stop or comma.
+    Only Latin letters are certain to end in a letter, rather than a mark, once they are normalised.
     """
-    ends = (not character.isspace()) | character.isalpha() << 1
+    ends = (not character.isspace()) | (character in _LATIN) << 1
     return ends | (character in " \n") << 2 | (character in ".,") << 3
 
 

@@ -38,6 +38,7 @@ def test_ids_and_decoded_texts_equal_the_librarys(vocabulary, monkeypatch):
     texts += ["".join(random.choices(pieces, k=random.randrange(30))) for _ in range(3000)]
     points = [*range(0xD800), *range(0xE000, 0x20000)]
     texts += ["".join(map(chr, random.choices(points, k=20))) for _ in range(500)]
+    texts += [" ".join(f"a{chr(point)}. {chr(point)}" for point in range(0x1000))]
     library, codec = Tokenizer.from_file(vocabulary), bpe.BpeCodec(vocabulary)
     for start in range(0, len(texts), 500):
         batch = texts[start : start + 500]
