@@ -24,11 +24,13 @@ def read_large_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     A quote may only stand in a quoted field (RFC 4180); a stray one fails the read.
     """
-    records = csv_records(spark, path)
-    names = StructType.fromDDL(schema).names
-    header = F.lower(F.replace("text", F.lit('"')))
-    checked = F.when(header != ",".join(names).lower(), _failure("the header is not as declared"))
-    rows = records.where(F.when(F.col("is_header"), checked.isNotNull()).otherwise(True))
+    header = ",".join(StructType.fromDDL(schema).names).lower()
+    is_row = (
+        F.when(~F.col("is_header"), True)
+        .when(F.lower(F.replace("text", F.lit('"'))) == header, False)
+        .otherwise(_failure("the header is not as declared"))
+    )
+    rows = csv_records(spark, path).where(is_row)
     return rows.select(F.inline(F.array(F.from_csv("text", schema, CSV_READING))))
 
 
