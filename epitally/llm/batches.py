@@ -37,6 +37,9 @@ def slices(
         filled = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)
         for start, stop in pairwise(run_offsets(filled // max_size).tolist()):
             yield batch.slice(start, stop - start)
+    # Spark keeps the worker for later tasks. It should not sit on memory that the JVM may need.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_values(
