@@ -17,11 +17,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from epitally.operators.id_sets import IdSet
 from epitally.operators.joins import broadcast_if_small
 from epitally.storage.folders import checkpoint, stored
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# ASCII letters and digits, and everything beyond ASCII. Java matches listed characters fastest.
+_WORD = rf"[{string.ascii_letters}{string.digits}\x80-\x{{10FFFF}}]+"
 
 
 def spelled_words(text: str = "text") -> Column:
@@ -76,9 +77,8 @@ class PhraseIndex:
         starts = _found_near(starts, second, self.postings, slop).select(starts.columns)
         starts = checkpoint(starts.distinct())
 
-        in_question = broadcast_if_small(starts.selectExpr("doc_id AS asked").distinct())
-        postings = self.postings.join(in_question, F.expr("doc_id <=> asked"), "semi")
-        found = _found_near(starts, terms, postings, slop)
+        in_question = IdSet.of(starts, "doc_id").probably_inside(self.postings)
+        found = _found_near(starts, terms, in_question, slop)
         nearest = F.min_by("position", F.expr("2 * abs(shift) + int(shift > 0)")).alias("position")
         words = found.groupBy(*starts.columns, "length", "offset").agg(nearest)
         matches = words.groupBy(*starts.columns, "length").agg(
