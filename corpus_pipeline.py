@@ -17,7 +17,7 @@ from epitally.llm.jaccard_join import near_duplicate_groups
 from epitally.llm.language import LanguageModel, identify_languages
 from epitally.llm.phrase_index import PhraseIndex
 from epitally.llm.queries import default_tokenizer, read_corpus_table
-from epitally.operators.joins import broadcast_if_small
+from epitally.operators.id_sets import IdSet
 from epitally.storage.folders import output_folder, stored
 
 # A text in two languages reaches this; one in no known language, or in scraps of many, does not.
@@ -47,7 +47,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Texts without words, and rows without an id, are in no group and stay.
     """
-    return _without(docs, near_duplicate_groups(docs).where("doc_id != component_id"))
+    copies = near_duplicate_groups(docs).where("doc_id != component_id")
+    return IdSet.of(copies, "doc_id").outside(docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     found = find_contamination(PhraseIndex.build(docs), benchmark)
-    return _without(docs, found.where("size(hit_positions) > 0"))
+    return IdSet.of(found.where("size(hit_positions) > 0"), "doc_id").outside(docs)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,10 +92,5 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     return docs
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    ids = broadcast_if_small(dropped.select("doc_id").distinct()).alias("dropped")
-    return docs.alias("docs").join(ids, F.expr("docs.doc_id <=> dropped.doc_id"), "anti")
-
-
 if __name__ == "__main__":
     main(commands=[run])
