@@ -1,50 +1,36 @@
 """An exact Jaccard self-join on word shingles, and the groups of near duplicates that it links.
 
 Texts with equal sets are joined once, through their least id. PartEnum signatures tell which of
-the distinct sets may be similar (``signature_groups``). Those are compared exactly, without ever
-listing the pairs of a group:
-
-1. Every candidate follows the most central set that it shares a signature with, its *hub*. If only
-   the groups are wanted, it is compared with the hub first. The sets that pass are *settled*: they
-   are connected, and need not meet each other. For plain near copies that is all the work.
-2. The settled followers of a hub are one *team*, and the others another. Teams are cut into blocks
-   of bounded size. A set visits the blocks of each larger team that it shares a signature with,
-   and those of its own team unless that is settled.
-
-Texts that share most of their words without being similar must all be compared. That work grows
-with their number times the number of their blocks, and is spread evenly over those blocks.
+the distinct sets may be similar (``signature_groups``). Those are dealt over tasks without listing
+their pairs (``seating``), and compared exactly there (``set_comparison``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain, groupby
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.llm.batches import map_values, slices, whole_text
+from epitally.llm import seating
+from epitally.llm.batches import map_values, whole_text
 from epitally.llm.partenum import PartEnum
-from epitally.llm.shingles import SetBlock, ShingleSets
+from epitally.llm.seating import BLOCK_SHINGLES
+from epitally.llm.set_comparison import SetComparison
+from epitally.llm.shingles import ShingleSets
 from epitally.llm.signature_groups import candidate_groups
 from epitally.operators.components import connected_components
-from epitally.operators.joins import broadcast_if_small, salted_join, shuffle_partitions, stack
+from epitally.operators.id_sets import IdSet
+from epitally.operators.joins import salted_join, stack
 from epitally.storage.folders import checkpoint
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 80
 
-# A block holds about this many shingles, where each set counts for ``_SET_OVERHEAD`` more.
-BLOCK_SHINGLES = 400_000
-_SET_OVERHEAD = 200
-
 _SET_KEY = ["set_id", "set_check"]
-_BLOCK = ["hub", "settled", "piece"]
-_LINK = ["doc_id", "other_id", "n_common", "n_union"]
 
 
 @dataclass(frozen=True)
@@ -73,7 +59,8 @@ def jaccard_join(
 
     A text with too few words is one shingle. A null text, or one without words, has an empty set
     and links with nothing. Rows that share an id are one document, which links through any of its
-    texts. A row without an id joins an equal set, but has no links. An empty table gives no rows.
+    texts. A row without an id joins an equal set, but has no links. Texts of any length are
+    compared whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def identify(batch: pa.Array) -> list[np.ndarray]:
@@ -92,15 +79,16 @@ def jaccard_join(
 
     scheme = PartEnum(min_percent)
     groups = checkpoint(candidate_groups(texts.dropna(), sets, shingle_words, scheme))
-    followers = checkpoint(_followers(groups, sets))
-    texts = checkpoint(texts.join(broadcast_if_small(followers.select("doc_id")), "doc_id", "semi"))
-    verifier = _Verifier(shingle_words, min_percent, every_link)
+    followers = seating.follow_hubs(groups, sets, min_percent)
+    texts = checkpoint(IdSet.of(followers, "doc_id").inside(texts))
 
-    links, settled = [], followers.withColumn("settled", F.lit(False))
+    comparison, links = SetComparison(shingle_words, min_percent, every_link), []
     if not every_link:
-        links.append(checkpoint(verifier.compare(_meet_hubs(followers), texts)))
-        settled = _with_settled(followers, links[0])
-    links.append(verifier.compare(_meet_teams(settled, groups, block_shingles), texts))
+        links.append(checkpoint(comparison.links(texts, seating.seats_at_hubs(followers))))
+        followers = seating.settle(followers, links[0])
+    own_shingles = partial(comparison.own_shingles, texts)
+    followers = seating.set_apart(followers, own_shingles, block_shingles)
+    links.append(comparison.links(texts, seating.seats_in_teams(followers, groups, block_shingles)))
     return JaccardJoin(members, stack(links))
 
 
@@ -118,125 +106,8 @@ def near_duplicate_groups(
     join = jaccard_join(docs, shingle_words, min_percent, False, block_shingles)
     edges = join.links.selectExpr("doc_id AS vertex", "other_id AS other")
     components = connected_components(edges).toDF("representative", "component")
-    members = salted_join(checkpoint(join.members), components, ["representative"], "doc_id", "left")
+    members = checkpoint(join.members)
+    members = salted_join(members, components, ["representative"], "doc_id", "left")
     return members.selectExpr(
         "doc_id", "n_shingles", "coalesce(component, representative) AS component_id"
     )
-
-
-def _followers(groups: DataFrame, sets: DataFrame) -> DataFrame:
-    """The ``hub`` and ``weight`` of each document that shares a group with another."""
-    central = F.max(F.expr("struct(centrality, doc_id)")).alias("central")
-    hubs = groups.groupBy("group").agg(central, F.count("*").alias("holders"))
-    hubs = checkpoint(hubs.where("holders > 1")).hint("merge")
-    chosen = groups.join(hubs, "group").groupBy("doc_id").agg(F.max("central").doc_id.alias("hub"))
-    weights = sets.groupBy("doc_id").agg(F.sum(F.col("n_shingles") + _SET_OVERHEAD).alias("weight"))
-    return chosen.join(weights.hint("merge"), "doc_id")
-
-
-def _meet_hubs(followers: DataFrame) -> DataFrame:
-    """Seats at which each follower visits a copy of its hub."""
-    piece = F.pmod(F.xxhash64("doc_id"), shuffle_partitions(followers))
-    visitors = followers.where("doc_id != hub").select(
-        "hub", F.lit(True).alias("settled"), piece.alias("piece"), "doc_id"
-    )
-    hosts = visitors.selectExpr(*_BLOCK, "hub AS doc_id", "false AS visiting").distinct()
-    return hosts.unionByName(visitors.withColumn("visiting", F.lit(True)))
-
-
-def _with_settled(followers: DataFrame, links: DataFrame) -> DataFrame:
-    """Mark the followers that are their hub or are linked to it."""
-    paired = followers.selectExpr("*", "least(doc_id, hub) AS one", "greatest(doc_id, hub) AS two")
-    linked = links.selectExpr("doc_id AS one", "other_id AS two", "true AS linked").distinct()
-    return paired.join(linked.hint("merge"), ["one", "two"], "left").selectExpr(
-        "doc_id", "hub", "weight", "coalesce(linked, doc_id = hub) AS settled"
-    )
-
-
-def _meet_teams(followers: DataFrame, groups: DataFrame, block_shingles: int) -> DataFrame:
-    """Seats at which any two sets meet that share a group and are not settled with one hub."""
-    followers = checkpoint(followers)
-    teams = checkpoint(followers.groupBy("hub", "settled").agg(F.sum("weight").alias("size")))
-    placed = followers.join(teams.hint("merge"), ["hub", "settled"]).selectExpr(
-        "doc_id",
-        f"ceil(size / {block_shingles:d}) AS pieces",
-        "struct(size, hub, settled, pieces) AS team",
-        "pmod(xxhash64(doc_id), pieces) AS home",
-    )
-    placed = checkpoint(placed.drop("pieces"))
-    held = checkpoint(groups.select("group", "doc_id").join(placed.hint("merge"), "doc_id"))
-    hosts = checkpoint(held.selectExpr("group", "team AS host").distinct()).hint("merge")
-    calls = held.join(hosts, "group").where("host > team OR host = team AND NOT team.settled")
-    calls = calls.select("doc_id", "home", "team", "host").distinct()
-    visits = calls.selectExpr(
-        "host.hub",
-        "host.settled",
-        "explode(sequence(if(host = team, home, 0), host.pieces - 1)) AS piece",
-        "doc_id",
-        "if(host = team, home, -1) AS home",
-    )
-    visits = checkpoint(visits)
-    due = checkpoint(visits.select(*_BLOCK).distinct()).hint("merge")
-    residents = placed.selectExpr("team.hub", "team.settled", "home AS piece", "doc_id")
-    residents = residents.join(due, _BLOCK, "semi").withColumn("visiting", F.lit(False))
-    visitors = visits.where("piece != home").selectExpr(*_BLOCK, "doc_id", "true AS visiting")
-    return residents.unionByName(visitors)
-
-
-class _Seat(NamedTuple):
-    hub: int
-    settled: bool
-    piece: int
-    visiting: bool
-    doc_id: int
-    shingles: np.ndarray
-
-
-@dataclass(frozen=True)
-class _Verifier:
-    """Compares sets exactly. A task holds one block at a time, and its visitors stream past."""
-
-    width: int
-    percent: int
-    every_link: bool
-
-    def compare(self, seats: DataFrame, texts: DataFrame) -> DataFrame:
-        """The links between the documents that are seated at each block."""
-        order = [*_BLOCK, "visiting", "doc_id"]
-        seated = seats.join(texts.hint("merge"), "doc_id").select(*order, "text")
-        seated = seated.repartition(*_BLOCK).sortWithinPartitions(*order)
-        return seated.mapInArrow(self._compare_blocks, ", ".join(f"{name} long" for name in _LINK))
-
-    def _compare_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = groupby(self._seats(batches), key=lambda seat: seat[: len(_BLOCK)])
-        links = chain.from_iterable(self._links(seats) for _, seats in blocks)
-        for some in batched(links, 10_000):
-            yield pa.record_batch(list(np.array(some, np.int64).T.copy()), _LINK)
-
-    def _seats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
-        for batch in slices(batches):
-            columns = (column.to_pylist() for column in batch.columns[:-1])
-            yield from map(_Seat, *columns, ShingleSets.of(batch["text"], self.width))
-
-    def _links(self, seats: Iterable[_Seat]) -> Iterator[tuple[int, int, int, int]]:
-        """The links at one block, whose residents come before its visitors."""
-        for visiting, some in groupby(seats, key=lambda seat: seat.visiting):
-            if not visiting:
-                some = list(some)
-                block = SetBlock([seat.shingles for seat in some])
-                ids = np.array([seat.doc_id for seat in some])
-                # Residents with one label are known to be connected.
-                labels = np.zeros_like(ids) if some[0].settled else ids.copy()
-                if some[0].settled:
-                    continue
-            for own, seat in enumerate(some):
-                common = block.overlaps(seat.shingles)
-                union = block.sizes + len(seat.shingles) - common
-                is_new = visiting or (ids > seat.doc_id) & (labels != labels[own])
-                similar = np.flatnonzero(is_new & (100 * common >= self.percent * union))
-                if len(similar) and not self.every_link:
-                    joined, firsts = np.unique(labels[similar], return_index=True)
-                    labels[np.isin(labels, joined)] = joined[0] if visiting else labels[own]
-                    similar = similar[firsts]
-                for other in similar:
-                    yield *sorted([seat.doc_id, ids[other]]), common[other], union[other]

@@ -1,4 +1,4 @@
-"""The first half of the Jaccard join: which texts share a PartEnum signature.
+"""The first part of the Jaccard join: which texts share a PartEnum signature.
 
 There is about one signature for every two words, and nearly all occur once. So they cross the
 shuffle packed into arrays, and only those with several holders ever become rows. Signatures with
@@ -36,7 +36,7 @@ _SHARED = "set_id long, band long, spare long, group long, weight long"
 
 
 def candidate_groups(texts: DataFrame, sets: DataFrame, width: int, scheme: PartEnum) -> DataFrame:
-    """Rows of ``group``, ``doc_id`` and ``centrality``. Any two similar sets share a group.
+    """Rows of ``group``, ``doc_id``, ``n_shingles`` and ``centrality``. Similar sets share a group.
 
     ``texts`` has ``doc_id`` and ``text``. ``sets`` has a row per distinct set: its ``set_id``, its
     ``n_shingles`` and the ``doc_id`` that stands for it. A set's centrality counts the holders of
@@ -54,7 +54,8 @@ def candidate_groups(texts: DataFrame, sets: DataFrame, width: int, scheme: Part
     merged = shared.groupBy("set_id", "band", "spare", "group").agg(
         F.greatest(F.sum("weight"), F.lit(1)).alias("weight")
     )
-    members = checkpoint(merged.join(sets.select("set_id", "doc_id").hint("merge"), "set_id"))
+    named = sets.select("set_id", "doc_id", "n_shingles")
+    members = checkpoint(merged.join(named.hint("merge"), "set_id"))
     holders = checkpoint(members.groupBy("group").agg(F.count("*").alias("holders")))
 
     own = Window.partitionBy("doc_id", "set_id", "band")
@@ -64,7 +65,8 @@ def candidate_groups(texts: DataFrame, sets: DataFrame, width: int, scheme: Part
         F.sum("weight").over(commonest_first).alias("spent"),
         F.sum(F.col("weight") * F.col("holders")).over(own).alias("centrality"),
     )
-    return ranked.where("spent > spare AND holders > 1").select("group", "doc_id", "centrality")
+    needed = ranked.where("spent > spare AND holders > 1")
+    return needed.select("group", "doc_id", "n_shingles", "centrality")
 
 
 def _crowded_signatures(texts: DataFrame, width: int, scheme: PartEnum) -> np.ndarray:

@@ -7,11 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from epitally.llm import jaccard_join as join_module
-from epitally.llm import signature_groups
+from epitally.llm import seating, signature_groups
 from epitally.llm.arrays import offsets_of
 from epitally.llm.jaccard_join import jaccard_join, near_duplicate_groups
 from epitally.llm.partenum import PartEnum
+from epitally.llm.set_comparison import SetComparison
 from epitally.llm.shingles import ShingleSets
 from tests.compare import rows
 from tests.llm.texts import documents, prose
@@ -26,7 +26,7 @@ def edited(random: Random, words: list[str], edits: int) -> list[str]:
 
 
 def varied_texts() -> list[str]:
-    """Families of all lengths around the threshold, a large one, a chain, and shared boilerplate."""
+    """Families of all lengths around the threshold, a large one, a chain, and boilerplate."""
     random, texts = Random(13), []
     for length in [1, 2, 5, 9, 14, 23, 37, 60, 95, 150, 400]:
         words = prose(random, length)
@@ -41,7 +41,10 @@ def varied_texts() -> list[str]:
 
 def all_links(texts: list[str], width: int, percent: int) -> list[tuple[int, int, int, int]]:
     words = [text.split() for text in texts]
-    sets = [{tuple(w[at : at + width]) for at in range(max(len(w) - width + 1, bool(w)))} for w in words]
+    sets = [
+        {tuple(run[at : at + width]) for at in range(max(len(run) - width + 1, bool(run)))}
+        for run in words
+    ]
     pairs = combinations(enumerate(sets), 2)
     sized = ((one, other, len(a & b), len(a | b)) for (one, a), (other, b) in pairs)
     return [link for link in sized if link[2] and 100 * link[2] >= percent * link[3]]
@@ -54,7 +57,8 @@ def test_sets_at_the_threshold_share_more_signatures_than_they_may_give_up(perce
         hashes = np.sort(random.integers(2**64, size=union, dtype=np.uint64))
         # Evenly spaced differences spoil the most groups.
         differences = np.linspace(0, union - 1, union * (100 - percent) // 100).astype(int)
-        sides = np.split(random.permutation(differences), [random.choice([0, len(differences) // 2])])
+        cut = random.choice([0, len(differences) // 2])
+        sides = np.split(random.permutation(differences), [cut])
         sets = [np.delete(hashes, side) for side in sides]
         signed = scheme.sign(ShingleSets(np.concatenate(sets), offsets_of(list(map(len, sets)))))
         shared = np.intersect1d(*(signed.values[signed.owners == owner] for owner in (0, 1)))
@@ -70,7 +74,8 @@ def test_unrelated_texts_share_no_signature():
     assert len(values) - len(np.unique(values)) <= 10
 
 
-def test_every_link_between_different_sets(spark):
+def test_every_link_between_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(seating, "VISITORS_PER_LANE", 30)
     texts = varied_texts()
     links = all_links(texts, 3, 80)
     least = {other: one for one, other, common, union in reversed(links) if common == union}
@@ -91,24 +96,21 @@ def test_groups_are_the_components_of_all_links(spark, monkeypatch, crowd_sampli
     assert rows(found, "doc_id", "component_id") == list(enumerate(labels))
 
 
-def test_each_of_many_near_copies_is_compared_once(spark, monkeypatch):
-    visits = []
-    words = " ".join(prose(Random(16), 150))
-
-    def count_visits(meet):
-        def counted(*arguments):
-            seats = meet(*arguments)
-            visits.append(seats.count())
-            return seats
+def test_many_near_copies_and_pages_of_one_template_take_one_seat_each(spark, monkeypatch):
+    taken, links = [], SetComparison.links
 
-        return counted
+    def counting_links(comparison, texts, seats):
+        taken.append(seats.count())
+        return links(comparison, texts, seats)
 
-    for name in ("_meet_hubs", "_meet_teams"):
-        monkeypatch.setattr(join_module, name, count_visits(getattr(join_module, name)))
-    docs = documents(spark, [f"{words} {number}" for number in range(2000)])
+    monkeypatch.setattr(SetComparison, "links", counting_links)
+    random = Random(16)
+    template = prose(random, 150)
+    endings = [prose(random, 3 if number < 1000 else 45) for number in range(2000)]
+    docs = documents(spark, [" ".join(template + ending) for ending in endings])
     found = near_duplicate_groups(docs, block_shingles=10_000)
-    assert set(rows(found, "component_id")) == {(0,)}
-    assert sum(visits) < 2100
+    assert rows(found, "component_id") == [(0 if key < 1000 else key,) for key in range(2000)]
+    assert sum(taken) < 2100
 
 
 def test_odd_rows(spark):
