@@ -33,7 +33,10 @@ def connected_components(
 
     links = _downward(edges.select(*scope, "vertex", "other").dropna(), scope, "vertex", "other")
     while True:
-        links = stored(links.distinct().mapInPandas(merge_nearby, links.schema), "links")
+        links = stored(links, "links")
+        # The fuller a task is, the more it can merge.
+        packed = links.coalesce(links.count() // links_per_merge + 1)
+        links = checkpoint(packed.mapInPandas(merge_nearby, links.schema))
         # Stored first, the minima reach the joins by a plain shuffle, which Spark splits if skewed.
         least = checkpoint(links.groupBy(*scope, "vertex").agg(F.min("parent"))).hint("merge")
         lifted = checkpoint(
@@ -43,9 +46,8 @@ def connected_components(
         )
         if lifted.where("parent != least OR above IS NOT NULL").isEmpty():
             return links.withColumnRenamed("parent", "component")
-        links = _downward(
-            lifted, scope, "if(parent = least, vertex, least)", "coalesce(above, parent)"
-        )
+        ends = ("if(parent = least, vertex, least)", "coalesce(above, parent)")
+        links = _downward(lifted, scope, *ends).distinct()
 
 
 def _downward(rows: DataFrame, scope: Sequence[str], one: str, other: str) -> DataFrame:
