@@ -12,6 +12,7 @@ any identifier at all. That keeps "the" from becoming a pattern, however many se
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -34,8 +35,10 @@ MIN_CONFIDENCE = 0.5
 # A pattern must have been seen with this many different known identifiers.
 MIN_SUPPORT = 3
 
-# Tasks count only the phrases whose hash falls into a marked one of this many slots.
+# Tasks count only the phrases whose hash falls into a marked one of this many slots, and hold
+# about this many counts before they pass them on.
 _FILTER_SLOTS = 1 << 22
+_HELD_COUNTS = 500_000
 
 # With this seed, Python's hash of an identifier equals Spark's ``xxhash64``.
 _SPARK_SEED = 42
@@ -137,13 +140,23 @@ def _phrase_counts(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """The ``occurrences`` in the whole corpus of the patterns' phrases, and of a few others."""
     slots = patterns.select(F.pmod("phrase", _FILTER_SLOTS)).distinct().toArrow()[0].to_numpy()
 
+    def drained(totals: Counter[int]) -> pa.RecordBatch:
+        columns = [np.fromiter(values, np.int64) for values in (totals.keys(), totals.values())]
+        totals.clear()
+        return pa.record_batch(columns, ["phrase", "count"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marked = np.zeros(_FILTER_SLOTS, bool)
         marked[slots] = True
+        totals = Counter()
         for batch in slices(batches):
             phrases = np.concatenate(_phrases(Words.of(batch["text"].to_pylist())))
             wanted = phrases[marked[phrases & (_FILTER_SLOTS - 1)]]
-            yield pa.record_batch(list(np.unique(wanted, return_counts=True)), ["phrase", "count"])
+            distinct, counts = np.unique(wanted, return_counts=True)
+            totals.update(dict(zip(distinct.tolist(), counts.tolist())))
+            if len(totals) > _HELD_COUNTS:
+                yield drained(totals)
+        yield drained(totals)
 
     counted = docs.select(whole_text().alias("text")).mapInArrow(count, "phrase long, count long")
     return counted.groupBy("phrase").agg(F.sum("count").alias("occurrences")).hint("merge")
