@@ -74,12 +74,12 @@ def _stars(links: pd.DataFrame, scope: Sequence[str]) -> pd.DataFrame:
     ends = pd.concat([links[names], links[[*scope, "parent"]].set_axis(names, axis=1)])
     numbers = ends.groupby(names, sort=True).ngroup().to_numpy()
     vertices = ends.iloc[np.unique(numbers, return_index=True)[1]]
-    roots = _least_reachable(*np.split(numbers, 2), len(vertices))
+    roots = least_reachable(*np.split(numbers, 2), len(vertices))
     stars = vertices.assign(parent=vertices["vertex"].to_numpy()[roots])
     return stars[roots != np.arange(len(roots))]
 
 
-def _least_reachable(ones: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
+def least_reachable(ones: np.ndarray, others: np.ndarray, count: int) -> np.ndarray:
     """For vertices numbered from 0, the least number that each is connected to."""
     roots = np.arange(count)
     while (ones != others).any():
