@@ -8,9 +8,12 @@ COMMANDS = (
     queries.language_predictions,
     queries.exact_duplicates,
     queries.near_duplicates,
+    queries.embedding_duplicates,
     queries.contamination_report,
     queries.personal_data_report,
     queries.toxicity_scores,
+    queries.spelling_variants,
+    queries.collocations,
     queries.token_count_report,
     queries.token_digests,
 )

@@ -1,8 +1,9 @@
 """Each operator applied to the stored tables, as a function of ``(spark, data_dir)``.
 
 ``data_dir`` holds ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html), ``labels``
-(doc_id, toxic) and ``benchmark`` (item_id, text), each as ``<name>.parquet``. The reports carry
-digests of bulky results, so that two runs can be compared cheaply.
+(doc_id, toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding), each as
+``<name>.parquet``. The reports carry digests of bulky results, so that two runs can be compared
+cheaply.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.llm.bpe import round_trip
+from epitally.llm.collocations import PHRASES_PER_LANGUAGE, score_phrases, top_phrases
 from epitally.llm.decontamination import find_contamination
+from epitally.llm.embedding_dedup import group_embeddings
 from epitally.llm.exact_dedup import mark_repeats
 from epitally.llm.identifiers import KINDS
 from epitally.llm.jaccard_join import near_duplicate_groups
@@ -21,6 +24,8 @@ from epitally.llm.language import LanguageModel, identify_languages
 from epitally.llm.main_text import extract_main_text
 from epitally.llm.personal_data import DISCOVERED, find_personal_data
 from epitally.llm.phrase_index import PhraseIndex
+from epitally.llm.projection_trees import Forest
+from epitally.llm.spelling_variants import group_variants, word_occurrences
 from epitally.llm.token_counts import count_tokens
 from epitally.llm.toxicity import ToxicityModel, score_toxicity
 
@@ -147,5 +152,22 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, shingle_words=4, min_percent=85)
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every recurring word with the more frequent spelling, one edit away, that it stands for."""
+    return group_variants(word_occurrences(read_corpus_table(spark, data_dir)))
+
+
+def collocations(
+    spark: SparkSession, data_dir: str, per_language: int = PHRASES_PER_LANGUAGE
+) -> DataFrame:
+    """The phrases of two to four words that hold together most firmly in each language."""
+    return top_phrases(score_phrases(read_corpus_table(spark, data_dir)), per_language)
+
+
+def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float = 0.95) -> DataFrame:
+    """Every embedding's number of near duplicates and its group, of which one stays."""
+    return group_embeddings(read_corpus_table(spark, data_dir, "embeddings"), Forest(min_cosine))
+
+
 def _list_digest(texts: Column, separator: str) -> Column:
     return F.sha2(F.array_join(texts, separator), 256)

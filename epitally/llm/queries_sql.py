@@ -58,3 +58,81 @@ reach AS (
     UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
 SELECT doc_id, n_shingles, min(reached) AS component_id
 FROM sizes JOIN reach USING (doc_id) GROUP BY ALL"""
+
+WORD_OCCURRENCES_SQL = f"""
+SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) AS word FROM documents"""
+
+# Over a table ``occurrences``. Near words are equal once a position is deleted from one or both.
+VARIANT_GROUPS_SQL = """
+WITH RECURSIVE words AS (
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING n >= 3),
+deletions AS (
+    SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
+    FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM words)),
+near AS (
+    SELECT a.word, b.word AS other
+    FROM deletions a JOIN deletions b USING (place, rest) WHERE a.word != b.word
+    UNION SELECT word, rest FROM deletions
+    UNION SELECT rest, word FROM deletions),
+best AS (
+    SELECT near.word, count(*) AS n_near, max(n) AS best_n,
+        first(other ORDER BY n DESC, other) AS best
+    FROM near JOIN words ON other = words.word GROUP BY ALL),
+forms AS (
+    SELECT word, if(best_n >= 2 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+        if(best_n >= 2 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)),
+roots AS (
+    SELECT word, word AS root FROM forms WHERE form IS NULL
+    UNION ALL SELECT forms.word, root FROM forms JOIN roots ON form = roots.word)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)"""
+
+SPELLING_VARIANTS_SQL = f"WITH occurrences AS ({WORD_OCCURRENCES_SQL}) FROM ({VARIANT_GROUPS_SQL})"
+
+COLLOCATIONS_SQL = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+              unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang),
+runs AS (
+    SELECT lang,
+        unnest([words[i:i + size - 1] FOR i IN generate_series(1, len(words) - size + 1)]) AS run
+    FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces)),
+frequent AS (SELECT lang, run, count(*) AS f FROM runs GROUP BY ALL HAVING f >= 30),
+inner_runs AS (
+    SELECT lang, f AS longer,
+        unnest([run[i:i + size - 1] FOR i IN generate_series(1, len(run) - size + 1)]) AS run
+    FROM (SELECT *, unnest(range(2, len(run))) AS size FROM frequent)),
+absorbed AS (
+    SELECT lang, run FROM frequent JOIN inner_runs USING (lang, run) WHERE 100 * longer >= 80 * f),
+cuts AS (
+    SELECT *, unnest(range(1, len(run))) AS k FROM frequent ANTI JOIN absorbed USING (lang, run)),
+weakest AS (
+    SELECT cuts.lang, array_to_string(cuts.run, ' ') AS phrase, cuts.f AS a, head.f AS l,
+        tail.f AS r, (2000000 * a::HUGEINT // (l + r))::BIGINT AS score
+    FROM cuts
+    JOIN frequent head ON head.lang = cuts.lang AND head.run = cuts.run[:k]
+    JOIN frequent tail ON tail.lang = cuts.lang AND tail.run = cuts.run[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.run ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM weakest JOIN totals USING (lang) QUALIFY rank <= 2000"""
+
+# Compares all pairs, so it lists the links that the forest misses too.
+EMBEDDING_DUPLICATES_SQL = """
+WITH RECURSIVE sound AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+        AND len([x FOR x IN embedding IF x != 0]) > 0),
+links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other
+    FROM sound a JOIN sound b ON len(a.vector) = len(b.vector) AND a.vec_id != b.vec_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.95),
+reach AS (
+    SELECT vec_id, vec_id AS reached FROM embeddings
+    UNION SELECT vec_id, other FROM reach JOIN links ON reached = one)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+    min(reached) AS component_id, vec_id = component_id AS kept
+FROM reach GROUP BY vec_id"""

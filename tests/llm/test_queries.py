@@ -14,6 +14,9 @@ STATEMENTS = {
     queries.exact_duplicates: queries_sql.EXACT_DUPLICATES_SQL,
     queries.contamination_report: queries_sql.CONTAMINATION_SQL,
     queries.near_duplicates: queries_sql.NEAR_DUPLICATES_SQL,
+    queries.spelling_variants: queries_sql.SPELLING_VARIANTS_SQL,
+    queries.collocations: queries_sql.COLLOCATIONS_SQL,
+    queries.embedding_duplicates: queries_sql.EMBEDDING_DUPLICATES_SQL,
 }
 
 
