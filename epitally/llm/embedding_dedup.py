@@ -140,9 +140,9 @@ def _descend(starts: DataFrame, forest: Forest) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _COMPONENTS_PER_SLICE):
-            owners = batch.select(["serial", "vector"]).take(pc.list_parent_indices(batch["starts"]))
+            owners = batch.drop_columns("starts").take(pc.list_parent_indices(batch["starts"]))
             node, levels, depth, before = batch["starts"].flatten().flatten()
-            carried = pa.record_batch({"serial": owners["serial"], "depth": depth, "before": before})
+            carried = pa.record_batch(dict(serial=owners["serial"], depth=depth, before=before))
             for rows, nodes in forest.descend(owners["vector"], node.to_numpy(), levels.to_numpy()):
                 yield carried.take(rows).append_column("node", pa.array(nodes))
 

@@ -27,8 +27,8 @@ class Forest:
     """The shape of a forest that finds the pairs with a cosine of at least ``min_cosine``.
 
     ``recall`` is the chance, aimed at, that a pair right at the threshold shares a leaf; closer
-    pairs fare better. ``spill`` is how far from a plane a vector still goes both ways, as a share of
-    the distance between such a pair. A node with more than ``leaf_size`` vectors is split.
+    pairs fare better. ``spill`` is how far from a plane a vector still goes both ways, as a share
+    of the distance between such a pair. A node with more than ``leaf_size`` vectors is split.
     """
 
     min_cosine: float = 0.95

@@ -65,7 +65,7 @@ SELECT doc_id, unnest(regexp_extract_all({_LOWERED}, '[a-zÀ-ÿ]+')) AS word FRO
 # Over a table ``occurrences``. Near words are equal once a position is deleted from one or both.
 VARIANT_GROUPS_SQL = """
 WITH RECURSIVE words AS (
-    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY word HAVING n >= 3),
+    SELECT word, count(*) AS n FROM occurrences WHERE length(word) >= 5 GROUP BY 1 HAVING n >= 3),
 deletions AS (
     SELECT word, place, word[:place - 1] || word[place + 1:] AS rest
     FROM (SELECT word, unnest(generate_series(1, length(word))) AS place FROM words)),

@@ -73,7 +73,8 @@ def test_groups_equal_a_plain_reading(spark):
     random = Random(2)
     counts = Counter()
     for _ in range(300):
-        counts["".join(random.choices("aö", k=random.randint(4, 8)))] = int(2 ** random.uniform(0, 8))
+        word = "".join(random.choices("aö", k=random.randint(4, 8)))
+        counts[word] = int(2 ** random.uniform(0, 8))
     texts = [" ".join([word] * n) for word, n in counts.items()]
     expected = plain_groups(counts)
     assert any(form != root for _, form, root, *_ in expected if form)
