@@ -190,7 +190,7 @@ def state_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         read_cells(spark, data_dir, sources)
         .where(f"name = 'count' OR NOT {totals}")
         .groupBy("state", "feed", "date")
-        .agg(F.sum(to_count("value")).alias("amount"))
+        .agg(F.try_sum(to_count("value")).alias("amount"))
     )
     days = feed_sums.groupBy("state", F.expr(f"CASE {measures} END AS measure"), "date").agg(
         F.expr(f"bool_or({totals}) AS has_total"),

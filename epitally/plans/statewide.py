@@ -148,7 +148,7 @@ def _with_cases(days: DataFrame) -> DataFrame:
 
 
 def _with_deaths(days: DataFrame) -> DataFrame:
-    totals = days.withColumn("deaths", F.expr("confirmed + coalesce(probable, 0)"))
+    totals = days.withColumn("deaths", F.expr("try_add(confirmed, coalesce(probable, 0))"))
     return _with_changes(totals, "deaths", "has_confirmed")
 
 

@@ -51,8 +51,8 @@ def recent_and_prior(
         "*", f"datediff(last_date, date) div {days:d} AS span"
     )
     sums = spans.groupBy(*place).agg(
-        F.expr("sum(new_cases) FILTER (WHERE span = 0) AS recent_cases"),
-        F.expr("sum(new_cases) FILTER (WHERE span = 1) AS prior_cases"),
+        F.expr("try_sum(new_cases) FILTER (WHERE span = 0) AS recent_cases"),
+        F.expr("try_sum(new_cases) FILTER (WHERE span = 1) AS prior_cases"),
     )
     return sums.selectExpr(
         "*",
@@ -139,7 +139,7 @@ def high_incidence_spells(
         "start_date": "min(date)",
         "end_date": "max(date)",
         "days": "int(count(*))",
-        "new_cases": "sum(new_cases)",
+        "new_cases": "try_sum(new_cases)",
         "peak_rate": "max(new_cases_100k_avg)",
         "peak_date": "min_by(date, struct(-week_cases, date))",
         "ongoing": "bool_or(is_last)",
@@ -158,7 +158,7 @@ def cumulative_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
             F.expr("max(date) AS date"),
             F.expr("max_by(cases, date) AS cases"),
             F.expr("max_by(deaths, date) FILTER (WHERE deaths IS NOT NULL) AS deaths"),
-            F.expr("sum(new_tests) AS tests"),
+            F.expr("try_sum(new_tests) AS tests"),
         )
     )
     places = _both_levels(counties, history_days(read_histories(spark, data_dir), last_days=1))
@@ -176,7 +176,7 @@ def county_weekly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*COUNTY, "population", week_start("date").alias("week"))
         .agg(
             F.expr("int(count(*)) AS days"),
-            *[F.expr(f"sum({name}) AS {name}") for name in sums],
+            *[F.expr(f"try_sum({name}) AS {name}") for name in sums],
             F.expr("avg(icu_percent_occupied) AS icu_percent_occupied"),
         )
     )

@@ -169,3 +169,10 @@ def test_absurd_counts_spoil_only_their_own_figures(spark, tables):
     found = county.county_cases(spark, tables(page("cases_by_county", cells)))
     last_day = found.where("date = DATE '2020-03-24'")
     assert rows(last_day, "county", "new_cases_avg") == [("north", None), ("south_end", 1.0)]
+
+
+def test_absurd_death_counts_give_null_for_their_day_alone(spark, tables):
+    confirmed = page("confirmed_deaths_statewide", days(count=[9e18, 5]), page_offset=11)
+    probable = page("probable_deaths_statewide", days(count=[9e18, 1]))
+    found = statewide.state_deaths(spark, tables(confirmed, probable))
+    assert rows(found, "deaths") == [(None,), (6,)]
