@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.functions.dates import utc_day, week_start
-from epitally.operators.series import along, run_number
 from epitally.plans.facilities import REPORT_ORDER
+from epitally.plans.outbreaks import outbreaks
 from epitally.sources.tables import SCHEMAS, stream_table
 from epitally.storage.folders import output_folder
 from epitally.storage.keyed import KeyedTable
 from epitally.streaming.runner import Flow, Pace, run_flows
 
 LATE_AFTER_DAYS = 7
-QUIET_DAYS = 14
 
 _LATEST_SCHEMA = """
     facility_id bigint, report_id bigint, facility string, state string, fips string,
@@ -118,22 +117,5 @@ def stream_facility_outbreaks(
     return table.read()
 
 
-def outbreaks(days: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
-    """Group one row per facility and report date into runs no more than ``quiet_days`` apart."""
-    run = run_number("report_date", along("facility_id", order="report_date"), quiet_days)
-    return (
-        days.withColumn("outbreak", run)
-        .groupBy("facility_id", "outbreak")
-        .agg(
-            F.expr("min(report_date) AS start_date"),
-            F.expr("max(report_date) AS end_date"),
-            F.expr("int(count(*)) AS report_days"),
-            F.expr("max(cases) AS peak_cases"),
-            F.expr("max(deaths) AS peak_deaths"),
-        )
-        .drop("outbreak")
-    )
-
-
 def _reports(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:
     return stream_table(spark, data_dir, "facility_reports", pace.files_per_batch)

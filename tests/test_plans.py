@@ -21,10 +21,7 @@ from epitally.plans import (
 )
 from tests.compare import rows
 from tests.inputs import NOON, arrow_table, days, hospital, page, write_tables
-
-
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
+from tests.measure import plan_of
 
 
 def shuffle_keys(frame) -> list[str]:
