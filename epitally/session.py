@@ -15,6 +15,8 @@ WORKLOAD_DEFAULTS = {
     "spark.sql.parquet.columnarReaderBatchSize": "256",
     # A table split by feed is written without sorting its rows first.
     "spark.sql.maxConcurrentOutputFileWriters": "20",
+    # Stored series are sorted within their buckets, so a join need not sort them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A sketch for every day of a few years fits in memory; the usual 128 would force a sort.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Loading ICU's case tables costs every executor seconds; the JVM's own are enough.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Object stores show a file only once it is whole, but cannot rename it in one step.
+_OBJECT_STORES = ("s3", "s3a", "gs", "oss")
+
 log = logging.getLogger(__name__)
 
 
@@ -62,6 +66,12 @@ def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     return folder
 
 
+def absolute(spark: SparkSession, location: str) -> str:
+    """``location`` with its file system and from the root."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at ``location``."""
     file_system, path = _locate(spark, location)
@@ -93,6 +103,32 @@ def touch(spark: SparkSession, file: str) -> None:
     file_system.create(path, False).close()
 
 
+def read_text(spark: SparkSession, file: str) -> str | None:
+    """The content of a small UTF-8 file; None if there is no such file."""
+    file_system, path = _locate(spark, file)
+    if not file_system.exists(path):
+        return None
+    with closing(file_system.open(path)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def replace_text(spark: SparkSession, file: str, text: str) -> None:
+    """Write a small file in one step: a reader gets all of the old content or all of the new."""
+    file_system, path = _locate(spark, file)
+    scheme, hadoop = file_system.getUri().getScheme(), spark._jvm.org.apache.hadoop.fs
+    if scheme == "file":
+        # A checksum file beside it could not be switched in the same step.
+        file_system = file_system.getRawFileSystem()
+    draft = path if scheme in _OBJECT_STORES else path.suffix(f".{uuid.uuid4().hex}.draft")
+    with closing(file_system.create(draft, True)) as stream:
+        stream.write(text.encode())
+    if draft is not path and not file_system.rename(draft, path):
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, path, options)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system and path of ``location``."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
