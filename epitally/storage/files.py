@@ -51,6 +51,17 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, schema=schema)
 
 
+def write_parquet(
+    frame: DataFrame,
+    folder: str,
+    split_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
+) -> None:
+    """Replace ``folder`` by the rows of ``frame`` as Parquet."""
+    writer = frame.write.options(**MARK_SUCCESS, **(options or {}))
+    writer.partitionBy(*split_by).parquet(folder, mode="overwrite")
+
+
 def store(
     frame: DataFrame,
     folder: str,
@@ -58,8 +69,7 @@ def store(
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Replace ``folder`` by the rows of ``frame`` as Parquet, and return them as stored."""
-    writer = frame.write.options(**MARK_SUCCESS, **(options or {}))
-    writer.partitionBy(*split_by).parquet(folder, mode="overwrite")
+    write_parquet(frame, folder, split_by, options)
     stored = frame.sparkSession.read.schema(frame.schema).parquet(folder)
     return stored.select(*frame.columns) if split_by else stored
 
