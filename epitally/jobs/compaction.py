@@ -1,8 +1,12 @@
 """Keeping the pages that are still in force apart from the ever-growing rest of the archive.
 
 A page is *live* while it holds a current record, and *history* otherwise. The live tier alone gives
-the same tables as the whole archive. Both tiers are written as one new version, and the archive is
-left as it is, so a stop loses nothing.
+the same tables as the whole archive. A record that was displaced stays so; a run therefore parses
+only the live pages and those archived since the last run.
+
+Each run is one write of a new version: the whole live tier, and the pages that it adds to the
+history. The archive is left as it is, so a stop loses nothing. Of an older version, only the folder
+``tier=live`` may be expired.
 """
 
 from __future__ import annotations
@@ -10,20 +14,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators.filters import drop_copies
-from epitally.operators.joins import broadcast_if_small
+from epitally.operators.filters import drop_copies, matching
+from epitally.operators.joins import broadcast_if_small, stack
 from epitally.sources.cells import current_records
 from epitally.sources.feeds import ALL_FEEDS
 from epitally.sources.pages import PAGE_COLUMNS, PAGE_FILE_OPTIONS
-from epitally.sources.tables import SCHEMAS, read_table
-from epitally.storage.files import store
-from epitally.storage.folders import output_folder
-from epitally.storage.versions import current_version, next_version
+from epitally.sources.tables import SCHEMAS, column_types, read_table
+from epitally.storage.files import write_parquet
+from epitally.storage.folders import exists, output_folder
+from epitally.storage.versions import complete_versions, current_version, next_version
 
 LIVE = "live"
 HISTORY = "history"
 
 _TABLE = "tiered_pages.parquet"
+_STORED_SCHEMA = f"{SCHEMAS['feed_pages']}, current_records bigint"
 
 
 def compact_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -35,7 +40,36 @@ def compact_archive(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def store_tiers(pages: DataFrame, out_dir: str) -> DataFrame:
-    """Write the pages with their ``tier`` and ``current_records``, and return them as stored."""
+    """Take in the new ones of ``pages``; return all with their ``tier`` and ``current_records``."""
+    spark, table = pages.sparkSession, f"{out_dir}/{_TABLE}"
+    if current_version(spark, table) is None:
+        _write_tiers(pages, table)
+    elif not (new := new_pages(pages, out_dir)).isEmpty():
+        _write_tiers(read_tier(spark, out_dir).unionByName(new), table)
+    return stack(
+        _stored_tier(spark, out_dir, tier).withColumn("tier", F.lit(tier))
+        for tier in (LIVE, HISTORY)
+    )
+
+
+def read_tier(spark: SparkSession, compacted_dir: str, tier: str = LIVE) -> DataFrame:
+    """One tier as of the last complete compaction, as an archive. The other is not read."""
+    return _stored_tier(spark, compacted_dir, tier).select(*column_types(SCHEMAS["feed_pages"]))
+
+
+def new_pages(pages: DataFrame, compacted_dir: str) -> DataFrame:
+    """Those of ``pages`` that are in neither tier, however old they are. Only ids are compared."""
+    tiers = (read_tier(pages.sparkSession, compacted_dir, tier) for tier in (LIVE, HISTORY))
+    return pages.transform(matching(pages.select("page_id").join(stack(tiers), "page_id", "anti")))
+
+
+def pages_in_force(pages: DataFrame, compacted_dir: str) -> DataFrame:
+    """All that a refresh needs of an archive: its live tier, and the pages that came after."""
+    live = read_tier(pages.sparkSession, compacted_dir)
+    return live.unionByName(new_pages(pages, compacted_dir))
+
+
+def _write_tiers(pages: DataFrame, table: str) -> None:
     in_force = current_records(pages, ALL_FEEDS).groupBy("page_id").count()
     counted = drop_copies(pages, "page_id").join(broadcast_if_small(in_force), "page_id", "left")
     tiered = counted.selectExpr(
@@ -43,14 +77,13 @@ def store_tiers(pages: DataFrame, out_dir: str) -> DataFrame:
         "coalesce(count, 0) AS current_records",
         f"if(current_records > 0, '{LIVE}', '{HISTORY}') AS tier",
     ).sortWithinPartitions("tier", "feed", "state")
-    folder = next_version(pages.sparkSession, f"{out_dir}/{_TABLE}")
-    return store(tiered, folder, split_by=["tier"], options=PAGE_FILE_OPTIONS)
+    write_parquet(tiered, next_version(pages.sparkSession, table), ["tier"], PAGE_FILE_OPTIONS)
 
 
-def read_tier(spark: SparkSession, compacted_dir: str, tier: str = LIVE) -> DataFrame:
-    """One tier of the last complete compaction, as an archive. The other's files are not read."""
-    folder = current_version(spark, f"{compacted_dir}/{_TABLE}")
-    if folder is None:
+def _stored_tier(spark: SparkSession, compacted_dir: str, tier: str) -> DataFrame:
+    versions = list(complete_versions(spark, f"{compacted_dir}/{_TABLE}"))
+    if not versions:
         raise FileNotFoundError(f"no archive has been compacted completely into {compacted_dir}")
-    tiered = spark.read.schema(f"{SCHEMAS['feed_pages']}, tier string").parquet(folder)
-    return tiered.where(F.col("tier") == tier).drop("tier")
+    folders = [f"{version}/tier={tier}" for version in (versions[:1] if tier == LIVE else versions)]
+    filled = [folder for folder in folders if exists(spark, folder)]
+    return spark.read.schema(_STORED_SCHEMA).parquet(*filled)

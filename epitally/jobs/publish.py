@@ -15,7 +15,7 @@ from epitally.sources.tables import read_table, read_tables
 from epitally.sources.workbooks import unreadable
 from epitally.storage.files import report, write_csv
 from epitally.storage.folders import checkpoint, output_folder
-from epitally.storage.published import TABLES, Publication
+from epitally.storage.published import TABLES, Publication, Release, Version, gathered_by_county
 from epitally.storage.versions import next_version
 
 Builder = Callable[[], DataFrame]
@@ -27,31 +27,34 @@ def publish(name: str, rows: DataFrame, out_dir: str | None, file_format: str) -
     publication = Publication(spark, output_folder(spark, out_dir, name), file_format)
     if file_format == "csv":
         rows = checkpoint(rows)
-    publication.write(name, rows)
-    return rows.select(*TABLES[name].columns) if file_format == "csv" else publication.read(name)
+    release = publication.write(name, rows)
+    return rows.select(*TABLES[name].columns) if file_format == "csv" else release.read(name)
 
 
-def publish_all(publication: Publication, builders: Mapping[str, Builder]) -> None:
-    """Build several tables side by side, and replace each under its name."""
+def publish_all(publication: Publication, builders: Mapping[str, Builder]) -> Release:
+    """Build several tables side by side, and put them in force together or, if one fails, not."""
 
-    def write(name: str) -> None:
-        publication.write(name, builders[name]())
+    def stage(name: str) -> Version:
+        return publication.stage(name, builders[name]())
 
-    run_together(publication.spark, *[partial(write, name) for name in builders])
+    versions = run_together(publication.spark, *[partial(stage, name) for name in builders])
+    return publication.put_in_force(dict(zip(builders, versions)))
 
 
 def publish_county_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Publish the daily county panel of cases, deaths, tests, positivity and occupancy."""
-    return publish("county_daily", county.county_daily(spark, data_dir), out_dir, file_format)
+    rows = gathered_by_county(county.county_daily(spark, data_dir))
+    return publish("county_daily", rows, out_dir, file_format)
 
 
 def publish_zip_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Publish the daily ZIP panel."""
-    return publish("zip_daily", zips.zip_daily(spark, data_dir), out_dir, file_format)
+    rows = zips.zip_panel(gathered_by_county(zips.read_histories(spark, data_dir)))
+    return publish("zip_daily", rows, out_dir, file_format)
 
 
 def publish_state_daily(
@@ -120,13 +123,10 @@ def publish_occupancy(
 ) -> DataFrame:
     """Roll the hospital file up to counties; publish the history and each state's latest week."""
     weekly = checkpoint(occupancy.county_occupancy_weekly(spark, data_dir, states))
-    latest = keep_latest(weekly, "collection_week", ["state"])
+    latest = partial(keep_latest, weekly, "collection_week", ["state"])
     publication = Publication(spark, output_folder(spark, out_dir, "occupancy"), file_format)
-    run_together(
-        spark,
-        lambda: publication.write("county_occupancy_weekly", weekly),
-        lambda: publication.write("county_occupancy_latest", latest),
-    )
+    tables = {"county_occupancy_weekly": lambda: weekly, "county_occupancy_latest": latest}
+    publish_all(publication, tables)
     return weekly
 
 

@@ -20,7 +20,7 @@ from epitally.plans.geography import zip_crosswalk
 from epitally.plans.occupancy import county_occupancy_weekly
 from epitally.sources.tables import read_table
 from epitally.storage.folders import list_names, output_folder, touch
-from epitally.storage.published import TABLES, Publication
+from epitally.storage.published import TABLES, Publication, Release
 
 _LABEL = "attempt-"
 
@@ -48,7 +48,8 @@ def rebuild(
     for stage in lookup_stages if lookups_only else [*lookup_stages, dashboard]:
         missing = [name for name in stage if not published.has(name)]
         run_together(spark, *[partial(build, name, stage[name]) for name in missing])
-    return stack(_describe(published, name) for name in TABLES if published.has(name))
+    release = published.release()
+    return stack(_describe(release, name) for name in TABLES if release.has(name))
 
 
 def rehearse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -73,11 +74,11 @@ def _stages(published: Publication, data_dir: str) -> list[dict[str, Builder]]:
     ]
 
 
-def _describe(published: Publication, name: str) -> DataFrame:
+def _describe(release: Release, name: str) -> DataFrame:
     """A table's size and the attempt that wrote it, which is null if another job did."""
-    labelled = re.search(rf"{_LABEL}([0-9]+)$", published.path(name))
+    labelled = re.search(rf"{_LABEL}([0-9]+)$", release.path(name))
     attempt = labelled[1] if labelled else "NULL"
-    return published.read(name).selectExpr(
+    return release.read(name).selectExpr(
         f"'{name}' AS table_name",
         f"int({attempt}) AS attempt",
         "count(*) AS row_count",

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.jobs.compaction import read_tier
-from epitally.jobs.ingest import archive_pages, parse_once, report_failed_pages
+from epitally.jobs.compaction import pages_in_force
+from epitally.jobs.ingest import archive_pages, report_failed_pages, split_by_feed
+from epitally.jobs.poll import POLITE, pull_folder
 from epitally.jobs.publish import Builder, publish_all, report_unnamed_states
 from epitally.jobs.together import run_together
 from epitally.operators.joins import stack
@@ -22,11 +22,12 @@ from epitally.plans.statewide import state_panel
 from epitally.plans.zips import described_histories, zip_panel
 from epitally.sources.cells import current_cells, current_records
 from epitally.sources.feeds import COUNTY_FEEDS, STATE_FEEDS, ZIP_CASES
-from epitally.sources.fetch import Fetcher, crawl
+from epitally.sources.fetch import crawl
+from epitally.sources.hosts import Fetcher
 from epitally.sources.tables import read_table
 from epitally.storage.files import report
 from epitally.storage.folders import output_folder
-from epitally.storage.published import TABLES, Publication
+from epitally.storage.published import TABLES, Publication, Release, gathered_by_county
 
 SERVED_TABLES = ("county_daily", "zip_daily", "state_daily", "age_snapshot", "race_snapshot")
 REFRESHED_TABLES = (*SERVED_TABLES, "county_names")
@@ -40,13 +41,13 @@ def dashboard_builders(
     return {
         "county_daily": lambda: county_panel(
             current_cells(pages, COUNTY_FEEDS), read_counties(spark, data_dir), occupancy()
-        ),
+        ).transform(gathered_by_county),
         "zip_daily": lambda: zip_panel(
             described_histories(
                 current_records(pages, [ZIP_CASES]),
                 read_table(spark, data_dir, "zip_population"),
                 crosswalk(),
-            )
+            ).transform(gathered_by_county)
         ),
         "state_daily": lambda: state_panel(current_records(pages, STATE_FEEDS)),
         "age_snapshot": lambda: snapshot(pages, AGE),
@@ -63,19 +64,15 @@ def builders_from_inputs(pages: DataFrame, data_dir: str) -> dict[str, Builder]:
 
 
 def refresh(pages: DataFrame, data_dir: str, publication: Publication) -> DataFrame:
-    """Publish the six tables from ``pages``, report what was unusable, and describe the result.
-
-    The archive is read once. Only the bodies that are not good are looked at again, for the report.
-    """
-    spark, parsed = pages.sparkSession, parse_once(pages)
-    failed = parsed.where("attributes IS NULL").select(pages.columns)
-    run_together(
+    """Release the six tables from ``pages``, report what was unusable, and describe the result."""
+    spark, pages = pages.sparkSession, split_by_feed(pages)
+    release, *_ = run_together(
         spark,
-        lambda: publish_all(publication, builders_from_inputs(parsed, data_dir)),
-        lambda: report_failed_pages(failed, publication.folder),
+        lambda: publish_all(publication, builders_from_inputs(pages, data_dir)),
+        lambda: report_failed_pages(pages, publication.folder),
         lambda: report_unnamed_states(spark, data_dir, publication.folder),
     )
-    return describe_by_state(publication, REFRESHED_TABLES)
+    return describe_by_state(release, REFRESHED_TABLES)
 
 
 def daily_refresh(
@@ -87,12 +84,14 @@ def daily_refresh(
 ) -> DataFrame:
     """Publish the six dashboard tables from the page archive, and describe them by state.
 
-    With ``compacted_dir``, the pages are the live tier of the archive that was compacted there.
+    They take force together, so a run that fails leaves readers the whole previous release. With
+    ``compacted_dir``, the pages that were compacted into the history tier there are not read.
     """
     publication = Publication(spark, output_folder(spark, out_dir, "refresh"), file_format)
+    pages = read_table(spark, data_dir, "feed_pages")
     if compacted_dir:
-        return refresh(read_tier(spark, compacted_dir), data_dir, publication)
-    return refresh(read_table(spark, data_dir, "feed_pages"), data_dir, publication)
+        pages = pages_in_force(pages, compacted_dir)
+    return refresh(pages, data_dir, publication)
 
 
 def refresh_from_services(
@@ -101,7 +100,7 @@ def refresh_from_services(
     service_root: str = "",
     out_dir: str | None = None,
     file_format: str = "csv",
-    fetcher: Fetcher = Fetcher(),
+    fetcher: Fetcher = POLITE,
 ) -> DataFrame:
     """Pull every feed of ``feed_services`` from its address, archive the pages, and publish.
 
@@ -110,8 +109,8 @@ def refresh_from_services(
     ``incomplete_feeds``. The raw responses of each pull are kept under ``pulls/``.
     """
     out_dir = output_folder(spark, out_dir, "live_refresh")
-    folder = f"{out_dir}/pulls/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-    pull = crawl(read_table(spark, data_dir, "feed_services"), service_root, folder, fetcher)
+    services = read_table(spark, data_dir, "feed_services")
+    pull = crawl(services, service_root, pull_folder(out_dir), fetcher)
     report(pull.incomplete, out_dir, "incomplete_feeds")
     pages = archive_pages(pull.pages, out_dir)
     return refresh(pages, data_dir, Publication(spark, out_dir, file_format))
@@ -121,28 +120,32 @@ def serve_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Publish the five served tables, open each as a SQL view, and profile what readers get."""
     publication = Publication(spark, output_folder(spark, out_dir, "served"))
     builders = builders_from_inputs(read_table(spark, data_dir, "feed_pages"), data_dir)
-    publish_all(publication, {name: builders[name] for name in SERVED_TABLES})
+    release = publish_all(publication, {name: builders[name] for name in SERVED_TABLES})
     return stack(
-        profile_columns(publication.create_view(name)).selectExpr(f"'{name}' AS table_name", "*")
+        profile_columns(release.create_view(name)).selectExpr(f"'{name}' AS table_name", "*")
         for name in SERVED_TABLES
     )
 
 
 def published_table(
-    spark: SparkSession, published_dir: str, name: str, file_format: str = "csv"
+    spark: SparkSession,
+    published_dir: str,
+    name: str,
+    file_format: str = "csv",
+    release: int | None = None,
 ) -> DataFrame:
-    """Read one published table by its name."""
-    return Publication(spark, published_dir, file_format).read(name)
+    """Read one published table by its name, as it is in force or as it was in a ``release``."""
+    return Publication(spark, published_dir, file_format).release(release).read(name)
 
 
-def describe_by_state(publication: Publication, names: Iterable[str]) -> DataFrame:
+def describe_by_state(release: Release, names: Iterable[str]) -> DataFrame:
     """Rows, date range and summed cases per state of each table, as it is stored."""
 
     def outline(name: str) -> DataFrame:
         columns = TABLES[name].columns
         date = "date" if "date" in columns else "date(NULL)"
         cases = next((c for c in ("cases", "confirmed_cases") if c in columns), "bigint(NULL)")
-        return publication.read(name).selectExpr(
+        return release.read(name).selectExpr(
             f"'{name}' AS table_name", "state", f"{date} AS date", f"{cases} AS cases"
         )
 

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from epitally.jobs.publish import publish_all
 from epitally.jobs.refresh import builders_from_inputs
 from epitally.operators.joins import broadcast_if_small, stack
-from epitally.sources.tables import read_tables
-from epitally.storage.folders import output_folder
-from epitally.storage.published import TABLES, Publication
+from epitally.plans.drilldown import DEFAULT_COUNTY
+from epitally.sources.tables import read_table
+from epitally.storage.folders import checkpoint, output_folder
+from epitally.storage.published import TABLES, Publication, Release
 
 # The published panel of each level, whose name is also that of the column which holds its places.
 PANELS = {"county": "county_daily", "zip": "zip_daily"}
@@ -23,38 +24,68 @@ _LEADING_COLUMNS = (
 )
 
 
-def answer_requests(publication: Publication, requests: DataFrame) -> DataFrame:
-    """The county and ZIP panels of every distinct ``county_name`` of ``requests``.
+class CountyService:
+    """Answers any number of requests from one release.
 
-    In each state a name stands for the first county in the list that is spelled exactly so. An
-    unknown name gives no rows. Each panel is read once for the whole batch.
+    The names are read and the panels' files are listed once. After that a request reads only the
+    shards that hold its counties.
     """
-    names = publication.read("county_names", order_as="listed_at")
-    asked = broadcast_if_small(requests.select("county_name").distinct())
-    wanted = names.join(asked, "county_name")
-    firsts = wanted.groupBy("county_name", "state").agg(F.min_by("fips", "listed_at").alias("fips"))
-    rows = stack(
-        publication.read(table).withColumns({"level": F.lit(level), "place": F.col(level)})
-        for level, table in PANELS.items()
-    )
-    columns = dict.fromkeys([*_LEADING_COLUMNS, *TABLES["county_daily"].columns])
-    return rows.join(broadcast_if_small(firsts), ["state", "fips"]).select(*columns)
+
+    def __init__(self, release: Release) -> None:
+        names = release.read("county_names", order_as="listed_at").groupBy("county_name", "state")
+        self._codes = checkpoint(names.agg(F.min_by("fips", "listed_at").alias("fips")))
+        self._panels = {
+            level: (release.layout(table), release.scan(table)) for level, table in PANELS.items()
+        }
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The county and ZIP panels of every distinct ``county_name`` of ``requests``.
+
+        In each state a name stands for the first county in the list that is spelled exactly so. An
+        unknown name gives no rows. No shard is read twice for one batch.
+        """
+        asked = requests.select("county_name")
+        wanted = broadcast_if_small(self._codes.join(asked, "county_name", "semi"))
+        rows = stack(
+            layout.lookup(panel, wanted).withColumns({"level": F.lit(level), "place": F.col(level)})
+            for level, (layout, panel) in self._panels.items()
+        )
+        return rows.select(*dict.fromkeys([*_LEADING_COLUMNS, *TABLES["county_daily"].columns]))
+
+    def counties(self, *county_names: str) -> DataFrame:
+        """The ``answer`` for these display names."""
+        names = F.explode(F.lit(list(county_names)).cast("array<string>")).alias("county_name")
+        return self.answer(self._codes.sparkSession.range(1, numPartitions=1).select(names))
 
 
 def published_counties(
     spark: SparkSession, published_dir: str, county_names: Sequence[str], file_format: str = "csv"
 ) -> DataFrame:
     """The county and ZIP panels of the counties with these display names, as last published."""
-    requests = spark.createDataFrame([(name,) for name in county_names], "county_name string")
-    return answer_requests(Publication(spark, published_dir, file_format), requests)
+    release = Publication(spark, published_dir, file_format).release()
+    return CountyService(release).counties(*county_names)
 
 
 def serve_county_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Publish the two panels and the names, then answer a request for every listed name."""
-    pages, labels = read_tables(spark, data_dir, "feed_pages", "county_labels")
+    service = CountyService(_publish_panels(spark, data_dir, out_dir))
+    return service.answer(read_table(spark, data_dir, "county_labels"))
+
+
+def serve_one_county(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    county_name: str = DEFAULT_COUNTY,
+) -> DataFrame:
+    """Publish the two panels and the names, then answer one name from its shards alone."""
+    return CountyService(_publish_panels(spark, data_dir, out_dir)).counties(county_name)
+
+
+def _publish_panels(spark: SparkSession, data_dir: str, out_dir: str | None) -> Release:
     publication = Publication(spark, output_folder(spark, out_dir, "county_requests"))
-    builders = builders_from_inputs(pages, data_dir)
-    publish_all(publication, {name: builders[name] for name in (*PANELS.values(), "county_names")})
-    return answer_requests(publication, labels)
+    builders = builders_from_inputs(read_table(spark, data_dir, "feed_pages"), data_dir)
+    needed = (*PANELS.values(), "county_names")
+    return publish_all(publication, {name: builders[name] for name in needed})

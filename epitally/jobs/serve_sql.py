@@ -1,6 +1,7 @@
-"""The answers to a request for every listed county name, in DuckDB SQL."""
+"""The answers to requests for counties by name, in DuckDB SQL."""
 
 from epitally.plans.county_sql import COUNTY_DAILY_SQL
+from epitally.plans.drilldown import DEFAULT_COUNTY
 from epitally.plans.geography_sql import PAIRED_NAMES_SQL
 from epitally.plans.zips_sql import ZIP_DAILY_SQL
 
@@ -18,3 +19,5 @@ SELECT county_name, state, level, place, date, county, fips, population, cases,
     new_deaths_avg, new_tests, new_tests_avg, pos, pos_avg, inpatient_percent_occupied,
     icu_percent_occupied
 FROM panels JOIN chosen USING (state, fips)"""
+
+ONE_COUNTY_ANSWER_SQL = f"FROM ({COUNTY_ANSWERS_SQL}) WHERE county_name = '{DEFAULT_COUNTY}'"

@@ -40,8 +40,8 @@ def publish_lookups(spark: SparkSession, data_dir: str, out_dir: str | None = No
         "zip_crosswalk": partial(zip_crosswalk, spark, data_dir),
         "county_names": partial(county_names, spark, data_dir),
     }
-    publish_all(publication, builders)
-    return describe_by_state(publication, builders).select("table_name", "state", "row_count")
+    release = publish_all(publication, builders)
+    return describe_by_state(release, builders).select("table_name", "state", "row_count")
 
 
 LOOKUP_SIZES_SQL = f"""

@@ -1,17 +1,33 @@
-"""The nine tables that readers of the dashboard get, addressed by name."""
+"""The nine tables that readers of the dashboard get, and the releases that put them in force.
+
+Every write of a table goes to a new folder. The plain-text file ``RELEASE`` names the folders in
+force, and is replaced in one step once all tables of a run are whole. A reader who takes the
+folders from one reading of that file never gets a half-written table or tables of two releases.
+Below the release's number, each line holds a table's file name, its folder and the shards of its
+``layout`` (0 for none), between tabs. A copy of every release stays under ``releases/``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
+from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epitally.sources.tables import column_types
-from epitally.storage.files import read_csv, store, write_csv
-from epitally.storage.versions import current_version, next_version
+from epitally.storage.files import read_csv, write_csv, write_parquet
+from epitally.storage.folders import list_names, read_text, replace_text
+from epitally.storage.layout import SHARD, Layout
+from epitally.storage.versions import next_version
 
 FORMATS = ("csv", "parquet")
+RELEASE_FILE = "RELEASE"
+
+# What the two panels are looked up by.
+COUNTY_CODE = ("state", "fips")
 
 COUNTY_CASES_SCHEMA = """
     state string, date date, county string, fips string, population bigint, cases bigint,
@@ -27,10 +43,11 @@ OCCUPANCY_SCHEMA = f"""
 
 @dataclass(frozen=True)
 class Table:
-    """A published table's columns, and what its rows are ordered by where readers rely on that."""
+    """A published table's columns, and the order or the layout keys that its readers rely on."""
 
     schema: str
     order: tuple[str, ...] = ()
+    keys: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -45,11 +62,13 @@ TABLES = {
     "county_daily": Table(
         f"""{COUNTY_CASES_SCHEMA}, deaths bigint, new_deaths bigint, new_deaths_avg double,
         new_tests bigint, new_tests_avg double, pos double, pos_avg double,
-        inpatient_percent_occupied double, icu_percent_occupied double"""
+        inpatient_percent_occupied double, icu_percent_occupied double""",
+        keys=COUNTY_CODE,
     ),
     "zip_daily": Table(
         """state string, date date, zip string, cases bigint, new_cases bigint,
-        population bigint, cases_per_100k double, fips string, county string"""
+        population bigint, cases_per_100k double, fips string, county string""",
+        keys=COUNTY_CODE,
     ),
     "age_snapshot": Table("state string, age string, confirmed_cases bigint, deaths bigint"),
     "race_snapshot": Table("state string, race string, confirmed_cases bigint, deaths bigint"),
@@ -70,60 +89,55 @@ class UnknownTableError(LookupError):
     """The name is not that of a published table."""
 
 
-@dataclass(frozen=True)
-class Publication:
-    """A folder of published tables, each in a subfolder ``<name>.<file_format>``.
+class Version(NamedTuple):
+    """One write of a table: its folder within the publication, and its shards if it has any."""
 
-    That holds the table's ``versions``, so readers keep the last good one through a failed write.
+    folder: str
+    shards: int = 0
 
-    CSV is what the dashboard loads. Parquet is cheaper for other Spark jobs to read, and unlike
-    CSV it tells null from the texts ``NA`` and ``""``.
-    """
 
-    spark: SparkSession
-    folder: str
-    file_format: str = "csv"
+def gathered_by_county(rows: DataFrame) -> DataFrame:
+    """The rows of a panel, or those that it is unpivoted from, ready to be laid out."""
+    return Layout.of(rows, COUNTY_CODE).gather(rows)
 
-    def __post_init__(self) -> None:
-        if self.file_format not in FORMATS:
-            raise ValueError(f"file_format must be one of {FORMATS}, not {self.file_format!r}")
 
-    def path(self, name: str) -> str:
-        """Where the files of the table's newest whole version lie."""
-        path = current_version(self.spark, self._home(name))
-        if path is None:
-            raise FileNotFoundError(f"{name} has not been published completely in {self.folder}")
-        return path
+@dataclass(frozen=True)
+class Release:
+    """The tables that were in force at one moment. Later runs do not change what it reads."""
 
-    def has(self, name: str) -> bool:
-        """Whether the table is there and whole."""
-        return current_version(self.spark, self._home(name)) is not None
+    publication: Publication
+    number: int
+    versions: Mapping[str, Version]
 
-    def write(self, name: str, rows: DataFrame, label: str | None = None) -> None:
-        """Replace the table by ``rows``, which must have its columns and those of its order.
+    def has(self, name: str) -> bool:
+        """Whether the table is part of the release."""
+        return self.publication.file_name(name) in self.versions
 
-        A ``label`` becomes the end of the version's ``path``.
-        """
-        path = next_version(self.spark, self._home(name), label)
-        table = TABLES[name]
-        rows = (rows.orderBy(*table.order) if table.order else rows).select(*table.columns)
-        if self.file_format == "csv":
-            write_csv(rows, path)
-        else:
-            store(rows, path)
+    def path(self, name: str) -> str:
+        """Where the table's files lie."""
+        return f"{self.publication.folder}/{self._version(name).folder}"
+
+    def layout(self, name: str) -> Layout:
+        """How a table that has layout keys is laid out."""
+        shards = self._version(name).shards
+        if not shards:
+            raise ValueError(f"{name} is not laid out by key")
+        return Layout(TABLES[name].keys, shards)
+
+    def scan(self, name: str) -> DataFrame:
+        """The table with its declared types, and with its ``shard`` if it has a layout."""
+        spark, path = self.publication.spark, self.path(name)
+        schema = TABLES[name].schema + (f", {SHARD} bigint" if self._version(name).shards else "")
+        if self.publication.file_format == "csv":
+            return read_csv(spark, path, schema)
+        return spark.read.schema(schema).parquet(path)
 
     def read(self, name: str, order_as: str | None = None) -> DataFrame:
-        """The whole table with its declared types. A half-written one is never served.
-
-        ``order_as`` names a further column, which sorts the rows as they were written.
-        """
-        path, schema = self.path(name), TABLES[name].schema
-        if self.file_format == "csv":
-            table = read_csv(self.spark, path, schema)
-        else:
-            table = self.spark.read.schema(schema).parquet(path)
+        """The whole table. ``order_as`` names a further column, which sorts the rows as written."""
+        table = self.scan(name)
         place = "_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id()"
-        return table.withColumn(order_as, F.expr(f"struct({place})")) if order_as else table
+        ordered = table.withColumn(order_as, F.expr(f"struct({place})")) if order_as else table
+        return ordered.drop(SHARD)
 
     def create_view(self, name: str) -> DataFrame:
         """Make the table available to ``spark.sql`` under its name, and return it."""
@@ -131,7 +145,93 @@ class Publication:
         table.createOrReplaceTempView(name)
         return table
 
-    def _home(self, name: str) -> str:
+    def _version(self, name: str) -> Version:
+        if not self.has(name):
+            raise FileNotFoundError(f"{name} has not been released in {self.publication.folder}")
+        return self.versions[self.publication.file_name(name)]
+
+
+@dataclass(frozen=True)
+class Publication:
+    """A folder of published tables, each with its versions in a subfolder ``<name>.<file_format>``.
+
+    CSV is what the dashboard loads. Parquet is cheaper for other Spark jobs to read, and unlike
+    CSV it tells null from the texts ``NA`` and ``""``. One application writes here at a time.
+    """
+
+    spark: SparkSession
+    folder: str
+    file_format: str = "csv"
+
+    # Tables that are written side by side take turns at changing the release.
+    _switching = Lock()
+
+    def __post_init__(self) -> None:
+        if self.file_format not in FORMATS:
+            raise ValueError(f"file_format must be one of {FORMATS}, not {self.file_format!r}")
+
+    def file_name(self, name: str) -> str:
+        """What the table is called in the folder."""
         if name not in TABLES:
             raise UnknownTableError(f"{name!r} is not one of {', '.join(TABLES)}")
-        return f"{self.folder}/{name}.{self.file_format}"
+        return f"{name}.{self.file_format}"
+
+    def release(self, number: int | None = None) -> Release:
+        """The release in force, or the one with this number. Before the first it has no tables."""
+        text = read_text(self.spark, self._release_file(number))
+        if text is None and number is not None:
+            raise FileNotFoundError(f"there is no release {number} in {self.folder}")
+        title, *lines = (text or "release 0").splitlines()
+        entries = (line.split("\t") for line in lines)
+        versions = {name: Version(folder, int(shards)) for name, folder, shards in entries}
+        return Release(self, int(title.split()[-1]), versions)
+
+    def stage(self, name: str, rows: DataFrame, label: str | None = None) -> Version:
+        """Write a new version of the table, which no reader gets until it is put in force.
+
+        ``rows`` must have its columns and those of its order. A panel should have been
+        ``gathered_by_county``. A ``label`` becomes the end of the version's folder.
+        """
+        path, table = next_version(self.spark, self._home(name), label), TABLES[name]
+        rows = (rows.orderBy(*table.order) if table.order else rows).select(*table.columns)
+        write = write_csv if self.file_format == "csv" else write_parquet
+        version = Version(path.removeprefix(f"{self.folder}/"))
+        if not table.keys:
+            write(rows, path)
+            return version
+        layout = Layout.of(rows, table.keys)
+        write(layout.with_shard(rows), path, [SHARD])
+        if not any(entry.startswith(SHARD) for entry in list_names(self.spark, path)):
+            # An empty table still shows its columns.
+            write(rows.limit(0), f"{path}/{layout.folder_of()}")
+        return version._replace(shards=layout.shards)
+
+    def put_in_force(self, staged: Mapping[str, Version]) -> Release:
+        """Switch readers to all of these versions at one moment. Other tables stay as they are."""
+        with self._switching:
+            before = self.release()
+            versions = {**before.versions, **{self.file_name(n): v for n, v in staged.items()}}
+            number = before.number + 1
+            lines = (f"{name}\t{v.folder}\t{v.shards}\n" for name, v in sorted(versions.items()))
+            text = f"release {number}\n{''.join(lines)}"
+            for file in (self._release_file(number), self._release_file()):
+                replace_text(self.spark, file, text)
+        return Release(self, number, versions)
+
+    def write(self, name: str, rows: DataFrame, label: str | None = None) -> Release:
+        """Stage one table and put it in force on its own."""
+        return self.put_in_force({name: self.stage(name, rows, label)})
+
+    def has(self, name: str) -> bool:
+        """Whether the table is in force."""
+        return self.release().has(name)
+
+    def read(self, name: str) -> DataFrame:
+        """The table in force. Tables that must fit together are read from one ``release``."""
+        return self.release().read(name)
+
+    def _home(self, name: str) -> str:
+        return f"{self.folder}/{self.file_name(name)}"
+
+    def _release_file(self, number: int | None = None) -> str:
+        return f"{self.folder}/" + (RELEASE_FILE if number is None else f"releases/{number:010d}")

@@ -8,6 +8,7 @@ storage may remove older versions once their readers are done.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -24,8 +25,13 @@ def next_version(spark: SparkSession, table: str, label: str | None = None) -> s
 
 def current_version(spark: SparkSession, table: str) -> str | None:
     """The folder of the last write to ``table`` that ran to its end, if there is one."""
+    return next(complete_versions(spark, table), None)
+
+
+def complete_versions(spark: SparkSession, table: str) -> Iterator[str]:
+    """The folders of all writes to ``table`` that ran to their end, newest first."""
     folders = (f"{table}/{match[0]}" for match in reversed(_versions(spark, table)))
-    return next((folder for folder in folders if is_complete(spark, folder)), None)
+    return (folder for folder in folders if is_complete(spark, folder))
 
 
 def _versions(spark: SparkSession, table: str) -> list[re.Match]:

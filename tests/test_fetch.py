@@ -6,7 +6,8 @@ from urllib.error import HTTPError
 from epitally.jobs.ingest import fetch_manifest
 from epitally.jobs.refresh import refresh_from_services
 from epitally.plans.quality import audit_pages, page_outcomes
-from epitally.sources.fetch import Fetcher, crawl
+from epitally.sources.fetch import crawl
+from epitally.sources.hosts import Answer, Fetcher
 from epitally.sources.pages import page_records
 from epitally.sources.tables import read_table
 from epitally.storage.published import Publication
@@ -39,12 +40,12 @@ def test_responses_are_kept_byte_for_byte_and_failures_are_recorded(spark, tmp_p
 def test_only_failures_that_may_pass_are_retried(spark):
     asked = []
 
-    def read(url, _timeout):
+    def read(url, _headers, _timeout):
         status, failures = map(int, url.split("x"))
         asked.append(url)
         if asked.count(url) <= failures:
             raise HTTPError(url, status, "refused", None, None)
-        return b"ok"
+        return Answer(b"ok")
 
     manifest = spark.createDataFrame([("404x1",), ("429x1",), ("503x2",), ("503x3",)], ["url"])
     found = Fetcher(attempts=3, backoff_seconds=0, read=read).fetch(manifest)
@@ -64,19 +65,20 @@ def test_crawl_follows_uneven_pages_and_goes_on_past_any_failures(spark, tmp_pat
             responses[f"root/{feed}/{offset}"] = b"<html>" if fails else body.encode()
 
     wanted = services(spark, *lengths).union(services(spark, "sizeless", page_size=0))
-    fetcher = Fetcher(backoff_seconds=0, read=lambda url, _timeout: responses[url])
-    pages, incomplete = crawl(wanted, "root", str(tmp_path), fetcher)
+    fetcher = Fetcher(backoff_seconds=0, read=lambda url, *_: Answer(responses[url]))
+    pull = crawl(wanted, "root", str(tmp_path), fetcher)
+    pages = pull.pages
     lost = {(feed, at + step) for feed in failing for at in failing[feed] for step in (0, 1)}
     expected = {(feed, at) for feed, length in lengths.items() for at in range(length)} - lost
     records = set(rows(page_records(pages), "feed", "position", "lead_text"))
     assert records == {(feed, at, str(at)) for feed, at in expected}
     first_tries_and_retries = pages.where("body = '<html>'").select("page_id").distinct()
     assert first_tries_and_retries.count() == len(lost)
-    assert rows(incomplete, "feed", "reached_end", "failed_offsets") == [
-        ("endless", False, list(failing["endless"])),
-        ("headless", True, [0]),
-        ("holed", True, list(failing["holed"])),
-        ("sizeless", False, []),
+    assert rows(pull.incomplete, "feed", "closing_offset", "good_pages", "failed_offsets") == [
+        ("endless", None, 1, list(failing["endless"])),
+        ("headless", 6, 3, [0]),
+        ("holed", 38, 11, list(failing["holed"])),
+        ("sizeless", None, 0, []),
     ]
     assert pages.where("feed = 'long'").count() == 30
     assert spark.read.parquet(f"{tmp_path}/wave-[3-9]").where("feed = 'long'").isEmpty()
@@ -85,14 +87,14 @@ def test_crawl_follows_uneven_pages_and_goes_on_past_any_failures(spark, tmp_pat
 def test_a_busy_service_is_asked_again(spark, tmp_path):
     good = envelope(days(count=[1])).encode()
 
-    def read(_url, _timeout):
+    def read(_url, _headers, _timeout):
         asked_before = (tmp_path / "asked").exists()
         (tmp_path / "asked").touch()
-        return good if asked_before else b'{"error":{"code":503}}'
+        return Answer(good if asked_before else b'{"error":{"code":503}}')
 
-    pages, incomplete = crawl(services(spark, "f"), "", str(tmp_path), Fetcher(read=read))
-    assert incomplete.isEmpty()
-    audit = rows(audit_pages(page_outcomes(pages)), "status", "recovered")
+    pull = crawl(services(spark, "f"), "", str(tmp_path), Fetcher(read=read))
+    assert pull.incomplete.isEmpty()
+    audit = rows(audit_pages(page_outcomes(pull.pages)), "status", "recovered")
     assert audit == [("good", None), ("service_error", True)]
 
 

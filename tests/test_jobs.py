@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from epitally import cli
 from epitally.jobs import (
     compaction,
+    compaction_sql,
     incremental,
     incremental_sql,
     ingest,
@@ -42,7 +43,7 @@ from tests.inputs import NOON, arrow_table, days, page, write_tables
 
 def csv_lines(folder: Path) -> list[dict]:
     """The lines of a CSV folder as a plain reader gets them, taking the files in name order."""
-    files = sorted(folder.glob("*.csv"))
+    files = sorted(folder.rglob("*.csv"))
     return [line for file in files for line in csv.DictReader(file.read_text().splitlines())]
 
 
@@ -210,6 +211,30 @@ def test_the_live_tier_stands_for_the_archive_and_no_page_is_lost(spark, messy_d
     assert_matches_sql(summary, messy_dir, refresh_sql.REFRESH_SUMMARY_SQL)
 
 
+def test_pages_archived_after_a_compaction_count_and_history_is_not_parsed_again(
+    spark, tmp_path, monkeypatch
+):
+    pages = [page("cases_by_county", days(north=range(n)), hours=n) for n in (1, 2, 3)]
+    out_dir = f"{tmp_path}/tiers"
+    compaction.compact_archive(spark, one_county(tmp_path / "before", pages), out_dir)
+    pages += [page("cases_by_county", days(north=range(n)), hours=n) for n in (0, 5)]
+    data_dir = one_county(tmp_path / "after", pages)
+    summary = refresh.daily_refresh(spark, data_dir, compacted_dir=out_dir)
+    assert rows(summary, "table_name", "row_count") == [("county_daily", 5)]
+
+    parsed, current_records = [], compaction.current_records
+
+    def watched(candidates, feeds):
+        parsed.extend(rows(candidates, "page_id"))
+        return current_records(candidates, feeds)
+
+    monkeypatch.setattr(compaction, "current_records", watched)
+    for _ in range(2):
+        tiers = compaction.compact_archive(spark, data_dir, out_dir)
+        assert_matches_sql(tiers, data_dir, compaction_sql.PAGE_TIERS_SQL)
+    assert parsed == [(row["page_id"],) for row in pages[2:]]
+
+
 def test_command_line_passes_options_and_saves_results(spark, messy_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main(["publish_zip_crosswalk", "--data-dir", messy_dir, "--out-dir", str(tmp_path)])
