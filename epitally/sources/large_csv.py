@@ -1,86 +1,218 @@
 """Reading one huge CSV file with many tasks, although its quoted text may hold line breaks.
 
 Spark reads such a file in a single task, since a byte range cannot tell whether it starts inside
-quotes. But that follows from the number of quotes in the ranges before it. So the file is read as
-lines, each line is sent to the range in which its record starts, and is parsed there.
+quotes. But that follows from the lines before it that *toggle*: those with an odd number of quotes.
+A first pass counts these per range, which gives an index of where each range's records start. The
+second pass puts the records together where they lie. Only the few that cross a border move.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from epitally.operators.joins import broadcast_if_small
+from epitally.operators.columns import map_columns
 from epitally.storage.files import CSV_READING
 from epitally.storage.folders import checkpoint
 
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\n]*+)'
 _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
+# ``from_csv`` takes U+FFFF for the end of a line, so that passes through it escaped by U+FFFE.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+
+# The first pass keeps a range's edges unasked if they are at most one part in so many of it.
+_EDGE_SHARE = 256
+
+_SURVEY = pa.schema(
+    {
+        "file": pa.string(),
+        "start": pa.int64(),
+        "length": pa.int64(),
+        "header": pa.string(),
+        "toggles": pa.int64(),
+        "head": pa.string(),
+        "tail": pa.string(),
+    }
+)
+
+
+class _Range(NamedTuple):
+    file: str
+    start: int
+    length: int
+
 
 def read_large_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read headed CSV files of any size as ``storage.files.read_csv`` reads moderate ones.
 
     A quote may only stand in a quoted field (RFC 4180); a stray one fails the read.
     """
-    header = ",".join(StructType.fromDDL(schema).names).lower()
-    is_row = (
-        F.when(~F.col("is_header"), True)
-        .when(F.lower(F.replace("text", F.lit('"'))) == header, False)
-        .otherwise(_failure("the header is not as declared"))
-    )
-    rows = csv_records(spark, path).where(is_row)
-    return rows.select(F.inline(F.array(F.from_csv("text", schema, CSV_READING))))
+    text = F.col("text")
+    for plain, escaped in _ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    records = csv_records(spark, path, StructType.fromDDL(schema).names)
+    rows = records.select(F.inline(F.array(F.from_csv(text, schema, CSV_READING))))
+    return map_columns(rows, _unescaped, [name for name, kind in rows.dtypes if kind == "string"])
+
+
+def csv_records(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+    """The whole ``text`` of each record of files whose header lists these ``columns``."""
+    lines = _lines(spark, path)
+    surveyed = _survey(lines, in_full=set())
+    index = _record_index(surveyed, ",".join(columns))
+    # There is at most one row for each input split, and the driver holds a list of those anyway.
+    crossed = index.where("starts_inside OR ends_inside").collect()
+    inside = {_Range(*row[:3]) for row in crossed if row.starts_inside}
+    records = lines.mapInArrow(partial(_inner_records, inside), "file string, text string")
+    if crossed:
+        if lacking := {_Range(*row[:3]) for row in crossed if row.lacks_edge}:
+            surveyed = _survey(lines, in_full=lacking)
+        records = records.union(_border_records(surveyed, index))
+    text = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS text")
+    is_sound = ~F.col("text").contains('"') | F.col("text").rlike(_RECORD)
+    checked = F.when(is_sound, F.col("text")).otherwise(_failure("a quote is misplaced"))
+    return records.select("file", text).where("text != ''").select(checked.alias("text"))
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The whole ``text`` of each record, with its ``file``, ``home`` range and ``is_header``."""
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files, in byte ranges that stay the same for every pass.
+
+    Spark cuts a file anew for each query, by the cores it has then. An RDD keeps its first cut.
+    """
     lines = spark.read.text(path, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS start",
-        "monotonically_increasing_id() AS line",
+        "_metadata.file_block_length AS length",
         "value",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
-    )
-    # Read twice, the file might be split in two different ways.
-    lines = checkpoint(lines)
-    homed = lines.join(broadcast_if_small(_continued_ranges(lines)), ["file", "start"], "left")
-    homed = homed.withColumn("home", F.expr("if(line <= continued_to, continued_from, start)"))
-
-    in_order = Window.partitionBy("file", "home").orderBy("start", "line")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    begins = (F.sum("toggles").over(so_far) - F.col("toggles")) % 2 == 0
-    numbered = homed.withColumn("begins", begins).withColumn(
-        "record", F.count_if("begins").over(so_far)
+    )._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(lines.rdd(), lines.schema()), spark)
+
+
+def _record_index(surveyed: DataFrame, header: str) -> DataFrame:
+    """For each range, the toggles ``before`` it and whether a record crosses its start or end."""
+    as_declared = F.lower(F.regexp_replace("header", r'"|\r\z', "")) == header.lower()
+    toggles = F.when(~as_declared, _failure("the header is not as declared"))
+    counted = surveyed.select(
+        *_Range._fields,
+        toggles.otherwise(F.col("toggles")).alias("toggles"),
+        F.isnull("head").alias("no_head"),
+        F.isnull("tail").alias("no_tail"),
     )
-    parts = F.sort_array(F.collect_list(F.struct("start", "line", "value")))["value"]
-    records = numbered.groupBy("file", "home", "record").agg(
-        F.regexp_replace(F.array_join(parts, "\n"), r"\r\z", "").alias("text"),
-        F.max("toggles").alias("toggles"),
+    through = F.sum("toggles").over(Window.partitionBy("file").orderBy("start"))
+    return counted.withColumn("through", through).selectExpr(
+        *_Range._fields,
+        "through - toggles AS before",
+        "before % 2 = 1 AS starts_inside",
+        "through % 2 = 1 AND toggles > 0 AS ends_inside",
+        "starts_inside AND no_head OR ends_inside AND no_tail AS lacks_edge",
     )
-    is_sound = (F.col("toggles") == 0) | F.col("text").rlike(_RECORD)
-    return records.where("text != ''").select(
+
+
+def _border_records(surveyed: DataFrame, index: DataFrame) -> DataFrame:
+    """The records that cross borders. The number of the toggle that opens one identifies it."""
+    edges = surveyed.join(index, list(_Range._fields)).selectExpr(
         "file",
-        "home",
-        F.expr("home = 0 AND record = 1 AS is_header"),
-        F.when(is_sound, F.col("text")).otherwise(_failure("a quote is misplaced")).alias("text"),
+        "start",
+        """stack(2, starts_inside, before, head, ends_inside, before + toggles, tail)
+           AS (crosses, record, lines)""",
     )
+    parts = F.sort_array(F.collect_list(F.struct("start", "lines")))["lines"]
+    text = F.regexp_replace(F.array_join(parts, ""), r"\n\z", "").alias("text")
+    return edges.where("crosses").groupBy("file", "record").agg(text).drop("record")
 
 
-def _continued_ranges(lines: DataFrame) -> DataFrame:
-    """The ranges that start inside a record: the range it began in, and its last line here."""
-    ranges = lines.groupBy("file", "start").agg(
-        F.expr("sum(toggles) AS toggles"),
-        F.expr("coalesce(min(line) FILTER (WHERE toggles = 1), max(line)) AS continued_to"),
-        F.expr("max(line) AS last_line"),
-    )
-    earlier = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
-    quotes_before = F.coalesce(F.sum("toggles").over(earlier), F.lit(0))
-    ranges = ranges.withColumn("inside", quotes_before % 2 == 1)
-    with_a_beginning = F.expr("if(NOT inside OR continued_to < last_line, start, NULL)")
-    ranges = ranges.withColumn("continued_from", F.max(with_a_beginning).over(earlier))
-    return ranges.where("inside").select("file", "start", "continued_from", "continued_to")
+def _survey(lines: DataFrame, in_full: set[_Range]) -> DataFrame:
+    """Each range's toggles, and its edges: the lines up to the first toggle and from the last on.
+
+    Only an edge can belong to a record that crosses a border. A long one is rarely part of any, and
+    is null unless the range is wanted ``in_full``.
+    """
+
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for place, header, runs in _ranges(batches):
+            limit = np.inf if place in in_full else place.length // _EDGE_SHARE
+            count, head, tail = 0, "", ""
+            for run in runs:
+                toggles = np.flatnonzero(_toggles(run)).tolist()
+                if not count:
+                    head = _extended(head, run[: toggles[0] + 1] if toggles else run, limit)
+                if toggles:
+                    tail, run = "", run[toggles[-1] :]
+                tail, count = _extended(tail, run, limit), count + len(toggles)
+            row = (*place, header, count, head, tail)
+            yield pa.record_batch([[value] for value in row], schema=_SURVEY)
+
+    return checkpoint(lines.mapInArrow(survey, from_arrow_schema(_SURVEY)))
+
+
+def _inner_records(
+    inside: set[_Range], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """The records that lie within one range, given the ranges that start ``inside`` a record."""
+    for place, _, runs in _ranges(batches):
+        to_skip, unfinished = place in inside, []
+        for run in runs:
+            if to_skip:
+                if not len(toggles := np.flatnonzero(_toggles(run))):
+                    continue
+                to_skip, run = False, run[toggles[0] + 1 :]
+            run = pa.concat_arrays([*unfinished, run])
+            ends = np.flatnonzero(np.cumsum(_toggles(run)) % 2 == 0) + 1
+            offsets = np.append(0, ends).astype(np.int32)
+            texts = pc.binary_join(pa.ListArray.from_arrays(offsets, run), "\n")
+            unfinished = [run[offsets[-1] :]]
+            yield pa.record_batch({"file": pa.repeat(place.file, len(texts)), "text": texts})
+
+
+def _ranges(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[_Range, str | None, Iterator[pa.Array]]]:
+    """Each range of a task, the file's header if that is in it, and its other lines in runs."""
+
+    def runs() -> Iterator[tuple[_Range, pa.Array]]:
+        for batch in filter(len, batches):
+            moved = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("file", "start"))
+            cuts = np.flatnonzero(pc.or_(*moved)) + 1
+            for first, stop in pairwise([0, *cuts.tolist(), len(batch)]):
+                place = _Range(*(batch[key][first].as_py() for key in _Range._fields))
+                yield place, batch["value"][first:stop].cast(pa.string())
+
+    for place, group in groupby(runs(), itemgetter(0)):
+        own, header = map(itemgetter(1), group), None
+        if place.start == 0:
+            first = next(own)
+            own, header = chain([first[1:]], own), first[0].as_py()
+        yield place, header, own
+
+
+def _toggles(lines: pa.Array) -> np.ndarray:
+    return pc.count_substring(lines, '"').to_numpy() % 2
+
+
+def _extended(edge: str | None, lines: pa.Array, limit: float) -> str | None:
+    """An edge with more lines, each ended by a line feed; None once it is over the limit."""
+    size = len(lines) + pc.sum(pc.binary_length(lines), min_count=0).as_py()
+    if edge is None or len(edge) + size > limit:
+        return None
+    return edge + "".join(f"{line}\n" for line in lines.to_pylist())
+
+
+def _unescaped(text: Column) -> Column:
+    for plain, escaped in reversed(_ESCAPES):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    return text
 
 
 def _failure(problem: str) -> Column:

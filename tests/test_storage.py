@@ -20,6 +20,7 @@ from epitally.storage.keyed import KeyedTable
 from epitally.storage.published import Publication, UnknownTableError
 from tests.compare import assert_same_table, rows
 from tests.inputs import arrow_table, hospital
+from tests.measure import measured
 
 AWKWARD_TEXTS = [
     "007",
@@ -38,6 +39,8 @@ AWKWARD_TEXTS = [
     "#hash",
     "unité 病院 🏥",
     "a/b=c%20",
+    "a\uffffb",
+    "\ufffe1\ufffe0\uffff",
 ]
 SCHEMA = "k int, grp string, v int"
 
@@ -63,7 +66,7 @@ def test_csv_round_trip_is_exact_but_for_empty_and_na(spark, tmp_path):
 @pytest.mark.parametrize("read", [read_csv, read_large_csv])
 def test_csv_keeps_any_mix_of_special_characters(spark, tmp_path, read):
     random = Random(13)
-    pieces = [*' \t\r\n",\\#;\0\u0085\u2028\ufeff', "NA", "x"]
+    pieces = [*' \t\r\n",\\#;\0\u0085\u2028\ufeff\ufffe\uffff01', "NA", "x"]
 
     def text():
         made_up = "".join(random.choices(pieces, k=random.randrange(5)))
@@ -84,10 +87,28 @@ def test_one_csv_file_is_read_by_many_tasks(spark, tmp_path):
     write_csv(original.coalesce(1), f"{tmp_path}/one")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 997)
-    assert csv_records(session, f"{tmp_path}/one").select("home").distinct().count() > 10
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    records = csv_records(session, f"{tmp_path}/one", ["k", "text"])
+    assert records.select(F.spark_partition_id()).distinct().count() > 10
     assert rows(read_large_csv(session, f"{tmp_path}/one", schema)) == rows(original)
 
 
+def test_only_the_records_on_borders_are_shuffled_or_stored(spark, tmp_path):
+    remarks = r"""concat(sha2(string(id), 256), repeat('\n"more", ', int(id % 9))) AS text"""
+    original = spark.range(40_000, numPartitions=1).selectExpr("id", remarks)
+    write_csv(original, f"{tmp_path}/one")
+    size = next(tmp_path.glob("one/*.csv")).stat().st_size
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", size // 9)
+    with measured(session) as work:
+        loaded = read_large_csv(session, f"{tmp_path}/one", "id bigint, text string")
+        # The second pass keeps the ranges of the first, however Spark would cut the file by then.
+        session.conf.set("spark.sql.files.maxPartitionBytes", size // 4)
+        table = loaded.toArrow()
+    assert_same_table(table, original.toArrow())
+    assert 0 < work["shuffleWriteBytes"] + work["outputBytes"] < size / 100
+
+
 def test_a_stray_quote_fails_the_read_instead_of_swallowing_rows(spark, tmp_path):
     (tmp_path / "stray.csv").write_text('a,b\n1,5" pipe\n2,x\n3,6" pipe\n')
     with pytest.raises((PySparkException, Py4JJavaError), match="a quote is misplaced"):
@@ -115,7 +136,7 @@ def test_publication_replaces_tables_and_serves_only_whole_ones(spark, tmp_path,
     with pytest.raises((PySparkException, Py4JJavaError)):
         others = dict.fromkeys(["zip", "fips", "county"], F.lit("x"))
         publication.write("zip_crosswalk", failing.withColumns(others))
-    publication.create_view("zip_crosswalk")
+    publication.release().create_view("zip_crosswalk")
     assert rows(spark.sql("SELECT * FROM zip_crosswalk")) == [("A", "002", "01", "north")]
     with pytest.raises(UnknownTableError):
         publication.read("../zip_crosswalk")
