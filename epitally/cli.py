@@ -9,7 +9,21 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from epitally.jobs import compaction, incremental, ingest, publish, rebuild, refresh, serve
+from epitally.jobs import (
+    cleaning,
+    compaction,
+    county_pages,
+    county_recovery,
+    incremental,
+    ingest,
+    poll,
+    publish,
+    rebuild,
+    refresh,
+    serve,
+    sql_access,
+    stored_series,
+)
 from epitally.models import capacity, curves, fits, forecast
 from epitally.plans import (
     county,
@@ -20,6 +34,7 @@ from epitally.plans import (
     hospitals,
     maps,
     occupancy,
+    outbreaks,
     patients,
     quality,
     revisions,
@@ -28,6 +43,7 @@ from epitally.plans import (
     zips,
 )
 from epitally.session import build_session
+from epitally.sources.hosts import Fetcher
 from epitally.storage.files import store, write_csv
 from epitally.storage.folders import exists
 from epitally.storage.published import FORMATS
@@ -42,8 +58,18 @@ COMMANDS: tuple[Command, ...] = (
     refresh.serve_tables,
     refresh.published_table,
     serve.serve_county_requests,
+    serve.serve_one_county,
     serve.published_counties,
+    sql_access.query_published,
+    sql_access.published_map_labels,
+    county_pages.export_county_pages,
+    county_pages.county_page,
+    stored_series.refresh_county_series,
+    stored_series.county_outcome_ratios,
+    stored_series.joined_series,
     rebuild.rebuild,
+    poll.poll_services,
+    poll.incomplete_feeds,
     compaction.compact_archive,
     publish.publish_county_daily,
     publish.publish_zip_daily,
@@ -59,6 +85,8 @@ COMMANDS: tuple[Command, ...] = (
     ingest.load_hospital_csv,
     ingest.load_workbook_files,
     ingest.validate_hospital_rows,
+    county_recovery.recover_hospital_counties,
+    cleaning.clean_sources,
     ingest.audit_feed_pages,
     ingest.flatten_feed_pages,
     ingest.store_feed_cells,
@@ -115,6 +143,7 @@ COMMANDS: tuple[Command, ...] = (
     facilities.facility_county_daily,
     facilities.facility_death_share,
     facilities.report_delay_quantiles,
+    outbreaks.outbreak_spell_overlaps,
     quality.feed_header_catalog,
     quality.feed_coverage,
     quality.feed_date_drift,
@@ -139,7 +168,10 @@ _OPTIONS = {
     "states": {"nargs": "+", "help": "only these states"},
     "lookups_only": {"action": "store_true"},
     "service_root": {"help": "what the addresses in feed_services are relative to"},
-    "compacted_dir": {"help": "read the live pages of the archive that was compacted here"},
+    "compacted_dir": {"help": "skip the pages that were compacted into the history tier here"},
+    "archive_dir": {"help": "folder of the page archive; it is begun if there is none"},
+    "series": {"nargs": "+", "choices": tuple(stored_series.SERIES)},
+    "release": {"type": int, "help": "the number of an earlier release"},
     "county_names": {"nargs": "+", "help": "display names"},
     "release_date": {"help": "yyyy-mm-dd"},
 }
@@ -170,6 +202,9 @@ def main(arguments: Sequence[str] | None = None, commands: Sequence[Command] = C
     command, save = options.pop("command"), options.pop("save")
     if "files_per_batch" in options:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("poll_seconds"))
+    if "connections" in options:
+        limits = {name: options.pop(name) for name in ("requests_per_second", "connections")}
+        options["fetcher"] = Fetcher(**limits)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("epitally").setLevel(logging.INFO)
     spark = build_session()
@@ -185,7 +220,14 @@ def main(arguments: Sequence[str] | None = None, commands: Sequence[Command] = C
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    if parameter.name in ("spark", "fetcher"):
+    if parameter.name == "spark":
+        return
+    if parameter.name == "fetcher":
+        usual, per_host = parameter.default, "for each host; default: %(default)s"
+        parser.add_argument(
+            "--requests-per-second", type=float, default=usual.requests_per_second, help=per_host
+        )
+        parser.add_argument("--connections", type=int, default=usual.connections, help=per_host)
         return
     if parameter.name == "pace":
         parser.add_argument("--files-per-batch", type=int, help="limit the size of a batch")

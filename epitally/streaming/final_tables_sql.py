@@ -41,17 +41,3 @@ SELECT state, {FRIDAY_SQL.format("report_date")} AS week, count(DISTINCT report_
     count(DISTINCT report_id) FILTER ({UTC_DAY_SQL.format("received_at")} - report_date > 7)
         AS late_reports
 FROM facility_reports WHERE state IS NOT NULL AND report_date IS NOT NULL GROUP BY 1, 2"""
-
-OUTBREAKS_SQL = """
-WITH gaps AS (
-    SELECT facility_id, report_date, max(cases) AS cases, max(deaths) AS deaths,
-        report_date - lag(report_date) OVER (PARTITION BY facility_id ORDER BY report_date) AS gap
-    FROM facility_reports WHERE report_date IS NOT NULL GROUP BY facility_id, report_date
-), started AS (
-    SELECT *, max(report_date) FILTER (gap IS NULL OR gap > 14)
-        OVER (PARTITION BY facility_id ORDER BY report_date) AS start_date
-    FROM gaps
-)
-SELECT facility_id, start_date, max(report_date) AS end_date,
-    CAST(count(*) AS INTEGER) AS report_days, max(cases) AS peak_cases, max(deaths) AS peak_deaths
-FROM started GROUP BY facility_id, start_date"""
