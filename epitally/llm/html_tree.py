@@ -25,6 +25,9 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _RAW_TEXT = "iframe noembed noframes noscript script style textarea title".split()
 _UNREAD = frozenset("audio button canvas datalist object select svg template video".split())
 
+# Only in these does a tag that ends in a slash close itself.
+_FOREIGN = ("math", "svg")
+
 # A start tag ends these elements if they are open.
 _IMPLIED_ENDS = {
     "li": ("li",),
@@ -90,7 +93,7 @@ class Page:
                 self._end(tag)
             elif tag in ("br", "hr"):
                 self._end_block()
-            elif tag in _VOID or tag != "a" and markup["attributes"].endswith("/"):
+            elif tag in _VOID or markup["attributes"].endswith("/") and self._is_foreign(tag):
                 continue
             elif tag in _RAW_TEXT_ENDS:
                 end = _RAW_TEXT_ENDS[tag].search(html, position)
@@ -100,6 +103,9 @@ class Page:
         self._add_text(html[position:])
         self._end_block()
 
+    def _is_foreign(self, tag: str) -> bool:
+        return tag in _FOREIGN or any(self._depths[outer] for outer in _FOREIGN)
+
     def _start(self, tag: str, written: str) -> None:
         pairs = _ATTRIBUTE.findall(written)
         attributes = {name.lower(): value.strip("\"'") for name, value in pairs}

@@ -3,39 +3,31 @@
 Every paragraph earns points for its length and its commas, and passes them to the containers above
 it, halving them at each. A container's score is discounted by the share of its text that is links.
 The best container is kept, along with those of its siblings that read like more of the same.
+
+A class or id that mentions furniture lowers an element's points, and drops it only if its text
+agrees or the name says nothing else. Should that leave no paragraph, the page is scored again with
+less faith in names.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from epitally.llm.batches import map_values, whole_text
 from epitally.llm.html_tree import CONTAINERS, Block, Element, Page
+from epitally.llm.page_names import Doubt, doubt_of, is_named_article, names_of, words_of
 
-# Page furniture: the tags, roles and words in a class or id by which it gives itself away.
+# The tags and roles by which a page declares its furniture.
 FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 FURNITURE_ROLES = frozenset(
     """alert alertdialog banner complementary contentinfo dialog menu menubar navigation
     search""".split()
 )
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs
-    comment commentlist comments consent cookie cookies copyright disqus footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo related
-    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar widget""".split()
-)
-
-# Words in a class or id that mark an article, like the tags ``article`` and ``main``.
-ARTICLE_WORDS = frozenset("article entry post story".split())
-
-# A class that starts with one of these tells about the element, as in "has-sidebar".
-_QUALIFIERS = ("has-", "with-", "no-", "tag-", "category-")
 
 PARAGRAPH_CHARS = 25
 CHARS_PER_POINT = 100
@@ -55,7 +47,22 @@ SIBLING_CHARS = 80
 # A sibling, or a list within the article, is left out above this share of link text.
 MAX_LINK_DENSITY = 0.5
 
+# Under a doubtful name, text earns this share of its points and may have this share of links.
+DOUBTED_WEIGHT = 0.1
+DOUBTED_LINK_DENSITY = 0.25
+
+# A table with this share of cells without links holds data.
+DATA_SHARE = 0.2
+
+# So many paragraphs are a text of their own, and so many like siblings after it are replies.
+WHOLE_PARAGRAPHS = 2
+MIN_REPLIES = 3
+
 _ARTICLES = ("article", "main")
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_REPLY_TAGS = ("article", "blockquote", "div", "li")
+_ABOUT_REPLIES = frozenset(("comment", "comments", "replies", "reply"))
+_FULL_STOPS = (".", "。")
 _LISTS = CONTAINERS - {"td"} | {"ul", "ol", "dl", "table"}
 
 
@@ -77,38 +84,93 @@ def extract_main_text(pages: DataFrame, keep: Sequence[str] = ("page_id", "url")
 def main_text(html: str) -> str:
     """The main text of one page."""
     page = Page(html)
+    blocks = _main_blocks(page, Doubt.ONE_NAME)
+    if not _paragraphs(blocks):
+        lenient, marked = _main_blocks(page, Doubt.ALL_NAMES), _marked_as_article(page)
+        certain = {block for block in blocks if block.element in marked}
+        if _paragraphs(lenient) >= WHOLE_PARAGRAPHS and certain.issubset(lenient):
+            blocks = lenient
+    return "\n".join(block.text for block in blocks)
+
+
+def _main_blocks(page: Page, damning: Doubt) -> list[Block]:
+    """The blocks of the main text, if names that raise so much doubt are taken at their word."""
     in_article = _marked_as_article(page)
-    furniture = _furniture(page, in_article)
+    furniture, doubted = _furniture(page, in_article, damning)
     blocks = [block for block in page.blocks if block.element not in furniture]
+    replies = _replies(page, blocks, in_article)
+    blocks = [block for block in blocks if block.element not in replies]
     chars, linked = _text_sizes(page, blocks)
     density = {element: linked[element] / size for element, size in chars.items() if size}
-    points = _points(blocks)
+    points = _points(blocks, doubted)
     scores = {element: points[element] * (1 - density.get(element, 0)) for element in page.elements}
     weights = dict.fromkeys(in_article, ARTICLE_WEIGHT)
     best = max(scores, key=lambda element: scores[element] * weights.get(element, 1))
     if not scores[best]:
-        return ""
+        return []
 
-    kept = _with_siblings(_widened(best, chars), page, scores, chars, density)
+    top = _widened(best, chars)
+    kept = _with_siblings(top, page, scores, chars, density)
+    kept = {element for element in kept if element not in doubted or element.tag == top.tag}
+    link_lists = _link_lists(page, blocks, density)
     for element in page.elements:
-        is_link_list = element.tag in _LISTS and density.get(element, 0) > MAX_LINK_DENSITY
-        if element.parent in kept and not is_link_list:
+        if element.parent in kept and element not in link_lists:
             kept.add(element)
-    return "\n".join(block.text for block in blocks if block.element in kept)
+    return [block for block in blocks if block.element in kept]
 
 
-def _points(blocks: list[Block]) -> Counter[Element]:
+def _points(blocks: list[Block], doubted: set[Element]) -> Counter[Element]:
     points = Counter()
     for block in blocks:
         size = len(block.text)
         earned = min(size / PARAGRAPH_CHARS, 1) + block.text.count(",") + size // CHARS_PER_POINT
         earned += HEADLINE_POINTS * (block.element.tag == "h1")
+        earned *= DOUBTED_WEIGHT if block.element in doubted else 1
         above = (up for up in _lineage(block.element) if up.tag in CONTAINERS or not up.parent)
         for level, container in zip(range(SCORED_LEVELS), above):
             points[container] += earned / 2**level
     return points
 
 
+def _link_lists(page: Page, blocks: list[Block], density: dict[Element, float]) -> set[Element]:
+    """The lists that are mostly links. A table with a share of plain cells holds data instead."""
+    dense = {each for each, share in density.items() if share > MAX_LINK_DENSITY}
+    lists = {each for each in dense if each.tag in _LISTS}
+    if tables := [each for each in lists if each.tag == "table"]:
+        cells = _totals(page, blocks, lambda block: 1)
+        plain = _totals(page, blocks, lambda block: not block.linked_chars)
+        lists -= {table for table in tables if plain[table] >= DATA_SHARE * cells[table]}
+    return lists
+
+
+def _replies(page: Page, blocks: list[Block], in_article: set[Element]) -> set[Element]:
+    """The elements in unnamed reader comments: a run of like siblings after the headline's text.
+
+    A body that is cut into like parts is told from that by having no bylines, and by lying in the
+    same article or by following no more than a lead.
+    """
+    headings = [block.element for block in blocks if block.element.tag in _HEADINGS]
+    paragraphs = _totals(page, blocks, _is_paragraph)
+    titled = _lineage(min(headings, key=lambda heading: heading.tag, default=None))
+    story = next((element for element in titled if paragraphs[element]), None)
+    if story is None or paragraphs[story] == paragraphs[page.elements[0]]:
+        return set()
+    bylines = _totals(page, blocks, _is_byline)
+    article = [element for element in _lineage(story) if element in in_article][-1:]
+    in_story, in_its_article = _with_descendants(page, [story]), _with_descendants(page, article)
+    runs = defaultdict(list)
+    for element in page.elements[page.elements.index(story) :]:
+        if element.tag in _REPLY_TAGS and paragraphs[element] and element not in in_story:
+            runs[element.parent, element.tag, element.attributes.get("class")].append(element)
+    is_whole = paragraphs[story] >= WHOLE_PARAGRAPHS
+    replies = []
+    for run in runs.values():
+        signed, apart = all(bylines[member] for member in run), run[0] not in in_its_article
+        if len(run) >= MIN_REPLIES - signed and apart and (is_whole or signed):
+            replies += run
+    return _with_descendants(page, replies)
+
+
 def _widened(best: Element, chars: Counter[Element]) -> Element:
     """The article that the best container is a part of, or else the outermost wrapper of it."""
     for element in _lineage(best):
@@ -163,25 +225,57 @@ def _marked_as_article(page: Page) -> set[Element]:
     """The elements that are marked as an article or lie inside one."""
     marked = set()
     for element in page.elements:
-        is_named = element.tag in _ARTICLES or ARTICLE_WORDS & _name_words(element)
+        is_named = element.tag in _ARTICLES or is_named_article(element)
         if is_named or element.parent in marked:
             marked.add(element)
     return marked
 
 
-def _furniture(page: Page, in_article: set[Element]) -> set[Element]:
-    """The elements that are furniture or lie inside it."""
-    wrappers, furniture = _wrappers(page), set()
+def _furniture(
+    page: Page, in_article: set[Element], damning: Doubt
+) -> tuple[set[Element], set[Element]]:
+    """The elements in furniture, and those under a lesser doubt that their text contradicts."""
+    wrappers, furniture, doubts = _wrappers(page), [], {}
     for element in page.elements:
         signs = FURNITURE_TAGS & {element.tag} | FURNITURE_ROLES & {element.attributes.get("role")}
-        if element not in wrappers:
-            signs |= FURNITURE_WORDS & _name_words(element) | {"form"} & {element.tag}
         if element in in_article:
             # An article's own header holds its title.
             signs -= {"header"}
-        if signs or element.parent in furniture:
-            furniture.add(element)
-    return furniture
+        if signs or element.tag == "form" and element not in wrappers:
+            furniture.append(element)
+        elif element not in wrappers and (doubt := doubt_of(element, element in in_article)):
+            doubts[element] = doubt
+    anchored = _anchored_sections(page) if doubts else set()
+    arguable = {each for each, doubt in doubts.items() if doubt < damning or each in anchored}
+    doubted = arguable and arguable & _prose(page)
+    furniture += doubts.keys() - doubted
+    return _with_descendants(page, furniture), _with_descendants(page, doubted)
+
+
+def _anchored_sections(page: Page) -> set[Element]:
+    """The headings, and their sections, whose id only spells the heading above a paragraph."""
+    anchored = set()
+    for heading, following in pairwise(page.blocks):
+        section = heading.element.parent
+        if heading.element.tag in _HEADINGS and following.element.parent is section:
+            spelled = words_of(heading.text)
+            for element in (heading.element, section):
+                is_anchor = words_of(element.attributes.get("id", "")) == spelled
+                if is_anchor and spelled and not _ABOUT_REPLIES.intersection(spelled):
+                    anchored.add(element)
+    return anchored
+
+
+def _prose(page: Page) -> set[Element]:
+    """The elements with few links that are a heading or hold a sentence."""
+    chars, linked = _text_sizes(page, page.blocks)
+    sentences = _totals(page, page.blocks, _is_sentence)
+    return {
+        element
+        for element in page.elements
+        if sentences[element] or element.tag in _HEADINGS
+        if linked[element] <= DOUBTED_LINK_DENSITY * chars[element]
+    }
 
 
 def _wrappers(page: Page) -> set[Element]:
@@ -193,7 +287,7 @@ def _wrappers(page: Page) -> set[Element]:
     for element in reversed(page.elements):
         if element.tag == "h1" or element in titled:
             titled.add(element.parent)
-        if element.tag == "aside" or "sidebar" in _name_words(element):
+        if element.tag == "aside" or any("sidebar" in name for name in names_of(element)):
             beside_sidebar.add(element.parent)
         holds_most = 2 * chars[element] > total
         if (
@@ -207,24 +301,46 @@ def _wrappers(page: Page) -> set[Element]:
     return wrappers
 
 
-def _name_words(element: Element) -> set[str]:
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}".split()
-    if not names:
-        return set()
-    own = " ".join(name for name in names if not name.startswith(_QUALIFIERS))
-    return {word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", own)}
+def _is_sentence(block: Block) -> bool:
+    is_short_sentence = len(block.text) >= PARAGRAPH_CHARS and block.text.endswith(_FULL_STOPS)
+    return is_short_sentence or len(block.text) >= SIBLING_CHARS
+
+
+def _is_paragraph(block: Block) -> bool:
+    return block.element.tag not in _HEADINGS and _is_sentence(block)
+
+
+def _is_byline(block: Block) -> bool:
+    is_short = len(block.text) < 2 * PARAGRAPH_CHARS and not block.text.endswith(_FULL_STOPS)
+    return is_short and block.element.tag not in _HEADINGS
+
+
+def _paragraphs(blocks: list[Block]) -> int:
+    return sum(map(_is_paragraph, blocks))
 
 
 def _text_sizes(page: Page, blocks: list[Block]) -> tuple[Counter[Element], Counter[Element]]:
     """The characters of these blocks below each element: all of them, and those in links."""
-    chars, linked = Counter(), Counter()
+    chars = _totals(page, blocks, lambda block: len(block.text))
+    return chars, _totals(page, blocks, lambda block: block.linked_chars)
+
+
+def _totals(page: Page, blocks: list[Block], measure: Callable[[Block], int]) -> Counter[Element]:
+    """The sum of a measure of these blocks below each element."""
+    totals = dict.fromkeys(page.elements, 0)
     for block in blocks:
-        chars[block.element] += len(block.text)
-        linked[block.element] += block.linked_chars
+        totals[block.element] += measure(block)
     for element in reversed(page.elements[1:]):
-        chars[element.parent] += chars[element]
-        linked[element.parent] += linked[element]
-    return chars, linked
+        totals[element.parent] += totals[element]
+    return Counter(totals)
+
+
+def _with_descendants(page: Page, roots: Iterable[Element]) -> set[Element]:
+    found = set(roots)
+    for element in page.elements if found else ():
+        if element.parent in found:
+            found.add(element)
+    return found
 
 
 def _lineage(element: Element | None) -> Iterator[Element]:

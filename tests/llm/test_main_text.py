@@ -38,6 +38,20 @@ LAYOUTS = {
         <div class=sidebar-left>{STORY}</div></form>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>© Gazette</table>",
     "breaks": f"<title>{TALK}</title><BODY><H1>Flood</H1>{ONE}<br><BR/>{TWO}",
+    "comments open": f"""<article class="post comments-open"><h2>Flood</h2><p>{ONE}<p>{TWO}""",
+    "ads enabled": f"""<article><h1>Flood</h1><div class="article-body ads-enabled"><p>{ONE}
+        <p>{TWO}</div></article>""",
+    "one bad name": f"""<div class="x7 share"><h2>Flood</h2><p>{ONE}<p>{TWO}</div>
+        <div class=comments><p>{TALK}<p>{TALK}</div>""",
+    "phrases as ids": f"""<article><h2 id=market-share>Flood</h2><section id=related-work><p>{ONE}
+        </section><section id=social-impact><p>{TWO}</section><p class=share-this>Share this
+        <div class=related-reading><p>{ONE}<ul>{LINKS}</ul></div></article>""",
+    "notice in a phrase": f"<div class=cookie-policy><p>{TALK}</div><div>{STORY}</div>",
+    "slashes": f"""<article>{STORY}<script data-base=/js/>var a = "{TALK}";</script>
+        <form action=/subscribe/><p>{TALK}</form><svg/><svg><path/><style/></svg></article>""",
+    "unnamed comments": f"<div>{STORY}</div><div>{f'<div><p>{TALK}</div>' * 12}</div>",
+    "signed comments": f"""<div><div><h2>Flood</h2><p>{ONE}<p>{TWO}</div>
+        <ol>{f"<li><b>Ann, 3 May</b><p>{TALK}" * 2}</ol></div>""",
 }
 
 
@@ -46,6 +60,27 @@ def test_the_article_is_all_that_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == f"Flood\n{ONE}\n{TWO}"
 
 
+def test_a_section_about_furniture_and_a_table_of_linked_places_stay():
+    table = "".join(f"<tr><td><a href=/{n}>Quillmere {n}</a><td>{n}" for n in range(2))
+    html = f"<article>{STORY}<div id=cookies><h2>Cookies</h2><p>{ONE}</div><table>{table}</table>"
+    assert main_text(html).endswith(f"{TWO}\nCookies\n{ONE}\nQuillmere 0\n0\nQuillmere 1\n1")
+
+
+def test_a_body_in_like_parts_is_no_thread_of_replies():
+    html = f"<div><div><h1>Flood</h1><p>{ONE}</div><div>{f'<div><p>{TWO}</div>' * 9}</div></div>"
+    assert main_text(html).count(TWO) == 9
+
+
+def test_a_tiny_article_is_not_replaced_by_furniture():
+    html = f"<article><h1>Hi</h1></article><div class='comments wide'><p>{TALK}<p>{TALK}</div>"
+    assert main_text(html) == "Hi"
+
+
+def test_the_first_of_equal_containers_wins():
+    one, other = (f"<td><section><div><p>{text}</section>" for text in (ONE, ONE.upper()))
+    assert main_text(f"<table><tr>{one}<td>{LINKS}<tr>{other}<td>{LINKS}</table>") == ONE
+
+
 def test_blocks_references_and_white_space():
     html = """<article><p title="a>b"> 1 &lt; 2 &amp;amp;\n\t3 < 4,&nbsp;<b>un</b>broken&#33;<p>Ok.
         <ul><li>a<li><a href=x>b</a> and c</ul><p><a href=y>Only a link</a></p><p> </p></article>"""

@@ -1,6 +1,8 @@
 """The reports on the sample tables: against SQL, the tokenizer library and held-out labels."""
 
 import hashlib
+import re
+from html import unescape
 
 import pytest
 from pyspark.sql import functions as F
@@ -51,11 +53,22 @@ def test_personal_data_report(spark, sample_dir, texts):
     assert rows(queries.personal_data_report(spark, sample_dir)) == expected
 
 
-def test_page_texts_start_with_the_headline_and_lose_the_footer(spark, sample_dir):
-    pages = queries.read_corpus_table(spark, sample_dir, "pages").select("page_id", "html")
-    for page in queries.page_texts(spark, sample_dir).join(pages, "page_id").collect():
-        assert f"<h1>{page.text[0]}" in page.html
-        assert "©" not in page.text and page.n_chars == len(page.text)
+def test_token_count_report(spark, sample_dir, texts):
+    library = Tokenizer.from_file(queries.default_tokenizer())
+    counts = [len(library.encode(text, add_special_tokens=False)) for _, text in texts]
+    expected = [(key, len(text.encode()), n, n > 2048) for (key, text), n in zip(texts, counts)]
+    assert rows(queries.token_count_report(spark, sample_dir)) == expected
+    assert min(counts) <= 2048 < max(counts)
+
+
+def test_page_texts_are_the_blocks_of_the_article_elements(spark, samples):
+    data_dir, expected = str(samples / "sf0.1"), []
+    for key, html in rows(queries.read_corpus_table(spark, data_dir, "pages"), "page_id", "html"):
+        article = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+        blocks = (re.sub("<[^>]*>", "", part) for part in re.split("</?(?:h1|p|br)>", article))
+        text = "\n".join(filter(None, (" ".join(unescape(block).split()) for block in blocks)))
+        expected.append((key, text, len(text)))
+    assert rows(queries.page_texts(spark, data_dir), "page_id", "text", "n_chars") == expected
 
 
 def test_held_out_accuracy(spark, samples):
