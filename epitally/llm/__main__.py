@@ -4,6 +4,7 @@ from epitally.cli import main
 from epitally.llm import queries
 
 COMMANDS = (
+    queries.crawl_revisits,
     queries.page_texts,
     queries.language_predictions,
     queries.exact_duplicates,

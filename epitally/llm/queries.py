@@ -25,9 +25,13 @@ from epitally.llm.main_text import extract_main_text
 from epitally.llm.personal_data import DISCOVERED, find_personal_data
 from epitally.llm.phrase_index import PhraseIndex
 from epitally.llm.projection_trees import Forest
+from epitally.llm.revisits import resolve_revisits
 from epitally.llm.spelling_variants import group_variants, word_occurrences
 from epitally.llm.token_counts import count_tokens
 from epitally.llm.toxicity import ToxicityModel, score_toxicity
+from epitally.llm.warc import read_warc_files
+from epitally.storage.files import report, store
+from epitally.storage.folders import output_folder
 
 TOKENIZER_NAME = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
@@ -54,6 +58,15 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
+def crawl_revisits(spark: SparkSession, warc_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The not-modified records of a folder of WARC files as whole responses; damage is reported."""
+    out_dir = output_folder(spark, out_dir, "crawl")
+    records = store(read_warc_files(spark, warc_dir), f"{out_dir}/records.parquet")
+    damage = records.where("problem IS NOT NULL").select("file", "offset", "problem")
+    report(damage, out_dir, "damaged_records")
+    return resolve_revisits(records)
+
+
 def token_digests(
     spark: SparkSession, data_dir: str, tokenizer_file: str | None = None
 ) -> DataFrame:

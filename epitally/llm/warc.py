@@ -1,123 +1,81 @@
-"""Reading the HTTP captures of WARC files (ISO 28500) into a table."""
+"""Reading the HTTP captures of WARC files into a table."""
 
 from __future__ import annotations
 
-import gzip
 import io
-import re
-import zlib
-from collections.abc import Iterator
-from typing import BinaryIO
+from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from epitally.llm.batches import BATCH_BYTES
+from epitally.llm.warc_records import FIELDS, read_records
+from epitally.operators.joins import shuffle_partitions
 
-# The columns that are copied from a record's WARC fields.
-_FIELDS = {
-    "record_id": "warc-record-id",
-    "record_type": "warc-type",
-    "url": "warc-target-uri",
-    "captured_at": "warc-date",
-    "profile": "warc-profile",
-    "refers_to": "warc-refers-to",
-    "payload_digest": "warc-payload-digest",
-}
-_RECORD = f"""file string, record_no long, {" string, ".join(_FIELDS)} string, status int,
+RANGE_BYTES = 128 << 20
+
+_RECORD = f"""file string, offset long, {" string, ".join(FIELDS)} string, status int,
     headers array<struct<name: string, value: string>>, payload binary, problem string"""
 
 _ROW_BYTES = 1000
-_READ_BYTES = 1 << 24
-_STATUS_LINE = re.compile(rb"HTTP/[0-9.]+ +([0-9]{3})\b.*")
-_BLANK_LINE = re.compile(rb"\n\r?\n")
 
 
-def read_warc_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``parse_warc`` of all files in a folder. A file is read whole, so it must be under 2 GB."""
-    return parse_warc(spark.read.format("binaryFile").load(folder))
+def read_warc_files(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The rows of ``parse_warc`` for all files in a folder, which may be of any size.
+
+    Spark lists the files, and the tasks stream ranges of them through PyArrow, which reads mounted
+    folders, HDFS, S3 and GCS. Should a range begin inside a payload that is itself a WARC file and
+    is stored uncompressed, the rest of that file's records are listed too.
+    """
+    files = spark.read.format("binaryFile").load(folder).where("length > 0")
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
+    ranges = files.select("path", starts.alias("start")).repartition(shuffle_partitions(files))
+
+    def read(path: str, start: int) -> Iterator[dict]:
+        file_system, name = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), ":/@"))
+        with file_system.open_input_file(name) as file:
+            yield from read_records(file, name, start, start + range_bytes)
+
+    return _records_of(ranges, read)
 
 
 def parse_warc(files: DataFrame) -> DataFrame:
     """A row per record of the files with these ``path`` and ``content``, gzipped or not.
 
-    A row has its ``file`` and ``record_no``, the main WARC fields, and for an HTTP response its
+    A row has its ``file`` and ``offset``, the main WARC fields, and for an HTTP response its
     ``status``, its ``headers`` with lower-case names, and its ``payload`` as it was transferred.
     Any other block is all payload. An unreadable date is null.
 
-    Where a file is damaged, the records before that place are kept, and one further row names the
-    ``problem``. A null or empty file has no records.
+    Each damaged stretch of a file gives a row that names the ``problem``, and the sound records
+    before and after it are all kept. A null or empty file has no records.
     """
+
+    def read(path: str | None, content: bytes | None) -> Iterator[dict]:
+        return read_records(io.BytesIO(content or b""), path or "")
+
+    return _records_of(files.select("path", "content"), read)
+
+
+def _records_of(sources: DataFrame, read: Callable[..., Iterator[dict]]) -> DataFrame:
+    """What ``read`` finds for the ``path`` and the one other column of each row."""
     layout = to_arrow_schema(StructType.fromDDL(_RECORD))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
         for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for number, record in enumerate(_records(content.as_py() or b"")):
-                    rows.append({"file": path, "record_no": number, **record})
+            for path, source in zip(batch["path"].to_pylist(), batch.columns[1]):
+                for record in read(path, source.as_py()):
+                    rows.append({"file": path, **record})
                     size += _ROW_BYTES + len(record.get("payload", b""))
                     if size >= BATCH_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, layout)
                         rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, layout)
 
-    records = files.select("path", "content").mapInArrow(parse, _RECORD)
+    records = sources.mapInArrow(parse, _RECORD)
     return records.withColumn("captured_at", F.try_to_timestamp("captured_at"))
-
-
-def _records(content: bytes) -> Iterator[dict]:
-    stream = io.BytesIO(content)
-    if content.startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
-    try:
-        while line := stream.readline():
-            if line.startswith(b"WARC/"):
-                yield _read_record(stream)
-            elif line.strip():
-                raise ValueError("a record does not start with its version")
-    except (ValueError, EOFError, gzip.BadGzipFile, zlib.error) as error:
-        yield {"problem": str(error)}
-
-
-def _read_record(stream: BinaryIO) -> dict:
-    lines = []
-    while (line := stream.readline()).strip():
-        lines.append(line)
-    fields = dict(_named_values(b"".join(lines)))
-    if not fields.get("content-length", "").isdecimal():
-        raise ValueError("a record does not state its length")
-    block = _read_exactly(stream, int(fields["content-length"]))
-    record = {column: fields.get(name) for column, name in _FIELDS.items()}
-    if not (status := _STATUS_LINE.match(block)):
-        return record | {"payload": block}
-    blank = _BLANK_LINE.search(block)
-    body = blank.end() if blank else len(block)
-    headers = _named_values(block[status.end() : body])
-    return record | {"status": int(status[1]), "headers": headers, "payload": block[body:]}
-
-
-def _read_exactly(stream: BinaryIO, size: int) -> bytes:
-    """Read in parts, so that a wrong length cannot claim memory for bytes that are not there."""
-    parts = []
-    while size:
-        parts.append(stream.read(min(size, _READ_BYTES)))
-        if not parts[-1]:
-            raise ValueError("a record is cut off")
-        size -= len(parts[-1])
-    return b"".join(parts)
-
-
-def _named_values(head: bytes) -> list[tuple[str, str]]:
-    """Lines of ``Name: value``. One that starts with white space continues the line before."""
-    pairs = []
-    for line in head.decode(errors="replace").split("\n"):
-        name, colon, value = line.partition(":")
-        if pairs and line.startswith((" ", "\t")):
-            pairs[-1] = (pairs[-1][0], f"{pairs[-1][1]} {line.strip()}")
-        elif colon:
-            pairs.append((name.strip().lower(), value.strip()))
-    return pairs

@@ -1,13 +1,18 @@
 """WARC files and revisits. The captures, and the damage to them, are made up for the tests."""
 
 import gzip
+import io
+import tracemalloc
 from datetime import UTC, datetime
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from epitally.llm.queries import crawl_revisits
 from epitally.llm.revisits import canonical_url, resolve_revisits
 from epitally.llm.warc import parse_warc, read_warc_files
+from epitally.llm.warc_records import read_records
 from tests.compare import rows
 
 PROFILE = "WARC-Profile: http://netpreserve.org/warc/1.0/revisit/server-not-modified"
@@ -49,6 +54,59 @@ def test_files_are_read_exactly_up_to_any_damage(spark, tmp_path):
     ]
 
 
+def damaged_file(packing: str) -> bytes:
+    """Forty sound records, numbered in order, with damage after every tenth."""
+    random = Random(5)
+    sound = [record(n, 200, body=random.randbytes(random.randrange(900))) for n in range(40)]
+    whole = record("lost", 200, body=random.randbytes(500))
+    if packing == "members":
+        zipped = gzip.compress(whole)
+        damage = [gzip.compress(b"junk"), b"junk", zipped[:300], zipped[:-8] + bytes(8)]
+        sound = list(map(gzip.compress, sound))
+    else:
+        damage = [b"junk\r\n", whole[:40], whole[:400], whole.replace(b"Length", b"Size")]
+    parts = (b"".join(sound[10 * n : 10 * n + 10]) + part for n, part in enumerate(damage))
+    content = b"".join(parts)
+    size = {"blocks": 700, "one member": len(content)}.get(packing)
+    blocks = [content[at : at + size] for at in range(0, len(content), size)] if size else []
+    return b"".join(map(gzip.compress, blocks)) or content
+
+
+@pytest.mark.parametrize("packing", ["plain", "members", "blocks", "one member"])
+@pytest.mark.parametrize("range_bytes", [97, 1000, 10**6])
+def test_any_ranges_give_every_sound_record_and_every_damage_once(packing, range_bytes):
+    content = damaged_file(packing)
+    found = [
+        found.get("record_id", "damage")
+        for start in range(0, len(content), range_bytes)
+        for found in read_records(io.BytesIO(content), "", start, start + range_bytes)
+    ]
+    assert found == [name for n in range(40) for name in [str(n), "damage"][: 1 + (n % 10 == 9)]]
+
+
+def test_a_large_file_is_read_in_little_memory():
+    content = gzip.compress(record("a", 200, body=bytes(100_000)) * 300)
+    tracemalloc.start()
+    assert sum(1 for _ in read_records(io.BytesIO(content))) == 300
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2_000_000
+
+
+def test_revisits_after_damage_are_resolved_and_the_damage_is_reported(spark, tmp_path):
+    tag = ['ETag: "1"']
+    revisits = [record(f"r{n}", 304, second=n + 1, headers=tag) for n in range(10)]
+    members = [record("full", 200, headers=tag, body=b"hi"), revisits[0], b"junk", *revisits[1:]]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a b%20.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
+    resolved = crawl_revisits(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert rows(resolved, "outcome", "payload") == [("resolved", b"hi")] * 10
+    assert spark.read.parquet(f"{tmp_path}/out/reports/damaged_records").count() == 1
+    in_ranges = read_warc_files(spark, f"{tmp_path}/in", range_bytes=300)
+    tasks = rows(in_ranges.select(F.spark_partition_id()))
+    assert len(tasks) == len(members) and len(set(tasks)) > 3
+
+
 def test_canonical_urls(spark):
     urls = {
         "HTTP://Example.ORG:80": "http://example.org/",
@@ -104,3 +162,4 @@ def test_validators_and_merged_headers(spark):
 
 def test_an_empty_crawl(spark):
     assert resolve_revisits(parsed(spark, [])).isEmpty()
+    assert parse_warc(spark.sql("SELECT string(NULL) AS path, binary(NULL) AS content")).isEmpty()
