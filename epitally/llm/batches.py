@@ -52,10 +52,13 @@ def map_values(
 ) -> DataFrame:
     """The ``keep`` columns of every row, and those that ``compute`` derives from its ``value``.
 
-    ``added`` declares the derived columns. Nothing is shuffled.
+    ``added`` declares the derived columns, which replace kept ones of the same name. Nothing is
+    shuffled.
     """
-    source = rows.select(*keep, value.alias("_value"))
-    schema = StructType([*source.schema.fields[:-1], *StructType.fromDDL(added).fields])
+    derived = StructType.fromDDL(added)
+    keep = [name for name in keep if name.lower() not in derived.names]
+    schema = StructType([*rows.select(*keep).schema, *derived])
+    source = rows.select(*keep, value).toDF(*map(str, range(len(keep) + 1)))
     layout = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
 
-MIN_CANDIDATE_CHARS = 5
+# A candidate without a letter needs so many characters, or it is just a number.
+MIN_NUMBER_CHARS = 5
 
 _MAILBOX = frozenset(string.ascii_letters + string.digits + "._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -53,11 +54,15 @@ def find_spans(text: str) -> list[Span]:
     return spans + [
         span
         for span in candidates
-        if span.end - span.start >= MIN_CANDIDATE_CHARS
+        if _may_identify(text[span.start : span.end])
         and reach[bisect_left(taken, (span.end,))] <= span.start
     ]
 
 
+def _may_identify(candidate: str) -> bool:
+    return len(candidate) >= MIN_NUMBER_CHARS or any(map(str.isalpha, candidate))
+
+
 def _emails(text: str) -> Iterator[Span]:
     end = 0
     for domain in _DOMAIN.finditer(text):

@@ -12,8 +12,11 @@ any identifier at all. That keeps "the" from becoming a pattern, however many se
 
 from __future__ import annotations
 
+import itertools
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,12 @@ from pyspark.sql import functions as F
 
 from epitally.llm.arrays import mix
 from epitally.llm.batches import map_values, slices, whole_text
-from epitally.llm.identifiers import find_spans
+from epitally.llm.identifiers import Span, find_spans
 from epitally.llm.words import Words
 from epitally.storage.folders import checkpoint, stored
 
 DISCOVERED = "identifier"
 
-STEPS = 5
 MIN_CONFIDENCE = 0.5
 
 # A pattern must have been seen with this many different known identifiers.
@@ -48,12 +50,51 @@ _MENTIONS = """mentions array<struct<
     patterns: array<struct<follows: boolean, phrase: long>>>>"""
 _PATTERN = ["follows", "phrase"]
 
+_TOKEN = re.compile(r"\w+|\S")
+_WITHIN_WORD = re.compile(r"(?<=\w)\w")
+
+
+@dataclass(frozen=True)
+class _SeedFilter:
+    """Where given seeds of any form may stand. Its size does not grow with their number.
+
+    It marks the slots of the seeds and of their beginnings. What it lets through by chance is a
+    candidate like any other.
+    """
+
+    marked: np.ndarray
+    lengths: list[int]
+
+    @classmethod
+    def of(cls, seeds: DataFrame) -> _SeedFilter | None:
+        """The filter for a table of ``seed`` texts; None if there are none."""
+        lengths = sorted(row[0] for row in seeds.select(F.length("seed")).distinct().collect())
+        if not lengths:
+            return None
+        parts = seeds.select(F.explode(F.array("seed", F.left("seed", F.lit(lengths[0])))))
+        slots = parts.select(F.pmod(F.xxhash64("col"), _FILTER_SLOTS)).distinct().toArrow()
+        marked = np.zeros(_FILTER_SLOTS, bool)
+        marked[slots[0].to_numpy()] = True
+        return cls(marked, lengths)
+
+    def candidates(self, text: str) -> Iterator[Span]:
+        """The stretches that pass, and neither begin nor end inside a word."""
+        for start in (token.start() for token in _TOKEN.finditer(text)):
+            if self._passes(text[start : start + self.lengths[0]]):
+                for end in (start + length for length in self.lengths):
+                    is_whole = end <= len(text) and not _WITHIN_WORD.match(text, end)
+                    if is_whole and self._passes(text[start:end]):
+                        yield Span(None, start, end)
+
+    def _passes(self, stretch: str) -> bool:
+        return self.marked[_instance(stretch) % _FILTER_SLOTS]
+
 
 def find_personal_data(
     docs: DataFrame,
     seeds: DataFrame | None = None,
     keep: Sequence[str] = ("doc_id",),
-    steps: int = STEPS,
+    steps: int | None = None,
     min_confidence: float = MIN_CONFIDENCE,
     min_support: int = MIN_SUPPORT,
 ) -> DataFrame:
@@ -62,19 +103,28 @@ def find_personal_data(
     A span has ``kind``, ``start``, ``end`` (code points, the end excluded) and ``confidence``.
     First come the four known kinds, each by start and with confidence 1; spans of different kinds
     may overlap. Then come the discovered ones, of kind ``identifier``, wherever they occur. The
-    first column of ``seeds`` may list further identifiers that are known to be personal.
+    first column of ``seeds`` may list further identifiers that are known to be personal, of any
+    form. Discovery goes on until it finds nothing new, or for at most ``steps`` steps.
 
     A null or empty text has no spans, and a long one is searched to its end. Copies of a text lend
     a pattern no support. Repeated rows and null ids pass through, other columns are ignored, and an
-    empty table gives no rows. Only hashes of identifiers are stored along the way.
+    empty table gives no rows. A kept column may have any name; one called ``spans`` is replaced.
+    Only hashes of identifiers are stored along the way.
     """
-    found = map_values(docs, keep, whole_text(), lambda texts: [_mentions(texts)], _MENTIONS)
+    given = None
+    if seeds is not None:
+        seeds = seeds.select(seeds[0].cast("string").alias("seed")).where("seed != ''")
+        given = _SeedFilter.of(seeds)
+    keep = [name for name in keep if name.lower() != "spans"]
+    carried = [f"_kept_{index}" for index in range(len(keep))]
+    rows = docs.select(*keep, "text").toDF(*carried, "text")
+    found = map_values(rows, carried, whole_text(), lambda t: [_mentions(t, given)], _MENTIONS)
     found = checkpoint(found.withColumn("_row", F.monotonically_increasing_id()))
     mentions = found.select("_row", F.inline("mentions"))
 
     known = mentions.where("kind IS NOT NULL").select("instance")
     if seeds is not None:
-        known = known.union(seeds.select(F.xxhash64(F.col(seeds.columns[0]).cast("string"))))
+        known = known.union(seeds.select(F.xxhash64("seed")))
     graph = _pattern_graph(docs, mentions, min_confidence, min_support)
     trusted = _bootstrap(graph, known.distinct(), steps, min_confidence, min_support)
 
@@ -87,7 +137,7 @@ def find_personal_data(
                                        'confidence', 1D))"""
     )
     spans = F.concat(certain, F.coalesce("_added", F.array())).alias("spans")
-    return found.join(added, "_row", "left").select(*keep, spans)
+    return found.join(added, "_row", "left").select(*carried, spans).toDF(*keep, "spans")
 
 
 def _pattern_graph(
@@ -112,15 +162,15 @@ def _pattern_graph(
 
 
 def _bootstrap(
-    graph: DataFrame, seeds: DataFrame, steps: int, min_confidence: float, min_support: int
+    graph: DataFrame, seeds: DataFrame, steps: int | None, min_confidence: float, min_support: int
 ) -> DataFrame:
     """The ``confidence`` of each seed and of each instance that a trusted pattern reaches.
 
-    It goes at most ``steps`` steps from the seeds, and stops once a step finds no new instance.
+    It stops once a step finds no new instance, or after ``steps`` steps.
     """
     trusted = checkpoint(seeds.withColumn("confidence", F.lit(1.0)))
     count = trusted.count()
-    for _ in range(0 if graph.isEmpty() else steps):
+    for _ in itertools.islice(itertools.count(), 0 if graph.isEmpty() else steps):
         patterns = graph.join(trusted.hint("merge"), "instance").groupBy(*_PATTERN)
         patterns = patterns.agg(
             F.round(F.sum(F.col("confidence") * F.col("weight")), 9).alias("confidence"),
@@ -170,10 +220,13 @@ def _phrases(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return singles.view(np.int64), pairs.view(np.int64)
 
 
-def _mentions(batch: pa.Array) -> list[list[tuple]]:
+def _mentions(batch: pa.Array, given: _SeedFilter | None) -> list[list[tuple]]:
     """The seeds and candidates of each text, with their patterns."""
     texts = batch.to_pylist()
     spans = [find_spans(text) for text in texts]
+    for text, found in zip(texts, spans) if given else ():
+        places = {span[1:] for span in found}
+        found += [span for span in given.candidates(text) if span[1:] not in places]
     words = Words.of([text if found else "" for text, found in zip(texts, spans)])
     phrases = _phrases(words)
 

@@ -67,6 +67,25 @@ def test_patterns_find_handles_and_handles_teach_new_patterns(spark):
     assert discovered(spark, steps=1, seeds=seeds) == handles | {"INV-00017"}
 
 
+def test_discovery_follows_a_chain_of_cues_to_its_end(spark):
+    cues = "alpha bravo charlie delta echo foxtrot golf hotel".split()
+    known, texts = [f"user{n}@example.org" for n in range(40)], []
+    for step, cue in enumerate(cues):
+        texts += [f"{cue} {identifier}" for identifier in (*known[-40:], f"@a{step}")]
+        known.append(f"@a{step}")
+    found = find_personal_data(documents(spark, texts), min_support=40)
+    assert found.where("size(spans) = 1").count() == len(texts)
+
+
+def test_given_seeds_are_found_whatever_their_form(spark):
+    text = "@bob met Ada Quill, not Ada Quillmere or @bobby, in room 7."
+    seeds = spark.sql("VALUES ('@bob'), ('Ada Quill'), ('7'), ('')")
+    keep = ["mentions", "_row", "spans"]
+    (found,) = find_personal_data(documents(spark, [text]), seeds, keep).collect()
+    assert [text[span.start : span.end] for span in found.spans] == ["@bob", "Ada Quill", "7"]
+    assert found[:2] == ("x", "x")
+
+
 def test_odd_rows(spark):
     endless = "7" * 300_000 + " " + "a" * 300_000 + " 0001.2.3.4"
     docs = documents(spark, [None, "", "a@b.c", "a@b.c", endless], [1, 2, None, None, 3])
