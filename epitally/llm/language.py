@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from epitally.llm.arrays import list_sums, mix, offsets_of, owners_of, ranges, run_offsets
 from epitally.llm.batches import BATCH_BYTES, map_values, slices, struct_lists, whole_text
-from epitally.llm.words import OTHER_SCRIPT, Strings, Words
+from epitally.llm.words import OTHER_SCRIPT, SCRIPT_RANGES, Strings, Words
+from epitally.storage.folders import checkpoint
 
 UNDETERMINED = "und"
 
@@ -27,6 +28,10 @@ LONGEST_NGRAM = 4
 
 # N-grams are hashed into this many counters, which bounds the model at 512 KB per language.
 NGRAM_BUCKETS = 1 << 17
+MAX_LANGUAGES = 400
+
+# In scripts that set no spaces between words, about so many letters make a word.
+LETTERS_PER_WORD = {"Han": 2, "Kana": 3, "Thai": 5}
 
 # A language is written in the scripts that hold at least this share of its words.
 MIN_SCRIPT_SHARE = 0.02
@@ -52,21 +57,23 @@ class LanguageModel:
     writes_script: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame) -> LanguageModel:
+    def fit(cls, docs: DataFrame, max_languages: int = MAX_LANGUAGES) -> LanguageModel:
         """Count the n-grams and scripts of every ``text`` that has a ``lang``.
 
-        Texts without letters teach nothing. If no text is left, the model knows no language.
+        Texts without letters teach nothing. If no text is left, the model knows no language. The
+        driver gets one packed row per language, and refuses more than ``max_languages``.
         """
         labelled = docs.select(F.col("lang").cast("string"), whole_text().alias("text")).dropna()
         counted = labelled.mapInArrow(_count_features, "lang string, counter long, count double")
-        totals = counted.groupBy("lang", "counter").agg(F.sum("count").alias("count")).toArrow()
-        languages = sorted(totals["lang"].unique().to_pylist())
-        counts = np.zeros((_COUNTERS, max(len(languages), 1)))
-        column = pc.index_in(totals["lang"], pa.array(languages, pa.string())).to_numpy()
-        counts[totals["counter"].to_numpy(), column] = totals["count"].to_numpy()
-        ngrams, scripts = (
-            part / part.sum(axis=0).clip(min=1) for part in np.split(counts, [NGRAM_BUCKETS])
-        )
+        totals = counted.groupBy("lang", "counter").agg(F.sum("count").alias("count"))
+        packed = totals.groupBy("lang").applyInArrow(_pack_shares, "lang string, shares binary")
+        profiles = sorted(checkpoint(packed).take(max_languages + 1))
+        if len(profiles) > max_languages:
+            raise ValueError(f"the documents have more than {max_languages} languages")
+        languages = [profile.lang for profile in profiles]
+        columns = [np.frombuffer(profile.shares, np.float32) for profile in profiles]
+        shares = np.column_stack(columns or [np.zeros(_COUNTERS, np.float32)])
+        ngrams, scripts = np.split(shares, [NGRAM_BUCKETS])
         background = ngrams.mean(axis=1, keepdims=True) + 1 / NGRAM_BUCKETS
         scores = np.log(ngrams + _SMOOTHING * background).astype(np.float32)
         return cls(languages or [UNDETERMINED], scores, scripts >= MIN_SCRIPT_SHARE)
@@ -99,14 +106,16 @@ def identify_languages(
     ``spans`` label stretches of the whole ``text``, in code points with the end excluded; words in
     a script that no language uses are ``und``. ``lang_pred`` is the language with the most words,
     the first by name in a tie. ``score`` is its share of the words, times its probability on them.
+    In a script without spaces, a run of letters counts as the words that it is likely to hold.
 
     A null text, or one without letters, is ``und`` with a score of 0 and no spans; so is every text
     if the model knows no language. A text of any length is one path. Repeated rows and null ids
     pass through, other columns are ignored, and an empty table gives no rows.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(vars(model))
 
     def predict(texts: pa.Array) -> list:
-        words = Words.of(texts.to_pylist())
+        model, words = LanguageModel(**shared.value), Words.of(texts.to_pylist())
         scores, known = model.score_words(words)
         path = best_paths(scores, words.codes, words.offsets, switch_penalty)
         path[~known[words.codes]] = len(model.languages)
@@ -168,14 +177,23 @@ def _main_language(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The number of each text's language, one past the last if it has no words, and its score."""
     languages, lengths = scores.shape[1], np.diff(words.offsets)
-    text = owners_of(words.offsets)
-    votes = np.bincount(text * (languages + 1) + path, minlength=len(lengths) * (languages + 1))
-    votes = votes.reshape(len(lengths), -1)[:, :languages]
-    winner, won = votes.argmax(axis=1), votes.max(axis=1)
-    evidence = list_sums(scores.take(words.codes[path == winner[text]], axis=0), offsets_of(won))
+    text, weights = owners_of(words.offsets), _word_equivalents(words)[words.codes]
+    votes = np.bincount(text * (languages + 1) + path, weights, len(lengths) * (languages + 1))
+    votes = votes.reshape(len(lengths), -1)
+    winner, won = votes[:, :languages].argmax(axis=1), votes[:, :languages].max(axis=1)
+    agrees = path == winner[text]
+    bounds = offsets_of(list_sums(agrees, words.offsets))
+    evidence = list_sums(scores.take(words.codes[agrees], axis=0), bounds)
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True), dtype=np.float64)
     probability = odds[np.arange(len(winner)), winner] / odds.sum(axis=1)
-    return np.where(lengths > 0, winner, languages), probability * (won / lengths.clip(min=1))
+    share = won / votes.sum(axis=1).clip(min=1)
+    return np.where(lengths > 0, winner, languages), probability * share
+
+
+def _word_equivalents(words: Words) -> np.ndarray:
+    """How many words each vocabulary entry counts as."""
+    per_word = [np.inf, *(LETTERS_PER_WORD.get(script, np.inf) for script in SCRIPT_RANGES), np.inf]
+    return np.maximum(words.vocabulary.lengths / np.array(per_word)[words.scripts], 1)
 
 
 def _ngrams(vocabulary: Strings) -> Iterator[np.ndarray]:
@@ -206,3 +224,11 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         used = np.flatnonzero(total)
         columns = {"lang": pa.repeat(language, len(used)), "counter": used, "count": total[used]}
         yield pa.record_batch(columns)
+
+
+def _pack_shares(totals: pa.Table) -> pa.Table:
+    """One language's counters as one row: the shares of its n-grams, then of its scripts."""
+    counts = np.zeros(_COUNTERS)
+    counts[totals["counter"].to_numpy()] = totals["count"].to_numpy()
+    shares = np.concatenate([part / part.sum() for part in np.split(counts, [NGRAM_BUCKETS])])
+    return pa.table({"lang": totals["lang"][:1], "shares": [shares.astype(np.float32).tobytes()]})

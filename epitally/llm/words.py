@@ -8,6 +8,7 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -136,7 +137,7 @@ class Words:
         vocabulary = Strings(lowered, spelled.offsets)
         return cls(vocabulary, codes, offsets, starts - origin, ends - origin)
 
-    @property
+    @cached_property
     def scripts(self) -> np.ndarray:
         """The script number of each vocabulary entry."""
         return self.vocabulary.per_character(script_number, np.uint8)[self.vocabulary.offsets[:-1]]

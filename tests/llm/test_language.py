@@ -50,6 +50,17 @@ def test_spans_of_a_mixed_text(spark, model):
     assert len(identify_languages(docs, model, switch_penalty=1).first().spans) == 5
 
 
+def test_a_script_without_spaces_votes_by_its_letters_and_ties_go_by_name(spark):
+    random = Random(11)
+    han, latin = "".join(random.choices("病院市長河橋", k=300)), " ".join(prose(random, 12))
+    labelled = documents(spark, [han, latin], lang=["zh", "aa"])
+    docs = documents(spark, [f"{han} {latin}", "病院 kalo"])
+    found = [row[:3] for row in rows(identify_languages(docs, LanguageModel.fit(labelled)))]
+    assert found == [(0, "zh", pytest.approx(150 / 162)), (1, "aa", 0.5)]
+    with pytest.raises(ValueError, match="more than 1 languages"):
+        LanguageModel.fit(labelled, max_languages=1)
+
+
 def test_odd_rows(spark, model):
     texts = [None, "", "12 !? ́", "病院 です", " ".join(prose(Random(10), 60_000, "bb")), "КАЛО"]
     found = rows(identify_languages(documents(spark, texts, [None, 1, 1, 2, 3, 4]), model))
