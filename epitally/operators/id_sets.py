@@ -1,8 +1,8 @@
 """Selecting heavy rows by a set of ids that may be too large to broadcast.
 
-What is broadcast instead is a Bloom filter of fixed size. Only the rows that pass it are shuffled
-for the exact comparison. About one stranger in a hundred passes with two million ids; with many
-more the filter lets ever more through, and the result stays exact.
+What is broadcast instead is a Bloom filter, sized by the number of ids up to a bound. Only the rows
+that pass it are shuffled for the exact comparison. Up to ``WELL_FILTERED_IDS``, at most about one
+stranger in a hundred passes; beyond that ever more do, and the result stays exact.
 """
 
 from __future__ import annotations
@@ -12,9 +12,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from epitally.operators.joins import MAX_BROADCAST_ROWS
 from epitally.storage.folders import checkpoint
 
+# A slot is a number and a mask, so the largest filter holds 64 MB.
+MAX_SLOTS = 1 << 22
+WELL_FILTERED_IDS = 4 * MAX_SLOTS
+
 
 @dataclass(frozen=True)
 class IdSet:
@@ -26,9 +29,10 @@ class IdSet:
     slots: int
 
     @classmethod
-    def of(cls, rows: DataFrame, column: str, slots: int = MAX_BROADCAST_ROWS) -> IdSet:
+    def of(cls, rows: DataFrame, column: str, slots: int | None = None) -> IdSet:
         """The values of ``column``, which is also the column that rows are later selected by."""
         ids = checkpoint(rows.select(F.col(column).alias("id")).distinct())
+        slots = slots or min(ids.count() + 1, MAX_SLOTS)
         masks = ids.groupBy(F.expr(f"{_slot('id', slots)} AS slot"))
         return cls(column, ids, masks.agg(F.expr(f"bit_or({_bits('id')}) AS mask")), slots)
 
