@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop texts that are null, have no letters, or are not mainly in a language of the corpus.
 
     The languages are learned from the documents' own ``lang``. If none has one, all texts with
-    letters stay.
+    letters stay. Each row is judged on its own, however long, also if it repeats or has no id.
     """
     model = LanguageModel.fit(docs)
     least = MIN_LANGUAGE_SCORE if model.is_trained else 0
@@ -38,14 +38,19 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that are equal but for white space, keep one row with the least id."""
+    """Of texts that are equal but for white space, keep one row with the least id.
+
+    A null text equals an empty one, long texts are compared whole, and of repeated rows one stays.
+    A row without an id stays only if no row with its text has one.
+    """
     return drop_repeats(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group linked by a Jaccard similarity of 0.8 on 5-word shingles, keep the least id.
 
-    Texts without words, and rows without an id, are in no group and stay.
+    Texts without words, and rows without an id, are in no group and stay. Rows that share an id go
+    or stay together. A long text is compared by all its shingles.
     """
     copies = near_duplicate_groups(docs).where("doc_id != component_id")
     return IdSet.of(copies, "doc_id").outside(docs)
@@ -54,7 +59,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with ten words in a row of a benchmark item, or with all of a shorter item.
 
-    Rows that share an id, or have none, go or stay together. Texts without words stay.
+    Rows that share an id, or have none, go or stay together. Null texts and others without words
+    stay. A passage counts wherever it stands in a text, however long that is.
     """
     benchmark = read_corpus_table(spark, sf_dir, "benchmark")
     found = find_contamination(PhraseIndex.build(docs), benchmark)
@@ -64,7 +70,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """A row per row: ``doc_id``, token ``ids``, their ``decoded`` text and ``n_tokens``.
 
-    A null text has no tokens.
+    A null or empty text has no tokens, a long one is not truncated, and repeated rows repeat.
     """
     encoded = round_trip(docs, default_tokenizer())
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
