@@ -8,7 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.models import fits
-from epitally.plans import county, facilities, hospitals, patients, revisions, trends, zips
+from epitally.plans import (
+    county,
+    facilities,
+    hospitals,
+    patients,
+    revisions,
+    statewide,
+    trends,
+    zips,
+)
 from tests.compare import rows
 from tests.inputs import NOON, days, hospital, page, write_tables
 
