@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -36,6 +37,21 @@ def test_each_stage_drops_its_own_kind_and_nothing_else(spark, tmp_path):
     assert rows(result.where("n_tokens > 0"), "doc_id") == [(None,), (2,), (5,), (7,)]
 
 
+@pytest.mark.parametrize(
+    ("stage", "ids"),
+    [
+        (corpus_pipeline.drop_exact_duplicates, [1, 3]),
+        (corpus_pipeline.drop_near_duplicates, [None, 1, 2, 3, 3]),
+        (corpus_pipeline.drop_contaminated, [None, 1, 2]),
+        (corpus_pipeline.tokenize, [None, 1, 2, 3, 3]),
+    ],
+)
+def test_later_stages_take_nulls_and_repeats_too(spark, tmp_path, stage, ids):
+    docs = documents(spark, [None, None, "", "kalo mita", "kalo mita"], [None, 1, 2, 3, 3])
+    kept = stage(spark, docs, write_corpus(spark, tmp_path, docs, ["kalo mita", None]))
+    assert rows(kept, "doc_id") == [(key,) for key in ids]
+
+
 def test_without_language_labels_texts_with_letters_stay(spark):
     docs = documents(spark, ["kalo", "42"], lang=[None, None])
     assert rows(corpus_pipeline.keep_known_languages(spark, docs, ""), "text") == [("kalo",)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterable
 from random import Random
 
@@ -46,6 +47,13 @@ def documents(
     return frame.withColumns(dict.fromkeys(CLASHING_COLUMNS, F.lit("x")))
 
 
+def bulky_documents(spark: SparkSession) -> tuple[DataFrame, int]:
+    """200 long texts that hardly compress, of which the last ten repeat others; and their bytes."""
+    random = Random(0)
+    texts = [" ".join(random.choices(string.ascii_letters, k=5000)) for _ in range(190)]
+    return documents(spark, texts + texts[:10]), 200 * len(texts[0])
+
+
 def tokenizer_file(name: str) -> str:
     """The path of one of the public vocabularies."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
