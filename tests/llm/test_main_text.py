@@ -77,8 +77,9 @@ def test_a_tiny_article_is_not_replaced_by_furniture():
 
 
 def test_the_first_of_equal_containers_wins():
-    one, other = (f"<td><section><div><p>{text}</section>" for text in (ONE, ONE.upper()))
-    assert main_text(f"<table><tr>{one}<td>{LINKS}<tr>{other}<td>{LINKS}</table>") == ONE
+    frame = "<div><div><div><p>{}</div></div><a href=/>Home</a></div>" * 2
+    for first, second in ((ONE, ONE.upper()), (ONE.upper(), ONE)):
+        assert main_text(frame.format(first, second)) == first
 
 
 def test_blocks_references_and_white_space():
