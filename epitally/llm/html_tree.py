@@ -33,11 +33,12 @@ _IMPLIED_ENDS = {
     "li": ("li",),
     "dd": ("dd", "dt"),
     "dt": ("dd", "dt"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
 }
 
+# In a table, a cell or a row ends all that is open inside the innermost of these.
+_TABLE_PARTS = ("table", "tbody", "tfoot", "thead")
+_HOLDERS = {"td": (*_TABLE_PARTS, "tr"), "th": (*_TABLE_PARTS, "tr"), "tr": _TABLE_PARTS}
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
       | <(?:[!?]|/(?![a-zA-Z]))[^>]*+>?
@@ -113,6 +114,9 @@ class Page:
             self._end(tag)
         elif tag in _BLOCKS:
             self._end_block()
+            if tag in _HOLDERS and self._depths["table"]:
+                while self._open[-1].tag not in _HOLDERS[tag]:
+                    self._end(self._open[-1].tag)
             while self._open[-1].element.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 self._end(self._open[-1].element.tag)
         outer = self._open[-1]

@@ -37,6 +37,7 @@ LAYOUTS = {
     "page in a form": f"""<form><div class=menu>{LINKS}</div>
         <div class=sidebar-left>{STORY}</div></form>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>© Gazette</table>",
+    "unclosed cells": f"<table><tr><td><ul>{LINKS}<td><div>{STORY}<tr><td>© Gazette</table>",
     "breaks": f"<title>{TALK}</title><BODY><H1>Flood</H1>{ONE}<br><BR/>{TWO}",
     "comments open": f"""<article class="post comments-open"><h2>Flood</h2><p>{ONE}<p>{TWO}""",
     "ads enabled": f"""<article><h1>Flood</h1><div class="article-body ads-enabled"><p>{ONE}
