@@ -127,3 +127,7 @@ def test_odd_rows(spark):
         (8, 99_997, 8),
         (9, 99_996, 8),
     ]
+
+
+def test_an_empty_table_gives_no_rows(spark):
+    assert near_duplicate_groups(documents(spark, [])).isEmpty()

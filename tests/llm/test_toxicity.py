@@ -65,3 +65,12 @@ def test_without_toxic_examples_nothing_is_flagged(spark, texts):
     model = ToxicityModel.fit(docs, docs.selectExpr("doc_id", "0 AS toxic"))
     scores = [score for _, score, _ in rows(score_toxicity(docs, model))]
     assert [0 <= score < 0.5 for score in scores] == [True] * len(texts)
+
+
+def test_a_text_with_conflicting_labels_counts_as_toxic(spark):
+    docs = documents(spark, labelled_texts()[0][:80])
+    plain, conflicting = (
+        rows(score_toxicity(docs, ToxicityModel.fit(docs, docs.selectExpr("doc_id", label))))
+        for label in ("int(doc_id % 4 = 0) toxic", "explode(array(0, int(doc_id % 4 = 0))) toxic")
+    )
+    assert conflicting == plain and plain[0][1] >= 0.5
