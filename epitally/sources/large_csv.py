@@ -76,14 +76,15 @@ def csv_records(spark: SparkSession, path: str, columns: Iterable[str]) -> DataF
     crossed = index.where("starts_inside OR ends_inside").collect()
     inside = {_Range(*row[:3]) for row in crossed if row.starts_inside}
     records = lines.mapInArrow(partial(_inner_records, inside), "file string, text string")
+    records = records.withColumn("is_joined", F.col("text").contains("\n"))
     if crossed:
         if lacking := {_Range(*row[:3]) for row in crossed if row.lacks_edge}:
             surveyed = _survey(lines, in_full=lacking)
-        records = records.union(_border_records(surveyed, index))
-    text = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS text")
-    is_sound = ~F.col("text").contains('"') | F.col("text").rlike(_RECORD)
+        records = records.union(_border_records(surveyed, index).select("*", F.lit(True)))
+    text = F.expr(r"if(endswith(text, '\r'), left(text, length(text) - 1), text)")
+    is_sound = ~F.col("is_joined") | F.col("text").rlike(_RECORD)
     checked = F.when(is_sound, F.col("text")).otherwise(_failure("a quote is misplaced"))
-    return records.select("file", text).where("text != ''").select(checked.alias("text"))
+    return records.withColumn("text", text).where("text != ''").select(checked.alias("text"))
 
 
 def _lines(spark: SparkSession, path: str) -> DataFrame:

@@ -115,6 +115,15 @@ def test_a_stray_quote_fails_the_read_instead_of_swallowing_rows(spark, tmp_path
         read_large_csv(spark, f"{tmp_path}/stray.csv", "a int, b string").collect()
 
 
+def test_paired_quotes_in_an_unquoted_field_are_text_and_an_open_one_fails(spark, tmp_path):
+    file, schema = tmp_path / "sloppy.csv", "a int, b string"
+    file.write_text('a,b\n1,the "North" wing\n')
+    assert rows(read_large_csv(spark, str(file), schema)) == [(1, 'the "North" wing')]
+    file.write_text('a,b\n1,x\n2,"cut of')
+    with pytest.raises((PySparkException, Py4JJavaError), match="a quote is misplaced"):
+        read_large_csv(spark, str(file), schema).collect()
+
+
 @pytest.mark.parametrize("read", [read_csv, read_large_csv])
 def test_csv_from_other_tools(spark, tmp_path, read):
     file = tmp_path / "other.csv"
