@@ -20,6 +20,7 @@ from epitally.jobs import (
     publish,
     rebuild,
     refresh,
+    releases,
     serve,
     sql_access,
     stored_series,
@@ -57,6 +58,8 @@ COMMANDS: tuple[Command, ...] = (
     refresh.refresh_from_services,
     refresh.serve_tables,
     refresh.published_table,
+    releases.release_changes,
+    releases.restore_release,
     serve.serve_county_requests,
     serve.serve_one_county,
     serve.published_counties,

@@ -16,7 +16,7 @@ _SERVED = {
     "age_snapshot": AGE_SNAPSHOT_SQL,
     "race_snapshot": RACE_SNAPSHOT_SQL,
 }
-_REFRESHED = {**_SERVED, "county_names": COUNTY_NAMES_SQL}
+REFRESHED_TABLES_SQL = {**_SERVED, "county_names": COUNTY_NAMES_SQL}
 _LOOKUPS = {
     "zip_crosswalk": ZIP_CROSSWALK_SQL,
     "county_occupancy_weekly": WEEKLY_OCCUPANCY_SQL,
@@ -24,7 +24,8 @@ _LOOKUPS = {
 }
 
 _REFRESHED_ROWS = " UNION ALL BY NAME ".join(
-    f"SELECT '{name}' AS table_name, * FROM ({sql})" for name, sql in _REFRESHED.items()
+    f"SELECT '{name}' AS table_name, * FROM ({sql})"
+    for name, sql in REFRESHED_TABLES_SQL.items()
 )
 
 REFRESH_SUMMARY_SQL = f"""
@@ -35,7 +36,7 @@ FROM ({_REFRESHED_ROWS}) GROUP BY table_name, state"""
 RESTARTED_REBUILD_SQL = " UNION ALL ".join(
     f"""SELECT '{name}' AS table_name, {attempt} AS attempt, count(*) AS row_count,
         count(DISTINCT state) AS state_count FROM ({sql})"""
-    for attempt, tables in enumerate((_LOOKUPS, _REFRESHED), start=1)
+    for attempt, tables in enumerate((_LOOKUPS, REFRESHED_TABLES_SQL), start=1)
     for name, sql in tables.items()
 )
 

@@ -9,6 +9,7 @@ from epitally.functions.sql import register_functions
 from epitally.jobs.publish import publish_county_daily
 from epitally.sources.tables import read_table
 from epitally.storage.folders import output_folder
+from epitally.storage.layout import SHARD
 from epitally.storage.published import TABLES, Publication, Release
 
 _MAP_LABELS = f"""
@@ -23,10 +24,16 @@ _MAP_LABELS = f"""
 
 
 def open_for_sql(release: Release) -> None:
-    """Make every table of one release a view under its name, and define the functions."""
+    """Make every table of one release a view under its name, and define the functions.
+
+    Each panel also gets a table function such as ``zip_daily_of(state, fips)``, which gives one
+    county's rows from its shard alone.
+    """
     register_functions(release.publication.spark)
     for name in filter(release.has, TABLES):
         release.create_view(name)
+        if TABLES[name].keys:
+            _define_lookup(release, name)
 
 
 def query_published(
@@ -45,3 +52,16 @@ def published_map_labels(
     publish_county_daily(spark, data_dir, publication.folder, publication.file_format)
     open_for_sql(publication.release())
     return spark.sql(_MAP_LABELS, features=read_table(spark, data_dir, "map_features"))
+
+
+def _define_lookup(release: Release, name: str) -> None:
+    layout, table = release.layout(name), TABLES[name]
+    release.scan(name).createOrReplaceTempView(f"{name}_shards")
+    wanted = [f"wanted_{key}" for key in layout.keys]
+    release.publication.spark.sql(
+        f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}_of({" string, ".join(wanted)} string)
+            RETURNS TABLE ({table.schema})
+            RETURN SELECT {", ".join(table.columns)} FROM {name}_shards
+            WHERE {SHARD} = {layout.shard_sql(*wanted)}
+                AND {" AND ".join(f"{key} = wanted_{key}" for key in layout.keys)}"""
+    )

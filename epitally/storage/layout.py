@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from epitally.operators.joins import shuffle_partitions
 
 SHARD = "shard"
+MIN_SHARDS = 32
 
 
 @dataclass(frozen=True)
@@ -28,11 +29,15 @@ class Layout:
     @classmethod
     def of(cls, rows: DataFrame, keys: tuple[str, ...]) -> Layout:
         """As many shards as a shuffle has tasks, which is the session's measure of its data."""
-        return cls(keys, shuffle_partitions(rows))
+        return cls(keys, max(shuffle_partitions(rows), MIN_SHARDS))
 
     def with_shard(self, rows: DataFrame) -> DataFrame:
         """Add each row's ``shard``. Null parts of a key are left out of it."""
-        return rows.withColumn(SHARD, (F.crc32(F.concat_ws("/", *self.keys)) % self.shards))
+        return rows.withColumn(SHARD, F.expr(self.shard_sql(*self.keys)))
+
+    def shard_sql(self, *key: str) -> str:
+        """The SQL expression for the shard of a key that is given as SQL expressions."""
+        return f"crc32(concat_ws('/', {', '.join(key)})) % {self.shards:d}"
 
     def folder_of(self, *key: str) -> str:
         """The subfolder that holds the rows of one key."""

@@ -113,13 +113,19 @@ class Release:
         """Whether the table is part of the release."""
         return self.publication.file_name(name) in self.versions
 
+    def version(self, name: str) -> Version:
+        """Which write of the table the release holds."""
+        if not self.has(name):
+            raise FileNotFoundError(f"{name} has not been released in {self.publication.folder}")
+        return self.versions[self.publication.file_name(name)]
+
     def path(self, name: str) -> str:
         """Where the table's files lie."""
-        return f"{self.publication.folder}/{self._version(name).folder}"
+        return f"{self.publication.folder}/{self.version(name).folder}"
 
     def layout(self, name: str) -> Layout:
         """How a table that has layout keys is laid out."""
-        shards = self._version(name).shards
+        shards = self.version(name).shards
         if not shards:
             raise ValueError(f"{name} is not laid out by key")
         return Layout(TABLES[name].keys, shards)
@@ -127,7 +133,7 @@ class Release:
     def scan(self, name: str) -> DataFrame:
         """The table with its declared types, and with its ``shard`` if it has a layout."""
         spark, path = self.publication.spark, self.path(name)
-        schema = TABLES[name].schema + (f", {SHARD} bigint" if self._version(name).shards else "")
+        schema = TABLES[name].schema + (f", {SHARD} bigint" if self.version(name).shards else "")
         if self.publication.file_format == "csv":
             return read_csv(spark, path, schema)
         return spark.read.schema(schema).parquet(path)
@@ -145,11 +151,6 @@ class Release:
         table.createOrReplaceTempView(name)
         return table
 
-    def _version(self, name: str) -> Version:
-        if not self.has(name):
-            raise FileNotFoundError(f"{name} has not been released in {self.publication.folder}")
-        return self.versions[self.publication.file_name(name)]
-
 
 @dataclass(frozen=True)
 class Publication:
@@ -177,9 +178,9 @@ class Publication:
         return f"{name}.{self.file_format}"
 
     def release(self, number: int | None = None) -> Release:
-        """The release in force, or the one with this number. Before the first it has no tables."""
+        """The release in force, or the one with this number. Number 0 has no tables."""
         text = read_text(self.spark, self._release_file(number))
-        if text is None and number is not None:
+        if text is None and number:
             raise FileNotFoundError(f"there is no release {number} in {self.folder}")
         title, *lines = (text or "release 0").splitlines()
         entries = (line.split("\t") for line in lines)

@@ -10,7 +10,9 @@ from pyspark.errors import PySparkException
 
 from epitally.jobs import county_pages
 from epitally.jobs.publish import publish_all
+from epitally.jobs.releases import release_changes, restore_release
 from epitally.jobs.serve import CountyService
+from epitally.jobs.sql_access import open_for_sql
 from epitally.sources.tables import column_types
 from epitally.storage.folders import replace_text
 from epitally.storage.layout import SHARD, Layout
@@ -57,6 +59,23 @@ def test_tables_take_force_together_or_not_at_all(spark, tmp_path):
         publication.release(3)
 
 
+def test_a_release_is_reviewed_and_taken_back(spark, tmp_path):
+    def publish(first_day: int, **figures: str) -> None:
+        date = f"DATE '2021-01-01' + int(id) + {first_day}"
+        days = table_of(spark, TABLES["state_daily"].schema, 6, state="'A'", date=date, **figures)
+        Publication(spark, folder).write("state_daily", days)
+
+    folder = str(tmp_path)
+    publish(0, cases="id", pos="0.3")
+    assert rows(release_changes(spark, folder)) == [("state_daily", "A", 6, 0, 0)]
+    publish(2, cases="if(id = 0, 9, id + 2)", pos="if(id = 1, NULL, 0.1D + 0.2D)")
+    assert rows(release_changes(spark, folder)) == [("state_daily", "A", 2, 2, 2)]
+    assert rows(restore_release(spark, folder, 1)) == [("state_daily", "A", 2, 2, 2)]
+    restored = Publication(spark, folder).release()
+    assert (restored.number, rows(restored.read("state_daily"), "cases")[-1]) == (3, (5,))
+    assert restore_release(spark, folder, 1).isEmpty()
+
+
 def test_a_reader_never_sees_the_release_file_missing_or_in_part(spark, tmp_path):
     file, texts, seen, done = tmp_path / "RELEASE", ["a" * 90_000, "b" * 70_000], set(), False
     replace_text(spark, str(file), texts[0])
@@ -115,6 +134,11 @@ def test_a_request_for_one_county_reads_a_small_part_of_each_panel(spark, tmp_pa
     assert work["inputRecords"] < 2 * size / 15
     assert service.counties().isEmpty()
 
+    open_for_sql(publication.release())
+    with measured(session) as work:
+        found = rows(session.sql("SELECT cases FROM zip_daily_of('100', '7')"))
+    assert found == [(cases,) for cases in own] and work["inputRecords"] < size / 15
+
     if file_format == "csv":
         _, folder, shards = (tmp_path / "RELEASE").read_text().splitlines()[-1].split("\t")
         shard = tmp_path / folder / Layout(("state", "fips"), int(shards)).folder_of("100", "7")

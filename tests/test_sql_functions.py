@@ -68,3 +68,10 @@ def test_sql_over_a_published_view_labels_the_map_without_python(spark, messy_di
     statement = "SELECT DISTINCT format_thousands(population) FROM county_daily WHERE fips = '005'"
     answer = query_published(spark.newSession(), str(tmp_path), statement, "parquet")
     assert rows(answer) == [("0",)]
+
+
+def test_functions_in_a_database_serve_other_sessions(spark, tmp_path):
+    spark.sql(f"CREATE DATABASE dashboard LOCATION '{tmp_path}'")
+    register_functions(spark, "dashboard")
+    label = spark.newSession().sql("SELECT dashboard.one_in_n(0.375)")
+    assert rows(label) == [("3 in 8 residents",)]
