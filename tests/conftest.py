@@ -11,6 +11,12 @@ from epitally.session import build_session
 from tests.inputs import write_tables
 from tests.messy import messy_tables
 
+# Many tiny queries run fastest with quick compilation and in memory that is used over and over.
+JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:ParallelGCThreads=4 -Xmn400m -XX:MetaspaceSize=400m "
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=500m"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +25,8 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.artifact.isolation.enabled": "false",
             # A join that loses its keys fails the test instead of pairing all rows.
