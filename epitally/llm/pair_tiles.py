@@ -25,7 +25,6 @@ CELLS_PER_PAIR = 16
 _GRID_SIDE = 255
 
 _TILE_CELLS = TILE_SIDE * TILE_SIDE
-_ID_BYTES = 8
 
 
 class PairCounts(NamedTuple):
@@ -36,18 +35,6 @@ class PairCounts(NamedTuple):
     count: np.ndarray
 
 
-def pack(stream: np.ndarray) -> bytes:
-    """Compress a stream. Its bytes go plane by plane, since the upper ones are nearly all 0."""
-    planes = (stream - GAP).astype("<i8").view(np.uint8).reshape(-1, _ID_BYTES).T
-    return pa.compress(planes.tobytes(), "zstd", asbytes=True)
-
-
-def unpack(packed: bytes, length: int) -> np.ndarray:
-    """The stream of this length that ``pack`` compressed."""
-    planes = np.frombuffer(pa.decompress(packed, length * _ID_BYTES, "zstd"), np.uint8)
-    return planes.reshape(_ID_BYTES, length).T.copy().view("<i8").ravel() + GAP
-
-
 def close_up(stream: np.ndarray) -> np.ndarray:
     """The same pairs in less space: without ids that stand alone, and with one gap for many."""
     paired = _is_pair(stream)

@@ -1,9 +1,10 @@
 """Exact counts of all frequent phrases of a corpus, one length after the other.
 
-The texts are read once, into blocks of a few megabytes. Frequent words are ranked by their counts,
-and each block becomes a stream of those ranks. Its pairs are counted by ``pair_tiles`` and summed
-over the blocks. The frequent pairs are ranked in turn and take the place of the words, so the same
-step finds the next length: a phrase is the pair of its two overlapping shorter phrases.
+The texts are read once, into blocks of one language and a few megabytes. Frequent words are ranked
+by their counts, and each block becomes a stream of those ranks. Its pairs are counted by
+``pair_tiles`` and summed over the blocks. The frequent pairs are ranked in turn and take the place
+of the words, so the same step finds the next length: a phrase is the pair of its two overlapping
+shorter phrases.
 
 No vocabulary is broadcast. Each block is sent the ranks of just those frequent words or pairs that
 it holds. However hot a phrase is, it takes up one entry per block.
@@ -11,28 +12,30 @@ it holds. However hot a phrase is, it takes up one entry per block.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pandas.util import hash_array
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.arrays import list_sums, mix, offsets_of, run_offsets
-from epitally.llm.batches import slices, struct_lists, whole_text
-from epitally.llm.pair_tiles import GAP, close_up, count_pairs, pack, replace_pairs, unpack
-from epitally.operators.joins import shuffle_partitions
+from epitally.llm.batches import slices, whole_text
+from epitally.llm.pair_tiles import GAP, close_up, count_pairs, replace_pairs
+from epitally.llm.varints import pack, unpack
 from epitally.operators.ordering import number_rows
 from epitally.storage.folders import stored
 
 UNKNOWN_LANGUAGE = "und"
 BLOCK_BYTES = 6 << 20
 
-# The pairs are summed in so many shards that each gets at most about this many entries.
+# Counts are summed in so many shards that each gets at most about this many entries.
 ENTRIES_PER_SHARD = 1_500_000
 
 # Blanks part words; stops part words and also end a phrase.
@@ -42,7 +45,9 @@ _BYTE_KINDS[list(b" \t")] = _BLANK
 _BYTE_KINDS[list(b".,;:!?\n\v\f\r")] = _STOP
 
 _STREAM = "block long, length long, stream binary"
-_SHARD = "shard long, block long, left array<long>, right array<long>, count array<int>"
+_BLOCK = f"{_STREAM}, lang string, n long, words string, counts binary"
+_DEALT = "shard long, numbers binary, block long"
+_TOTAL = "count long, blocks array<long>"
 
 
 class PhraseCounts(NamedTuple):
@@ -63,64 +68,101 @@ def count_phrases(
     """Count, per ``lang``, the phrases of up to ``max_words`` that occur ``min_count`` times."""
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
     texts = docs.select(lang.alias("lang"), whole_text().alias("text"))
-    schema = f"{_STREAM}, words array<struct<lang: string, word: string, count: long>>"
-    blocks = stored(texts.mapInArrow(partial(_blocks, block_bytes), schema), "word-blocks")
-    entries = blocks.selectExpr("block", "posexplode(words) AS (code, entry)")
-    entries = entries.select("block", "code", "entry.*")
-    counts = entries.groupBy("lang", "word").agg(F.sum("count").alias("count"))
-    counts = stored(counts, "word-counts")
-    levels = [_ranked(counts.where(F.col("count") >= min_count), "lang", "word")]
-
-    ranks = entries.join(levels[0].hint("merge"), ["lang", "word"]).select("block", "code", "id")
-    streams, rewrite = blocks.drop("words"), _rank_words
+    blocks = stored(texts.mapInArrow(partial(_blocks, block_bytes), _BLOCK), "word-blocks")
+    words = _frequent_words(blocks, min_count)
+    levels = [_ranked(words, "lang", "word")]
+    ranks = words.join(levels[0].hint("merge"), ["lang", "word"]).select("codes", "id", "blocks")
+    streams, rewrite = blocks.select("block", "stream"), _rank_words
     while len(levels) < max_words:
         streams = _rewritten(streams, ranks, rewrite)
         pairs = _frequent_pairs(streams, min_count)
         levels.append(_ranked(pairs, "left", "right"))
-        ranks = pairs.join(levels[-1].hint("merge"), ["left", "right"]).select(
-            F.explode("blocks").alias("block"), "left", "right", "id"
-        )
-        rewrite = _rank_pairs
-    return PhraseCounts(counts.groupBy("lang").agg(F.sum("count").alias("n")), levels)
+        ranks = pairs.join(levels[-1].hint("merge"), ["left", "right"])
+        ranks, rewrite = ranks.select("left", "right", "id", "blocks"), replace_pairs
+    return PhraseCounts(blocks.groupBy("lang").agg(F.sum("n").alias("n")), levels)
 
 
 def _blocks(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each run of texts as its distinct ``words``, and a stream of indexes into those."""
-    for number, batch in enumerate(slices(batches, block_bytes)):
-        spelled, owners, starts_piece = _split(batch["text"])
-        words, langs = spelled.dictionary_encode(), batch["lang"].dictionary_encode()
-        keys = words.indices.to_numpy().astype(np.int64) * len(langs.dictionary)
-        entries = pa.array(keys + langs.indices.to_numpy()[owners]).dictionary_encode()
-        word, lang = np.divmod(entries.dictionary.to_numpy(), len(langs.dictionary))
-        codes = entries.indices.to_numpy()
-        listed = struct_lists(
-            np.array([0, len(word)]),
-            lang=langs.dictionary.take(lang).cast(pa.string()),
-            word=words.dictionary.take(word).cast(pa.string()),
-            count=np.bincount(codes),
-        )
-        stream = close_up(np.insert(codes, np.flatnonzero(starts_piece), GAP))
-        block = TaskContext.get().partitionId() << 32 | number
-        yield _stream_row(block, stream).append_column("words", listed)
-
-
-def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The lower-cased words of the texts, the text of each, and whether each starts a piece."""
+    """Each block's distinct ``words`` with their ``counts``, and a stream of indexes into those."""
+    numbers = count(TaskContext.get().partitionId() << 32)
+    for batch in slices(batches, block_bytes):
+        for lang in batch["lang"].unique():
+            spelled, starts_piece = _split(batch["text"].filter(pc.equal(batch["lang"], lang)))
+            coded = spelled.dictionary_encode()
+            words, codes = coded.dictionary.cast(pa.string()), coded.indices.to_numpy()
+            stream = close_up(np.insert(codes, np.flatnonzero(starts_piece), GAP))
+            described = {
+                "lang": [lang],
+                "n": [len(codes)],
+                "words": _joined(words, np.array([0, len(words)])),
+                "counts": pack(np.bincount(codes)),
+            }
+            yield pa.record_batch(_stream_row(next(numbers), stream) | described)
+
+
+def _split(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The lower-cased words of the texts, and whether each is the first of its text or piece."""
     lowered = pc.ascii_lower(texts).cast(pa.large_string())
     _, offsets, content = lowered.buffers()
     bounds = np.frombuffer(offsets, np.int64, len(lowered) + 1)
     kinds = _BYTE_KINDS[np.frombuffer(content or b"", np.uint8, bounds[-1])]
     cuts = run_offsets(kinds, bounds)
-    kinds, first_runs = kinds[cuts[:-1]], np.searchsorted(cuts, bounds)
+    kinds = kinds[cuts[:-1]]
     runs = pa.Array.from_buffers(pa.large_string(), len(kinds), [None, pa.py_buffer(cuts), content])
-    is_word = kinds == _WORD
-    owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.diff(first_runs))[is_word]
-    pieces = owners + np.cumsum(kinds == _STOP, dtype=np.int32)[is_word]
-    return runs.filter(is_word), owners, np.diff(pieces, prepend=-1) != 0
+    is_word, breaks = kinds == _WORD, np.append(kinds == _STOP, True)
+    breaks[np.searchsorted(cuts, bounds)] = True
+    pieces = np.cumsum(breaks[:-1], dtype=np.int32)[is_word]
+    return runs.filter(is_word), np.diff(pieces, prepend=0) != 0
+
+
+def _frequent_words(blocks: DataFrame, min_count: int) -> DataFrame:
+    """The frequent words with their ``count``, their ``blocks`` and their ``codes`` in those."""
+    shards = _shards_for(blocks, "n")
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _single_rows(batches):
+            words = pc.split_pattern(block["words"], " ").flatten()
+            hashes = hash_array(words.to_numpy(zero_copy_only=False), categorize=False)
+            numbers = [np.arange(len(words)), unpack(block["counts"])[0]]
+            dealt, order, runs = _grouped("shard", hashes % shards, numbers)
+            own = {name: pa.repeat(block[name][0], len(runs) - 1) for name in ("block", "lang")}
+            yield pa.record_batch(dealt | own | {"words": _joined(words.take(order), runs)})
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        (codes, counts), holders = _entries(shard, 2)
+        words = pc.split_pattern(shard["words"].combine_chunks(), " ").flatten()
+        keys = words.dictionary_encode().indices.to_numpy()
+        entries, runs, totals = _frequent([keys], counts, holders, min_count)
+        lang = pa.repeat(shard["lang"][0], len(runs) - 1)
+        named = {"lang": lang, "word": words.take(entries[runs[:-1]])}
+        return pa.table(named | totals | {"codes": _lists(codes[entries], runs)})
+
+    filled = blocks.where("n > 0").select("block", "lang", "counts", "words")
+    dealt = filled.mapInArrow(deal, f"{_DEALT}, lang string, words string").groupBy("lang", "shard")
+    schema = f"lang string, word string, {_TOTAL}, codes array<long>"
+    return stored(dealt.applyInArrow(add_up, schema), "frequent-words")
 
 
-def _stream_row(block: int, stream: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"block": [block], "length": [len(stream)], "stream": [pack(stream)]})
+def _frequent_pairs(streams: DataFrame, min_count: int) -> DataFrame:
+    """The frequent pairs of ``left`` and ``right``, with their ``count`` and their ``blocks``."""
+    shards = _shards_for(streams, "length")
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _single_rows(batches):
+            pairs = count_pairs(_stream_of(block))
+            # By a hash, so that even the densest tile is spread over all shards.
+            hashes = mix(mix(pairs.left) + pairs.right.astype(np.uint64))
+            dealt, _, runs = _grouped("shard", hashes % shards, pairs)
+            yield pa.record_batch(dealt | {"block": pa.repeat(block["block"][0], len(runs) - 1)})
+
+    def add_up(shard: pa.Table) -> pa.Table:
+        (left, right, counts), holders = _entries(shard, 3)
+        entries, runs, totals = _frequent([left, right], counts, holders, min_count)
+        first = entries[runs[:-1]]
+        return pa.table({"left": left[first], "right": right[first]} | totals)
+
+    dealt = streams.where("length > 0").mapInArrow(deal, _DEALT).groupBy("shard")
+    return stored(dealt.applyInArrow(add_up, f"left long, right long, {_TOTAL}"), "frequent-pairs")
 
 
 def _ranked(counts: DataFrame, *keys: str) -> DataFrame:
@@ -128,80 +170,89 @@ def _ranked(counts: DataFrame, *keys: str) -> DataFrame:
     return numbered.withColumn("id", F.col("id") - 1)
 
 
-def _rank_words(codes: np.ndarray, ranks: pa.Table) -> np.ndarray:
-    listed = ranks["code"].to_numpy()
+def _rewritten(
+    streams: DataFrame, ranks: DataFrame, rewrite: Callable[..., np.ndarray]
+) -> DataFrame:
+    """Send each row of ``ranks`` to its ``blocks``, and store the streams that ``rewrite`` makes.
+
+    That gets a block's stream and the other columns, of which a list has one value for each block.
+    """
+    width = len(ranks.columns) - 1
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, ENTRIES_PER_SHARD):
+            rows = pc.list_parent_indices(batch["blocks"])
+            *numbers, blocks = (
+                (each.flatten() if pa.types.is_list(each.type) else each.take(rows)).to_numpy()
+                for each in batch.columns
+            )
+            yield pa.record_batch(_grouped("block", blocks, numbers)[0])
+
+    def advance(block: pa.Table, received: pa.Table) -> pa.Table:
+        stream = rewrite(_stream_of(block), *_entries(received, width)[0])
+        return pa.table(_stream_row(block["block"][0].as_py(), stream))
+
+    sent = ranks.mapInArrow(send, "block long, numbers binary")
+    together = streams.groupBy("block").cogroup(sent.groupBy("block"))
+    return stored(together.applyInArrow(advance, _STREAM), "phrase-streams")
+
+
+def _rank_words(stream: np.ndarray, codes: np.ndarray, ids: np.ndarray) -> np.ndarray:
     # The table is one longer than any code needs, so that a gap finds a gap at its end.
-    table = np.full(max(codes.max(initial=0), listed.max(initial=0)) + 2, GAP)
-    table[listed] = ranks["id"].to_numpy()
-    return close_up(table[codes])
+    table = np.full(max(stream.max(initial=0), codes.max(initial=0)) + 2, GAP)
+    table[codes] = ids
+    return close_up(table[stream])
 
 
-def _rank_pairs(stream: np.ndarray, ranks: pa.Table) -> np.ndarray:
-    return replace_pairs(stream, *(ranks[name].to_numpy() for name in ("left", "right", "id")))
+def _grouped(
+    name: str, keys: np.ndarray, columns: Sequence[np.ndarray]
+) -> tuple[dict, np.ndarray, np.ndarray]:
+    """Entries as a row of packed ``numbers`` per key; the order that they took, and its runs."""
+    order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
+    runs = run_offsets(keys[order])
+    numbers = pack(np.column_stack(columns).take(order, axis=0).ravel(), runs * len(columns))
+    return {name: keys[order[runs[:-1]]].astype(np.int64), "numbers": numbers}, order, runs
 
 
-def _rewritten(
-    streams: DataFrame, ranks: DataFrame, rewrite: Callable[[np.ndarray, pa.Table], np.ndarray]
-) -> DataFrame:
-    """Bring each block together with the ranks that are meant for it, and store its next stream."""
+def _entries(rows: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The columns that ``_grouped`` packed into these rows, and each entry's block."""
+    values, offsets = unpack(rows["numbers"])
+    blocks = np.repeat(rows["block"].to_numpy(), np.diff(offsets) // width)
+    return values.reshape(-1, width).T.copy(), blocks
 
-    def advance(block: pa.Table, own_ranks: pa.Table) -> pa.Table:
-        (row,) = block.to_pylist()
-        stream = rewrite(unpack(row["stream"], row["length"]), own_ranks)
-        return pa.table(_stream_row(row["block"], stream))
 
-    together = streams.groupBy("block").cogroup(ranks.toDF(*ranks.columns).groupBy("block"))
-    return stored(together.applyInArrow(advance, _STREAM), "phrase-streams")
+def _frequent(
+    keys: list[np.ndarray], counts: np.ndarray, blocks: np.ndarray, min_count: int
+) -> tuple[np.ndarray, np.ndarray, dict]:
+    """Sort and sum entries. Gives those of the frequent keys, their runs, and each run's totals."""
+    order, runs = np.lexsort(keys[::-1]), None
+    for key in keys:
+        runs = run_offsets(key[order], runs)
+    sums, sizes = list_sums(counts[order], runs), np.diff(runs)
+    frequent = sums >= min_count
+    entries, runs = order[np.repeat(frequent, sizes)], offsets_of(sizes[frequent])
+    return entries, runs, {"count": sums[frequent], "blocks": _lists(blocks[entries], runs)}
 
 
-def _frequent_pairs(streams: DataFrame, min_count: int) -> DataFrame:
-    """The frequent pairs of ``left`` and ``right``, their ``count``, and the ``blocks`` of each."""
-    length = streams.agg(F.sum("length")).first()[0] or 0
-    shards = max(shuffle_partitions(streams), length // ENTRIES_PER_SHARD + 1)
-
-    def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1):
-            for row in batch.to_pylist():
-                yield _dealt_counts(row["block"], unpack(row["stream"], row["length"]), shards)
-
-    def sum_shard(shard: pa.Table) -> pa.Table:
-        return _frequent_in(shard, min_count)
-
-    dealt = streams.where("length > 0").mapInArrow(count_blocks, _SHARD).groupBy("shard")
-    schema = "left long, right long, count long, blocks array<long>"
-    return stored(dealt.applyInArrow(sum_shard, schema), "frequent-pairs")
-
-
-def _dealt_counts(block: int, stream: np.ndarray, shards: int) -> pa.RecordBatch:
-    """A block's pair counts, as one row per shard. Even the densest tile is spread over all."""
-    left, right, count = count_pairs(stream)
-    shard = (mix(mix(left) + right.astype(np.uint64)) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    runs = run_offsets(shard[order])
-    lists = {"left": left, "right": right, "count": count.astype(np.int32)}
-    return pa.record_batch(
-        {
-            "shard": shard[order[runs[:-1]]].astype(np.int64),
-            "block": np.full(len(runs) - 1, block),
-            **{name: _lists(runs, values[order]) for name, values in lists.items()},
-        }
-    )
-
-
-def _frequent_in(shard: pa.Table, min_count: int) -> pa.Table:
-    """Merge the sorted coordinates that the blocks sent, and keep the frequent pairs."""
-    left, right, count = (pc.list_flatten(shard[c]).to_numpy() for c in ("left", "right", "count"))
-    blocks = np.repeat(shard["block"].to_numpy(), pc.list_value_length(shard["left"]).to_numpy())
-    order = np.lexsort((right, left))
-    runs = run_offsets(right[order], run_offsets(left[order]))
-    totals, holders = list_sums(count[order].astype(np.int64), runs), np.diff(runs)
-    frequent = totals >= min_count
-    first = order[runs[:-1][frequent]]
-    holding = _lists(offsets_of(holders[frequent]), blocks[order[np.repeat(frequent, holders)]])
-    return pa.table(
-        {"left": left[first], "right": right[first], "count": totals[frequent], "blocks": holding}
-    )
-
-
-def _lists(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+def _shards_for(blocks: DataFrame, size: str) -> int:
+    return (blocks.agg(F.sum(size)).first()[0] or 0) // ENTRIES_PER_SHARD + 1
+
+
+def _stream_row(block: int, stream: np.ndarray) -> dict:
+    return {"block": [block], "length": [len(stream)], "stream": pack(stream - GAP)}
+
+
+def _stream_of(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return unpack(block["stream"])[0] + GAP
+
+
+def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(row, 1) for batch in slices(batches) for row in range(len(batch)))
+
+
+def _lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
+
+def _joined(words: pa.Array, offsets: np.ndarray) -> pa.Array:
+    return pc.binary_join(_lists(words, offsets), " ")

@@ -8,9 +8,10 @@ from random import Random
 import numpy as np
 import pytest
 
-from epitally.llm import pair_tiles
+from epitally.llm import pair_tiles, phrase_counts
 from epitally.llm.collocations import WEAKEST_CUT, score_phrases, top_phrases
-from epitally.llm.pair_tiles import GAP, close_up, count_pairs, pack, replace_pairs, unpack
+from epitally.llm.pair_tiles import GAP, close_up, count_pairs, replace_pairs
+from epitally.llm.varints import pack, unpack
 from tests.compare import rows
 from tests.llm.texts import documents
 
@@ -68,9 +69,16 @@ def test_dense_and_sparse_tiles_count_every_pair(stream, monkeypatch):
     assert 1 < dense < used
 
 
-def test_streams_survive_packing_and_closing_up(stream):
+def test_lists_of_any_numbers_survive_packing(stream):
+    edges = np.array([0, *(2**bits + step for bits in range(63) for step in (-1, 0)), 2**63 - 1])
+    for values in (edges, stream - GAP, edges[:0]):
+        offsets = np.array([0, 0, len(values) // 3, len(values)])
+        found = unpack(pack(values, offsets))
+        assert (found[0].tolist(), found[1].tolist()) == (values.tolist(), offsets.tolist())
+
+
+def test_closing_up_keeps_the_pairs(stream):
     for part in (stream, stream[:0], stream[:1]):
-        assert unpack(pack(part), len(part)).tolist() == part.tolist()
         assert pairs_of(close_up(part)) == pairs_of(part)
     assert close_up(np.array([GAP, 1, GAP, 2, 3, GAP, GAP, 4, 4])).tolist() == [2, 3, GAP, 4, 4]
 
@@ -81,7 +89,8 @@ def test_listed_pairs_become_the_next_stream():
     assert replace_pairs(stream, left, right, ids).tolist() == [0, 1, 0, GAP, 1, 0]
 
 
-def test_ranking_equals_plain_counting(spark):
+def test_ranking_equals_plain_counting(spark, monkeypatch):
+    monkeypatch.setattr(phrase_counts, "ENTRIES_PER_SHARD", 20_000)
     random = Random(3)
     parts = ["a", "A", "b", "É", "é", "\U0001d538", "￮", "x\x00", "n\xa0b", "new york city"]
     parts += ["as well as we", "ad hoc", "zu hause", *(f"w{number}" for number in range(40))]
