@@ -57,6 +57,14 @@ def stored(frame: DataFrame, job: str, out_dir: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have Spark free the shuffle files of finished steps now, not up to half an hour later.
+
+    It learns that a shuffle is no longer needed only from a garbage collection on the driver.
+    """
+    spark._jvm.System.gc()
+
+
 def output_folder(spark: SparkSession, out_dir: str | None, job: str) -> str:
     """``out_dir`` if one is given, otherwise a new folder for ``job`` in the shared folder."""
     if out_dir:
