@@ -21,14 +21,15 @@ from sentencepiece import SentencePieceProcessor
 from epitally.llm.batches import map_values, whole_text
 from epitally.llm.bpe import BpeCodec
 from epitally.llm.exact_dedup import single_spaced
+from epitally.operators.id_sets import WELL_FILTERED_IDS, IdSet
 from epitally.operators.joins import is_small, salted_join
 from epitally.storage.folders import checkpoint, exists, output_folder
 
 # Raise this when a change to the code changes counts, so that older entries are no longer used.
 COUNTING_VERSION = 1
 
-# Up to this many missing digests are sent to every task, so that only their texts are shuffled.
-MAX_LISTED_MISSES = 20_000
+# Up to this many misses are picked out by a Bloom filter, and encoded where they lie.
+MAX_LISTED_MISSES = WELL_FILTERED_IDS
 
 _ENTRY = "digest binary, n_tokens long"
 
@@ -84,16 +85,11 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, cache_dir: str | None = N
     wanted = checkpoint(texts.select("doc_id", sizes, "digest"))
 
     known = _read_cache(spark, folder).hint("merge")
-    misses = checkpoint(wanted.select("digest").distinct().join(known, "digest", "anti"))
+    # Stored first, or Spark would join every copy of a text to the cache before reducing them.
+    distinct = checkpoint(wanted.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
+    misses = checkpoint(distinct.join(known, "digest", "anti"))
     if not misses.isEmpty():
-        counted = map_values(
-            _one_text_each(texts.select("digest", "text"), misses),
-            ["digest"],
-            F.col("text"),
-            lambda batch: [counter.count(batch)],
-            "n_tokens long",
-        )
-        counted.write.mode("append").parquet(folder)
+        _count_misses(texts, misses, counter).write.mode("append").parquet(folder)
 
     counts = _read_cache(spark, folder).groupBy("digest").agg(F.max("n_tokens").alias("n_tokens"))
     return salted_join(wanted, counts, ["digest"], "doc_id").drop("digest")
@@ -103,8 +99,16 @@ def _read_cache(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(_ENTRY).parquet(*([folder] if exists(spark, folder) else []))
 
 
-def _one_text_each(texts: DataFrame, digests: DataFrame) -> DataFrame:
-    """One text for each of the digests. Every task drops its copies before the shuffle."""
-    if is_small(digests, MAX_LISTED_MISSES):
-        return texts.join(F.broadcast(digests), "digest", "semi").dropDuplicates(["digest"])
-    return texts.dropDuplicates(["digest"]).join(digests.hint("merge"), "digest")
+def _count_misses(texts: DataFrame, misses: DataFrame, counter: TokenCounter) -> DataFrame:
+    """A cache entry for each of the ``misses``, a ``digest`` and a ``doc_id`` that has it."""
+
+    def encoded(rows: DataFrame) -> DataFrame:
+        text = F.col("text")
+        return map_values(rows, ["digest"], text, lambda b: [counter.count(b)], "n_tokens long")
+
+    digests = misses.select("digest").hint("merge")
+    if not is_small(misses, MAX_LISTED_MISSES):
+        return encoded(texts.drop("doc_id").dropDuplicates(["digest"]).join(digests, "digest"))
+    # The few rows that pass the filter by chance are encoded in vain, and left out afterwards.
+    counted = encoded(IdSet.of(misses, "doc_id").probably_inside(texts))
+    return counted.distinct().join(digests, "digest")

@@ -11,7 +11,8 @@ from epitally.llm import bpe, token_counts
 from epitally.llm.token_counts import count_tokens
 from epitally.llm.words import Strings
 from tests.compare import rows
-from tests.llm.texts import documents, prose, tokenizer_file
+from tests.llm.texts import bulky_documents, documents, prose, tokenizer_file
+from tests.measure import measured
 
 ODD_TEXTS = [
     None,
@@ -81,6 +82,14 @@ def test_only_distinct_misses_are_appended(spark, tmp_path, monkeypatch, listed_
         assert spark.read.parquet(str(tmp_path)).count() == entries
 
 
+def test_misses_are_encoded_where_they_lie(spark):
+    docs, size = bulky_documents(spark)
+    with measured(spark) as work:
+        counts = rows(count_tokens(docs, tokenizer_file("word_bpe_49k.json")), "n_tokens")
+    assert counts == [(5000,)] * 200
+    assert work["shuffleWriteBytes"] < size / 10
+
+
 def test_each_tokenizer_has_its_own_entries(spark, tmp_path):
     texts, ids = ["one two", "one   two", "one   two"], [None, 1, 1]
     model, vocabulary = tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_50k.json")
