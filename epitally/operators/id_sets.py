@@ -14,9 +14,12 @@ from pyspark.sql import functions as F
 
 from epitally.storage.folders import checkpoint
 
-# A slot is a number and a mask, so the largest filter holds 64 MB.
+IDS_PER_SLOT = 4
+
+# Only a slot that is in use is broadcast, as some 40 bytes. The largest filter takes 170 MB.
+MIN_SLOTS = 1 << 16
 MAX_SLOTS = 1 << 22
-WELL_FILTERED_IDS = 4 * MAX_SLOTS
+WELL_FILTERED_IDS = IDS_PER_SLOT * MAX_SLOTS
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class IdSet:
     def of(cls, rows: DataFrame, column: str, slots: int | None = None) -> IdSet:
         """The values of ``column``, which is also the column that rows are later selected by."""
         ids = checkpoint(rows.select(F.col(column).alias("id")).distinct())
-        slots = slots or min(ids.count() + 1, MAX_SLOTS)
+        slots = slots or min(max(ids.count() // IDS_PER_SLOT, MIN_SLOTS), MAX_SLOTS)
         masks = ids.groupBy(F.expr(f"{_slot('id', slots)} AS slot"))
         return cls(column, ids, masks.agg(F.expr(f"bit_or({_bits('id')}) AS mask")), slots)
 
