@@ -54,7 +54,8 @@ DOUBTED_LINK_DENSITY = 0.25
 # A table with this share of cells without links holds data.
 DATA_SHARE = 0.2
 
-# So many paragraphs are a text of their own, and so many like siblings after it are replies.
+# So many paragraphs are a text of their own. So many like siblings after it are replies, even
+# without bylines.
 WHOLE_PARAGRAPHS = 2
 MIN_REPLIES = 3
 
@@ -98,7 +99,7 @@ def _main_blocks(page: Page, damning: Doubt) -> list[Block]:
     in_article = _marked_as_article(page)
     furniture, doubted = _furniture(page, in_article, damning)
     blocks = [block for block in page.blocks if block.element not in furniture]
-    replies = _replies(page, blocks, in_article)
+    replies = _replies(page, blocks)
     blocks = [block for block in blocks if block.element not in replies]
     chars, linked = _text_sizes(page, blocks)
     density = {element: linked[element] / size for element, size in chars.items() if size}
@@ -143,11 +144,10 @@ def _link_lists(page: Page, blocks: list[Block], density: dict[Element, float])
     return lists
 
 
-def _replies(page: Page, blocks: list[Block], in_article: set[Element]) -> set[Element]:
-    """The elements in unnamed reader comments: a run of like siblings after the headline's text.
+def _replies(page: Page, blocks: list[Block]) -> set[Element]:
+    """The elements in unnamed reader comments: a run of like siblings after a finished story.
 
-    A body that is cut into like parts is told from that by having no bylines, and by lying in the
-    same article or by following no more than a lead.
+    The story's own later parts lie in its article, have headings, or are built just like its first.
     """
     headings = [block.element for block in blocks if block.element.tag in _HEADINGS]
     paragraphs = _totals(page, blocks, _is_paragraph)
@@ -155,22 +155,30 @@ def _replies(page: Page, blocks: list[Block], in_article: set[Element]) -> set[E
     story = next((element for element in titled if paragraphs[element]), None)
     if story is None or paragraphs[story] == paragraphs[page.elements[0]]:
         return set()
-    bylines = _totals(page, blocks, _is_byline)
-    article = [element for element in _lineage(story) if element in in_article][-1:]
-    in_story, in_its_article = _with_descendants(page, [story]), _with_descendants(page, article)
-    runs = defaultdict(list)
+    around = list(_lineage(story))
+    article = [up for up in around if up.tag == "article"] or list(filter(is_named_article, around))
+    own, runs = _with_descendants(page, [story, *article]), defaultdict(list)
     for element in page.elements[page.elements.index(story) :]:
-        if element.tag in _REPLY_TAGS and paragraphs[element] and element not in in_story:
-            runs[element.parent, element.tag, element.attributes.get("class")].append(element)
-    is_whole = paragraphs[story] >= WHOLE_PARAGRAPHS
-    replies = []
-    for run in runs.values():
-        signed, apart = all(bylines[member] for member in run), run[0] not in in_its_article
-        if len(run) >= MIN_REPLIES - signed and apart and (is_whole or signed):
+        if element.tag in _REPLY_TAGS and paragraphs[element] and element not in own:
+            runs[_build(element)].append(element)
+    bylines = _totals(page, blocks, _is_byline)
+    titles = _totals(page, blocks, lambda block: block.element.tag in _HEADINGS[:3])
+    is_whole, replies = paragraphs[story] >= WHOLE_PARAGRAPHS, []
+    for build, run in runs.items():
+        if all(bylines[member] for member in run):
+            are_replies = len(run) > 1 and (is_whole or article)
+        else:
+            are_replies = len(run) >= MIN_REPLIES and is_whole and build not in map(_build, around)
+        if are_replies and not any(titles[member] for member in run):
             replies += run
     return _with_descendants(page, replies)
 
 
+def _build(element: Element) -> tuple:
+    """What like siblings have in common."""
+    return element.parent, element.tag, element.attributes.get("class")
+
+
 def _widened(best: Element, chars: Counter[Element]) -> Element:
     """The article that the best container is a part of, or else the outermost wrapper of it."""
     for element in _lineage(best):

@@ -51,6 +51,8 @@ LAYOUTS = {
     "slashes": f"""<article>{STORY}<script data-base=/js/>var a = "{TALK}";</script>
         <form action=/subscribe/><p>{TALK}</form><svg/><svg><path/><style/></svg></article>""",
     "unnamed comments": f"<div>{STORY}</div><div>{f'<div><p>{TALK}</div>' * 12}</div>",
+    "comments in main": f"""<main><article>{STORY}</article>
+        <section>{f"<div class=c7><p>{TALK}</div>" * 12}</section></main>""",
     "signed comments": f"""<div><div><h2>Flood</h2><p>{ONE}<p>{TWO}</div>
         <ol>{f"<li><b>Ann, 3 May</b><p>{TALK}" * 2}</ol></div>""",
 }
@@ -70,6 +72,10 @@ def test_a_section_about_furniture_and_a_table_of_linked_places_stay():
 def test_a_body_in_like_parts_is_no_thread_of_replies():
     html = f"<div><div><h1>Flood</h1><p>{ONE}</div><div>{f'<div><p>{TWO}</div>' * 9}</div></div>"
     assert main_text(html).count(TWO) == 9
+    for part in (f"<div class=text><p>{TWO}</div>", f"<div><h2>More</h2><p>{TALK}{TWO}</div>"):
+        assert main_text(f"<div><div class=text>{STORY}</div>{part * 9}</div>").count(TWO) == 10
+    banner, about = f"<div><h1>Gazette</h1><p>{ONE}</div>", f"<div><p>About<p>{ONE}</div>"
+    assert TALK.strip() in main_text(f"{banner}<div><p>By Ann<p>{TALK}</div>{about}")
 
 
 def test_a_tiny_article_is_not_replaced_by_furniture():
