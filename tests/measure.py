@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
-import uuid
+import json
 from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
-_METRICS = ("inputBytes", "inputRecords", "outputBytes", "shuffleWriteBytes")
+# Where the event log keeps each metric of a task.
+_METRICS = {
+    "inputRecords": ("Input Metrics", "Records Read"),
+    "outputBytes": ("Output Metrics", "Bytes Written"),
+    "shuffleWriteBytes": ("Shuffle Write Metrics", "Shuffle Bytes Written"),
+}
+_PATIENCE_MILLIS = 120_000
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -19,15 +27,35 @@ def plan_of(frame: DataFrame) -> str:
 
 @contextmanager
 def measured(spark: SparkSession) -> Iterator[Counter]:
-    """Once the block has ended, the task metrics of all the jobs that it ran."""
-    context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
+    """Once the block has ended, the summed metrics of all the tasks that it ran."""
+    totals = Counter()
+    with TemporaryDirectory() as folder:
+        log = Path(folder, "events")
+        with _event_log(spark, log):
+            yield totals
+        events = map(json.loads, log.read_bytes().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    assert tasks
+    for name, (group, metric) in _METRICS.items():
+        totals[name] = sum(task[group][metric] for task in tasks)
+
+
+@contextmanager
+def _event_log(spark: SparkSession, file: Path) -> Iterator[None]:
+    """Write Spark's event log to a plain file for the length of the block."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    settings = context.getConf()
+    for feature in ("compress", "rolling.enabled"):
+        settings.set(f"spark.eventLog.{feature}", "false")
+    listener = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        file.name, jvm.scala.Option.empty(), jvm.java.net.URI(file.parent.as_uri()), settings
+    )
+    context.listenerBus().waitUntilEmpty(_PATIENCE_MILLIS)
+    listener.start()
+    context.addSparkListener(listener)
     try:
-        yield totals
+        yield
     finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
-    context._jsc.sc().listenerBus().waitUntilEmpty()
-    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    for stage in map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}):
-        totals.update({metric: getattr(stage, metric)() for metric in _METRICS})
+        context.listenerBus().waitUntilEmpty(_PATIENCE_MILLIS)
+        context.removeSparkListener(listener)
+        listener.stop()
