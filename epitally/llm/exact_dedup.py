@@ -2,8 +2,8 @@
 
 The history is a ``DigestIndex``: a table of shards, each a minimal perfect hash whose slots hold a
 full digest and the id of the document that won it. A lookup goes straight to one slot and compares
-all 32 bytes there. Texts that the history lacks are grouped among themselves. Only digests and ids
-are ever shuffled.
+all 32 bytes there. Texts that the history lacks are grouped among themselves. Deciding shuffles
+only digests and ids. Dropping shuffles the rows that go or share an id, and next to no others.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from epitally.llm.batches import whole_text
 from epitally.llm.perfect_hash import PerfectHash
 from epitally.operators.aggregates import best_per_group
+from epitally.operators.id_sets import IdSet
 from epitally.operators.joins import salted_join, shuffle_partitions
 from epitally.storage.folders import checkpoint
 
@@ -125,8 +126,18 @@ def drop_repeats(docs: DataFrame, history: DigestIndex | None = None) -> DataFra
 
     Of rows with one id and one text, that with the least hash of all its columns stays.
     """
-    winners = mark_repeats(docs, history).where("kept")
-    winners = winners.select(F.struct("doc_id", "digest").alias("key")).distinct()
+    marked = checkpoint(mark_repeats(docs, history).select("doc_id", "digest", "kept"))
+    ids = marked.groupBy("doc_id").agg(F.bool_or("kept").alias("wins"), F.count("*").alias("rows"))
+    unsettled = checkpoint(ids.where("NOT wins OR rows > 1"))
+    settled, shared = IdSet.of(unsettled, "doc_id").outside(docs), unsettled.where("wins")
+    if shared.isEmpty():
+        return settled
+    return settled.union(_winning_rows(IdSet.of(shared, "doc_id").inside(docs), marked))
+
+
+def _winning_rows(docs: DataFrame, marked: DataFrame) -> DataFrame:
+    """Where an id does not tell the rows apart, their texts must."""
+    winners = marked.where("kept").select(F.struct("doc_id", "digest").alias("key")).distinct()
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest"))
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     once = best_per_group(rows, ["key"], [F.xxhash64(F.col("row").cast("string"))])

@@ -1,12 +1,16 @@
 """The perfect hash, and deduplication against a history."""
 
+import re
+from random import Random
+
 import numpy as np
 import pytest
 
 from epitally.llm.exact_dedup import DigestIndex, drop_repeats, mark_repeats, text_digests
 from epitally.llm.perfect_hash import PerfectHash
 from tests.compare import rows
-from tests.llm.texts import documents
+from tests.llm.texts import bulky_documents, documents
+from tests.measure import measured
 
 DECISION = ("doc_id", "keep_id", "group_size", "kept")
 
@@ -41,6 +45,15 @@ def test_the_least_id_wins_each_text(spark):
     assert rows(kept, "doc_id") == [(key,) for key in (None, 2, 3, 4, 6, 7, 10)]
 
 
+def test_decisions_equal_a_comparison_of_all_pairs(spark):
+    random = Random(4)
+    texts = ["".join(random.choices("ab \t\n\xa0", k=random.randrange(5))) for _ in range(300)]
+    spaced = [re.sub("[ \t-\r]+", " ", text) for text in texts]
+    equals = ([key for key, other in enumerate(spaced) if other == text] for text in spaced)
+    expected = [(key, same[0], len(same), same[0] == key) for key, same in enumerate(equals)]
+    assert rows(mark_repeats(documents(spark, texts)), *DECISION) == expected
+
+
 def test_a_saved_history_keeps_its_winners_and_rejects_strangers(spark, tmp_path):
     old = documents(spark, [f"old {n}" for n in range(300)], range(1000, 1300))
     DigestIndex.build(text_digests(old), per_shard=20).save(f"{tmp_path}/index")
@@ -57,5 +70,12 @@ def test_a_saved_history_keeps_its_winners_and_rejects_strangers(spark, tmp_path
     assert [winner for _, winner in rows(found, "doc_id", "winner")] == [1007, 156] + [None] * 40
 
 
+def test_the_texts_that_stay_are_not_shuffled(spark):
+    docs, size = bulky_documents(spark)
+    with measured(spark) as work:
+        assert drop_repeats(docs).toArrow().num_rows == 190
+    assert work["shuffleWriteBytes"] < size / 4
+
+
 def test_an_empty_table(spark):
     assert mark_repeats(documents(spark, [])).isEmpty()
