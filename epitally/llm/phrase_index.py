@@ -1,17 +1,20 @@
 """A positional inverted index over a corpus, and phrase search in it. All of it runs in the JVM.
 
-The index is a Parquet table of postings: ``term``, ``doc_id`` and ``position``. Each file is a
-segment that covers some of the documents and keeps each term's postings together. So building it
-shuffles nothing, and the list of the most frequent term is spread as evenly as the corpus.
+The postings are a Parquet table of ``term``, ``doc_id`` and ``position``. Each file is a segment
+that covers some of the documents, so building it shuffles no posting, and the list of the most
+frequent term is spread as evenly as the corpus. Within a file the lists lie in the order of their
+``slot``: first the frequent terms, one slot each, then all others by their hash. A search asks for
+ranges of slots, and Parquet skips the pages in between. Every term's count is stored alongside.
 
 A phrase can only start where its rarest term stands, less that term's offset in the phrase. Those
-few starts are intersected with the list of the second rarest term. The long lists of the common
-terms are then read only for the documents that are still in question.
+few starts are intersected with the list of the second rarest term. The long lists of the other
+terms are then read once, and only their postings in the documents still in question go any further.
 """
 
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,11 +22,24 @@ from pyspark.sql import functions as F
 
 from epitally.operators.id_sets import IdSet
 from epitally.operators.joins import broadcast_if_small
-from epitally.storage.folders import checkpoint, stored
+from epitally.storage.folders import checkpoint, output_folder, stored
 
 # ASCII letters and digits, and everything beyond ASCII. Java matches listed characters fastest.
 _WORD = rf"[{string.ascii_letters}{string.digits}\x80-\x{{10FFFF}}]+"
 
+# Up to so many terms get a slot of their own, by their counts in a sample of about so many
+# documents. That decides only where a list lies in its file, and no result.
+FREQUENT_TERMS = 4096
+_SAMPLE_DOCS = 2000
+
+_END_SLOT = 0
+_HASHED_SLOTS = 1 << 30
+_SLOT = f"""if(term IS NULL, {_END_SLOT},
+               coalesce(slot, {FREQUENT_TERMS + 1} + pmod(hash(term), {_HASHED_SLOTS})))"""
+
+# A search reads one range from each band of slots. The bands hold about equal numbers of postings.
+_BAND = f"if(slot <= {FREQUENT_TERMS}, -1 - floor(log(4, slot)), slot div {_HASHED_SLOTS // 8})"
+
 
 def spelled_words(text: str = "text") -> Column:
     """The words of a text column as they are written."""
@@ -38,27 +54,40 @@ def as_term(word: Column) -> Column:
 
 @dataclass(frozen=True)
 class PhraseIndex:
-    """The stored postings. A document without words has one posting, of a null term."""
+    """The stored ``postings``, and the ``count`` and ``slot`` of each of their ``terms``.
+
+    Every document ends in a posting without a term, which tells its length.
+    """
 
     postings: DataFrame
+    terms: DataFrame
 
     @classmethod
     def build(cls, docs: DataFrame, folder: str | None = None) -> PhraseIndex:
         """Index every word of every ``text``, into ``folder`` or else into the shared folder."""
-        words = docs.select("doc_id", F.posexplode_outer(spelled_words()).alias("position", "word"))
+        folder = output_folder(docs.sparkSession, folder, "phrase-index")
+        ended = F.concat(F.coalesce(spelled_words(), F.array()), F.array(F.lit(None)))
+        words = docs.select("doc_id", F.posexplode_outer(ended).alias("position", "word"))
         postings = words.select(as_term(F.col("word")).alias("term"), "doc_id", "position")
-        # Ordering by a number groups the terms as well as ordering by text, and much faster.
-        return cls(stored(postings.sortWithinPartitions(F.hash("term")), "phrase-index", folder))
+        frequent = F.broadcast(_frequent_terms(docs))
+
+        def with_slot(rows: DataFrame) -> DataFrame:
+            return rows.join(frequent, "term", "left").withColumn("slot", F.expr(_SLOT))
+
+        in_order = with_slot(postings).sortWithinPartitions("slot")
+        postings = stored(in_order, "postings", f"{folder}/postings")
+        counts = postings.dropna(subset="term").groupBy("term").count()
+        return cls(postings, stored(with_slot(counts), "terms", f"{folder}/terms"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PhraseIndex:
         """Open an index that was built into ``folder``."""
-        return cls(spark.read.parquet(folder))
+        return cls(spark.read.parquet(f"{folder}/postings"), spark.read.parquet(f"{folder}/terms"))
 
     def lengths(self) -> DataFrame:
         """The ``n_words`` of each ``doc_id``."""
-        n_words = F.coalesce(F.max("position") + 1, F.lit(0)).cast("long")
-        return self.postings.groupBy("doc_id").agg(n_words.alias("n_words"))
+        ends = self.postings.where(F.col("slot") == _END_SLOT)
+        return ends.groupBy("doc_id").agg(F.max("position").cast("long").alias("n_words"))
 
     def search(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
         """Every occurrence of the phrases, which have a unique ``phrase_id`` and their ``terms``.
@@ -69,15 +98,18 @@ class PhraseIndex:
         its nearest occurrence, the earlier in a tie.
         """
         terms = self._by_rarity(phrases)
+        anchors = terms.where("rarity <= 2")
+        short_lists = stored(self._lists(anchors), "anchor-postings")
         rarest = broadcast_if_small(terms.where("rarity = 1").select("term", "phrase_id", "offset"))
-        starts = self.postings.join(rarest, "term").selectExpr(
+        starts = short_lists.join(rarest, "term").selectExpr(
             "phrase_id", "doc_id", "position - offset AS start"
         )
         second = terms.where("rarity = least(2, length)")
-        starts = _found_near(starts, second, self.postings, slop).select(starts.columns)
+        starts = _found_near(starts, second, short_lists, slop).select(starts.columns)
         starts = checkpoint(starts.distinct())
 
-        in_question = IdSet.of(starts, "doc_id").probably_inside(self.postings)
+        lists = short_lists.union(self._lists(terms.join(anchors.select("term"), "term", "anti")))
+        in_question = IdSet.of(starts, "doc_id").probably_inside(lists)
         found = _found_near(starts, terms, in_question, slop)
         nearest = F.min_by("position", F.expr("2 * abs(shift) + int(shift > 0)")).alias("position")
         words = found.groupBy(*starts.columns, "length", "offset").agg(nearest)
@@ -94,14 +126,36 @@ class PhraseIndex:
         terms = phrases.selectExpr(
             "phrase_id", "size(terms) AS length", "posexplode(terms) AS (offset, term)"
         )
-        counts = _lists_of(terms, self.postings).groupBy("term").count()
+        asked = broadcast_if_small(terms.select("term").distinct())
+        counts = broadcast_if_small(self.terms.join(asked, "term", "semi"))
         rarest_first = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("count"), "offset")
-        counted = terms.join(broadcast_if_small(counts), "term", "left")
+        counted = terms.join(counts, "term", "left")
         return checkpoint(counted.withColumn("rarity", F.row_number().over(rarest_first)))
 
+    def _lists(self, terms: DataFrame) -> DataFrame:
+        """The postings of these terms, read from a few ranges of slots.
+
+        The frequent terms are few, so their long lists are never shuffled by term.
+        """
+        wanted = checkpoint(terms.select("term", "slot").dropna().distinct())
+        bands = wanted.groupBy(F.expr(_BAND)).agg(F.min("slot"), F.max("slot")).collect()
+
+        def read(is_frequent: bool, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            own = [band[1:] for band in bands if (band[1] <= FREQUENT_TERMS) == is_frequent]
+            within = " OR ".join(["false", *(f"slot >= {a} AND slot <= {b}" for a, b in own)])
+            return self.postings.where(within).join(mark(wanted.where(within)), "term", "semi")
+
+        return read(True, F.broadcast).union(read(False, broadcast_if_small)).drop("slot")
+
 
-def _lists_of(terms: DataFrame, postings: DataFrame) -> DataFrame:
-    return postings.join(broadcast_if_small(terms.select("term").distinct()), "term", "semi")
+def _frequent_terms(docs: DataFrame) -> DataFrame:
+    """At most ``FREQUENT_TERMS`` rows of ``term`` and ``slot``, counted from the most frequent."""
+    sample = docs.sample(min(_SAMPLE_DOCS / max(docs.count(), 1), 1.0), seed=0)
+    words = sample.select(F.explode(spelled_words()).alias("word"))
+    order = [F.desc("count"), "term"]
+    top = words.groupBy(as_term(F.col("word")).alias("term")).count().orderBy(*order)
+    slot = F.row_number().over(Window.orderBy(*order)).alias("slot")
+    return checkpoint(top.limit(FREQUENT_TERMS).select("term", slot))
 
 
 def _found_near(starts: DataFrame, terms: DataFrame, postings: DataFrame, slop: int) -> DataFrame:
@@ -112,7 +166,7 @@ def _found_near(starts: DataFrame, terms: DataFrame, postings: DataFrame, slop:
         .withColumn("shift", F.explode(F.sequence(F.lit(-slop), F.lit(slop))))
         .withColumn("position", F.expr("start + offset + shift"))
     )
-    listed = _lists_of(terms, postings).selectExpr(
+    listed = postings.selectExpr(
         "term AS listed_term", "doc_id AS listed_doc", "position AS listed_at"
     )
     same = F.expr("doc_id <=> listed_doc AND position = listed_at AND term = listed_term")

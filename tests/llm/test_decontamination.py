@@ -1,18 +1,25 @@
 """Phrase search and benchmark hits, against brute force."""
 
+from collections import Counter
 from random import Random
 
+import pytest
+
 from epitally.llm.decontamination import find_contamination
 from epitally.llm.phrase_index import PhraseIndex
+from epitally.operators import joins
 from tests.compare import rows
 from tests.llm.texts import documents
+from tests.measure import measured
 
 
 def benchmark(spark, texts, ids=None):
     return documents(spark, texts, ids).withColumnRenamed("doc_id", "item_id")
 
 
-def test_hits_equal_a_scan_for_every_window(spark):
+@pytest.mark.parametrize("may_broadcast", [True, False])
+def test_hits_equal_a_scan_for_every_window(spark, monkeypatch, may_broadcast):
+    monkeypatch.setattr(joins, "is_small", lambda *_: may_broadcast)
     random = Random(11)
     texts, items = (
         [random.choices("aaabbc", k=random.randrange(longest)) for _ in range(count)]
@@ -43,6 +50,46 @@ def test_proximity_matches_in_a_stored_index(spark, tmp_path):
     assert rows(found) == [(7, 0, [0, 1, 2, 3], 0), (7, 1, [0, 1, 3, 4], 1)]
 
 
+def test_proximity_matches_equal_a_scan_around_the_rarest_word(spark):
+    random, slop = Random(12), 2
+    texts = [random.choices("aaaabbbccd", k=30) for _ in range(25)]
+    phrases, counts = ["dab", "acca", "bdd", "c"], Counter(word for text in texts for word in text)
+    shifts, expected = sorted(range(-slop, slop + 1), key=abs), []
+    for phrase in phrases:
+        anchor = min(range(len(phrase)), key=lambda offset: counts[phrase[offset]])
+        for key, text in enumerate(texts):
+            words = dict(enumerate(text))
+            for start in (at - anchor for at in words if words[at] == phrase[anchor]):
+                moves = [
+                    next((shift for shift in shifts if words.get(at + shift) == term), None)
+                    for at, term in enumerate(phrase, start)
+                ]
+                if None not in moves:
+                    places = [at + shift for at, shift in enumerate(moves, start)]
+                    expected.append((phrase, key, places, max(map(abs, moves))))
+    asked = documents(spark, phrases).selectExpr("text AS phrase_id", "split(text, '') AS terms")
+    index = PhraseIndex.build(documents(spark, map(" ".join, texts)))
+    assert rows(index.search(asked, slop)) == sorted(expected)
+
+
+def test_a_search_reads_only_a_part_of_the_index(spark):
+    word = "concat('w', int(pow(50000, pmod(hash(id, at), 9973) / 9973)))"
+    text = f"array_join(transform(sequence(1, 500), at -> {word}), ' ') AS text"
+    docs = spark.range(2000, numPartitions=1).selectExpr("id AS doc_id", text)
+    index = PhraseIndex.build(docs)
+    phrase = docs.where("doc_id = 7").first().text.split()[100:104]
+    asked = spark.sql("SELECT 1 AS phrase_id, :terms AS terms", {"terms": phrase})
+    with measured(spark) as work:
+        assert rows(index.search(asked)) == [(1, 7, [100, 101, 102, 103], 0)]
+        assert rows(index.lengths().select("n_words").distinct()) == [(500,)]
+    assert work["inputRecords"] < index.postings.count() / 3
+
+
+def test_an_empty_corpus_gives_no_rows(spark):
+    index = PhraseIndex.build(documents(spark, []))
+    assert find_contamination(index, benchmark(spark, ["old mill"])).isEmpty()
+
+
 def test_odd_rows(spark):
     texts = ["Old_MILL!", None, "", "ÉTÉ x", "été x", "été x", "w " * 200_000 + "old mill"]
     index = PhraseIndex.build(documents(spark, texts, [None, 1, 2, 3, 4, 4, 5]))
