@@ -46,13 +46,12 @@ def one_edit_pairs(words: DataFrame, max_bucket_words: int = MAX_BUCKET_WORDS) -
     ).withColumn("size", F.expr("length(rest) - surplus"))
     entries, found = entries.where("size >= 0"), []
     while True:
-        entries = entries.selectExpr("row", "surplus", _GRAMS)
+        entries = stored(entries.selectExpr("row", "surplus", _GRAMS), "word-grams")
         crowded = broadcast_if_small(_crowded_buckets(entries, max_bucket_words))
         found.append(_verified(entries.join(crowded, "bucket", "anti")))
         if crowded.isEmpty():
             return stack(found).distinct()
-        with_chunks = entries.join(crowded.where("has_chunks"), "bucket", "semi")
-        entries = stored(with_chunks, "crowded-words")
+        entries = entries.join(crowded.where("has_chunks"), "bucket", "semi")
 
 
 def _crowded_buckets(entries: DataFrame, max_words: int) -> DataFrame:
