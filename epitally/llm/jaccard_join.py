@@ -88,7 +88,8 @@ def jaccard_join(
         followers = seating.settle(followers, links[0])
     own_shingles = partial(comparison.own_shingles, texts)
     followers = seating.set_apart(followers, own_shingles, block_shingles)
-    links.append(comparison.links(texts, seating.seats_in_teams(followers, groups, block_shingles)))
+    seats = seating.seats_in_teams(followers, groups, block_shingles)
+    links.append(comparison.team_links(texts, seats))
     return JaccardJoin(members, stack(links))
 
 

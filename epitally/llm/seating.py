@@ -34,6 +34,9 @@ _SET_OVERHEAD = 200
 # A block with more visitors than this is copied into several lanes.
 VISITORS_PER_LANE = 10_000
 
+# Where a hub's documents have more than so many seats each, they take them in abridged form.
+SEATS_PER_TEXT = 2
+
 _TEAM = ["hub", "standing"]
 _BLOCK = [*_TEAM, "piece"]
 LANE = [*_BLOCK, "lane"]
@@ -119,6 +122,26 @@ def seats_in_teams(followers: DataFrame, groups: DataFrame, block_shingles: int)
     return residents.union(visitors)
 
 
+def much_visited_hubs(seats: DataFrame) -> DataFrame:
+    """The hubs at whose blocks the same documents sit over and over."""
+    taken = seats.groupBy("hub", "doc_id").count().groupBy("hub").agg(F.avg("count").alias("each"))
+    return _lookup(taken.where(F.col("each") > SEATS_PER_TEXT).select("hub"))
+
+
+def seats_at_samples(seats: DataFrame) -> DataFrame:
+    """One seat per document and hub of these, as a visitor to the hub's first blocks."""
+    guests = checkpoint(seats.select("hub", "doc_id").distinct())
+    lanes = F.ceil(F.count("*") / VISITORS_PER_LANE).alias("lanes")
+    due = _lookup(guests.groupBy("hub").agg(lanes))
+    place = ("hub", f"'{OPEN}' AS standing", "0 AS piece")
+    sample = seats.where("piece = 0 AND lane = 0 AND NOT visiting").join(due, "hub")
+    residents = sample.selectExpr(
+        *place, "explode(sequence(0, lanes - 1)) AS lane", "doc_id", "false AS visiting"
+    )
+    lane = "pmod(hash(doc_id), lanes)"
+    return residents.union(guests.join(due, "hub").selectExpr(*place, lane, "doc_id", "true"))
+
+
 def _visits(placed: DataFrame, groups: DataFrame) -> DataFrame:
     """Each document with the blocks that it must be compared with."""
     held = checkpoint(groups.select("group", "doc_id").join(placed.hint("merge"), "doc_id"))

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from epitally.llm.batches import slices
-from epitally.llm.seating import LANE, OPEN, SETTLED
-from epitally.llm.shingles import SetBlock, ShingleSets
+from epitally.llm.seating import LANE, OPEN, SETTLED, much_visited_hubs, seats_at_samples
+from epitally.llm.shingles import SetBlock, SharedShingles, ShingleSets
+from epitally.storage.folders import checkpoint
 
 _LINK = ["doc_id", "other_id", "n_common", "n_union"]
 _LINKS_PER_BATCH = 10_000
+_SETS_PER_BATCH = 200
 
 
 class _Seat(NamedTuple):
@@ -40,10 +42,23 @@ class SetComparison:
 
     def links(self, texts: DataFrame, seats: DataFrame) -> DataFrame:
         """The links found at these seats. A task holds one block, and its visitors stream past."""
-        order = [*LANE, "visiting", "doc_id"]
-        seated = seats.join(texts.hint("merge"), "doc_id").select(*order, "text")
-        seated = seated.repartition(*LANE).sortWithinPartitions(*order)
-        return seated.mapInArrow(self._compare_blocks, ", ".join(f"{name} long" for name in _LINK))
+        return self._compared(seats.join(texts.hint("merge"), "doc_id"), "text")
+
+    def team_links(self, texts: DataFrame, seats: DataFrame) -> DataFrame:
+        """The same ``links``, for seats of which a document may have many at one hub.
+
+        Its text then travels to that hub and is shingled only once. What takes the seats is its set
+        in the numbering of the hub's ``SharedShingles``.
+        """
+        seats = checkpoint(seats)
+        hubs = much_visited_hubs(seats)
+        if hubs.isEmpty():
+            return self.links(texts, seats)
+        many, few = (seats.join(hubs, "hub", how) for how in ("semi", "anti"))
+        sampled = _in_lanes(seats_at_samples(many).join(texts.hint("merge"), "doc_id"), "text")
+        sets = checkpoint(sampled.mapInArrow(self._abridge, "hub long, doc_id long, set binary"))
+        abridged = many.join(sets.hint("merge"), ["hub", "doc_id"])
+        return self.links(texts, few).union(self._compared(abridged, "set"))
 
     def own_shingles(self, texts: DataFrame, among: DataFrame) -> DataFrame:
         """As ``n_own``, how many shingles each of these documents shares with no other of them."""
@@ -59,16 +74,37 @@ class SetComparison:
         held = shingles.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
         return held.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("n_own"))
 
+    def _compared(self, seated: DataFrame, content: str) -> DataFrame:
+        schema = ", ".join(f"{name} long" for name in _LINK)
+        return _in_lanes(seated, content).mapInArrow(self._compare_blocks, schema)
+
+    def _abridge(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, seats in self._lanes(batches):
+            shared = SharedShingles([])
+            for visiting, some in groupby(seats, key=lambda seat: seat.visiting):
+                if not visiting:
+                    shared = SharedShingles([seat.shingles for seat in some])
+                    continue
+                rows = ((seat.hub, seat.doc_id, shared.abridge(seat.shingles)) for seat in some)
+                for part in batched(rows, _SETS_PER_BATCH):
+                    yield pa.record_batch(list(map(list, zip(*part))), ["hub", "doc_id", "set"])
+
     def _compare_blocks(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = groupby(self._seats(batches), key=lambda seat: seat[: len(LANE)])
-        links = chain.from_iterable(self._block_links(seats) for _, seats in blocks)
+        links = chain.from_iterable(self._block_links(seats) for _, seats in self._lanes(batches))
         for some in batched(links, _LINKS_PER_BATCH):
             yield pa.record_batch(list(np.array(some, np.int64).T.copy()), _LINK)
 
+    def _lanes(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator[_Seat]]]:
+        return groupby(self._seats(batches), key=lambda seat: seat[: len(LANE)])
+
     def _seats(self, batches: Iterator[pa.RecordBatch]) -> Iterator[_Seat]:
         for batch in slices(batches):
             columns = (column.to_pylist() for column in batch.columns[:-1])
-            yield from map(_Seat, *columns, ShingleSets.of(batch["text"], self.width))
+            if "set" in batch.column_names:
+                sets = map(SharedShingles.expand, batch["set"].to_pylist())
+            else:
+                sets = ShingleSets.of(batch["text"], self.width)
+            yield from map(_Seat, *columns, sets)
 
     def _block_links(self, seats: Iterable[_Seat]) -> Iterator[tuple[int, int, int, int]]:
         """The links at one block, whose residents come before its visitors."""
@@ -92,3 +128,8 @@ class SetComparison:
                     similar = similar[firsts]
                 for other in similar:
                     yield *sorted([seat.doc_id, ids[other]]), common[other], union[other]
+
+
+def _in_lanes(seated: DataFrame, content: str) -> DataFrame:
+    order = [*LANE, "visiting", "doc_id"]
+    return seated.select(*order, content).repartition(*LANE).sortWithinPartitions(*order)

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from epitally.llm.arrays import mix, offsets_of, ranges, run_offsets
+from epitally.llm.arrays import find_sorted, mix, offsets_of, ranges, run_offsets
 
 # An odd number without pattern: 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = 0x9E3779B97F4A7C15
@@ -95,3 +95,35 @@ class SetBlock:
         np.add.at(asked, bits >> 6, 1 << (bits & 63))
         rows = np.flatnonzero(asked)
         return np.bitwise_count(self.matrix[rows] & asked[rows, None]).sum(axis=0, dtype=np.int64)
+
+
+class SharedShingles:
+    """Numbers for the shingles of a sample of sets, in which sets like those are written briefly.
+
+    Shingles with the same holders get consecutive numbers, so a template or a stock passage is one
+    run. The numbers do not depend on the order of the sample.
+    """
+
+    def __init__(self, sample: list[np.ndarray]) -> None:
+        held = np.concatenate([np.zeros(0, np.uint64), *sample])
+        self._shingles, codes = np.unique(held, return_inverse=True)
+        names = mix(np.array([each.sum() for each in sample], np.uint64))
+        holders = np.zeros(len(self._shingles), np.uint64)
+        np.add.at(holders, codes, np.repeat(names, [len(each) for each in sample]))
+        self._numbers = np.argsort(np.argsort(holders, kind="stable"))
+
+    def abridge(self, shingles: np.ndarray) -> bytes:
+        """A set as the borders of its runs of numbers, after their count; then its other hashes."""
+        at = find_sorted(self._shingles, shingles)
+        known = at < len(self._shingles)
+        numbers = self._numbers[at[known]]
+        borders = np.setxor1d(numbers, numbers + 1, assume_unique=True)
+        return np.int32([len(borders), *borders]).tobytes() + shingles[~known].tobytes()
+
+    @staticmethod
+    def expand(abridged: bytes) -> np.ndarray:
+        """A set that overlaps those of the same numbering just as the abridged one did."""
+        values = np.frombuffer(abridged, np.int32)
+        borders, others = np.split(values[1:], values[:1])
+        numbers = ranges(borders[::2], borders[1::2] - borders[::2])
+        return np.concatenate([numbers.view(np.uint64), others.view(np.uint64)])

@@ -12,9 +12,11 @@ from epitally.llm.arrays import offsets_of
 from epitally.llm.jaccard_join import jaccard_join, near_duplicate_groups
 from epitally.llm.partenum import PartEnum
 from epitally.llm.set_comparison import SetComparison
-from epitally.llm.shingles import ShingleSets
+from epitally.llm.shingles import SharedShingles, ShingleSets
+from epitally.storage.folders import checkpoint
 from tests.compare import rows
 from tests.llm.texts import documents, prose
+from tests.measure import measured
 
 
 def edited(random: Random, words: list[str], edits: int) -> list[str]:
@@ -129,5 +131,37 @@ def test_odd_rows(spark):
     ]
 
 
+def test_abridged_sets_overlap_as_the_sets_do():
+    random = np.random.default_rng(7)
+    pool = random.integers(2**40, 2**64, 60, np.uint64)
+    sets = [np.unique(random.choice(pool, size)) for size in (1, 5, 30, 30, 50, 200)]
+    for sample in ([], sets[1:4]):
+        shared, reordered = SharedShingles(sample), SharedShingles(sample[::-1])
+        for one, other in combinations(sets, 2):
+            first, second = map(shared.expand, (shared.abridge(one), reordered.abridge(other)))
+            assert (len(first), len(second)) == (len(one), len(other))
+            assert len(np.intersect1d(first, second)) == len(np.intersect1d(one, other))
+
+
+def test_pages_of_stock_passages_do_not_take_their_text_to_every_block(spark, monkeypatch):
+    def compared() -> tuple[list[tuple], int]:
+        with measured(spark) as work:
+            links = rows(SetComparison(5, 80, True).team_links(*texts_and_seats))
+        return links, work["shuffleWriteBytes"]
+
+    random, taken = Random(19), []
+    template, stock = prose(random, 500), [prose(random, 25) for _ in range(30)]
+    docs = documents(spark, [" ".join(sum(random.sample(stock, 5), template)) for _ in range(400)])
+    with monkeypatch.context() as patch:
+        patch.setattr(SetComparison, "team_links", lambda _, *tables: taken.extend(tables))
+        jaccard_join(docs, block_shingles=10_000)
+    texts_and_seats = list(map(checkpoint, taken))
+    links, abridged_bytes = compared()
+    monkeypatch.setattr(seating, "SEATS_PER_TEXT", 10**6)
+    expected, whole_bytes = compared()
+    assert links == expected and len(links) > 100
+    assert abridged_bytes < whole_bytes / 2
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
