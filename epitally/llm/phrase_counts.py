@@ -30,7 +30,7 @@ from epitally.llm.batches import slices, whole_text
 from epitally.llm.pair_tiles import GAP, close_up, count_pairs, replace_pairs
 from epitally.llm.varints import pack, unpack
 from epitally.operators.ordering import number_rows
-from epitally.storage.folders import stored
+from epitally.storage.folders import release_shuffles, stored
 
 UNKNOWN_LANGUAGE = "und"
 BLOCK_BYTES = 6 << 20
@@ -140,7 +140,7 @@ def _frequent_words(blocks: DataFrame, min_count: int) -> DataFrame:
     filled = blocks.where("n > 0").select("block", "lang", "counts", "words")
     dealt = filled.mapInArrow(deal, f"{_DEALT}, lang string, words string").groupBy("lang", "shard")
     schema = f"lang string, word string, {_TOTAL}, codes array<long>"
-    return stored(dealt.applyInArrow(add_up, schema), "frequent-words")
+    return _finished(dealt.applyInArrow(add_up, schema), "frequent-words")
 
 
 def _frequent_pairs(streams: DataFrame, min_count: int) -> DataFrame:
@@ -162,7 +162,8 @@ def _frequent_pairs(streams: DataFrame, min_count: int) -> DataFrame:
         return pa.table({"left": left[first], "right": right[first]} | totals)
 
     dealt = streams.where("length > 0").mapInArrow(deal, _DEALT).groupBy("shard")
-    return stored(dealt.applyInArrow(add_up, f"left long, right long, {_TOTAL}"), "frequent-pairs")
+    schema = f"left long, right long, {_TOTAL}"
+    return _finished(dealt.applyInArrow(add_up, schema), "frequent-pairs")
 
 
 def _ranked(counts: DataFrame, *keys: str) -> DataFrame:
@@ -194,7 +195,13 @@ def _rewritten(
 
     sent = ranks.mapInArrow(send, "block long, numbers binary")
     together = streams.groupBy("block").cogroup(sent.groupBy("block"))
-    return stored(together.applyInArrow(advance, _STREAM), "phrase-streams")
+    return _finished(together.applyInArrow(advance, _STREAM), "phrase-streams")
+
+
+def _finished(step: DataFrame, job: str) -> DataFrame:
+    """Store a step's result. Earlier shuffles are freed first, so the disks hold one at a time."""
+    release_shuffles(step.sparkSession)
+    return stored(step, job)
 
 
 def _rank_words(stream: np.ndarray, codes: np.ndarray, ids: np.ndarray) -> np.ndarray:
