@@ -14,7 +14,6 @@ terms are then read once, and only their postings in the documents still in ques
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -56,7 +55,8 @@ def as_term(word: Column) -> Column:
 class PhraseIndex:
     """The stored ``postings``, and the ``count`` and ``slot`` of each of their ``terms``.
 
-    Every document ends in a posting without a term, which tells its length.
+    A posting leaves out a term that its slot stands for. Every document ends in a posting in a slot
+    of its own, which tells its length.
     """
 
     postings: DataFrame
@@ -70,14 +70,14 @@ class PhraseIndex:
         words = docs.select("doc_id", F.posexplode_outer(ended).alias("position", "word"))
         postings = words.select(as_term(F.col("word")).alias("term"), "doc_id", "position")
         frequent = F.broadcast(_frequent_terms(docs))
-
-        def with_slot(rows: DataFrame) -> DataFrame:
-            return rows.join(frequent, "term", "left").withColumn("slot", F.expr(_SLOT))
-
-        in_order = with_slot(postings).sortWithinPartitions("slot")
-        postings = stored(in_order, "postings", f"{folder}/postings")
-        counts = postings.dropna(subset="term").groupBy("term").count()
-        return cls(postings, stored(with_slot(counts), "terms", f"{folder}/terms"))
+        slotted = postings.join(frequent, "term", "left").selectExpr(
+            f"{_SLOT} AS slot", "if(slot IS NULL, term, NULL) AS term", "doc_id", "position"
+        )
+        postings = stored(slotted.sortWithinPartitions("slot"), "postings", f"{folder}/postings")
+        counts = postings.groupBy("slot", "term").count()
+        terms = counts.join(frequent.withColumnRenamed("term", "frequent"), "slot", "left")
+        terms = terms.selectExpr("coalesce(frequent, term) AS term", "slot", "count")
+        return cls(postings, stored(terms.dropna(), "terms", f"{folder}/terms"))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PhraseIndex:
@@ -98,8 +98,9 @@ class PhraseIndex:
         its nearest occurrence, the earlier in a tie.
         """
         terms = self._by_rarity(phrases)
-        anchors = terms.where("rarity <= 2")
-        short_lists = stored(self._lists(anchors), "anchor-postings")
+        wanted = terms.dropna(subset="slot").groupBy("term", "slot")
+        wanted = checkpoint(wanted.agg(F.expr("min(rarity) <= 2 AS is_anchor")))
+        short_lists = stored(self._lists(wanted.where("is_anchor")), "anchor-postings")
         rarest = broadcast_if_small(terms.where("rarity = 1").select("term", "phrase_id", "offset"))
         starts = short_lists.join(rarest, "term").selectExpr(
             "phrase_id", "doc_id", "position - offset AS start"
@@ -108,7 +109,7 @@ class PhraseIndex:
         starts = _found_near(starts, second, short_lists, slop).select(starts.columns)
         starts = checkpoint(starts.distinct())
 
-        lists = short_lists.union(self._lists(terms.join(anchors.select("term"), "term", "anti")))
+        lists = short_lists.union(self._lists(wanted.where("NOT is_anchor")))
         in_question = IdSet.of(starts, "doc_id").probably_inside(lists)
         found = _found_near(starts, terms, in_question, slop)
         nearest = F.min_by("position", F.expr("2 * abs(shift) + int(shift > 0)")).alias("position")
@@ -132,20 +133,23 @@ class PhraseIndex:
         counted = terms.join(counts, "term", "left")
         return checkpoint(counted.withColumn("rarity", F.row_number().over(rarest_first)))
 
-    def _lists(self, terms: DataFrame) -> DataFrame:
-        """The postings of these terms, read from a few ranges of slots.
+    def _lists(self, wanted: DataFrame) -> DataFrame:
+        """The postings of some distinct rows of ``term`` and ``slot``, from a few ranges of slots.
 
         The frequent terms are few, so their long lists are never shuffled by term.
         """
-        wanted = checkpoint(terms.select("term", "slot").dropna().distinct())
         bands = wanted.groupBy(F.expr(_BAND)).agg(F.min("slot"), F.max("slot")).collect()
 
-        def read(is_frequent: bool, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
-            own = [band[1:] for band in bands if (band[1] <= FREQUENT_TERMS) == is_frequent]
+        def ranges(are_frequent: bool) -> tuple[DataFrame, DataFrame]:
+            own = [band[1:] for band in bands if (band[1] <= FREQUENT_TERMS) == are_frequent]
             within = " OR ".join(["false", *(f"slot >= {a} AND slot <= {b}" for a, b in own)])
-            return self.postings.where(within).join(mark(wanted.where(within)), "term", "semi")
+            return self.postings.where(within), wanted.select("term", "slot").where(within)
 
-        return read(True, F.broadcast).union(read(False, broadcast_if_small)).drop("slot")
+        postings, terms = ranges(are_frequent=True)
+        frequent = postings.drop("term").join(F.broadcast(terms), "slot")
+        postings, terms = ranges(are_frequent=False)
+        others = postings.join(broadcast_if_small(terms), "term", "semi")
+        return frequent.unionByName(others).drop("slot")
 
 
 def _frequent_terms(docs: DataFrame) -> DataFrame:
