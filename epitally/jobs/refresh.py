@@ -26,12 +26,15 @@ from epitally.sources.fetch import crawl
 from epitally.sources.hosts import Fetcher
 from epitally.sources.tables import read_table
 from epitally.storage.files import report
-from epitally.storage.folders import output_folder
+from epitally.storage.folders import output_folder, size_of
 from epitally.storage.published import TABLES, Publication, Release, gathered_by_county
 
 SERVED_TABLES = ("county_daily", "zip_daily", "state_daily", "age_snapshot", "race_snapshot")
 REFRESHED_TABLES = (*SERVED_TABLES, "county_names")
 
+# Up to this size, scanning an archive once per table is quicker than waiting for a split copy.
+SMALL_ARCHIVE_BYTES = 64 << 20
+
 
 def dashboard_builders(
     pages: DataFrame, data_dir: str, crosswalk: Builder, occupancy: Builder
@@ -63,9 +66,14 @@ def builders_from_inputs(pages: DataFrame, data_dir: str) -> dict[str, Builder]:
     return dashboard_builders(pages, data_dir, crosswalk, occupancy)
 
 
-def refresh(pages: DataFrame, data_dir: str, publication: Publication) -> DataFrame:
-    """Release the six tables from ``pages``, report what was unusable, and describe the result."""
-    spark, pages = pages.sparkSession, split_by_feed(pages)
+def refresh(
+    pages: DataFrame, data_dir: str, publication: Publication, split: bool = True
+) -> DataFrame:
+    """Release the six tables from ``pages``, report what was unusable, and describe the result.
+
+    Unless the pages are ``split`` by feed first, every table scans all of them.
+    """
+    spark, pages = pages.sparkSession, split_by_feed(pages) if split else pages
     release, *_ = run_together(
         spark,
         lambda: publish_all(publication, builders_from_inputs(pages, data_dir)),
@@ -90,8 +98,9 @@ def daily_refresh(
     publication = Publication(spark, output_folder(spark, out_dir, "refresh"), file_format)
     pages = read_table(spark, data_dir, "feed_pages")
     if compacted_dir:
-        pages = pages_in_force(pages, compacted_dir)
-    return refresh(pages, data_dir, publication)
+        return refresh(pages_in_force(pages, compacted_dir), data_dir, publication)
+    is_large = size_of(spark, f"{data_dir}/feed_pages.parquet") > SMALL_ARCHIVE_BYTES
+    return refresh(pages, data_dir, publication, split=is_large)
 
 
 def refresh_from_services(
