@@ -1,6 +1,7 @@
 """Viterbi against brute force, and three made-up languages in two scripts."""
 
-from itertools import pairwise, product
+from collections import Counter
+from itertools import groupby, pairwise, product
 from random import Random
 
 import numpy as np
@@ -31,6 +32,50 @@ def test_viterbi_finds_the_best_of_all_paths(penalty):
         assert found[start:stop].tolist() == paths[totals.argmax()].tolist()
 
 
+def plain_ngrams(word: str) -> list[str]:
+    padded = f"^^^{word} "
+    return [padded[end - n : end] for end in range(4, len(padded) + 1) for n in (1, 2, 3, 4)]
+
+
+def plain_scores(word: str, profiles: list[Counter]) -> np.ndarray:
+    """A word's score in each language. Languages of one script share all their letters here."""
+    grams = plain_ngrams(word)
+    shares = np.array([[own[gram] / own.total() for own in profiles] for gram in grams])
+    background = shares.mean(axis=1, keepdims=True) + 2**-17
+    scores = np.log(shares + 0.02 * background).sum(axis=0) / 4
+    has_script = np.array([word[0] in own for own in profiles])
+    return np.where(has_script, np.maximum(scores - scores[has_script].max(), -6), -np.inf)
+
+
+def test_predictions_equal_those_of_the_best_of_all_labellings(spark):
+    random, penalty = Random(12), 1.5
+    letters = {"aa": "aaako", "bb": "akkoo", "cc": "да"}
+    names = list(letters)
+
+    def word(language: str) -> str:
+        return "".join(random.choices(letters[language], k=random.randint(2, 6)))
+
+    taught = [[word(name) for _ in range(400)] for name in names]
+    profiles = [Counter(gram for one in words for gram in plain_ngrams(one)) for words in taught]
+    texts = [list(map(word, random.choices(names, (4, 4, 1), k=1 + n % 7))) for n in range(40)]
+    expected = []
+    for key, words in enumerate(texts):
+        scores = np.array([plain_scores(one, profiles) for one in words])
+        paths = np.array(list(product(range(len(names)), repeat=len(words))))
+        switches = (paths[:, 1:] != paths[:, :-1]).sum(axis=1)
+        path = paths[(scores[range(len(words)), paths].sum(axis=1) - penalty * switches).argmax()]
+        winner = np.bincount(path).argmax()
+        odds = np.exp(scores[path == winner].sum(axis=0))
+        score = (path == winner).mean() * odds[winner] / odds.sum()
+        spans = [names[state] for state, _ in groupby(path)]
+        expected.append((key, names[winner], pytest.approx(score, abs=1e-4), spans))
+
+    model = LanguageModel.fit(documents(spark, map(" ".join, taught), lang=names))
+    docs = documents(spark, map(" ".join, texts))
+    found = identify_languages(docs, model, switch_penalty=penalty)
+    assert rows(found, "doc_id", "lang_pred", "score", "spans.lang") == expected
+
+
 def test_words_end_at_other_scripts_and_keep_their_marks():
     words = Words.of(["Café abцd", "́ 1", "", "हिन्दी"])
     spelled = words.vocabulary.to_list()

@@ -1,8 +1,12 @@
 """Finding personal data. All addresses, numbers and handles here are made up for the test."""
 
 import re
+from collections import Counter, defaultdict
+from itertools import pairwise
 from random import Random
 
+import pytest
+
 from epitally.llm.identifiers import find_spans
 from epitally.llm.personal_data import find_personal_data
 from tests.llm.texts import documents
@@ -77,6 +81,50 @@ def test_discovery_follows_a_chain_of_cues_to_its_end(spark):
     assert found.where("size(spans) = 1").count() == len(texts)
 
 
+def plain_bootstrap(lines: list[tuple], seeds: list[str]) -> dict[str, float]:
+    """The confidences, from lines of words before, an identifier or none, and words after."""
+    occurrences, beside = Counter(), defaultdict(list)
+    for before, name, after in lines:
+        occurrences.update([*zip(before + after), *pairwise(before + after)])
+        for length in (1, 2) if name else ():
+            for side, phrase in (("before", before[-length:]), ("after", after[:length])):
+                if len(phrase) == length:
+                    beside[side, tuple(phrase)].append(name)
+    known, trusted = {}, dict.fromkeys(seeds, 1.0)
+    while len(trusted) > len(known):
+        known = dict(trusted)
+        for (_, phrase), names in beside.items():
+            support = [known[name] for name in set(names) if name in known]
+            confidence = sum(support) / (len(set(names)) + 1) * len(names) / occurrences[phrase]
+            if len(support) >= 3 and round(confidence, 9) >= 0.5:
+                trusted |= {name: max(confidence, trusted.get(name, 0)) for name in names}
+    return trusted
+
+
+def test_confidences_equal_a_plain_scoring_of_the_graph(spark):
+    def filler(length: int) -> list[str]:
+        return random.choices(["the", "roof", "of", "shed"], k=length)
+
+    random, seeds = Random(4), [f"10.0.0.{n}" for n in range(30)]
+    names, lines = list(seeds), [(filler(30), "", []) for _ in range(10)]
+    for step, cue in enumerate("alpha bravo charlie delta echo".split()):
+        fresh = [f"9{step}00{n}" for n in range(4)]
+        for name in random.sample(names, 16) + fresh:
+            before, after = filler(random.randrange(3)), filler(random.randrange(3))
+            sides = ([*before, cue], after) if step % 2 else (before, [cue, *after])
+            lines.append((sides[0], name, sides[1]))
+        lines += [([*filler(1), cue, *filler(1)], "", []) for _ in range(step**2)]
+        names += fresh
+    trusted = plain_bootstrap(lines, seeds)
+    assert len(seeds) < len(trusted) < len(names)
+
+    texts = [" ".join([*before, name, *after]) for before, name, after in lines]
+    found = sorted(find_personal_data(documents(spark, texts)).collect())
+    assert [[span.confidence for span in spans] for _, spans in found] == [
+        [pytest.approx(trusted[name])] if name in trusted else [] for _, name, _ in lines
+    ]
+
+
 def test_given_seeds_are_found_whatever_their_form(spark):
     text = "@bob met Ada Quill, not Ada Quillmere or @bobby, in room 7."
     seeds = spark.sql("VALUES ('@bob'), ('Ada Quill'), ('7'), ('')")

@@ -1,6 +1,7 @@
 """The random field against brute force, and toxicity on texts with made-up insults."""
 
-from itertools import pairwise, product
+import re
+from itertools import groupby, pairwise, product
 from random import Random
 
 import numpy as np
@@ -8,6 +9,7 @@ import pytest
 
 from epitally.llm.crf import forward_backward
 from epitally.llm.toxicity import ToxicityModel, score_toxicity
+from epitally.llm.words import Words
 from tests.compare import rows
 from tests.llm.texts import documents, prose
 
@@ -59,6 +61,34 @@ def test_held_out_texts_and_their_spans(spark, columns):
     assert [span[:2] for span in scored[-1][2]] == [(7, 22)]
 
 
+def plain_result(text: str, model: ToxicityModel) -> tuple:
+    """A text's score and spans from all its taggings, and each word's odds when it stands alone."""
+    words = list(re.finditer(r"\w+", text))
+    alone = model.marginals(Words.of([word[0] for word in words]))
+    tags = np.array(list(product((0, 1), repeat=len(words))))
+    pairs = (tags[:, 1:] * tags[:, :-1]).sum(axis=1)
+    weights = np.where(tags, alone, 1 - alone).prod(axis=1) * np.exp(model.chain.coupling * pairs)
+    marginals = weights @ tags / weights.sum()
+    evidence = [1, np.log(marginals @ marginals + 0.01), np.log1p(len(words) / 100)]
+    score = 1 / (1 + np.exp(-model.calibration @ evidence))
+    runs = groupby(range(len(words)), lambda at: marginals[at] >= 0.5)
+    spans = [
+        (words[run[0]].start(), words[run[-1]].end(), pytest.approx(marginals[run].mean()))
+        for run in (list(run) for offends, run in runs if offends)
+    ]
+    return pytest.approx(score), spans
+
+
+def test_scores_and_spans_equal_sums_over_all_taggings(spark):
+    random, docs = Random(7), documents(spark, labelled_texts()[0][:80])
+    model = ToxicityModel.fit(docs, docs.selectExpr("doc_id", "int(doc_id % 4 = 0) AS toxic"))
+    words = [*INSULTS[:2], "grobnoz", "zuxxa", *prose(random, 12)]
+    texts = [", ".join(random.choices(words, k=1 + n % 10)) for n in range(50)]
+    found = rows(score_toxicity(documents(spark, texts), model))
+    assert found == [(key, *plain_result(text, model)) for key, text in enumerate(texts)]
+    assert {score >= 0.5 for _, score, _ in found} == {False, True}
+
+
 @pytest.mark.parametrize("texts", [[], [None, "kalo mita"]])
 def test_without_toxic_examples_nothing_is_flagged(spark, texts):
     docs = documents(spark, texts)
