@@ -7,18 +7,18 @@ Being served is therefore the record that it is complete, and a restart skips it
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from epitally.jobs.publish import Builder
-from epitally.jobs.refresh import dashboard_builders
+from epitally.jobs.refresh import REFRESHED_TABLES, dashboard_builders, read_archive
 from epitally.jobs.together import run_together
 from epitally.operators.filters import keep_latest
 from epitally.operators.joins import stack
 from epitally.plans.geography import zip_crosswalk
 from epitally.plans.occupancy import county_occupancy_weekly
-from epitally.sources.tables import read_table
 from epitally.storage.folders import list_names, output_folder, touch
 from epitally.storage.published import TABLES, Publication, Release
 
@@ -44,8 +44,7 @@ def rebuild(
     def build(name: str, builder: Builder) -> None:
         published.write(name, builder(), label=f"{_LABEL}{attempt}")
 
-    *lookup_stages, dashboard = _stages(published, data_dir)
-    for stage in lookup_stages if lookups_only else [*lookup_stages, dashboard]:
+    for stage in _stages(published, data_dir, lookups_only):
         missing = [name for name in stage if not published.has(name)]
         run_together(spark, *[partial(build, name, stage[name]) for name in missing])
     release = published.release()
@@ -59,19 +58,23 @@ def rehearse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return rebuild(spark, data_dir, out_dir)
 
 
-def _stages(published: Publication, data_dir: str) -> list[dict[str, Builder]]:
-    """The tables in groups, each of which reads only inputs and earlier groups as published."""
+def _stages(
+    published: Publication, data_dir: str, lookups_only: bool
+) -> Iterator[dict[str, Builder]]:
+    """The tables in groups, each of which reads only inputs and earlier groups as published.
+
+    The archive is opened only if a table of its group is missing, as that may take a copy of it.
+    """
     spark = published.spark
     crosswalk = partial(published.read, "zip_crosswalk")
     weekly = partial(published.read, "county_occupancy_weekly")
-    return [
-        {
-            "zip_crosswalk": partial(zip_crosswalk, spark, data_dir),
-            "county_occupancy_weekly": partial(county_occupancy_weekly, spark, data_dir),
-        },
-        {"county_occupancy_latest": lambda: keep_latest(weekly(), "collection_week", ["state"])},
-        dashboard_builders(read_table(spark, data_dir, "feed_pages"), data_dir, crosswalk, weekly),
-    ]
+    yield {
+        "zip_crosswalk": partial(zip_crosswalk, spark, data_dir),
+        "county_occupancy_weekly": partial(county_occupancy_weekly, spark, data_dir),
+    }
+    yield {"county_occupancy_latest": lambda: keep_latest(weekly(), "collection_week", ["state"])}
+    if not (lookups_only or all(map(published.has, REFRESHED_TABLES))):
+        yield dashboard_builders(read_archive(spark, data_dir), data_dir, crosswalk, weekly)
 
 
 def _describe(release: Release, name: str) -> DataFrame:

@@ -36,6 +36,13 @@ REFRESHED_TABLES = (*SERVED_TABLES, "county_names")
 SMALL_ARCHIVE_BYTES = 64 << 20
 
 
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pages for a job that builds many tables; of a large archive, each scans only its own."""
+    pages = read_table(spark, data_dir, "feed_pages")
+    is_large = size_of(spark, f"{data_dir}/feed_pages.parquet") > SMALL_ARCHIVE_BYTES
+    return split_by_feed(pages) if is_large else pages
+
+
 def dashboard_builders(
     pages: DataFrame, data_dir: str, crosswalk: Builder, occupancy: Builder
 ) -> dict[str, Builder]:
@@ -96,11 +103,10 @@ def daily_refresh(
     ``compacted_dir``, the pages that were compacted into the history tier there are not read.
     """
     publication = Publication(spark, output_folder(spark, out_dir, "refresh"), file_format)
-    pages = read_table(spark, data_dir, "feed_pages")
     if compacted_dir:
-        return refresh(pages_in_force(pages, compacted_dir), data_dir, publication)
-    is_large = size_of(spark, f"{data_dir}/feed_pages.parquet") > SMALL_ARCHIVE_BYTES
-    return refresh(pages, data_dir, publication, split=is_large)
+        pages = pages_in_force(read_table(spark, data_dir, "feed_pages"), compacted_dir)
+        return refresh(pages, data_dir, publication)
+    return refresh(read_archive(spark, data_dir), data_dir, publication, split=False)
 
 
 def refresh_from_services(
@@ -128,7 +134,7 @@ def refresh_from_services(
 def serve_tables(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the five served tables, open each as a SQL view, and profile what readers get."""
     publication = Publication(spark, output_folder(spark, out_dir, "served"))
-    builders = builders_from_inputs(read_table(spark, data_dir, "feed_pages"), data_dir)
+    builders = builders_from_inputs(read_archive(spark, data_dir), data_dir)
     release = publish_all(publication, {name: builders[name] for name in SERVED_TABLES})
     return stack(
         profile_columns(release.create_view(name)).selectExpr(f"'{name}' AS table_name", "*")
