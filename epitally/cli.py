@@ -147,6 +147,8 @@ COMMANDS: tuple[Command, ...] = (
     facilities.facility_death_share,
     facilities.report_delay_quantiles,
     outbreaks.outbreak_spell_overlaps,
+    outbreaks.outbreaks_outside_spells,
+    outbreaks.county_outbreak_periods,
     quality.feed_header_catalog,
     quality.feed_coverage,
     quality.feed_date_drift,

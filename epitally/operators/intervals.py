@@ -1,8 +1,11 @@
-"""Joining spans of days that overlap, as an equi-join.
+"""Spans of days: joining those that overlap, merging them, and taking some out of others.
 
 Left to itself, Spark compares every two spans of one key, or without a key every two spans at all.
 Here each span is listed under the bins of the calendar that it touches, and meets only the spans of
 those bins. A pair is kept in the one bin that holds its first shared day, so none comes twice.
+
+Merging pairs nothing. Beginnings and ends are counted per day before the shuffle, so what is left
+of a key is no longer than the calendar, however many spans it has.
 """
 
 from __future__ import annotations
@@ -13,6 +16,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from epitally.operators.joins import salted_join
+from epitally.operators.series import along, running_total
+
 BIN_DAYS = 32
 
 
@@ -48,10 +54,75 @@ def overlap_join(
 
     def binned(rows: DataFrame, span: Span) -> DataFrame:
         bins = F.sequence(bin_of(span.start), bin_of(span.end))
-        return rows.where(F.col(span.start) <= F.col(span.end)).withColumn("_bin", F.explode(bins))
+        return _with_days(rows, span).withColumn("_bin", F.explode(bins))
 
     if bin_days < 1:
         raise ValueError(f"a bin holds at least one day, not {bin_days}")
     pairs = binned(left, left_span).join(binned(right, right_span).hint("merge"), [*keys, "_bin"])
     is_first_bin = F.col("_bin") == bin_of(F.greatest(left_span.start, right_span.start))
     return pairs.where(is_first_bin & (shared_days(left_span, right_span) > 0)).drop("_bin")
+
+
+def merge_spans(rows: DataFrame, keys: Sequence[str], span: Span) -> DataFrame:
+    """Each unbroken period that the spans of one key cover, under the names of ``span``.
+
+    ``spans`` counts those in the period, ``peak`` is the most on one day, and ``peak_date`` the
+    first such day. Spans that follow each other without a free day merge too. Repeated rows count
+    again, null is a key like any other, and a span without any day is left out.
+    """
+
+    def edge(day: Column, step: int) -> Column:
+        return F.struct(day.alias("_day"), F.lit(step).alias("_step"))
+
+    edges = F.array(edge(F.col(span.start), 1), edge(F.date_add(span.end, 1), -1))
+    days = _with_days(rows, span).select(*keys, F.inline(edges)).groupBy(*keys, "_day")
+    days = days.agg(F.expr("sum(_step) AS _change"), F.expr("count_if(_step > 0) AS _begun"))
+    calendar = along(*keys, order="_day")
+    swept = days.withColumn("_open", running_total("_change", calendar, skip_nulls=True))
+    period = running_total(F.expr("int(_open = _change)"), calendar, skip_nulls=True)
+    periods = swept.withColumn("_period", period).groupBy(*keys, "_period")
+    return periods.agg(
+        F.min("_day").alias(span.start),
+        F.date_sub(F.max("_day"), 1).alias(span.end),
+        F.expr("sum(_begun) AS spans"),
+        F.expr("max(_open) AS peak"),
+        F.expr("min_by(_day, struct(-_open, _day)) AS peak_date"),
+    ).drop("_period")
+
+
+def subtract_spans(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_span: Span,
+    right_span: Span,
+    piece: Span,
+) -> DataFrame:
+    """Each ``left`` row once per unbroken ``piece`` of its span that no ``right`` span covers.
+
+    Only spans with equal ``keys`` cover each other, so a row with a null key stays whole. One that
+    is covered throughout, or has no day, gives nothing. Repeated rows repeat their pieces.
+    """
+    if not keys:
+        raise ValueError("spans are subtracted within at least one key")
+    cover = F.struct(F.col(right_span.start).alias("start"), F.col(right_span.end).alias("end"))
+    merged = merge_spans(right, keys, right_span).groupBy(*keys)
+    covers = merged.agg(F.sort_array(F.collect_list(cover)).alias("_covers"))
+    joined = salted_join(_with_days(left, left_span), covers, keys, left_span.start, "left")
+
+    first, last = map(F.col, left_span)
+    touching = F.filter("_covers", lambda other: (other.start <= last) & (other.end >= first))
+    joined = joined.withColumn("_covers", F.coalesce(touching, F.array()))
+    days_after = F.transform("_covers", lambda other: F.date_add(other.end, 1))
+    days_before = F.transform("_covers", lambda other: F.date_sub(other.start, 1))
+    gaps = F.zip_with(
+        F.array_prepend(days_after, first),
+        F.array_append(days_before, last),
+        lambda start, end: F.struct(start.alias(piece.start), end.alias(piece.end)),
+    )
+    return _with_days(joined.select(*left.columns, F.inline(gaps)), piece)
+
+
+def _with_days(rows: DataFrame, span: Span) -> DataFrame:
+    """The rows whose span has both ends, in the right order."""
+    return rows.where(F.col(span.start) <= F.col(span.end))

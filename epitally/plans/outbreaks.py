@@ -7,7 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from epitally.operators.intervals import Span, overlap_join, shared_days
+from epitally.operators.intervals import (
+    Span,
+    merge_spans,
+    overlap_join,
+    shared_days,
+    subtract_spans,
+)
 from epitally.operators.joins import join_dimension
 from epitally.operators.series import along, run_number
 from epitally.plans.county import read_counties
@@ -15,11 +21,14 @@ from epitally.plans.facilities import REPORT_ORDER
 from epitally.plans.geography import COUNTY
 from epitally.plans.trends import HIGH_RATE, high_incidence_spells
 from epitally.sources.tables import read_table
+from epitally.storage.folders import checkpoint
 
 QUIET_DAYS = 14
 
 _OUTBREAK = Span("outbreak_start", "outbreak_end")
 _SPELL = Span("spell_start", "spell_end")
+_PERIOD = Span("start_date", "end_date")
+_PLACE = ("state", "fips")
 
 
 def outbreaks(
@@ -61,14 +70,8 @@ def outbreak_spell_overlaps(
 
     ``lag_days`` is how much later than the spell the outbreak began; negative if it came first.
     """
-    found = placed_outbreaks(read_table(spark, data_dir, "facility_reports"), quiet_days)
-    spells = high_incidence_spells(spark, data_dir, high_rate)
-    spells = join_dimension(spells, read_counties(spark, data_dir), COUNTY)
-    sides = (
-        side.withColumnsRenamed({"start_date": span.start, "end_date": span.end})
-        for side, span in ((found, _OUTBREAK), (spells, _SPELL))
-    )
-    return overlap_join(*sides, ["state", "fips"], _OUTBREAK, _SPELL).select(
+    sides = _read_outbreaks(spark, data_dir, quiet_days), _read_spells(spark, data_dir, high_rate)
+    return overlap_join(*sides, _PLACE, _OUTBREAK, _SPELL).select(
         "facility_id",
         *_OUTBREAK,
         "peak_cases",
@@ -79,3 +82,46 @@ def outbreak_spell_overlaps(
         shared_days(_OUTBREAK, _SPELL).alias("overlap_days"),
         F.datediff(_OUTBREAK.start, _SPELL.start).alias("lag_days"),
     )
+
+
+def outbreaks_outside_spells(
+    spark: SparkSession, data_dir: str, high_rate: float = HIGH_RATE, quiet_days: int = QUIET_DAYS
+) -> DataFrame:
+    """The stretches of every facility outbreak that high incidence around it does not explain.
+
+    These are its unbroken runs of days outside all spells of its county. A day on which the
+    county's rate is unknown is in no spell. Outbreaks without a state and code are left out.
+    """
+    found = checkpoint(_read_outbreaks(spark, data_dir, quiet_days))
+    spells = _read_spells(spark, data_dir, high_rate)
+    return subtract_spans(found, spells, _PLACE, _OUTBREAK, _SPELL, _PERIOD).select(
+        "facility_id",
+        *_OUTBREAK,
+        "peak_cases",
+        *_PLACE,
+        *_PERIOD,
+        shared_days(_OUTBREAK, _PERIOD).alias("days"),
+    )
+
+
+def county_outbreak_periods(
+    spark: SparkSession, data_dir: str, quiet_days: int = QUIET_DAYS
+) -> DataFrame:
+    """Each unbroken period in which a county had a facility outbreak, and the most it had at once.
+
+    ``peak_date`` is the first day with that many. Counties go by the state and code as reported.
+    """
+    periods = merge_spans(_read_outbreaks(spark, data_dir, quiet_days), _PLACE, _OUTBREAK)
+    names = {"spans": "outbreaks", "peak": "peak_outbreaks", **dict(zip(_OUTBREAK, _PERIOD))}
+    return periods.withColumnsRenamed(names)
+
+
+def _read_outbreaks(spark: SparkSession, data_dir: str, quiet_days: int) -> DataFrame:
+    found = placed_outbreaks(read_table(spark, data_dir, "facility_reports"), quiet_days)
+    return found.dropna(subset=_PLACE).withColumnsRenamed(dict(zip(_PERIOD, _OUTBREAK)))
+
+
+def _read_spells(spark: SparkSession, data_dir: str, high_rate: float) -> DataFrame:
+    spells = high_incidence_spells(spark, data_dir, high_rate)
+    coded = join_dimension(spells, read_counties(spark, data_dir), COUNTY)
+    return coded.withColumnsRenamed(dict(zip(_PERIOD, _SPELL)))

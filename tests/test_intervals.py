@@ -1,15 +1,18 @@
-"""The join of overlapping spans, against a comparison of all pairs."""
+"""Joining, merging and subtracting spans, against all pairs and against single days."""
 
 import re
+from collections import Counter
+from collections.abc import Iterable
 from datetime import date, timedelta
+from itertools import groupby
 from random import Random
 
 import pytest
 
-from epitally.operators.intervals import Span, overlap_join
+from epitally.operators.intervals import Span, merge_spans, overlap_join, subtract_spans
 from epitally.plans.outbreaks import outbreak_spell_overlaps
 from tests.compare import rows
-from tests.measure import plan_of
+from tests.measure import measured, plan_of
 
 
 def spans(random: Random) -> list[tuple]:
@@ -42,3 +45,54 @@ def test_outbreaks_meet_spells_in_an_equi_join_on_their_bins(spark, sample_dir):
     plan = plan_of(outbreak_spell_overlaps(spark, sample_dir))
     assert re.search(r"SortMergeJoin \[state#\d+, fips#\d+, _bin#", plan)
     assert not re.search("NestedLoop|Cartesian|Python", plan)
+
+
+def days_of(start: date | None, end: date | None) -> list[date]:
+    return [start + timedelta(n) for n in range((end - start).days + 1)] if start and end else []
+
+
+def runs_of(days: Iterable[date]) -> list[list[date]]:
+    runs = groupby(enumerate(sorted(days)), lambda pair: pair[1] - timedelta(pair[0]))
+    return [[day for _, day in run] for _, run in runs]
+
+
+def short_spans(random: Random) -> list[tuple]:
+    return [span for span in spans(random) if len(days_of(*span[2:])) < 10]
+
+
+def test_merged_periods_equal_a_count_of_every_day(spark):
+    made, expected = short_spans(Random(3)), []
+    for key in (None, "a", "b"):
+        own = [days_of(*span[2:]) for span in made if span[0] == key]
+        counts = Counter(day for days in own for day in days)
+        for run in runs_of(counts):
+            begun, peak = sum(days[0] in run for days in own if days), max(run, key=counts.get)
+            expected.append((key, run[0], run[-1], begun, counts[peak], peak))
+    frame = spark.createDataFrame(made, "key string, one int, a date, b date")
+    assert rows(merge_spans(frame, ["key"], Span("a", "b"))) == expected
+    assert merge_spans(frame.limit(0), ["key"], Span("a", "b")).isEmpty()
+
+
+def test_the_spans_of_a_hot_key_are_counted_before_the_shuffle(spark):
+    made = spark.range(500_000, numPartitions=2).selectExpr(
+        "'a' AS key", "DATE '2021-01-01' + pmod(hash(id), 100) AS a", "a + int(id % 9) AS b"
+    )
+    with measured(spark) as work:
+        found = rows(merge_spans(made, ["key"], Span("a", "b")), "a", "b", "spans")
+    assert found == [(date(2021, 1, 1), date(2021, 4, 18), 500_000)]
+    assert work["shuffleWriteBytes"] < 20_000
+
+
+def test_what_is_left_of_spans_equals_a_difference_of_days(spark):
+    ones, others, expected = spans(Random(4)), short_spans(Random(5)), []
+    for key, one, *span in ones:
+        covered = {day for row in others if key and row[0] == key for day in days_of(*row[2:])}
+        expected += [(one, run[0], run[-1]) for run in runs_of(set(days_of(*span)) - covered)]
+    left = spark.createDataFrame(ones, "key string, one int, a date, b date")
+    right = spark.createDataFrame(others, left.schema)
+    own, piece = Span("a", "b"), Span("c", "d")
+    found = subtract_spans(left, right, ["key"], own, own, piece)
+    assert rows(found, "one", *piece) == sorted(expected)
+    assert not re.search("NestedLoop|Cartesian", plan_of(found))
+    whole = subtract_spans(left, right.limit(0), ["key"], own, own, piece)
+    assert rows(whole, "one", *piece) == sorted(span[1:] for span in ones if days_of(*span[2:]))
