@@ -1,7 +1,11 @@
 """What the jobs shuffle, write and hold in one task. All rows are made up for the tests."""
 
+import gzip
+
+import pytest
 from pyspark.sql import functions as F
 
+from epitally.jobs import publish
 from epitally.jobs.releases import release_changes
 from epitally.operators.joins import align
 from epitally.storage.published import TABLES, Publication
@@ -44,3 +48,24 @@ def test_repeated_and_null_keys_of_two_releases_pair_up_as_in_a_join(spark, tmp_
         table = table_of(spark, TABLES["age_snapshot"].schema, 5, **figures)
         Publication(spark, str(tmp_path)).write("age_snapshot", table)
     assert rows(release_changes(spark, str(tmp_path))) == [("age_snapshot", "A", 1, 2, 4)]
+
+
+def test_a_panel_from_large_inputs_is_gzipped_unless_plain_is_asked(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("epitally.storage.published.PLAIN_CSV_INPUT_BYTES", 1000)
+    source = str(tmp_path / "made up")
+    table_of(spark, ZIP_SCHEMA, 5000, state="'A'", cases="id").coalesce(1).write.parquet(source)
+    panel = spark.read.parquet(source).drop("position")
+    for plain_csv in (False, True):
+        release = Publication(spark, str(tmp_path), plain_csv=plain_csv).write("zip_daily", panel)
+        assert rows(release.read("zip_daily")) == rows(panel)
+    (packed,), (plain,) = tmp_path.rglob("part-*.csv.gz"), tmp_path.rglob("part-*.csv")
+    assert gzip.decompress(packed.read_bytes()) == plain.read_bytes()
+    assert packed.stat().st_size < plain.stat().st_size / 4
+
+
+def test_even_a_failed_release_frees_its_shuffles(spark, tmp_path, monkeypatch):
+    freed = []
+    monkeypatch.setattr(publish, "release_shuffles", freed.append)
+    with pytest.raises(ZeroDivisionError):
+        publish.publish_all(Publication(spark, str(tmp_path)), {"zip_daily": lambda: 1 / 0})
+    assert freed == [spark]
