@@ -12,16 +12,21 @@ from epitally.functions.dates import utc_day
 from epitally.functions.numbers import count_or_zero
 from epitally.operators.aggregates import best_per_group, top_per_group
 from epitally.operators.filters import drop_copies
-from epitally.operators.joins import broadcast_if_small, join_dimension
+from epitally.operators.joins import deal_by, join_dimension
 from epitally.operators.series import WEEK, along, increase, rolling_mean
 from epitally.plans.county import case_series, read_counties
 from epitally.plans.geography import COUNTY
 from epitally.sources.cells import (
+    BLOCK_KEY,
+    RECORD_CONTENT,
     RECORD_KEY,
     RECORD_VERSION,
     SERIES_KEY,
     keyed_records,
+    packed,
     record_cells,
+    unpacked,
+    with_block,
 )
 from epitally.sources.feeds import ALL_FEEDS, COUNTY_CASES, Layout, feed_is, with_layout
 from epitally.sources.tables import read_table
@@ -35,21 +40,20 @@ def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """All versions of every feed value that a later fetch changed, with their validity.
 
     However often one record was fetched, its repeats are dropped a day at a time, and only the
-    readings that are left meet in one task.
+    readings that are left meet in one task. All versions of a cell come from one block of records,
+    so no cell is shuffled.
     """
     pages = drop_copies(read_table(spark, data_dir, "feed_pages"), "page_id")
-    records = checkpoint(keyed_records(pages, ALL_FEEDS).drop("lead_name", "lead_text"))
-    revised = records.join(broadcast_if_small(_revised_keys(records)), list(RECORD_KEY))
-    keep = [*RECORD_VERSION, "slot", "first_revised"]
+    records = with_block(keyed_records(pages, ALL_FEEDS), ALL_FEEDS)
+    revised = _revised_records(unpacked(_record_versions(packed(records))))
+    keep = [*RECORD_VERSION, "block", "slot", "first_revised"]
     cells = record_cells(revised, ALL_FEEDS, keep).where("slot >= first_revised")
 
     cell = [*SERIES_KEY, "date"]
-    on_one_day = Window.partitionBy(*cell, "fetch_day").orderBy(*RECORD_VERSION)
-    last_of_fetch = ~F.lead("fetched_at").over(on_one_day).eqNullSafe(F.col("fetched_at"))
-    readings = cells.withColumn("fetch_day", utc_day("fetched_at"))
-    readings = readings.withColumn("counts", last_of_fetch).where("counts")
-    history = along(*cell, order="fetched_at")
-    versions = _changed_values(_changed_values(readings, on_one_day), history).select(
+    history = Window.partitionBy(*cell, "block").orderBy(*RECORD_VERSION)
+    last_of_fetch = ~F.lead("fetched_at").over(history).eqNullSafe(F.col("fetched_at"))
+    readings = cells.withColumn("counts", last_of_fetch).where("counts")
+    versions = _changed_values(readings, history).select(
         *cell,
         F.row_number().over(history).alias("version"),
         "value",
@@ -146,16 +150,26 @@ def _changed_values(
     return rows.withColumn("differs", differs).where("differs").drop("differs")
 
 
-def _revised_keys(records: DataFrame) -> DataFrame:
+def _record_versions(records: DataFrame) -> DataFrame:
+    """Of the records that ever changed, the first fetch and each that differs from the last."""
+    daily = deal_by(records.withColumn("day", utc_day("fetched_at")), [*BLOCK_KEY, "day"])
+    on_one_day = Window.partitionBy(*BLOCK_KEY, "day", "record_key").orderBy(*RECORD_VERSION)
+    left = deal_by(_changed_values(daily, on_one_day, RECORD_CONTENT).drop("day"), BLOCK_KEY)
+    fetches = Window.partitionBy(*BLOCK_KEY, "record_key")
+    versions = _changed_values(left, fetches.orderBy(*RECORD_VERSION), RECORD_CONTENT)
+    counted = versions.withColumn("versions", F.count("*").over(fetches))
+    return counted.where("versions > 1").drop("versions")
+
+
+def _revised_records(records: DataFrame) -> DataFrame:
     """The records whose fetches disagree, with the ``first_revised`` slot.
 
-    Most refetches repeat a record, and are dropped before the shuffle, or merely extend it.
-    Comparing each with the longest, array to array, spares unpivoting those. If their headers
-    differ, every slot counts as revised; where headers spell the dates, even an added one may
-    restate an earlier day.
+    Most versions merely extend a record. Comparing each with the longest, array to array, spares
+    unpivoting those. If their headers differ, every slot counts as revised; where headers spell
+    the dates, even an added one may restate an earlier day.
     """
-    contents = records.select(*RECORD_KEY, "names", "texts").distinct()
-    longest_first = Window.partitionBy(*RECORD_KEY).orderBy(F.size("texts").desc())
+    fetches = Window.partitionBy(*BLOCK_KEY, "record_key")
+    longest_first = fetches.orderBy(F.size("texts").desc())
     dated_by_header = feed_is(with_layout(ALL_FEEDS, Layout.DATED_COLUMNS))
     first_difference = f"""
         CASE WHEN NOT names <=> slice(longest.names, 1, size(texts)) THEN 0
@@ -164,6 +178,7 @@ def _revised_keys(records: DataFrame) -> DataFrame:
              THEN array_position(zip_with(texts, longest.texts, (a, b) -> a <=> b), false) - 1
         END"""
     longest = F.first(F.struct("names", "texts")).over(longest_first)
-    compared = contents.withColumn("longest", longest)
-    keys = compared.groupBy(*RECORD_KEY).agg(F.expr(f"min({first_difference}) AS first_revised"))
-    return keys.where("first_revised IS NOT NULL")
+    compared = records.withColumn("longest", longest)
+    differences = compared.withColumn("first_revised", F.expr(first_difference)).drop("longest")
+    earliest = differences.withColumn("first_revised", F.min("first_revised").over(fetches))
+    return earliest.where("first_revised IS NOT NULL")

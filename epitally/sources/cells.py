@@ -24,7 +24,12 @@ from epitally.sources.tables import read_table
 
 RECORD_KEY = ("state", "feed", "record_key")
 RECORD_VERSION = ("fetched_at", "page_id", "position")
+RECORD_CONTENT = ("names", "texts")
 SERIES_KEY = ("state", "feed", "name")
+BLOCK_KEY = ("state", "feed", "block")
+
+# Neighbouring days repeat their headers, which compress only if the days are shuffled together.
+BLOCK_DAYS = 16
 
 # The headers ``a``, ``A`` and ``a_2`` give the clean name ``a_2`` twice, and the later one counts.
 # Only a name that ends in a digit can recur.
@@ -54,6 +59,27 @@ def keyed_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return keyed.where("state IS NOT NULL AND record_key IS NOT NULL")
 
 
+def packed(records: DataFrame) -> DataFrame:
+    """Records with their names and their texts as one string each, to be sorted and shuffled.
+
+    An array spends 16 bytes on even the shortest number.
+    """
+    return records.withColumns({column: F.to_json(column) for column in RECORD_CONTENT})
+
+
+def unpacked(records: DataFrame) -> DataFrame:
+    """The reverse of ``packed``."""
+    arrays = {column: F.from_json(column, "array<string>") for column in RECORD_CONTENT}
+    return records.withColumns(arrays)
+
+
+def with_block(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """Add the ``block`` that a keyed record is shuffled in: a stretch of days, or its one place."""
+    blocks = dict.fromkeys(Layout, F.col("record_key"))
+    blocks[Layout.DAY_ROWS] = F.expr(f"string(floor(position / {BLOCK_DAYS}))")
+    return records.withColumn("block", _by_layout(feeds, blocks))
+
+
 def current_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The current record of every day or place in these feeds."""
     newest_first = [F.desc(column) for column in RECORD_VERSION]

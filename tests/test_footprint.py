@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from epitally.jobs import publish
 from epitally.jobs.releases import release_changes
 from epitally.operators.joins import align
+from epitally.plans import revisions
 from epitally.storage.published import TABLES, Publication
 from tests.compare import rows
+from tests.inputs import days, page, write_tables
 from tests.measure import measured
+from tests.test_plans import shuffle_keys
 from tests.test_releases import table_of
 
 ZIP_SCHEMA = TABLES["zip_daily"].schema
@@ -69,3 +72,13 @@ def test_even_a_failed_release_frees_its_shuffles(spark, tmp_path, monkeypatch):
     with pytest.raises(ZeroDivisionError):
         publish.publish_all(Publication(spark, str(tmp_path)), {"zip_daily": lambda: 1 / 0})
     assert freed == [spark]
+
+
+def test_revisions_shuffle_blocks_of_records_and_no_cells(spark, tmp_path):
+    first, second = list(range(40)), [*range(15), -1, -2, *range(17, 41)]
+    fetches = [(first, 0), (first, 1), (second, 1), (second, 24), (first, 48)]
+    pages = [page("cases_by_county", days(north=counts), hours) for counts, hours in fetches]
+    history = revisions.feed_revision_history(spark, write_tables(tmp_path, feed_pages=pages))
+    assert shuffle_keys(history)[:2] == ["state, feed, block", "state, feed, block, day"]
+    values = [value for *_, value in rows(history, "date", "version", "value")]
+    assert values == [15, -1, 15, 16, -2, 16]
