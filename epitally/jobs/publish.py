@@ -15,7 +15,14 @@ from epitally.sources.tables import read_table, read_tables
 from epitally.sources.workbooks import unreadable
 from epitally.storage.files import report, write_csv
 from epitally.storage.folders import checkpoint, output_folder, release_shuffles
-from epitally.storage.published import TABLES, Publication, Release, Version, gathered_by_county
+from epitally.storage.published import (
+    TABLES,
+    Publication,
+    Release,
+    Version,
+    gathered_by_county,
+    gathered_histories,
+)
 from epitally.storage.versions import next_version
 
 Builder = Callable[[], DataFrame]
@@ -56,7 +63,7 @@ def publish_zip_daily(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, file_format: str = "parquet"
 ) -> DataFrame:
     """Publish the daily ZIP panel."""
-    rows = zips.zip_panel(gathered_by_county(zips.read_histories(spark, data_dir)))
+    rows = zips.zip_panel(gathered_histories(zips.read_histories(spark, data_dir)))
     return publish("zip_daily", rows, out_dir, file_format)
 
 

@@ -27,7 +27,13 @@ from epitally.sources.hosts import Fetcher
 from epitally.sources.tables import read_table
 from epitally.storage.files import report
 from epitally.storage.folders import output_folder, size_of
-from epitally.storage.published import TABLES, Publication, Release, gathered_by_county
+from epitally.storage.published import (
+    TABLES,
+    Publication,
+    Release,
+    gathered_by_county,
+    gathered_histories,
+)
 
 SERVED_TABLES = ("county_daily", "zip_daily", "state_daily", "age_snapshot", "race_snapshot")
 REFRESHED_TABLES = (*SERVED_TABLES, "county_names")
@@ -57,7 +63,7 @@ def dashboard_builders(
                 current_records(pages, [ZIP_CASES]),
                 read_table(spark, data_dir, "zip_population"),
                 crosswalk(),
-            ).transform(gathered_by_county)
+            ).transform(gathered_histories)
         ),
         "state_daily": lambda: state_panel(current_records(pages, STATE_FEEDS)),
         "age_snapshot": lambda: snapshot(pages, AGE),

@@ -46,11 +46,18 @@ class Layout:
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each shard's rows together, so that it is written as few files.
 
-        An oversized shard is split over several tasks. Rows that fan out later should be gathered
-        before they do.
+        An oversized shard is split over several tasks.
         """
         return self.with_shard(rows).hint("rebalance", SHARD).drop(SHARD)
 
+    def gather_series(self, series: DataFrame, name: str) -> DataFrame:
+        """``gather`` for rows that each fan out into a series, which the column ``name`` names.
+
+        A writing task sorts its rows after they have fanned out, so their shuffled bytes are no
+        measure of it. Each task gets about one average shard's worth of series instead.
+        """
+        return self.with_shard(series).repartitionByRange(self.shards, SHARD, name).drop(SHARD)
+
     def lookup(self, table: DataFrame, wanted: DataFrame) -> DataFrame:
         """Join a table that was read with its ``shard`` to the ``wanted`` keys.
 

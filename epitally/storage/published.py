@@ -101,10 +101,15 @@ class Version(NamedTuple):
 
 
 def gathered_by_county(rows: DataFrame) -> DataFrame:
-    """The rows of a panel, or those that it is unpivoted from, ready to be laid out."""
+    """The rows of a panel, ready to be laid out."""
     return Layout.of(rows, COUNTY_CODE).gather(rows)
 
 
+def gathered_histories(histories: DataFrame) -> DataFrame:
+    """The ZIP histories that a panel is unpivoted from, ready to be laid out."""
+    return Layout.of(histories, COUNTY_CODE).gather_series(histories, "zip")
+
+
 @dataclass(frozen=True)
 class Release:
     """The tables that were in force at one moment. Later runs do not change what it reads."""

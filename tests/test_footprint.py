@@ -82,3 +82,15 @@ def test_revisions_shuffle_blocks_of_records_and_no_cells(spark, tmp_path):
     assert shuffle_keys(history)[:2] == ["state, feed, block", "state, feed, block, day"]
     values = [value for *_, value in rows(history, "date", "version", "value")]
     assert values == [15, -1, 15, 16, -2, 16]
+
+
+def test_no_task_sorts_and_writes_a_large_part_of_the_zip_panel(spark, tmp_path):
+    codes = [str(code) for code in range(320)]
+    records = [{"ZIP": code, "first": 1, "second": 2} for code in codes]
+    tables = {
+        "feed_pages": [page("cases_by_zip", records)],
+        "zip_population": [(code, 10) for code in codes],
+    }
+    panel = publish.publish_zip_daily(spark, write_tables(tmp_path, **tables), f"{tmp_path}/out")
+    per_task = [count for _, count in rows(panel.groupBy(F.input_file_name()).count())]
+    assert sum(per_task) == 640 and max(per_task) < 64
