@@ -18,7 +18,7 @@ from epitally.functions.numbers import (
     per_capita,
     percent_to_fraction,
 )
-from epitally.operators.joins import join_dimension, stack
+from epitally.operators.joins import deal_by, join_dimension, stack
 from epitally.operators.reshape import split_suffix
 from epitally.operators.series import WEEK, along, increase, rolling_mean, rolling_sum
 from epitally.plans.geography import COUNTY, listed_counties, populated_counties
@@ -154,7 +154,7 @@ def _by_day(
     if weekly_occupancy is not None:
         rows = stack([rows, daily_occupancy(weekly_occupancy).drop("fips")])
         figures.update({ratio: F.max_by(ratio, "collection_week") for ratio in RATIOS})
-    days = rows.repartition(*COUNTY).groupBy(*COUNTY, "date").agg(*named(figures))
+    days = deal_by(rows, COUNTY).groupBy(*COUNTY, "date").agg(*named(figures))
     return join_dimension(days, counties, COUNTY)
 
 

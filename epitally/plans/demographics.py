@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from epitally.functions.dates import week_start
 from epitally.functions.numbers import add_measures, count_or_zero, per_capita, to_count
 from epitally.functions.text import age_band_label, recode
-from epitally.operators.joins import stack
+from epitally.operators.joins import deal_by, stack
 from epitally.operators.reshape import spread
 from epitally.operators.series import along, increase
 from epitally.sources.cells import current_records, feed_day, read_cells, value_named
@@ -67,7 +67,7 @@ def latest_indicators(pages: DataFrame, breakdown: Breakdown) -> DataFrame:
     records = current_records(pages, breakdown.feeds).withColumns(
         {"date": feed_day(breakdown.feeds), "record": F.struct("names", "texts")}
     )
-    days = spread(records.repartition("state"), ["state", "date"], "feed", "record", feed_names)
+    days = spread(deal_by(records, ["state"]), ["state", "date"], "feed", "record", feed_names)
     shared = reduce(F.array_intersect, [f"{name}.names" for name in feed_names])
     last_shared = F.max(F.expr("CASE WHEN size(shared) > 0 THEN date END"))
     groups = (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from epitally.jobs import publish
 from epitally.jobs.releases import release_changes
 from epitally.operators.joins import align
-from epitally.plans import revisions
+from epitally.plans import county, revisions
 from epitally.storage.published import TABLES, Publication
 from tests.compare import rows
 from tests.inputs import days, page, write_tables
@@ -94,3 +94,16 @@ def test_no_task_sorts_and_writes_a_large_part_of_the_zip_panel(spark, tmp_path)
     panel = publish.publish_zip_daily(spark, write_tables(tmp_path, **tables), f"{tmp_path}/out")
     per_task = [count for _, count in rows(panel.groupBy(F.input_file_name()).count())]
     assert sum(per_task) == 640 and max(per_task) < 64
+
+
+def test_county_series_are_not_merged_into_few_tasks(spark, tmp_path):
+    names = [f"county{number}" for number in range(80)]
+    data_dir = write_tables(
+        tmp_path,
+        feed_pages=[page("cases_by_county", days(**dict.fromkeys(names, [1, 2])))],
+        county_codes=[(line, "A", name, name) for line, name in enumerate(names)],
+        county_population=[(name, name, 10) for name in names],
+    )
+    panel = county.county_daily(spark, data_dir)
+    per_task = [count for _, count in rows(panel.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 160 and max(per_task) < 80
