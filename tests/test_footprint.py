@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from epitally.jobs import publish
+from epitally.jobs.ingest import archive_pages
 from epitally.jobs.releases import release_changes
 from epitally.operators.joins import align
 from epitally.plans import county, revisions
 from epitally.storage.published import TABLES, Publication
 from tests.compare import rows
-from tests.inputs import days, page, write_tables
+from tests.inputs import arrow_table, days, page, write_tables
 from tests.measure import measured
 from tests.test_plans import shuffle_keys
 from tests.test_releases import table_of
@@ -107,3 +108,15 @@ def test_county_series_are_not_merged_into_few_tasks(spark, tmp_path):
     panel = county.county_daily(spark, data_dir)
     per_task = [count for _, count in rows(panel.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == 160 and max(per_task) < 80
+
+
+def test_archived_pages_take_less_room_than_with_the_default_codec(spark, tmp_path):
+    records = [{f"total_{day}": code * day for day in range(300)} for code in range(100)]
+    pages = spark.createDataFrame(arrow_table("feed_pages", [page("cases_by_zip", records)]))
+    assert rows(archive_pages(pages, f"{tmp_path}/archive")) == rows(pages)
+    pages.write.partitionBy("feed").parquet(f"{tmp_path}/default")
+    archive, default = (
+        sum(file.stat().st_size for file in (tmp_path / folder).rglob("part-*"))
+        for folder in ("archive", "default")
+    )
+    assert archive < 0.7 * default
