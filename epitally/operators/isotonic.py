@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,30 +13,26 @@ def non_decreasing_fit(
 ) -> DataFrame:
     """The keys, ``order`` and non-null ``value`` of every row, with its fitted value as ``name``.
 
-    Each series travels as one array, so it must be bounded, as a calendar is.
+    Each series travels as one array, so it must be bounded, as a calendar is. Python gets only
+    the values, a hundred series at a time; an Arrow batch would hold ten thousand.
     """
     points = F.sort_array(F.collect_list(F.struct(order, value)))
     series = frame.groupBy(*keys).agg(points.alias("_points"))
     packed = series.select(*keys, f"_points.{order}", f"_points.{value}")
-
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            fitted = [_pool_violators(values.values.to_numpy()) for values in batch[value]]
-            yield batch.append_column(name, pa.array(fitted, pa.list_(pa.float64())))
-
-    fitted = packed.mapInArrow(fit, f"{packed.schema.toDDL()}, {name} array<double>")
+    fit = F.udf(_pool_violators, "array<double>", useArrow=False)
+    fitted = packed.withColumn(name, fit(value))
     return fitted.select(*keys, F.inline(F.arrays_zip(order, value, name)))
 
 
-def _pool_violators(values: np.ndarray) -> np.ndarray:
+def _pool_violators(values: list[float]) -> list[float]:
     """Merge each block into the one before while that has the greater mean (Ayer et al., 1955)."""
-    if np.all(values[:-1] <= values[1:]):
-        return values.astype(float)
+    if values == sorted(values):
+        return list(map(float, values))
     totals, sizes = [], []
-    for total in values.tolist():
+    for total in values:
         size = 1
         while totals and totals[-1] * size > total * sizes[-1]:
             total, size = total + totals.pop(), size + sizes.pop()
         totals.append(total)
         sizes.append(size)
-    return np.repeat(np.array(totals, dtype=float) / sizes, sizes)
+    return [float(total) / size for total, size in zip(totals, sizes) for _ in range(size)]

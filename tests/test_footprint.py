@@ -1,6 +1,7 @@
 """What the jobs shuffle, write and hold in one task. All rows are made up for the tests."""
 
 import gzip
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from epitally.jobs import publish
 from epitally.jobs.ingest import archive_pages
 from epitally.jobs.releases import release_changes
+from epitally.operators.isotonic import non_decreasing_fit
 from epitally.operators.joins import align
 from epitally.plans import county, revisions
 from epitally.storage.published import TABLES, Publication
 from tests.compare import rows
 from tests.inputs import arrow_table, days, page, write_tables
-from tests.measure import measured
+from tests.measure import measured, plan_of
 from tests.test_plans import shuffle_keys
 from tests.test_releases import table_of
 
@@ -120,3 +122,10 @@ def test_archived_pages_take_less_room_than_with_the_default_codec(spark, tmp_pa
         for folder in ("archive", "default")
     )
     assert archive < 0.7 * default
+
+
+def test_a_fit_sends_python_only_values_and_no_arrow_batches(spark):
+    points = spark.createDataFrame(enumerate([10, 15, 14, 20]), "day int, cases bigint")
+    fitted = non_decreasing_fit(points.withColumn("key", F.lit(1)), ["key"], "day", "cases", "fit")
+    assert re.search(r"BatchEvalPython \[\w+\([^,]*cases[^,]*\)#", plan_of(fitted))
+    assert dict(rows(fitted, "day", "fit")) == {0: 10, 1: 14.5, 2: 14.5, 3: 20}
