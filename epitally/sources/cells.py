@@ -80,17 +80,25 @@ def with_block(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     return records.withColumn("block", _by_layout(feeds, blocks))
 
 
-def current_records(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """The current record of every day or place in these feeds."""
+def current_records(pages: DataFrame, feeds: Sequence[Feed], wide: bool = False) -> DataFrame:
+    """The current record of every day or place in these feeds; ``wide`` ones travel ``packed``."""
+    records = keyed_records(pages, feeds)
+    if wide:
+        return unpacked(newest_records(packed(records), feeds))
+    return newest_records(records, feeds)
+
+
+def newest_records(records: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The current ones of these feeds' ``keyed_records``."""
     newest_first = [F.desc(column) for column in RECORD_VERSION]
     # Without a needless feed in the key, a join on state and place reuses this shuffle.
     keys = RECORD_KEY if len(feeds) > 1 else ("state", "record_key")
-    return best_per_group(keyed_records(pages, feeds), keys, newest_first)
+    return best_per_group(records, keys, newest_first)
 
 
 def current_cells(pages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """The cells of the current records: ``state``, ``feed``, ``name``, ``date``, ``value``."""
-    return record_cells(current_records(pages, feeds), feeds)
+    return record_cells(current_records(pages, feeds, wide=True), feeds)
 
 
 def read_records(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:

@@ -1,6 +1,7 @@
 """What the jobs shuffle, write and hold in one task. All rows are made up for the tests."""
 
 import gzip
+import random
 import re
 
 import pytest
@@ -12,6 +13,8 @@ from epitally.jobs.releases import release_changes
 from epitally.operators.isotonic import non_decreasing_fit
 from epitally.operators.joins import align
 from epitally.plans import county, revisions
+from epitally.sources.cells import current_cells, current_records, record_cells
+from epitally.sources.feeds import COUNTY_CASES
 from epitally.storage.published import TABLES, Publication
 from tests.compare import rows
 from tests.inputs import arrow_table, days, page, write_tables
@@ -129,3 +132,17 @@ def test_a_fit_sends_python_only_values_and_no_arrow_batches(spark):
     fitted = non_decreasing_fit(points.withColumn("key", F.lit(1)), ["key"], "day", "cases", "fit")
     assert re.search(r"BatchEvalPython \[\w+\([^,]*cases[^,]*\)#", plan_of(fitted))
     assert dict(rows(fitted, "day", "fit")) == {0: 10, 1: 14.5, 2: 14.5, 3: 20}
+
+
+def test_wide_records_are_shuffled_compactly_and_keep_their_cells(spark):
+    draw = random.Random(1)
+    series = {
+        f"county{number}": [draw.randrange(10 ** draw.randrange(5)) for _ in range(60)]
+        for number in range(80)
+    }
+    series["odd"] = [None, "", '"', "1,2", " 12 ", "é\\"] * 10
+    fetched = [page("cases_by_county", [*days(**series), {"DATE": None}])]
+    pages, feeds = spark.createDataFrame(arrow_table("feed_pages", fetched)), [COUNTY_CASES]
+    compact, plain = current_cells(pages, feeds), record_cells(current_records(pages, feeds), feeds)
+    assert shuffled_bytes(compact) < 0.7 * shuffled_bytes(plain)
+    assert rows(compact) == rows(plain)
