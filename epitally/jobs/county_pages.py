@@ -13,8 +13,7 @@ from epitally.plans.county import county_daily
 from epitally.plans.demographics import demographic_rates
 from epitally.plans.facilities import facility_cases
 from epitally.plans.geography import COUNTY, county_names
-from epitally.plans.trends import recent_and_prior, zip_tails
-from epitally.plans.zips import read_histories
+from epitally.plans.trends import read_zip_tails, recent_and_prior
 from epitally.storage.folders import MARK_SUCCESS, exists, output_folder
 from epitally.storage.layout import SHARD, Layout
 from epitally.storage.published import COUNTY_CODE, TABLES, Table
@@ -71,7 +70,7 @@ def export_county_pages(
 ) -> DataFrame:
     """Export every county's page as one JSON document, and outline the documents as stored."""
     out_dir = output_folder(spark, out_dir, "county_pages")
-    zips = recent_and_prior(zip_tails(read_histories(spark, data_dir)))
+    zips = recent_and_prior(read_zip_tails(spark, data_dir))
     documents = county_documents(
         county_names(spark, data_dir),
         days=county_daily(spark, data_dir),

@@ -90,7 +90,7 @@ def read_counties(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_case_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """``case_series`` over the whole archive."""
     cells = read_cells(spark, data_dir, [feeds.COUNTY_CASES])
-    return case_series(cells, read_counties(spark, data_dir))
+    return case_series(deal_by(cells, ["state", "name"]), read_counties(spark, data_dir))
 
 
 def county_cases(spark: SparkSession, data_dir: str) -> DataFrame:

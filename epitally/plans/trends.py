@@ -66,17 +66,22 @@ def zip_tails(histories: DataFrame, days: int = RECENT_DAYS) -> DataFrame:
     return history_days(histories, last_days=2 * days).drop("cases")
 
 
+def read_zip_tails(spark: SparkSession, data_dir: str, days: int = RECENT_DAYS) -> DataFrame:
+    """``zip_tails`` over the whole archive."""
+    return zip_tails(read_histories(spark, data_dir, last_days=2 * days), days)
+
+
 def recent_change(spark: SparkSession, data_dir: str, days: int = RECENT_DAYS) -> DataFrame:
     """New cases of the last two weeks against the two before, for every county and ZIP."""
     counties = top_per_group(read_case_series(spark, data_dir), COUNTY, [F.desc("date")], 2 * days)
-    places = _both_levels(counties, zip_tails(read_histories(spark, data_dir), days))
+    places = _both_levels(counties, read_zip_tails(spark, data_dir, days))
     tails = places.select(*_PLACE, "date", "new_cases")
     return recent_and_prior(tails, days, within=["level", "state"])
 
 
 def top_zips_per_county(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """The ZIPs with the most recent cases per resident in each county; ties go to the lower ZIP."""
-    candidates = recent_and_prior(zip_tails(read_histories(spark, data_dir))).where(
+    candidates = recent_and_prior(read_zip_tails(spark, data_dir)).where(
         "recent_cases IS NOT NULL AND county IS NOT NULL AND population > 0"
     )
     order = [F.try_divide("recent_cases", "population").desc(), "zip"]

@@ -14,7 +14,7 @@ from epitally.operators.aggregates import quantiles
 from epitally.operators.joins import join_dimension
 from epitally.operators.series import along, rolling_mean
 from epitally.plans.geography import COUNTY, assign_zips, coded_counties, zip_crosswalk
-from epitally.sources.cells import feed_day, read_cells, read_records
+from epitally.sources.cells import feed_day, keyed_records, newest_records, read_cells, read_records
 from epitally.sources.feeds import COUNTY_CASES, ZIP_CASES
 from epitally.sources.tables import read_table, read_tables
 
@@ -22,8 +22,12 @@ ZIP = ("state", "zip")
 
 
 def zip_histories(records: DataFrame) -> DataFrame:
-    """One row per state and ZIP with its raw daily totals, ``texts``, from ``first_date`` on."""
-    first_date = feed_day([ZIP_CASES], "0").alias("first_date")
+    """One row per state and ZIP with its raw daily totals, ``texts``, from ``first_date`` on.
+
+    Records that hold only the end of a history say at which ``first_slot`` that begins.
+    """
+    offset = "first_slot" if "first_slot" in records.columns else "0"
+    first_date = feed_day([ZIP_CASES], offset).alias("first_date")
     return records.select("state", F.col("record_key").alias("zip"), first_date, "texts")
 
 
@@ -67,9 +71,17 @@ def zip_panel(histories: DataFrame, last_days: int | None = None) -> DataFrame:
     )
 
 
-def read_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``described_histories`` over the whole archive."""
-    records = read_records(spark, data_dir, [ZIP_CASES])
+def read_histories(spark: SparkSession, data_dir: str, last_days: int | None = None) -> DataFrame:
+    """``described_histories`` over the whole archive.
+
+    For a report on the ``last_days`` of each, only those and the total before them are shuffled.
+    """
+    fetched = keyed_records(read_table(spark, data_dir, "feed_pages"), [ZIP_CASES])
+    if last_days is not None:
+        first_slot = F.expr(f"greatest(size(texts) - {last_days + 1:d}, 0)")
+        ends = fetched.withColumn("first_slot", first_slot)
+        fetched = ends.withColumn("texts", F.expr("slice(texts, first_slot + 1, size(texts))"))
+    records = newest_records(fetched, [ZIP_CASES])
     population = read_table(spark, data_dir, "zip_population")
     return described_histories(records, population, zip_crosswalk(spark, data_dir))
 

@@ -12,7 +12,7 @@ from epitally.jobs.ingest import archive_pages
 from epitally.jobs.releases import release_changes
 from epitally.operators.isotonic import non_decreasing_fit
 from epitally.operators.joins import align
-from epitally.plans import county, revisions
+from epitally.plans import county, revisions, trends, zips
 from epitally.sources.cells import current_cells, current_records, record_cells
 from epitally.sources.feeds import COUNTY_CASES
 from epitally.storage.published import TABLES, Publication
@@ -146,3 +146,20 @@ def test_wide_records_are_shuffled_compactly_and_keep_their_cells(spark):
     compact, plain = current_cells(pages, feeds), record_cells(current_records(pages, feeds), feeds)
     assert shuffled_bytes(compact) < 0.7 * shuffled_bytes(plain)
     assert rows(compact) == rows(plain)
+
+
+def test_recent_zip_cases_shuffle_only_the_end_of_each_history(spark, tmp_path):
+    def history(code: int, length: int) -> dict:
+        return {"ZIP": str(code), **{f"day_{day}": code * day * day for day in range(length)}}
+
+    lengths = [0, 1, 27, 28, 29, 30, *[900] * 30]
+    pages = [
+        page("cases_by_zip", [history(*entry) for entry in enumerate(lengths)]),
+        page("cases_by_zip", [history(7, 35)], hours=1),
+    ]
+    population = [(str(code), 10) for code in range(len(lengths))]
+    data_dir = write_tables(tmp_path, feed_pages=pages, zip_population=population)
+    ends = trends.read_zip_tails(spark, data_dir)
+    whole = trends.zip_tails(zips.read_histories(spark, data_dir))
+    assert shuffled_bytes(ends) < shuffled_bytes(whole) / 5
+    assert rows(ends) == rows(whole)
